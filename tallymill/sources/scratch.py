@@ -1,0 +1,67 @@
+"""Intermediate results on shared storage, where they outlive the loss of any executor.
+
+Everything lies in folders with random names that this module makes below the session's
+``spark.checkpoint.dir``. These folders are the only thing the library ever removes.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallymill.sources.storage import resolve
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only local mode may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymill-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make an empty folder that lasts until its ``scratch_scope`` or the application ends."""
+    scope = _scope.get()
+    folder = f"{scope or shared_folder(spark).rstrip('/')}/tallymill-{uuid4().hex}"
+    system, location = resolve(spark, folder)
+    system.mkdirs(location)
+    if scope is None:
+        system.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the ``with`` block as soon as it ends."""
+    folder = scratch_folder(spark)
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        system, location = resolve(spark, folder)
+        system.cancelDeleteOnExit(location)
+        system.delete(location, True)
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into scratch Parquet and return a scan of it.
+
+    Besides cutting the lineage, this shows Spark the true size of an aggregate before it plans a
+    join with it: a small one is broadcast, and a large one is shuffled in a form that lets
+    adaptive execution split hot keys.
+    """
+    spark = reader or rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

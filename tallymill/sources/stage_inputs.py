@@ -1,0 +1,46 @@
+"""The files that a stage is pointed at, validated and with the order of their rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallymill import schemas
+from tallymill.functions.money import parse_money
+from tallymill.sources.csv_tables import read_csv
+from tallymill.sources.line_numbers import file_block
+
+FORMATS = ("csv", "parquet")
+POSITION = "_position"
+
+
+def read_in_order(
+    spark: SparkSession,
+    path: str,
+    file_format: str,
+    schema: StructType,
+    optional: Sequence[str] = (),
+) -> DataFrame:
+    """Scan files into the columns of ``schema``, by name, plus ``POSITION`` to order rows by.
+
+    All missing columns are reported before any row is processed. The order is that of a sequence
+    column or line address if the files have one, and otherwise that of the files themselves.
+    """
+    if file_format not in FORMATS:
+        raise ValueError(f"unknown file format: {file_format}")
+    rows = read_csv(spark, path) if file_format == "csv" else spark.read.parquet(path)
+    texts = {name for name, kind in rows.dtypes if kind == "string"}
+    money = [f.name for f in schema if f.dataType == schemas.MONEY and f.name in texts]
+    placed = rows.withColumn(POSITION, _position(rows.columns))
+    typed = placed.withColumns({name: parse_money(F.col(name)) for name in money})
+    return schemas.conform(typed, schemas.layout(schema, [placed.schema[POSITION]]), optional)
+
+
+def _position(columns: list[str]) -> Column:
+    for sequence in ("stage_seq", "ingest_seq"):
+        if sequence in columns:
+            return F.col(sequence).cast("long")
+    if set(schemas.LINE_ADDRESS.names) <= set(columns):
+        return F.struct(*(F.col(f.name).cast(f.dataType) for f in schemas.LINE_ADDRESS))
+    return F.struct(file_block(), "_metadata.file_path", F.monotonically_increasing_id())

@@ -1,0 +1,42 @@
+"""Small operations on any file system that Spark can reach (HDFS, object stores, local)."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` that serves ``path``, and the path as a Hadoop ``Path``."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside ``folder``, sorted; none if it does not exist."""
+    system, location = resolve(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small UTF-8 file."""
+    system, location = resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all; raise if it is already there."""
+    system, location = resolve(spark, path)
+    draft = location.suffix(f".{uuid4().hex}.draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(path)
