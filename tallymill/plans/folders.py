@@ -27,6 +27,8 @@ class Folders:
     """The rows that repairs took out of the fact table."""
     reports: str
     """The dated CSV reports."""
+    streams: str
+    """A folder for each streaming job's checkpoint and tables."""
 
     @classmethod
     def under(cls, root: str) -> "Folders":
