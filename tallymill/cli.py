@@ -22,8 +22,8 @@ from tallymill.plans.extract import DEFAULT_ROW_COUNT, run_extract, run_syntheti
 from tallymill.plans.folders import Folders
 from tallymill.plans.load import run_load
 from tallymill.plans.report import run_reports
-from tallymill.session import build_session
-from tallymill.sources.stage_inputs import FORMATS
+from tallymill.runtime.session import build_session
+from tallymill.sources.stage_files import Format
 from tallymill.sources.warehouse import fact_table
 from tallymill.streaming import event_time, first_copies, ingest
 
@@ -53,7 +53,7 @@ _ARGUMENTS = {
     "data_dir": {"help": "the folder with the input tables"},
     "--input": {"help": "read this path instead of the stage's usual input"},
     "--output": {"help": "write the result here as Parquet instead of showing its first rows"},
-    "--format": {"choices": FORMATS, "default": "csv"},
+    "--format": {"type": Format, "choices": list(Format), "default": Format.CSV},
     "--rows": {"type": int, "default": DEFAULT_ROW_COUNT},
     "--seed": {"type": int, "default": DEFAULT_SEED},
     "--threshold": {"type": Decimal, "default": rules.LARGE_AMOUNT},
@@ -85,7 +85,7 @@ def _generate(spark: SparkSession, args: Namespace) -> None:
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Clean the raw table into the staging data."""
-    run_clean(spark, _reading(args, "raw"), args.format, args.threshold)
+    run_clean(spark, _reading(args, "raw"), args.format, args.format, args.threshold)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -104,7 +104,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         raw = spark.read.parquet(args.input)
     else:
         raw = generate_feed(spark, args.rows, args.seed)
-    run_all_stages(raw, args.folders, args.run_date, args.threshold)
+    run_all_stages(raw, args.folders, args.run_date, args.threshold, args.format)
 
 
 def _daily_batch(spark: SparkSession, args: Namespace) -> None:
@@ -115,7 +115,7 @@ def _daily_batch(spark: SparkSession, args: Namespace) -> None:
 def _daily_load(spark: SparkSession, args: Namespace) -> bool:
     """Replace one date in the warehouse with that run's batch."""
     if args.allow_off_date:
-        record = run_daily_load(spark, args.folders, args.run_date, allow_off_date=True)
+        [record] = run_daily_load(spark, args.folders, args.run_date, allow_off_date=True)
     else:
         [record] = run_guarded_loads(spark, args.folders, [args.run_date])
     return record.outcome == REJECTED
@@ -172,7 +172,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "clean": (_clean, "folders --input --format --threshold"),
     "load": (_load, "folders --input --format"),
     "report": (_report, "folders --run-date --top"),
-    "run": (_run, "folders --input --rows --seed --run-date --threshold"),
+    "run": (_run, "folders --input --rows --seed --run-date --threshold --format"),
     "daily-batch": (_daily_batch, "folders run_date --threshold"),
     "daily-load": (_daily_load, "folders run_date --allow-off-date"),
     "backfill": (_backfill, "folders first last --pause-before-load"),

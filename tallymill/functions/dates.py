@@ -3,36 +3,37 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Layout name -> (pattern of the whole text, its groups rearranged as an ISO day).
+# There is no year 0000.
+_YEAR = r"(?!0000)\d{4}"
+
+# The layouts that senders use: name -> pattern of the text.
 DATE_LAYOUTS = {
-    "yyyy-MM-dd": (r"(?s)\A(\d{4})-(\d{2})-(\d{2})(?:[ T].*)?\z", "$1-$2-$3"),
-    "MM/dd/yyyy": (r"\A(\d{2})/(\d{2})/(\d{4})\z", "$3-$1-$2"),
-    "dd.MM.yyyy": (r"\A(\d{2})\.(\d{2})\.(\d{4})\z", "$3-$2-$1"),
-    "yyyyMMdd": (r"\A(\d{4})(\d{2})(\d{2})\z", "$1-$2-$3"),
+    "yyyy-MM-dd": rf"\A{_YEAR}-\d\d-\d\d(?:[ T]|\z)",
+    "MM/dd/yyyy": rf"\A\d\d/\d\d/{_YEAR}\z",
+    "dd.MM.yyyy": rf"\A\d\d\.\d\d\.{_YEAR}\z",
+    "yyyyMMdd": rf"\A{_YEAR}\d\d\d\d\z",
 }
 
 
 def iso_day(text: Column | str) -> Column:
-    """The day written ``yyyy-MM-dd`` in the first ten characters. There is no year 0000."""
+    """The day written ``yyyy-MM-dd`` in the first ten characters."""
     head = F.substring(text, 1, 10)
-    return F.when(head.rlike(r"\A(?!0000)\d{4}-\d{2}-\d{2}"), head.try_cast("date"))
+    return F.when(head.rlike(DATE_LAYOUTS["yyyy-MM-dd"]), head.try_cast("date"))
 
 
 def date_layout(text: Column) -> Column:
     """The name of the layout that ``text`` is shaped like, whether or not the day exists."""
-    return F.coalesce(
-        *(F.when(text.rlike(shape), name) for name, (shape, _) in DATE_LAYOUTS.items())
-    )
-
-
-def day_in_any_layout(text: Column) -> Column:
-    """The day written in one of ``DATE_LAYOUTS``."""
-    return F.coalesce(
-        *(
-            F.when(text.rlike(shape), iso_day(F.regexp_replace(text, shape, rearranged)))
-            for shape, rearranged in DATE_LAYOUTS.values()
-        )
-    )
+    return F.coalesce(*(F.when(text.rlike(shape), name) for name, shape in DATE_LAYOUTS.items()))
+
+
+def day_in_layout(text: Column, layout: Column) -> Column:
+    """The day that ``text`` names, given its ``date_layout``."""
+
+    def rearranged(name: str) -> Column:
+        parts = (F.substring(text, name.index(p) + 1, len(p)) for p in ("yyyy", "MM", "dd"))
+        return F.when(layout == name, F.concat_ws("-", *parts))
+
+    return F.coalesce(*map(rearranged, DATE_LAYOUTS)).try_cast("date")
 
 
 def month_start(day: Column | str = "date") -> Column:

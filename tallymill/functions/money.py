@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import as_column
 from tallymill.schemas import MONEY, MONEY_TOTAL
 
 _DIGITS = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)"
@@ -25,7 +26,7 @@ def parse_money(text: Column) -> Column:
 
 def to_cents(amount: Column | str) -> Column:
     """An amount as a whole number of cents."""
-    return (_column(amount) * 100).cast("long")
+    return (as_column(amount) * 100).cast("long")
 
 
 def from_cents(cents: Column) -> Column:
@@ -40,23 +41,23 @@ def total(amount: Column | str) -> Column:
 
 def total_or_zero(amount: Column | str, where: Column | None = None) -> Column:
     """The sum of a group's amounts, or of those on rows that meet ``where``; 0 if none."""
-    counted = amount if where is None else F.when(where, _column(amount))
+    counted = amount if where is None else F.when(where, as_column(amount))
     return F.coalesce(F.sum(counted), F.lit(0)).cast(MONEY_TOTAL)
 
 
 def mean_amount(volume: Column | str, count: Column | str) -> Column:
     """``volume`` over ``count``, rounded once to cents; null for a count of 0."""
-    return _rounded_quotient(_column(volume), _column(count)).cast(MONEY)
+    return _rounded_quotient(as_column(volume), as_column(count)).cast(MONEY)
 
 
 def percentage(part: Column | str, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``, rounded once to two places; null if that is 0."""
-    return _rounded_quotient(_column(part) * 100, whole).try_cast("decimal(9,2)")
+    return _rounded_quotient(as_column(part) * 100, whole).try_cast("decimal(9,2)")
 
 
 def fraction(part: Column | str, whole: Column | str) -> Column:
     """``part`` over ``whole`` as an unrounded double; null if ``whole`` is 0."""
-    return F.try_divide(_column(part).cast("double"), _column(whole).cast("double"))
+    return F.try_divide(as_column(part).cast("double"), as_column(whole).cast("double"))
 
 
 def _rounded_quotient(numerator: Column, denominator: Column) -> Column:
@@ -64,7 +65,3 @@ def _rounded_quotient(numerator: Column, denominator: Column) -> Column:
     # Truncating to half-hundredths keeps all that a single half-up rounding looks at.
     halves = F.call_function("div", numerator * 200, F.when(denominator != 0, denominator))
     return F.round(halves.cast("decimal(19,0)") / 200, 2)
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value

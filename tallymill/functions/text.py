@@ -3,34 +3,47 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import as_column
+
 # Every character with Unicode's White_Space property.
 WHITE_SPACE = (
-    "\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009"
-    "\u200a\u2028\u2029\u202f\u205f\u3000"
+    "\t\n\v\f\r \u0085            "
+    "     　"
 )
 
-_CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
+
+# A bar, or an uncased character other than a space that comes right before a cased one.
+_BAR_OR_WORD_BREAK = rf"[^a-z](?:(?<=\|)|(?<![ {_CASED}])(?=[{_CASED}]))"
+
+# ASCII text that is stripped and in title case already, as most names are.
+_STANDARD_ALREADY = r"\A[A-Z][a-z]*+(?:[ -@]++[A-Z][a-z]*+)*+[!-@]*+\z"
 
 
 def strip(text: Column | str) -> Column:
-    """Remove outer white space of every kind, no-break spaces included."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove outer white space of every kind, no-break spaces included.
+
+    Trimming by a list of characters is slow, so text with visible ASCII at both ends skips it.
+    """
+    text = as_column(text)
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def title_case(text: Column) -> Column:
     """Start each run of cased letters in upper case and go on in lower: ``O'Neil``, ``B2B``.
 
-    ``initcap`` starts words only after a space, so each run borrows a space for the call.
-    Text of plain letters and spaces needs no such help.
+    ``initcap`` starts words only after a space, so other word breaks borrow a bar and a space for
+    the call. So do the text's own bars, which keeps them from being taken for borrowed ones.
     """
-    spaced = F.regexp_replace(text, f"{_CASED}+", " $0")
-    general = F.regexp_replace(F.initcap(spaced), f" (?={_CASED})", "")
-    return F.when(text.rlike("[^A-Za-z ]"), general).otherwise(F.initcap(text))
+    spaced = F.regexp_replace(text, _BAR_OR_WORD_BREAK, "$0| ")
+    return F.replace(F.initcap(spaced), F.lit("| "), F.lit(""))
 
 
 def standard_name(text: Column | str) -> Column:
     """The warehouse spelling of a merchant or category."""
-    return title_case(strip(text))
+    text = as_column(text)
+    return F.when(text.rlike(_STANDARD_ALREADY), text).otherwise(title_case(strip(text)))
 
 
 def space_delimited_name(text: Column | str) -> Column:

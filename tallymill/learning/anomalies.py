@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_null_safe
 from tallymill.operators.ordered import over_large_groups, running_count
-from tallymill.sources.scratch import materialize
+from tallymill.runtime.scratch import materialize
 
 _SHOWN = ("transaction_id", "account_id", "date", "merchant", "category", "currency", "amount")
 

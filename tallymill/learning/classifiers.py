@@ -19,7 +19,7 @@ from tallymill.functions.predicates import has_status, has_values
 from tallymill.functions.text import folded, standard_currency
 from tallymill.learning.features import amount_band, level, log_amount, with_features
 from tallymill.operators.dedup import first_per_key
-from tallymill.sources.scratch import materialize
+from tallymill.runtime.scratch import materialize
 
 # The listed categories as the warehouse spells them.
 CLASSES = tuple(name.title() for name in rules.CATEGORIES)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallymill import rules
 from tallymill.functions.money import fraction
 from tallymill.functions.predicates import has_valid_amount
+from tallymill.runtime.scratch import materialize
 from tallymill.schemas import MONEY
-from tallymill.sources.scratch import materialize
 
 # Rates are counted in steps of this size between -1 and 1, which bounds a group's histogram.
 _RATE_STEP = 1e-5

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.quality.completeness import daily_counts
-from tallymill.sources.scratch import materialize
+from tallymill.runtime.scratch import materialize
 
 # With this many days of history half of the fitted trend is carried forward; with more, more.
 _TREND_HALF_TRUST_DAYS = 56

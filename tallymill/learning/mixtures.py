@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill import rules, schemas
 from tallymill.functions.predicates import has_valid_amount
-from tallymill.sources.scratch import materialize, scratch_scope
+from tallymill.runtime.scratch import materialize, scratch_scope
 from tallymill.sources.tables import small_table
 
 _TIERS = schemas.layout(tier=schemas.INT, tier_share=schemas.DOUBLE, mean_amount=schemas.DOUBLE)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.money import fraction
 from tallymill.functions.predicates import has_valid_amount, has_values, is_flagged
-from tallymill.sources.scratch import materialize
+from tallymill.runtime.scratch import materialize
 
 
 def segment_accounts(fact: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:

@@ -7,7 +7,7 @@ from tallymill import rules
 from tallymill.functions.text import folded, strip, title_case
 from tallymill.merchants.spelling import most_used, without_character
 from tallymill.operators.components import with_component
-from tallymill.sources.scratch import materialize
+from tallymill.runtime.scratch import materialize
 
 # Words that open a payment's own remark after the name, and legal forms that may close a name.
 REMARK_WORDS = ("ref", "inv", "invoice")

@@ -7,7 +7,7 @@ from tallymill.functions.money import total
 from tallymill.functions.predicates import has_named_merchant
 from tallymill.operators.components import with_component
 from tallymill.reports.summaries import count_and_volume
-from tallymill.sources.scratch import materialize
+from tallymill.runtime.scratch import materialize
 
 
 def without_character(text: Column, position: Column) -> Column:

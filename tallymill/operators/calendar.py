@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.sources.scratch import materialize
+from tallymill.runtime.scratch import materialize
 
 
 def distinct_days(rows: DataFrame, day: str = "run_date") -> list[date]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill import rules, schemas
-from tallymill.functions.dates import date_layout, day_in_any_layout, iso_day
+from tallymill.functions.dates import date_layout, day_in_layout, iso_day
 from tallymill.functions.predicates import has_status, has_valid_amount
 from tallymill.functions.text import folded, standard_currency, standard_name, strip
 from tallymill.operators.dedup import first_per_key
@@ -59,14 +59,15 @@ def standardize_all_formats(rows: DataFrame) -> DataFrame:
     Adds ``date_layout``, the layout that the date came in; like the date, it is null for text
     that names no real day.
     """
-    text = F.col("_date_text")
+    text, layout = F.col("_date_text"), F.col("date_layout")
     return (
         rows.transform(standardize_names)
         .transform(standardize_currency)
         .transform(standardize_status)
         .withColumn("_date_text", strip("date"))
-        .withColumn("date", day_in_any_layout(text))
-        .withColumn("date_layout", F.when(F.col("date").isNotNull(), date_layout(text)))
+        .withColumn("date_layout", date_layout(text))
+        .withColumn("date", day_in_layout(text, layout))
+        .withColumn("date_layout", F.when(F.col("date").isNotNull(), layout))
         .drop("_date_text")
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.sources.scratch import materialize
+from tallymill.runtime.scratch import materialize
 
 # How many further pointers a node follows in one contraction. More hops mean fewer passes.
 _EXTRA_HOPS = 4

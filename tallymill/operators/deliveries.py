@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill import schemas
+from tallymill.functions.columns import computed_once
 from tallymill.functions.csv_records import field_value, split_record, unquote
 from tallymill.functions.money import parse_money, total_or_zero
-from tallymill.sources.scratch import materialize
+from tallymill.runtime.scratch import materialize
 
 FILE = ("run_date", "file_name")
 
@@ -33,54 +34,59 @@ FILE_STATISTICS = schemas.layout(
 
 
 def check_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: whether its header has the required names, and how its layout drifts."""
+    """One row per file: whether its header has the required names, and how its layout drifts.
+
+    A file's header is the line with its lowest number.
+    """
+    files = lines.groupBy(*FILE).agg(
+        F.min("line_no").alias("line_no"), F.count_if(F.col("line_text") != "").alias("filled")
+    )
     extras = F.filter("names", lambda name: ~name.isin(schemas.PAYMENT.names))
-    return _headers(lines).select(
+    return _with_names(lines.join(materialize(files), [*FILE, "line_no"])).select(
         *FILE,
         (F.col("missing_required") == "").alias("is_valid"),
         "missing_required",
         _absent(schemas.OPTIONAL_COLUMNS).alias("missing_optional"),
         F.array_join(extras, ",").alias("extra_columns"),
-        (F.col("filled_lines") - (F.col("header") != "").cast("long")).alias("data_lines"),
+        (F.col("filled") - (F.col("line_text") != "").cast("long")).alias("data_lines"),
     )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with its ``verdict`` and, where that is ``landed``, the nine typed fields.
 
-    A file that lacks a required column is refused whole. Elsewhere, lines with broken quoting or
-    surplus fields are set aside and short ones are padded with nulls. Fields bind by name.
+    Line 1 is the header. A file that lacks a required column is refused whole. Elsewhere, lines
+    with broken quoting or surplus fields are set aside and short ones are padded with nulls.
     """
-    places = [F.nullif(F.array_position("names", n), F.lit(0)) - 1 for n in schemas.PAYMENT.names]
-    layouts = _headers(lines).select(
+    names = schemas.PAYMENT.names
+    places = [F.nullif(F.array_position("names", name), F.lit(0)) - 1 for name in names]
+    layouts = _with_names(lines.where(is_header())).select(
         *FILE,
-        "header_line",
         "missing_required",
         F.size("names").alias("width"),
         F.array(*places).cast("array<int>").alias("places"),
     )
     split = lines.join(materialize(layouts), list(FILE)).withColumn(
-        "fields", split_record(F.col("line_text"))
+        "fields", computed_once(split_record(F.col("line_text")))
     )
     verdict = (
         F.when(F.col("missing_required") != "", REFUSED_FILE)
-        .when(F.col("line_no") == F.col("header_line"), HEADER)
+        .when(is_header(), HEADER)
         .when(F.col("line_text") == "", EMPTY)
         .when(F.col("fields").isNull(), BROKEN_QUOTING)
         .when(F.size("fields") > F.col("width"), SURPLUS_FIELDS)
         .otherwise(LANDED)
     )
-    bound = split.select(
-        *schemas.DELIVERED_LINES.names,
-        "missing_required",
-        verdict.alias("verdict"),
-        *(F.get("fields", F.col("places")[i]).alias(n) for i, n in enumerate(schemas.PAYMENT.names)),
+    bound = split.withColumn("verdict", verdict).selectExpr(
+        *QUARANTINE.names, *(f"get(fields, places[{i}]) AS {name}" for i, name in enumerate(names))
     )
-    texts = bound.withColumns({name: field_value(F.col(name)) for name in schemas.PAYMENT.names})
-    money = {name: parse_money(F.col(name)) for name in ("amount", "fee_amount")}
-    # The text of a landed line says nothing that its fields do not.
-    unlanded_text = F.when(F.col("verdict") != LANDED, F.col("line_text"))
-    return texts.withColumns(money | {"line_text": unlanded_text})
+    texts = bound.withColumns({name: field_value(F.col(name)) for name in names})
+    return texts.withColumns({name: parse_money(F.col(name)) for name in ("amount", "fee_amount")})
+
+
+def is_header() -> Column:
+    """The line is the first of its file."""
+    return F.col("line_no") == 1
 
 
 def landed_records(parsed: DataFrame) -> DataFrame:
@@ -105,16 +111,11 @@ def file_statistics(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line and the names in it; an empty or broken header has none."""
-    files = lines.groupBy(*FILE).agg(
-        F.min("line_no").alias("header_line"),
-        F.min_by("line_text", "line_no").alias("header"),
-        F.count_if(F.col("line_text") != "").alias("filled_lines"),
-    )
-    text = F.regexp_replace("header", r"\A\x{FEFF}", "")
+def _with_names(headers: DataFrame) -> DataFrame:
+    """Add the names in each header line; an empty or broken one has none."""
+    text = F.regexp_replace("line_text", r"\A\x{FEFF}", "")
     names = F.when(text != "", F.transform(split_record(text), unquote))
-    named = files.withColumn("names", F.coalesce(names, F.array().cast("array<string>")))
+    named = headers.withColumn("names", F.coalesce(names, F.array().cast("array<string>")))
     return named.withColumn("missing_required", _absent(schemas.REQUIRED_COLUMNS))
 
 

@@ -21,18 +21,21 @@ def upsert(
     return kept.unionByName(conform(batch, stored.schema))
 
 
-def replace_date(stored: DataFrame, batch: DataFrame, day: date) -> DataFrame:
-    """Drop the stored rows dated ``day`` and add all of ``batch``, whatever its dates."""
-    kept = stored.where(~F.col("date").eqNullSafe(day))
-    return kept.unionByName(conform(batch, stored.schema))
-
-
 def replace_dates(stored: DataFrame, batches: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    """``replace_date`` for each of ``run_dates`` in ascending order, as one pass without a shuffle.
+    """For each run in date order, drop the rows of its date and add its batch, whatever its dates.
 
-    ``batches`` holds all their rows, with ``run_date``. A row that is dated for a later run is
-    gone again once that run has replaced its date.
+    ``batches`` holds the runs' rows, with ``run_date``. All runs take one pass and no shuffle.
     """
-    replaced = F.coalesce(F.col("date").isin(list(run_dates)), F.lit(False))
-    surviving = batches.where(~(replaced & (F.col("date") > F.col("run_date"))))
-    return stored.where(~replaced).unionByName(conform(surviving, stored.schema))
+    kept = stored.where(~is_dated_on(run_dates))
+    return kept.unionByName(conform(outlasting_rows(batches, run_dates), stored.schema))
+
+
+def outlasting_rows(batches: DataFrame, run_dates: Sequence[date]) -> DataFrame:
+    """The rows of the given runs, less those whose date a later one of these runs replaces."""
+    is_replaced = is_dated_on(run_dates) & (F.col("date") > F.col("run_date"))
+    return batches.where(is_dated_on(run_dates, "run_date") & ~is_replaced)
+
+
+def is_dated_on(days: Sequence[date], column: str = "date") -> Column:
+    """Whether ``column`` is one of ``days``; false, not null, where it is null."""
+    return F.col(column).isNotNull() & F.col(column).isin(list(days))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_null_safe
-from tallymill.sources.scratch import materialize
+from tallymill.runtime.scratch import materialize
 
 SLICE = "_slice"
 

@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 from tallymill.plans.daily_batch import run_daily_batch
 from tallymill.plans.daily_load import progress_note, run_daily_load
 from tallymill.plans.folders import Folders
-from tallymill.plans.parallel import ACTIONS_AT_ONCE, in_parallel
 from tallymill.plans.report import run_reports
+from tallymill.runtime.parallel import ACTIONS_AT_ONCE, in_parallel
 from tallymill.sources.run_folders import list_runs
 from tallymill.sources.warehouse import fact_table
 
@@ -46,9 +46,8 @@ def run_backfill(
         unwritten = [day for day in wave if before[day] == WAITING]
         in_parallel(spark, (partial(run_daily_batch, spark, folders, day) for day in unwritten))
         table.note(**{progress_note(day): WRITTEN for day in unwritten})
-        for day in wave:
-            if day != pause_before_load:
-                run_daily_load(spark, folders, day, allow_off_date=True)
+        ready = (day for day in wave if day != pause_before_load)
+        run_daily_load(spark, folders, *ready, allow_off_date=True)
 
     if pause_before_load is None:
         run_reports(spark, folders, max(days, default=None))

@@ -1,4 +1,4 @@
-"""The cleaning stage: from the landed raw table to the staging CSV."""
+"""The cleaning stage: from the landed raw table to the staging data."""
 
 import logging
 from dataclasses import dataclass
@@ -13,8 +13,7 @@ from tallymill.operators.cleaning import clean_first_copies
 from tallymill.operators.dedup import first_per_key
 from tallymill.plans.folders import Folders
 from tallymill.quality.feed import step_conditions
-from tallymill.sources.csv_tables import write_csv
-from tallymill.sources.stage_inputs import POSITION, read_in_order
+from tallymill.sources.stage_files import POSITION, Format, read_in_order
 
 log = logging.getLogger(__name__)
 
@@ -35,22 +34,23 @@ class CleaningCounts:
 def run_clean(
     spark: SparkSession,
     folders: Folders,
-    file_format: str = "csv",
+    raw_format: Format = Format.CSV,
+    staging_format: Format = Format.CSV,
     threshold: Decimal = rules.LARGE_AMOUNT,
     processed_at: datetime | None = None,
 ) -> CleaningCounts:
-    """Validate and clean the raw table, and overwrite the staging CSV with the result.
+    """Validate and clean the raw table, and overwrite the staging data with the result.
 
     The steps are counted while the result is written, in the last stage of the job, where a
     retried task is not counted twice.
     """
-    raw = read_in_order(spark, folders.raw, file_format, schemas.PAYMENT, schemas.OPTIONAL_COLUMNS)
+    raw = read_in_order(spark, folders.raw, raw_format, schemas.PAYMENT, schemas.OPTIONAL_COLUMNS)
     steps = Observation()
     firsts = first_per_key(raw, order=[POSITION]).observe(
         steps, *(F.count_if(met).alias(name) for name, met in step_conditions(threshold).items())
     )
     cleaned = clean_first_copies(firsts, threshold, processed_at)
-    write_csv(schemas.conform(cleaned, schemas.FACT), folders.staging)
+    staging_format.write(schemas.conform(cleaned, schemas.FACT), folders.staging)
 
     rows_read, passed = raw.count(), steps.get
     counts = CleaningCounts(

@@ -10,11 +10,11 @@ from pyspark.sql import SparkSession
 from tallymill import rules
 from tallymill.operators.cleaning import clean
 from tallymill.operators.deliveries import landed_records, parse_lines
-from tallymill.plans.extract import Intake, count_intake
+from tallymill.plans.extract import Intake, quarantine
 from tallymill.plans.folders import Folders
+from tallymill.runtime.scratch import scratch_scope
 from tallymill.sources.landing import scan_run
 from tallymill.sources.run_folders import read_by_month, run_folder, write_by_month
-from tallymill.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -34,12 +34,14 @@ def run_daily_batch(
     """Overwrite the processed folder of ``run_date``, and no other, with its clean rows.
 
     An id's first copy is the earliest line in the file whose name sorts first. Rows are filed
-    under their own year and month, whatever the run date.
+    under their own year and month, whatever the run date. Lines that give no record go to the
+    run's quarantine.
     """
     output = run_folder(folders.processed, run_date)
     with scratch_scope(spark):
         parsed = parse_lines(scan_run(spark, folders.landing, run_date))
         write_by_month(clean(landed_records(parsed), ["file_name", "line_no"], threshold), output)
-        counts = BatchCounts(run_date, count_intake(parsed), read_by_month(spark, output).count())
+        intake = quarantine(parsed, f"{folders.quarantine}/{run_date.isoformat()}")
+    counts = BatchCounts(run_date, intake, read_by_month(spark, output).count())
     log.info("wrote %s: %s", output, counts)
     return counts

@@ -1,18 +1,19 @@
-"""The daily load: replace one date in the warehouse with that run's processed batch."""
+"""The daily load: replace a run's date in the warehouse with that run's processed batch."""
 
 import logging
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import schemas
-from tallymill.operators.merge import replace_date
+from tallymill.operators.merge import is_dated_on, outlasting_rows
 from tallymill.plans.folders import Folders
 from tallymill.sources.published import PublishedTable
-from tallymill.sources.run_folders import run_folder, stage_run
+from tallymill.sources.run_folders import stage_runs
 from tallymill.sources.tables import small_table
 from tallymill.sources.warehouse import fact_table
 
@@ -45,62 +46,89 @@ class LoadRecord:
     table_rows: int
 
 
+@dataclass
+class _Batch:
+    """A batch's row counts: by date, with ``None`` for any date that no run has, and over-wide."""
+
+    rows: Counter = field(default_factory=Counter)
+    wide_rows: int = 0
+
+
 def progress_note(run_date: date) -> str:
     """The warehouse note that says how far ``run_date`` has come."""
     return f"run {run_date.isoformat()}"
 
 
 def run_daily_load(
-    spark: SparkSession, folders: Folders, run_date: date, allow_off_date: bool = False
-) -> LoadRecord:
-    """Delete the stored rows of ``run_date`` and append its batch, both or neither.
+    spark: SparkSession, folders: Folders, *run_dates: date, allow_off_date: bool = False
+) -> list[LoadRecord]:
+    """For each run in date order, delete the stored rows of its date and append its batch.
 
-    A batch with a value too wide for its column is rejected. So, unless ``allow_off_date``, is one
-    with rows of another or no date, since each rerun would append those once more. The outcome is
-    noted in the same version of the table as the rows.
+    A batch with a value too wide for its column is rejected and changes nothing. So, unless
+    ``allow_off_date``, is one with rows of another or no date, since each rerun would append those
+    once more. The other runs go ahead. They share one rewrite of the files that hold their dates,
+    which is published together with a note of every run's outcome, or not at all.
     """
-    batch = stage_run(spark, folders.processed, run_date)
+    days = sorted(set(run_dates))
+    batches = stage_runs(spark, folders.processed, days)
     table = fact_table(spark, folders.warehouse).create_if_absent()
-    staged, off_date, wide = batch.agg(
-        F.count("*"),
-        F.count_if(~F.col("date").eqNullSafe(run_date)),
-        F.count_if(schemas.is_too_wide()),
-    ).first()
-
-    outcome = REJECTED if wide or (off_date and not allow_off_date) else LOADED
-    note = {progress_note(run_date): outcome}
-    deleted = 0
-    if outcome == LOADED:
-        deleted = table.rewrite(
-            lambda stored: stored.where(F.col("date") == run_date),
-            lambda stored: replace_date(stored, batch, run_date),
-            **note,
-        )
-    else:
-        table.note(**note)
-    record = LoadRecord(run_date, staged, off_date, wide, outcome, deleted, table.read().count())
-    log.log(logging.INFO if outcome == LOADED else logging.WARNING, "daily load: %s", record)
-    return record
+    records = _judge_runs(batches, table.read(), days, allow_off_date)
+
+    notes = {progress_note(record.run_date): record.outcome for record in records}
+    if accepted := [record.run_date for record in records if record.outcome == LOADED]:
+        table.replace_where(is_dated_on(accepted), outlasting_rows(batches, accepted), **notes)
+    elif notes:
+        table.note(**notes)
+    for record in records:
+        log.log(logging.INFO if record.outcome == LOADED else logging.WARNING, "%s", record)
+    return records
 
 
 def run_guarded_loads(
     spark: SparkSession, folders: Folders, run_dates: Iterable[date]
 ) -> list[LoadRecord]:
-    """Load the runs in date order, copy each rejected batch aside and add all to the load log."""
-    records = []
-    try:
-        for run_date in sorted(run_dates):
-            records.append(run_daily_load(spark, folders, run_date))
-            if records[-1].outcome == REJECTED:
-                batch = stage_run(spark, folders.processed, run_date)
-                batch.write.parquet(run_folder(folders.rejected, run_date), mode="overwrite")
-    finally:
-        now = datetime.now(UTC)
-        entries = (asdict(record) | {"logged_at": now} for record in records)
-        load_log(spark, folders).append(small_table(spark, entries, _LOG))
+    """Load the runs that are safe to repeat, log all, and copy the rejected batches aside."""
+    records = run_daily_load(spark, folders, *run_dates)
+    entries = (asdict(record) | {"logged_at": datetime.now(UTC)} for record in records)
+    load_log(spark, folders).append(small_table(spark, entries, _LOG))
+    if rejected := [record.run_date for record in records if record.outcome == REJECTED]:
+        writer = stage_runs(spark, folders.processed, rejected).write.partitionBy("run_date")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(folders.rejected, "overwrite")
     return records
 
 
 def load_log(spark: SparkSession, folders: Folders) -> PublishedTable:
-    """The table with a row for every guarded load that was ever tried."""
+    """The table with a row for every guarded load that was ever judged."""
     return PublishedTable(spark, folders.load_log, _LOG, cluster_by=("run_date",))
+
+
+def _judge_runs(
+    batches: DataFrame, stored: DataFrame, days: Sequence[date], allow_off_date: bool
+) -> list[LoadRecord]:
+    """Accept or reject each run, and follow the table's row counts through the accepted ones.
+
+    One count per run and run date is collected, however many rows and dates there are.
+    """
+    counted_day = F.when(is_dated_on(days), F.col("date"))
+    held = Counter(dict(stored.groupBy(counted_day).count().collect()))
+    counts = batches.groupBy("run_date", counted_day).agg(
+        F.count("*"), F.count_if(schemas.is_too_wide())
+    )
+    sent = {day: _Batch() for day in days}
+    for run_date, day, rows, wide_rows in counts.collect():
+        sent[run_date].rows[day] = rows
+        sent[run_date].wide_rows += wide_rows
+
+    records = []
+    for day, batch in sent.items():
+        staged = batch.rows.total()
+        off_date = staged - batch.rows[day]
+        if batch.wide_rows or (off_date and not allow_off_date):
+            outcome, deleted = REJECTED, 0
+        else:
+            outcome, deleted = LOADED, held.pop(day, 0)
+            held += batch.rows
+        records.append(
+            LoadRecord(day, staged, off_date, batch.wide_rows, outcome, deleted, held.total())
+        )
+    return records

@@ -6,12 +6,13 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from tallymill import rules
+from tallymill import rules, schemas
 from tallymill.plans.clean import run_clean
 from tallymill.plans.extract import land
 from tallymill.plans.folders import Folders
-from tallymill.plans.load import run_load
+from tallymill.plans.load import load_batch
 from tallymill.plans.report import Reports, run_reports
+from tallymill.sources.stage_files import Format
 
 
 @dataclass(frozen=True)
@@ -29,15 +30,16 @@ def run_all_stages(
     folders: Folders,
     run_date: date | None = None,
     threshold: Decimal = rules.LARGE_AMOUNT,
+    hand_over: Format = Format.CSV,
 ) -> RunSummary:
     """Land, clean, upsert and report on ``raw``.
 
     A stage that fails raises, so the later ones do not run. Each stage reads what the one before
-    stored, so a failed run can be picked up at that stage, or simply be run again.
+    stored in the format ``hand_over``, so a failed run can be picked up there or be run again.
     """
     spark = raw.sparkSession
-    raw_rows = land(raw, folders)
-    cleaning = run_clean(spark, folders, threshold=threshold)
-    warehouse_rows = run_load(spark, folders)
+    raw_rows = land(raw, folders, hand_over)
+    cleaning = run_clean(spark, folders, hand_over, hand_over, threshold)
+    warehouse_rows = load_batch(hand_over.read(spark, folders.staging, schemas.FACT), folders)
     reports = run_reports(spark, folders, run_date)
     return RunSummary(raw_rows, cleaning.clean_rows, warehouse_rows, reports)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tallymill.operators import deliveries
 from tallymill.operators.synthetic import DEFAULT_SEED, generate_feed
 from tallymill.plans.folders import Folders
+from tallymill.runtime.scratch import scratch_scope
 from tallymill.schemas import require_columns
 from tallymill.sources.csv_tables import write_csv
 from tallymill.sources.landing import scan_lines
-from tallymill.sources.scratch import materialize, scratch_scope
+from tallymill.sources.stage_files import Format
 
 log = logging.getLogger(__name__)
 
@@ -26,15 +27,16 @@ class Intake:
     landed_rows: int
     quarantined_lines: int
     refused_files: int
+    lacking: list[str]
+    """Each set of required columns that a refused file was without, joined by commas."""
 
 
 def run_extract(spark: SparkSession, folders: Folders) -> Intake:
     """Read every delivery, overwrite the raw table with its records and quarantine the rest."""
     with scratch_scope(spark):
-        parsed = materialize(deliveries.parse_lines(scan_lines(spark, folders.landing)))
+        parsed = deliveries.parse_lines(scan_lines(spark, folders.landing))
         write_csv(deliveries.landed_records(parsed), folders.raw)
-        deliveries.quarantined_lines(parsed).write.parquet(folders.quarantine, mode="overwrite")
-        intake = count_intake(parsed)
+        intake = quarantine(parsed, f"{folders.quarantine}/extract")
     log.info("extracted into %s: %s", folders.raw, intake)
     return intake
 
@@ -49,24 +51,28 @@ def run_synthetic_extract(
     return land(generate_feed(spark, row_count, seed), folders)
 
 
-def land(raw: DataFrame, folders: Folders) -> int:
-    """Validate a raw table and overwrite the raw CSV with it; return the rows landed."""
+def land(raw: DataFrame, folders: Folders, raw_format: Format = Format.CSV) -> int:
+    """Validate a raw table and overwrite the raw folder with it; return the rows landed."""
     written = Observation()
-    write_csv(require_columns(raw).observe(written, F.count("*").alias("rows")), folders.raw)
+    raw_format.write(require_columns(raw).observe(written, F.count("*").alias("rows")), folders.raw)
     log.info("landed %d rows in %s", written.get["rows"], folders.raw)
     return written.get["rows"]
 
 
-def count_intake(parsed: DataFrame) -> Intake:
-    """Total the verdicts of parsed lines, and log each set of columns that files were lacking."""
+def quarantine(parsed: DataFrame, path: str) -> Intake:
+    """Overwrite ``path`` with the lines that cannot be landed, counting all verdicts on the way."""
     verdict = F.col("verdict")
-    by_missing = parsed.groupBy("missing_required").agg(
-        F.count_if(verdict == deliveries.LANDED).alias("landed"),
-        F.count_if(verdict.isin(*deliveries.MALFORMED)).alias("malformed"),
-        F.count_if((verdict == deliveries.REFUSED_FILE) & (F.col("line_no") == 1)).alias("refused"),
+    is_refusal = (verdict == deliveries.REFUSED_FILE) & deliveries.is_header()
+    tally = Observation()
+    counted = parsed.observe(
+        tally,
+        F.count_if(verdict == deliveries.LANDED).alias("landed_rows"),
+        F.count_if(verdict.isin(*deliveries.MALFORMED)).alias("quarantined_lines"),
+        F.count_if(is_refusal).alias("refused_files"),
+        F.sort_array(F.collect_set(F.when(is_refusal, F.col("missing_required")))).alias("lacking"),
     )
-    groups = by_missing.collect()
-    for group in groups:
-        if group.refused:
-            log.warning("refused %d file(s) that lack %s", group.refused, group.missing_required)
-    return Intake(*(sum(g[name] for g in groups) for name in ("landed", "malformed", "refused")))
+    deliveries.quarantined_lines(counted).write.parquet(path, mode="overwrite")
+    intake = Intake(**tally.get)
+    for names in intake.lacking:
+        log.warning("refused files that lack %s; see %s", names, path)
+    return intake

@@ -10,11 +10,11 @@ class Folders:
     landing: str
     """CSV files from the senders, in a folder per run date."""
     raw: str
-    """The landed raw table, as CSV."""
+    """The landed raw table."""
     quarantine: str
-    """Refused files and malformed lines."""
+    """Refused files and malformed lines, in a folder for the extract and one per daily run."""
     staging: str
-    """Clean rows that wait for the upsert, as CSV."""
+    """Clean rows that wait for the upsert."""
     processed: str
     """The clean Parquet of each daily run."""
     rejected: str

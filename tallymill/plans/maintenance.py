@@ -13,10 +13,10 @@ from tallymill.operators.cleaning import large_flag
 from tallymill.operators.dedup import first_per_key, repeated_ids
 from tallymill.operators.joins import join_null_safe
 from tallymill.plans.folders import Folders
+from tallymill.runtime.scratch import materialize, scratch_scope
 from tallymill.sources.published import PublishedTable
-from tallymill.sources.run_folders import PROCESSED, read_all_runs
-from tallymill.sources.scratch import materialize, scratch_scope
-from tallymill.sources.warehouse import fact_table, upsert_into
+from tallymill.sources.run_folders import PROCESSED, stage_runs
+from tallymill.sources.warehouse import fact_table
 
 
 def remove_extra_copies(spark: SparkSession, folders: Folders) -> int:
@@ -37,7 +37,7 @@ def remove_extra_copies(spark: SparkSession, folders: Folders) -> int:
         # The side table comes first, and once per version repaired, so that a job that stops
         # between the two tables can be run again without losing or repeating a row.
         fact_table(spark, folders.removed).append(extras, step=table.current().number)
-        return upsert_into(table, kept) - kept.count()
+        return table.upsert(kept, schemas.FACT_KEY) - kept.count()
 
 
 def restate_flags(spark: SparkSession, folders: Folders, threshold: Decimal) -> DataFrame:
@@ -46,10 +46,7 @@ def restate_flags(spark: SparkSession, folders: Folders, threshold: Decimal) ->
     flag = large_flag(threshold)
     is_stale = ~F.col("is_large_transaction").eqNullSafe(flag)
     original = table.read()
-    table.rewrite(
-        lambda stored: stored.where(is_stale),
-        lambda stored: stored.withColumn("is_large_transaction", flag),
-    )
+    table.update_where(is_stale, {"is_large_transaction": flag})
     before = original.groupBy(month_start()).agg(
         F.count_if(is_flagged()).alias("flagged_before"), F.count_if(is_stale).alias("changed_rows")
     )
@@ -77,7 +74,7 @@ def compact_runs(spark: SparkSession, folders: Folders, output: str) -> Publishe
 
     The table is replaced only if it holds as many rows as the folders, which are left in place.
     """
-    runs = read_all_runs(spark, folders.processed)
+    runs = stage_runs(spark, folders.processed)
     table = PublishedTable(spark, output, PROCESSED, partition_by=schemas.YEAR_AND_MONTH)
     table.overwrite(runs, expected_rows=runs.count())
     return table

@@ -24,14 +24,15 @@ from tallymill.plans.end_to_end import run_all_stages
 from tallymill.plans.extract import run_extract, run_synthetic_extract
 from tallymill.plans.folders import Folders
 from tallymill.plans.load import run_load
-from tallymill.plans.parallel import in_parallel
 from tallymill.plans.report import CATEGORY_REPORT, exported_lines, run_reports
 from tallymill.plans.summary_refresh import MonthlySummary
 from tallymill.reports.summaries import count_and_volume
+from tallymill.runtime.parallel import in_parallel
+from tallymill.runtime.scratch import scratch_folder
 from tallymill.sources.archive import restore_deliveries, with_archived_line_numbers
 from tallymill.sources.csv_tables import read_csv
-from tallymill.sources.run_folders import list_runs, read_all_runs, split_into_runs
-from tallymill.sources.scratch import scratch_folder
+from tallymill.sources.run_folders import list_runs, split_into_runs, stage_runs
+from tallymill.sources.stage_files import Format
 from tallymill.sources.tables import read_fact, read_lines, read_raw, read_staged, table_path
 from tallymill.sources.warehouse import fact_table, trial_warehouse
 
@@ -55,7 +56,7 @@ def clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw feed into the staging CSV, and return the staged rows."""
     raw = table_path(data_dir, "raw_transactions")
     folders = replace(Folders.under(scratch_folder(spark)), raw=raw)
-    run_clean(spark, folders, "parquet")
+    run_clean(spark, folders, raw_format=Format.PARQUET)
     return read_csv(spark, folders.staging, schemas.FACT)
 
 
@@ -63,7 +64,7 @@ def load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all staged rows into the warehouse, and return the merged table."""
     staging = table_path(data_dir, "staged_transactions")
     folders = replace(_with_warehouse(spark, data_dir), staging=staging)
-    run_load(spark, folders, "parquet")
+    run_load(spark, folders, Format.PARQUET)
     return fact_table(spark, folders.warehouse).read()
 
 
@@ -84,7 +85,8 @@ def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the raw feed through all four stages, and return the exported category report."""
-    run = run_all_stages(read_raw(spark, data_dir), _with_warehouse(spark, data_dir))
+    folders = _with_warehouse(spark, data_dir)
+    run = run_all_stages(read_raw(spark, data_dir), folders, hand_over=Format.PARQUET)
     return run.reports.exports[CATEGORY_REPORT]
 
 
@@ -93,14 +95,13 @@ def daily_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = _with_deliveries(spark, data_dir)
     days = list_runs(spark, folders.landing)
     in_parallel(spark, (partial(run_daily_batch, spark, folders, day) for day in days))
-    return read_all_runs(spark, folders.processed).select("run_date", *schemas.FACT.names)
+    return stage_runs(spark, folders.processed).select("run_date", *schemas.FACT.names)
 
 
 def daily_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each staged run by replacing its date, off-date rows and all; return the table."""
     folders = _with_processed_runs(spark, data_dir)
-    for day in list_runs(spark, folders.processed):
-        run_daily_load(spark, folders, day, allow_off_date=True)
+    run_daily_load(spark, folders, *list_runs(spark, folders.processed), allow_off_date=True)
     return fact_table(spark, folders.warehouse).read()
 
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tallymill import rules, schemas
 from tallymill.plans.folders import Folders
-from tallymill.plans.parallel import in_parallel
 from tallymill.reports import summaries
+from tallymill.runtime.parallel import in_parallel
+from tallymill.runtime.scratch import materialize
 from tallymill.sources.csv_tables import read_csv, write_csv
-from tallymill.sources.line_numbers import file_block, number_lines, with_scan_order
-from tallymill.sources.scratch import materialize
+from tallymill.sources.line_numbers import PATH, number_lines, with_file_block, with_scan_order
 from tallymill.sources.warehouse import fact_table
 
 log = logging.getLogger(__name__)
@@ -69,13 +69,14 @@ def exported_lines(reports: Reports) -> DataFrame:
     """An index of the exports: each data line's report, place in it, subject, count and volume."""
     scans = []
     for name, (subject, count, volume) in _LINE_FIGURES.items():
-        lines = reports.exports[name].select(
-            F.lit(name).alias("report"),
+        export = reports.exports[name]
+        line = F.struct(
             F.col(subject).alias("subject"),
             F.expr(count).alias("transaction_count"),
             F.col(volume).cast(schemas.MONEY_TOTAL).alias("total_volume"),
-            file_block(),
         )
-        scans.append(with_scan_order(lines))
-    numbered = number_lines(materialize(reduce(DataFrame.unionByName, scans)), ["report"])
-    return numbered.select("report", "line_no", "subject", "transaction_count", "total_volume")
+        lines = with_file_block(export).withColumns({"report": F.lit(name), "line": line})
+        scans.append(with_scan_order(lines.drop(*export.columns)))
+    scanned = materialize(reduce(DataFrame.unionByName, scans))
+    numbered = number_lines(scanned, folder=F.regexp_replace(PATH, "/[^/]*$", ""))
+    return numbered.select("report", "line_no", "line.*")

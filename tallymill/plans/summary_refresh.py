@@ -7,9 +7,8 @@ from tallymill import schemas
 from tallymill.operators.dedup import latest_staged
 from tallymill.operators.joins import join_null_safe
 from tallymill.reports.periods import added_totals, monthly_category_totals
+from tallymill.runtime.scratch import materialize, scratch_scope
 from tallymill.sources.published import PublishedTable
-from tallymill.sources.scratch import materialize, scratch_scope
-from tallymill.sources.warehouse import upsert_into
 
 _KEY = ["transaction_id"]
 _GROUP = ["month_start", "category"]
@@ -55,7 +54,7 @@ class MonthlySummary:
             parts = self.read().unionByName(monthly_category_totals(new)).unionByName(negated)
             totals = parts.groupBy(*_GROUP).agg(*added_totals())
             self.summary.overwrite(totals.where("transaction_count > 0"), step=step)
-            upsert_into(self.applied, new, step=step)
+            self.applied.upsert(new, _KEY, step=step)
 
     def _replaced_by(self, new: DataFrame) -> DataFrame:
         ids, applied = new.select(*_KEY), self.applied.read()

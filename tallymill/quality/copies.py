@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill import rules, schemas
 from tallymill.functions.predicates import has_status, has_valid_amount, has_values
 from tallymill.operators.joins import join_null_safe
-from tallymill.sources.scratch import materialize
+from tallymill.runtime.scratch import materialize
 
 _COMPARED = [name for name in schemas.PAYMENT.names if name != "transaction_id"]
 

@@ -11,7 +11,7 @@ from tallymill.operators.calendar import distinct_days
 from tallymill.operators.cleaning import calendar_columns, large_flag
 from tallymill.operators.dedup import latest_staged, repeated_ids
 from tallymill.operators.joins import join_null_safe
-from tallymill.sources.scratch import materialize
+from tallymill.runtime.scratch import materialize
 
 _CONTENT = [name for name in schemas.FACT.names if name not in ("transaction_id", "processed_at")]
 

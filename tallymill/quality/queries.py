@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.quality import completeness, copies, feed, history, loads, values
+from tallymill.runtime.scratch import scratch_folder
 from tallymill.sources.published import replace_table
-from tallymill.sources.scratch import scratch_folder
 from tallymill.sources.tables import read_fact, read_raw, read_staged
 
 

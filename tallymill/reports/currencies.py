@@ -9,7 +9,7 @@ from tallymill import rules
 from tallymill.functions.dates import month_start
 from tallymill.functions.money import total_or_zero
 from tallymill.functions.predicates import has_values
-from tallymill.sources.scratch import materialize
+from tallymill.runtime.scratch import materialize
 
 
 def volume_by_currency(fact: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill import rules
 from tallymill.functions.dates import month_start
-from tallymill.functions.money import fraction, total, total_or_zero
+from tallymill.functions.money import fraction, total_or_zero
 from tallymill.functions.predicates import (
     has_known_merchant,
     has_status,
@@ -17,7 +17,7 @@ from tallymill.operators.dedup import first_per_key
 from tallymill.operators.joins import join_null_safe
 from tallymill.operators.ordered import group_sum, over_large_groups, running_count, running_sum
 from tallymill.reports.summaries import count_and_volume, largest_first, merchant_totals
-from tallymill.sources.scratch import materialize
+from tallymill.runtime.scratch import materialize
 
 
 def growth_by_month(fact: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymill import rules
 from tallymill.functions.money import fraction
 from tallymill.operators.joins import join_null_safe
-from tallymill.sources.scratch import materialize
+from tallymill.runtime.scratch import materialize
 
 # Column -> the fraction it stands for, in thousandths.
 PERCENTILES = {"p50": 500, "p90": 900, "p99": 990, "p999": 999}

@@ -8,8 +8,8 @@ from tallymill.functions.money import mean_amount, percentage, total, total_or_z
 from tallymill.functions.predicates import has_known_merchant, is_flagged
 from tallymill.operators.joins import join_null_safe
 from tallymill.operators.ordered import sort_evenly
+from tallymill.runtime.scratch import materialize
 from tallymill.schemas import MONEY
-from tallymill.sources.scratch import materialize
 
 RISK_COLUMNS = (
     "transaction_id",

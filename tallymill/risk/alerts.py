@@ -18,8 +18,8 @@ from tallymill.functions.predicates import (
     has_values,
     is_flagged,
 )
+from tallymill.runtime.scratch import materialize
 from tallymill.schemas import MONEY_TOTAL
-from tallymill.sources.scratch import materialize
 
 
 def split_payments(

@@ -7,7 +7,7 @@ from tallymill.functions.predicates import has_named_merchant, has_values, is_fl
 from tallymill.operators.components import with_component
 from tallymill.operators.joins import join_null_safe
 from tallymill.risk.alerts import with_run_start
-from tallymill.sources.scratch import materialize
+from tallymill.runtime.scratch import materialize
 
 
 def build_cases(fact: DataFrame, max_days_apart: int = 3) -> DataFrame:

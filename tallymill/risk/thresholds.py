@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.money import to_cents
 from tallymill.operators.joins import join_null_safe
-from tallymill.sources.scratch import materialize
+from tallymill.runtime.scratch import materialize
 
 # Keeps an amount that lies exactly on the threshold from being lost to floating-point error.
 _SLACK = 1 + 1e-12

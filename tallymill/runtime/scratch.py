@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources.storage import resolve
+from tallymill.runtime.storage import resolve
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 

@@ -92,6 +92,7 @@ BYTE_LIMITS = {
     "account_id": 20,
 }
 
+FACT_KEY = ("transaction_id",)
 YEAR_AND_MONTH = ("transaction_year", "transaction_month")
 
 

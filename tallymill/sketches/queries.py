@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.runtime.scratch import scratch_folder
 from tallymill.sketches import estimates, id_filter
 from tallymill.sources.published import replace_table
-from tallymill.sources.scratch import scratch_folder
 from tallymill.sources.tables import read_fact, read_raw
 
 

@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import schemas
-from tallymill.operators.deliveries import FILE
-from tallymill.sources.line_numbers import file_block, number_lines, with_scan_order
+from tallymill.runtime.scratch import materialize
+from tallymill.sources.line_numbers import PATH, number_lines, with_file_block, with_scan_order
 from tallymill.sources.run_folders import FOLDER_NAME, list_runs
-from tallymill.sources.scratch import materialize
 
 _TEXT = {"lineSep": "\n", "recursiveFileLookup": True}
 _DELIVERY_PATH = rf"\A.*/{FOLDER_NAME}/(file_name=)?([^/]+)(?:/[^/]+)?\z"
@@ -22,7 +21,7 @@ _DELIVERY_PATH = rf"\A.*/{FOLDER_NAME}/(file_name=)?([^/]+)(?:/[^/]+)?\z"
 
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines of all deliveries in the landing area, or in one of its daily folders."""
-    text = _located(spark.read.options(**_TEXT).text(folder))
+    text = with_file_block(spark.read.options(**_TEXT).text(folder))
     return numbered_lines(materialize(with_scan_order(text)))
 
 
@@ -36,26 +35,21 @@ def scan_run(spark: SparkSession, root: str, run_date: date) -> DataFrame:
 
 def watch_lines(spark: SparkSession, root: str) -> DataFrame:
     """A stream of the lines of new deliveries, to be numbered one micro-batch at a time."""
-    return _located(spark.readStream.options(**_TEXT).text(root))
+    return with_file_block(spark.readStream.options(**_TEXT).text(root))
 
 
 def numbered_lines(scanned: DataFrame) -> DataFrame:
     """Give materialized text rows their run date, file name and line number."""
-    return number_lines(scanned, FILE).select(*schemas.DELIVERED_LINES.names)
-
-
-def _located(text: DataFrame) -> DataFrame:
-    day, hive_style, escaped = (
-        F.regexp_extract("_metadata.file_path", _DELIVERY_PATH, group) for group in (1, 2, 3)
-    )
+    day, hive_style, escaped = (F.regexp_extract(PATH, _DELIVERY_PATH, part) for part in (1, 2, 3))
     name = _unescaped(escaped)
-    line = F.col("value")
-    return text.select(
-        day.cast("date").alias("run_date"),
-        F.when(hive_style == "", name).otherwise(_unescaped(name)).alias("file_name"),
-        F.left(line, F.length(line) - line.endswith("\r").cast("int")).alias("line_text"),
-        file_block(),
+    numbered = number_lines(
+        scanned,
+        run_date=day.cast("date"),
+        file_name=F.when(hive_style == "", name).otherwise(_unescaped(name)),
     )
+    line = F.col("value")
+    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return numbered.select(*schemas.LINE_ADDRESS.names, text.alias("line_text"))
 
 
 def _unescaped(name: Column) -> Column:

@@ -1,24 +1,26 @@
 """Line numbers for files that many tasks read at once."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.sources.scratch import materialize
+from tallymill.runtime.scratch import materialize
 
-BLOCK = "_block"
+PATH = "_path"
+_BLOCK = [PATH, "_block_start"]
 
 
-def file_block() -> Column:
-    """The piece of a file that a row was scanned from, as a value that sorts in file order.
+def with_file_block(rows: DataFrame) -> DataFrame:
+    """Mark the rows of a file scan or file stream with the piece of a file that each came from."""
+    where = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"))
+    return rows.withColumns(dict(zip(_BLOCK, where)))
 
-    A folder of Spark's part files counts as one file, in the order they were written.
-    """
-    name = F.col("_metadata.file_name")
+
+def block_order() -> Column:
+    """A value that sorts blocks in file order, and Spark's part files as they were written."""
+    name = F.substring_index(PATH, "/", -1)
     # Part numbers outgrow their padding, so a longer number must sort after a shorter one.
-    number_length = F.length(F.substring_index(name, "-", 2))
-    return F.struct(number_length.alias("width"), name, "_metadata.file_block_start").alias(BLOCK)
+    width = F.when(name.startswith("part-"), F.length(F.substring_index(name, "-", 2)))
+    return F.struct(width.alias("width"), *_BLOCK)
 
 
 def with_scan_order(rows: DataFrame) -> DataFrame:
@@ -26,19 +28,22 @@ def with_scan_order(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_scan_order", F.monotonically_increasing_id())
 
 
-def number_lines(scanned: DataFrame, file_keys: Sequence[str]) -> DataFrame:
-    """Add ``line_no``, counting from 1 within each file, without sorting any file's lines.
+def number_lines(scanned: DataFrame, **file_keys: Column) -> DataFrame:
+    """Add ``file_keys`` and ``line_no``, which counts from 1 per key, without sorting any lines.
 
-    ``scanned`` has ``file_block`` and ``with_scan_order`` and must be materialized, since a second
-    scan might cut the files elsewhere. Only the line count of each block is shuffled.
+    ``scanned`` comes from ``with_file_block`` and ``with_scan_order`` and must be materialized,
+    since a second scan might cut the files elsewhere. The keys are expressions of ``PATH``. They
+    are worked out once per block, and only each block's line count is shuffled.
     """
-    blocks = scanned.groupBy(*file_keys, BLOCK).agg(
+    blocks = scanned.groupBy(*_BLOCK).agg(
         F.count("*").alias("lines"), F.max("_scan_order").alias("last_mark")
     )
-    last_line = F.sum("lines").over(Window.partitionBy(*file_keys).orderBy(BLOCK))
-    shifts = blocks.select(*file_keys, BLOCK, (last_line - F.col("last_mark")).alias("_shift"))
+    last_line = F.sum("lines").over(Window.partitionBy(*file_keys).orderBy(block_order()))
+    shifts = blocks.withColumns(file_keys).select(
+        *_BLOCK, *file_keys, (last_line - F.col("last_mark")).alias("_shift")
+    )
     return (
-        scanned.join(materialize(shifts), [*file_keys, BLOCK])
+        scanned.join(materialize(shifts), _BLOCK)
         .withColumn("line_no", F.col("_scan_order") + F.col("_shift"))
-        .drop(BLOCK, "_scan_order", "_shift")
+        .drop(*_BLOCK, "_scan_order", "_shift")
     )

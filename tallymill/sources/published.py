@@ -1,28 +1,32 @@
 """Parquet tables that change in one step.
 
 Spark cannot overwrite Parquet that it is reading, and an overwrite that fails has already lost
-the old data. So a change here writes new files beside the old ones and then publishes a short
-list of the files that make up the table. Readers follow the newest list and never see half a
-change, and files that a change does not concern are not written again.
+the old data. So a change here writes new files beside the old ones and then publishes the list of
+the files that make up the table. Readers follow the newest list and never see half a change, and
+files that a change does not concern are not written again.
 
 A table has one writer at a time. Nothing is deleted; see ``unused_files``.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.operators.joins import join_null_safe
+from tallymill.runtime import storage
+from tallymill.runtime.scratch import materialize, scratch_scope
 from tallymill.schemas import conform
-from tallymill.sources import storage
 from tallymill.sources.tables import small_table
 
-Transform = Callable[[DataFrame], DataFrame]
+# An upsert broadcasts the keys that it replaces up to this size, counting this much on top of each.
+BROADCAST_BYTES = 128 * 2**20
+_BYTES_PER_KEY = 32
 
 
 @dataclass(frozen=True)
@@ -62,7 +66,7 @@ class PublishedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned DataFrame."""
-        return self._scan(self.current().files).select(*self.schema.names)
+        return self._scan(self.current().files)
 
     def existing(self) -> "PublishedTable":
         """The table itself; raise if it was never created, rather than read it as empty."""
@@ -77,45 +81,70 @@ class PublishedTable:
         """
         base = self.current()
         if base.number == 0:
-            self._publish(base, self._files_in(starting_from) if starting_from else [], {})
+            self._publish(base, {}, added=self._files_in(starting_from) if starting_from else [])
         return self
 
     def note(self, **notes) -> None:
         """Record notes without changing any row."""
-        base = self.current()
-        self._publish(base, base.files, notes)
+        self._publish(self.current(), notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add ``rows``."""
         base = self.current()
         if not base.includes(notes.get("step")):
-            self._publish(base, base.files + self._write(rows), notes)
+            self._publish(base, notes, added=self._write(self._arranged(rows)))
 
     def overwrite(self, rows: DataFrame, expected_rows: int | None = None, **notes) -> None:
         """Replace all rows. With ``expected_rows``, publish only if as many were written."""
         base = self.current()
         if base.includes(notes.get("step")):
             return
-        files = self._write(rows)
+        files = self._write(self._arranged(rows))
         if expected_rows is not None and (written := self._scan(files).count()) != expected_rows:
             raise RuntimeError(f"wrote {written} rows to {self.root}, expected {expected_rows}")
-        self._publish(base, files, notes)
+        self._publish(base, notes, added=files, dropped=base.files)
 
-    def rewrite(self, locate: Transform, change: Transform, **notes) -> int:
-        """Change part of the table and return the number of rows that ``locate`` found.
+    def replace_where(self, condition: Column, rows: DataFrame, **notes) -> None:
+        """Delete the stored rows that meet ``condition`` and add ``rows``, both or neither."""
+        base = self.current()
+        if base.includes(notes.get("step")):
+            return
+        touched = _files_of(self._locate(base.files).where(condition))
+        kept = self._scan(touched).where(~condition.eqNullSafe(True))
+        added = self._write(kept.unionByName(self._arranged(rows)))
+        self._publish(base, notes, added, dropped=touched)
 
-        ``locate`` filters the table down to the rows to be altered or removed. ``change`` gets
-        all rows of the files that hold one of them, and returns what replaces those files.
+    def update_where(self, condition: Column, values: Mapping[str, Column]) -> None:
+        """Set columns to ``values`` in the rows that meet ``condition``."""
+        base = self.current()
+        touched = _files_of(self._locate(base.files).where(condition))
+        new = {name: F.when(condition, to).otherwise(F.col(name)) for name, to in values.items()}
+        added = self._write(conform(self._scan(touched).withColumns(new), self.schema))
+        self._publish(base, {}, added, dropped=touched)
+
+    def upsert(
+        self, batch: DataFrame, keys: Sequence[str], within: Column | str = "true", **notes
+    ) -> int:
+        """Put each row of ``batch`` in place of all stored rows with its key; return their number.
+
+        ``batch`` has one row per key and is computed once. Null keys match each other. ``within``
+        is a condition that all rows to be replaced are known to meet; it narrows the search.
         """
         base = self.current()
         if base.includes(notes.get("step")):
             return 0
-        hits = self._hits_per_file(base.files, locate)
-        touched = [file for file in base.files if file in hits]
-        untouched = [file for file in base.files if file not in hits]
-        replacement = change(self._scan(touched).select(*self.schema.names))
-        self._publish(base, untouched + self._write(replacement), notes)
-        return sum(hits.values())
+        added, touched, replaced = self._write(self._arranged(batch)), [], 0
+        if base.files:
+            stored, new = self._locate(base.files).where(within), self._scan(added).select(*keys)
+            matches = join_null_safe(stored, new, keys, "left_semi")
+            with scratch_scope(self.spark):
+                found = materialize(matches.groupBy("_file", *keys).count())
+                if touched := _files_of(found):
+                    size = F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_KEY)
+                    replaced, key_bytes = found.agg(F.sum("count"), size).first()
+                    added += self._write(self._without(touched, found.select(*keys), key_bytes))
+        self._publish(base, notes, added, dropped=touched)
+        return replaced
 
     def unused_files(self) -> list[str]:
         """The table's own files that only older versions or failed changes still account for."""
@@ -123,36 +152,44 @@ class PublishedTable:
         written = self._files_in(data) if storage.list_names(self.spark, data) else []
         return sorted(set(written) - set(self.current().files))
 
-    def _hits_per_file(self, files: list[str], locate: Transform) -> dict[str, int]:
-        if not files:
-            return {}
-        rows = self._scan(files).withColumn("_file", F.col("_metadata.file_path"))
-        counts = locate(rows).groupBy("_file").count().collect()
-        return {_plain_path(uri): count for uri, count in counts}
+    def _without(self, files: list[str], keys: DataFrame, key_bytes: int) -> DataFrame:
+        """The rows of ``files`` less ``keys``: in place if those are few, else by a shuffle."""
+        rows = self._scan(files)
+        if key_bytes <= BROADCAST_BYTES:
+            return join_null_safe(rows, F.broadcast(keys), keys.columns, "left_anti")
+        return self._arranged(join_null_safe(rows, keys, keys.columns, "left_anti"))
 
     def _scan(self, files: list[str]) -> DataFrame:
+        return self._locate(files).drop("_file")
+
+    def _locate(self, files: list[str]) -> DataFrame:
+        """The rows of ``files``, each with the ``_file`` that holds it."""
         if not files:
-            return small_table(self.spark, [], self.schema)
+            return small_table(self.spark, [], self.schema).withColumn("_file", F.lit(""))
         reader = self.spark.read.schema(self.schema)
         if self.partition_by:
             reader = reader.option("basePath", f"{self.root}/data")
-        return reader.parquet(*files)
+        names = (f"`{name}`" for name in self.schema.names)
+        return reader.parquet(*files).selectExpr(*names, "_metadata.file_path AS _file")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        rows, order = conform(rows, self.schema), [*self.partition_by, *self.cluster_by]
+        # Rebalancing brings equal values together, yet splits a hot value over several files.
+        return rows.hint("rebalance", *order).sortWithinPartitions(*order) if order else rows
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"{self.root}/data/change=c{uuid4().hex}"
-        order = [*self.partition_by, *self.cluster_by]
-        arranged = conform(rows, self.schema)
-        if order:
-            # Rebalancing brings equal values together, yet splits a hot value over several files.
-            arranged = arranged.hint("rebalance", *order).sortWithinPartitions(*order)
-        arranged.write.partitionBy(*self.partition_by).parquet(folder)
+        rows.write.partitionBy(*self.partition_by).parquet(folder)
         return self._files_in(folder)
 
     def _files_in(self, folder: str) -> list[str]:
         found = self.spark.read.schema(self.schema).parquet(folder, recursiveFileLookup=True)
         return sorted(map(_plain_path, found.inputFiles()))
 
-    def _publish(self, base: Version, files: list[str], notes: dict) -> None:
+    def _publish(
+        self, base: Version, notes: dict, added: Sequence[str] = (), dropped: Collection[str] = ()
+    ) -> None:
+        files = [*sorted(set(base.files).difference(dropped)), *added]
         version = Version(base.number + 1, files, base.notes | notes)
         path = f"{self.root}/versions/{version.number:012d}.json"
         storage.create_text(self.spark, path, json.dumps(asdict(version)))
@@ -165,6 +202,11 @@ def replace_table(rows: DataFrame, root: str) -> DataFrame:
     return table.read()
 
 
+def _files_of(located: DataFrame) -> list[str]:
+    """The files that hold any of the rows. Only their names leave the executors."""
+    return sorted(_plain_path(uri) for (uri,) in located.select("_file").distinct().collect())
+
+
 def _plain_path(uri: str) -> str:
     """One spelling for the file URIs that Spark reports in several."""
     parts = urlsplit(uri)

@@ -4,19 +4,18 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallymill import schemas
 from tallymill.functions.dates import month_start
 from tallymill.operators.deliveries import check_headers, landed_records, parse_lines
-from tallymill.plans.parallel import in_parallel
 from tallymill.reports.summaries import count_and_volume
+from tallymill.runtime.parallel import in_parallel
+from tallymill.runtime.scratch import scratch_folder
 from tallymill.sources import clustered, run_folders
 from tallymill.sources.archive import restore_deliveries
 from tallymill.sources.csv_tables import read_csv, write_csv
 from tallymill.sources.landing import scan_run
-from tallymill.sources.scratch import scratch_folder
-from tallymill.sources.stage_inputs import POSITION, read_in_order
+from tallymill.sources.stage_files import POSITION, Format, read_in_order
 from tallymill.sources.tables import read_fact, read_lines, read_raw, read_staged, small_table
 from tallymill.sources.warehouse import trial_warehouse
 
@@ -37,7 +36,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse columns of a staging CSV that has others too, picked and typed by name."""
     path = f"{scratch_folder(spark)}/staging"
     write_csv(read_staged(spark, data_dir), path)
-    return read_in_order(spark, path, "csv", schemas.FACT).drop(POSITION)
+    return read_in_order(spark, path, Format.CSV, schemas.FACT).drop(POSITION)
 
 
 def run_date_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +45,7 @@ def run_date_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     restore_deliveries(read_lines(spark, data_dir), landing)
     days = run_folders.list_runs(spark, landing)
     scans = in_parallel(spark, (partial(scan_run, spark, landing, day) for day in days))
-    lines = _stacked(spark, scans, schemas.DELIVERED_LINES)
+    lines = reduce(DataFrame.unionByName, scans, small_table(spark, [], schemas.DELIVERED_LINES))
     return landed_records(parse_lines(lines)).drop("line_no")
 
 
@@ -61,11 +60,7 @@ def stage_parquet_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's processed folder in the shape of the fact table, with its run date."""
     root = f"{scratch_folder(spark)}/processed"
     run_folders.split_into_runs(read_staged(spark, data_dir), root)
-    batches = [
-        run_folders.stage_run(spark, root, day).withColumn("run_date", F.lit(day))
-        for day in run_folders.list_runs(spark, root)
-    ]
-    return _stacked(spark, batches, run_folders.PROCESSED)
+    return run_folders.stage_runs(spark, root)
 
 
 def create_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +79,3 @@ def clustered_fact_sink(spark: SparkSession, data_dir: str, output: str | None =
             *count_and_volume(), F.min("date").alias("first_date"), F.max("date").alias("last_date")
         )
     )
-
-
-def _stacked(spark: SparkSession, parts: list[DataFrame], schema: StructType) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts, small_table(spark, [], schema))

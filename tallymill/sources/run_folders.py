@@ -1,12 +1,13 @@
 """Daily folders, ``<root>/run_date=<day>``, and the Parquet that a run leaves in its own."""
 
 import re
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import schemas
-from tallymill.sources import storage
+from tallymill.runtime import storage
 from tallymill.sources.tables import small_table
 
 PROCESSED = schemas.layout(schemas.FACT, run_date=schemas.DATE)
@@ -38,12 +39,23 @@ def read_by_month(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.FACT).parquet(path).select(*schemas.FACT.names)
 
 
-def stage_run(spark: SparkSession, root: str, run_date: date) -> DataFrame:
-    """One run's output, ready to load. A run that did not finish writing is an error."""
-    folder = run_folder(root, run_date)
-    if _FINISHED not in storage.list_names(spark, folder):
-        raise FileNotFoundError(f"no finished batch in {folder}")
-    return read_by_month(spark, folder)
+def stage_runs(
+    spark: SparkSession, root: str, run_dates: Iterable[date] | None = None
+) -> DataFrame:
+    """The output of the given runs, or of all, ready to load and matched to its columns by name.
+
+    Run date, year and month are recovered from the folder names. A run that did not finish writing
+    is an error.
+    """
+    days = list_runs(spark, root) if run_dates is None else run_dates
+    folders = [run_folder(root, day) for day in days]
+    for folder in folders:
+        if _FINISHED not in storage.list_names(spark, folder):
+            raise FileNotFoundError(f"no finished batch in {folder}")
+    if not folders:
+        return small_table(spark, [], PROCESSED)
+    rows = spark.read.schema(PROCESSED).option("basePath", root).parquet(*folders)
+    return schemas.conform(rows, PROCESSED)
 
 
 def split_into_runs(batches: DataFrame, root: str) -> None:
@@ -53,13 +65,6 @@ def split_into_runs(batches: DataFrame, root: str) -> None:
         storage.create_text(batches.sparkSession, f"{folder}/{_FINISHED}", "")
 
 
-def read_all_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Every processed folder, with run date, year and month recovered from the folder names."""
-    if not list_runs(spark, root):
-        return small_table(spark, [], PROCESSED)
-    return spark.read.schema(PROCESSED).parquet(root).select(*PROCESSED.names)
-
-
 def _overwrite(rows: DataFrame, path: str, folders: tuple[str, ...]) -> None:
     options = {
         # Static mode also clears the months that a rerun no longer has.

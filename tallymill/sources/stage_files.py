@@ -1,6 +1,7 @@
-"""The files that a stage is pointed at, validated and with the order of their rows."""
+"""The files that one stage hands to the next, as CSV or Parquet."""
 
 from collections.abc import Sequence
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,17 +9,36 @@ from pyspark.sql.types import StructType
 
 from tallymill import schemas
 from tallymill.functions.money import parse_money
-from tallymill.sources.csv_tables import read_csv
-from tallymill.sources.line_numbers import file_block
+from tallymill.sources.csv_tables import read_csv, write_csv
+from tallymill.sources.line_numbers import block_order, with_file_block
 
-FORMATS = ("csv", "parquet")
 POSITION = "_position"
 
 
+class Format(StrEnum):
+    """CSV suits people and other tools; Parquet is several times smaller and faster to read."""
+
+    CSV = "csv"
+    PARQUET = "parquet"
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Overwrite the folder ``path`` with ``rows``."""
+        if self is Format.CSV:
+            write_csv(rows, path)
+        else:
+            rows.write.parquet(path, mode="overwrite")
+
+    def read(self, spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+        """Scan the files at ``path``, with ``schema`` or else with the columns that they have."""
+        if self is Format.CSV:
+            return read_csv(spark, path, schema)
+        return spark.read.load(path, "parquet", schema)
+
+
 def read_in_order(
     spark: SparkSession,
     path: str,
-    file_format: str,
+    file_format: Format,
     schema: StructType,
     optional: Sequence[str] = (),
 ) -> DataFrame:
@@ -27,12 +47,10 @@ def read_in_order(
     All missing columns are reported before any row is processed. The order is that of a sequence
     column or line address if the files have one, and otherwise that of the files themselves.
     """
-    if file_format not in FORMATS:
-        raise ValueError(f"unknown file format: {file_format}")
-    rows = read_csv(spark, path) if file_format == "csv" else spark.read.parquet(path)
+    rows = file_format.read(spark, path)
     texts = {name for name, kind in rows.dtypes if kind == "string"}
     money = [f.name for f in schema if f.dataType == schemas.MONEY and f.name in texts]
-    placed = rows.withColumn(POSITION, _position(rows.columns))
+    placed = with_file_block(rows).withColumn(POSITION, _position(rows.columns))
     typed = placed.withColumns({name: parse_money(F.col(name)) for name in money})
     return schemas.conform(typed, schemas.layout(schema, [placed.schema[POSITION]]), optional)
 
@@ -43,4 +61,4 @@ def _position(columns: list[str]) -> Column:
             return F.col(sequence).cast("long")
     if set(schemas.LINE_ADDRESS.names) <= set(columns):
         return F.struct(*(F.col(f.name).cast(f.dataType) for f in schemas.LINE_ADDRESS))
-    return F.struct(file_block(), "_metadata.file_path", F.monotonically_increasing_id())
+    return F.struct(block_order(), F.monotonically_increasing_id())

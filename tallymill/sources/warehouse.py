@@ -1,14 +1,10 @@
 """The warehouse's fact table."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tallymill import schemas
-from tallymill.operators.joins import join_null_safe
-from tallymill.operators.merge import upsert
+from tallymill.runtime.scratch import scratch_folder
 from tallymill.sources.published import PublishedTable
-from tallymill.sources.scratch import scratch_folder
 from tallymill.sources.tables import table_path
 
 
@@ -21,21 +17,3 @@ def trial_warehouse(spark: SparkSession, data_dir: str, path: str | None = None)
     """A fact table that starts as the one in ``data_dir`` and can change without affecting it."""
     table = fact_table(spark, path or scratch_folder(spark))
     return table.create_if_absent(table_path(data_dir, "fact_transactions"))
-
-
-def upsert_into(
-    table: PublishedTable,
-    batch: DataFrame,
-    keys: Sequence[str] = ("transaction_id",),
-    within: Column | str = "true",
-    **notes,
-) -> int:
-    """Merge ``batch``, which has one row per key, and return how many rows it replaced.
-
-    ``within`` is a condition that all those rows are known to meet; it narrows the search.
-    """
-    return table.rewrite(
-        lambda stored: join_null_safe(stored.where(within), batch.select(*keys), keys, "left_semi"),
-        lambda stored: upsert(stored, batch, keys),
-        **notes,
-    )

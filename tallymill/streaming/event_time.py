@@ -15,8 +15,7 @@ from tallymill.functions.money import total, total_or_zero
 from tallymill.functions.predicates import has_status, has_valid_amount, has_values
 from tallymill.functions.text import folded
 from tallymill.operators import ordered
-from tallymill.sources.scratch import materialize
-from tallymill.sources.warehouse import upsert_into
+from tallymill.runtime.scratch import materialize
 from tallymill.streaming.job import StreamJob
 
 _MICROSECOND = timedelta(microseconds=1)
@@ -53,7 +52,7 @@ class FeedHealthStream(StreamJob):
         ).drop("window")
 
     def store(self, rows: DataFrame, step: int) -> None:
-        upsert_into(self.figures, rows, ["source_system", "period_start"], step=step)
+        self.figures.upsert(rows, ["source_system", "period_start"], step=step)
 
     def result(self) -> DataFrame:
         return self.figures.read()
@@ -105,11 +104,8 @@ class AccountBurstStream(StreamJob):
         if earliest is None:
             return
         is_open = F.col("hour") >= earliest
-
-        def extend(stored: DataFrame) -> DataFrame:
-            return stored.where(~is_open).unionByName(self._join(stored.where(is_open).union(rows)))
-
-        self.runs.rewrite(lambda stored: stored.where(is_open), extend, step=step)
+        extended = self._join(self.runs.read().where(is_open).unionByName(rows))
+        self.runs.replace_where(is_open, extended, step=step)
 
     def result(self) -> DataFrame:
         return self.runs.read().where(F.col("row_count") >= self.min_rows).drop("hour")
@@ -184,8 +180,7 @@ class SettlementStream(StreamJob):
         ids = materialize(rows.select("transaction_id").distinct())
         known = waiting.unionByName(self.outcomes.read()).where(nearby)
         records = known.join(ids, "transaction_id", "left_semi").unionByName(rows.where(is_pending))
-        matched = materialize(self._match(records))
-        upsert_into(self.matches, matched, ["pending_seq"], nearby, step=step)
+        self.matches.upsert(self._match(records), ["pending_seq"], nearby, step=step)
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("hour")

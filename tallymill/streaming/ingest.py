@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill import schemas
 from tallymill.operators import deliveries
 from tallymill.operators.dedup import latest_staged
-from tallymill.plans.parallel import in_parallel
+from tallymill.runtime.parallel import in_parallel
 from tallymill.sources.landing import numbered_lines, watch_lines
 from tallymill.sources.line_numbers import with_scan_order
 from tallymill.sources.published import PublishedTable
-from tallymill.sources.scratch import materialize
-from tallymill.sources.warehouse import upsert_into
 from tallymill.streaming.job import StreamJob
 
 
@@ -35,7 +33,7 @@ class FileIngestStream(StreamJob):
         return with_scan_order(batch)
 
     def store(self, rows: DataFrame, step: int) -> None:
-        parsed = materialize(deliveries.parse_lines(numbered_lines(rows)))
+        parsed = deliveries.parse_lines(numbered_lines(rows))
         outputs = [
             (self.raw, deliveries.landed_records(parsed)),
             (self.quarantine, deliveries.quarantined_lines(parsed)),
@@ -64,7 +62,7 @@ class UpsertStream(StreamJob):
         return latest_staged(batch)
 
     def store(self, rows: DataFrame, step: int) -> None:
-        upsert_into(self.warehouse, rows)
+        self.warehouse.upsert(rows, schemas.FACT_KEY)
 
     def result(self) -> DataFrame:
         return self.warehouse.read()

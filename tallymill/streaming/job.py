@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallymill.session import overridden
+from tallymill.runtime.scratch import materialize, scratch_scope
+from tallymill.runtime.session import overridden
 from tallymill.sources.published import PublishedTable
-from tallymill.sources.scratch import materialize, scratch_scope
 
 # State lives on the executors' disks, not their heaps, and is checkpointed as a log of changes.
 _STATE_STORE = {

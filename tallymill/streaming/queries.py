@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.sources.scratch import scratch_folder
+from tallymill.runtime.scratch import scratch_folder
 from tallymill.sources.tables import read_fact, read_lines, read_raw, read_staged
 from tallymill.sources.warehouse import trial_warehouse
 from tallymill.streaming import event_time, first_copies, ingest

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tallymill.plans.folders import Folders
-from tallymill.session import build_session, overridden
+from tallymill.runtime.session import build_session, overridden
 from tests import awkward_tables
 from tests.support import MANY_SMALL_TASKS, DataSet
 
