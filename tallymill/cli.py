@@ -75,12 +75,12 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Land all delivered CSV files as the raw table."""
-    run_extract(spark, _reading(args, "landing"))
+    run_extract(spark, _reading(args, "landing"), args.format)
 
 
 def _generate(spark: SparkSession, args: Namespace) -> None:
     """Land generated payments as the raw table."""
-    run_synthetic_extract(spark, args.folders, args.rows, args.seed)
+    run_synthetic_extract(spark, args.folders, args.rows, args.seed, args.format)
 
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
@@ -109,7 +109,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 def _daily_batch(spark: SparkSession, args: Namespace) -> None:
     """Clean one run date's deliveries into its Parquet folder."""
-    run_daily_batch(spark, args.folders, args.run_date, args.threshold)
+    run_daily_batch(spark, args.folders, args.run_date, threshold=args.threshold)
 
 
 def _daily_load(spark: SparkSession, args: Namespace) -> bool:
@@ -167,8 +167,8 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 _COMMANDS: dict[str, tuple[Command, str]] = {
     "init": (_init, "folders --input"),
-    "extract": (_extract, "folders --input"),
-    "generate": (_generate, "folders --rows --seed"),
+    "extract": (_extract, "folders --input --format"),
+    "generate": (_generate, "folders --rows --seed --format"),
     "clean": (_clean, "folders --input --format --threshold"),
     "load": (_load, "folders --input --format"),
     "report": (_report, "folders --run-date --top"),

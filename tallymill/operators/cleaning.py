@@ -91,10 +91,9 @@ def calendar_columns() -> dict[str, Column]:
     }
 
 
-def stamp(rows: DataFrame, processed_at: datetime | Column | None = None) -> DataFrame:
-    """Set ``processed_at``, by default to now. The instant is fixed here, not when rows are read."""
-    instant = datetime.now(UTC) if processed_at is None else processed_at
-    return rows.withColumn("processed_at", F.lit(instant))
+def stamp(rows: DataFrame, processed_at: datetime | None = None) -> DataFrame:
+    """Set ``processed_at``, by default to now. It is fixed here, not when the rows are read."""
+    return rows.withColumn("processed_at", F.lit(processed_at or datetime.now(UTC)))
 
 
 def enrich(rows: DataFrame, threshold: Decimal = rules.LARGE_AMOUNT) -> DataFrame:
@@ -103,16 +102,14 @@ def enrich(rows: DataFrame, threshold: Decimal = rules.LARGE_AMOUNT) -> DataFram
     return rows.withColumns(derived | calendar_columns())
 
 
-def clean_first_copies(
-    firsts: DataFrame,
+def to_warehouse_rows(
+    loadable: DataFrame,
     threshold: Decimal = rules.LARGE_AMOUNT,
-    processed_at: datetime | Column | None = None,
+    processed_at: datetime | None = None,
 ) -> DataFrame:
-    """All of cleaning that comes after deduplication. Columns it does not know pass through."""
+    """Fill, standardize and enrich rows that passed the filters. Unknown columns pass through."""
     return (
-        firsts.transform(keep_positive_amounts)
-        .transform(keep_completed)
-        .transform(fill_missing_names)
+        loadable.transform(fill_missing_names)
         .transform(standardize_names)
         .transform(standardize_currency)
         .withColumn("status", F.lit(rules.COMPLETED))
@@ -122,6 +119,15 @@ def clean_first_copies(
     )
 
 
+def clean_first_copies(
+    firsts: DataFrame,
+    threshold: Decimal = rules.LARGE_AMOUNT,
+    processed_at: datetime | None = None,
+) -> DataFrame:
+    """All of cleaning that comes after deduplication."""
+    return to_warehouse_rows(keep_completed(keep_positive_amounts(firsts)), threshold, processed_at)
+
+
 def clean(
     raw: DataFrame,
     order: Sequence[str] = ("ingest_seq",),

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.runtime.scratch import materialize
+
 
 def first_per_key(
     rows: DataFrame,
@@ -25,7 +27,8 @@ def latest_staged(staged: DataFrame) -> DataFrame:
     return first_per_key(staged, order=[F.desc("stage_seq")])
 
 
-def repeated_ids(rows: DataFrame) -> DataFrame:
-    """The non-null transaction ids that are on more than one row."""
+def with_repeated_id(rows: DataFrame) -> DataFrame:
+    """The rows whose non-null transaction id is on another row too."""
     counts = rows.where("transaction_id IS NOT NULL").groupBy("transaction_id").count()
-    return counts.where("count > 1").select("transaction_id")
+    repeated = materialize(counts.where("count > 1").select("transaction_id"))
+    return rows.join(repeated, "transaction_id", "left_semi")

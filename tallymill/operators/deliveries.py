@@ -1,16 +1,16 @@
 """From the lines of delivered CSV files to typed records, each file by its own header.
 
-The input of every function is a table of ``run_date``, ``file_name``, ``line_no`` and
-``line_text``, or what ``parse_lines`` makes of one.
+``describe_headers`` turns a header line into a layout, and ``parse_records`` applies a layout to
+the lines of its file. The remaining functions sort and count the parsed lines.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill import schemas
-from tallymill.functions.columns import computed_once
 from tallymill.functions.csv_records import field_value, split_record, unquote
 from tallymill.functions.money import parse_money, total_or_zero
 from tallymill.runtime.scratch import materialize
@@ -33,10 +33,32 @@ FILE_STATISTICS = schemas.layout(
 )
 
 
+@dataclass(frozen=True)
+class Intake:
+    """What became of a set of deliveries."""
+
+    landed_rows: int = 0
+    quarantined_lines: int = 0
+    refused_files: int = 0
+    lacking: Sequence[str] = ()
+    """Each set of required columns that a refused file was without, joined by commas."""
+
+    @staticmethod
+    def aggregates() -> list[Column]:
+        """The aggregates over parsed lines that give these fields."""
+        is_refusal = _is(REFUSED_FILE) & (F.col("line_no") == 1)
+        lacking = F.collect_set(F.when(is_refusal, F.col("missing_required")))
+        return [
+            *_line_counts(),
+            F.count_if(is_refusal).alias("refused_files"),
+            F.sort_array(lacking).alias("lacking"),
+        ]
+
+
 def check_headers(lines: DataFrame) -> DataFrame:
     """One row per file: whether its header has the required names, and how its layout drifts.
 
-    A file's header is the line with its lowest number.
+    ``lines`` is a table of numbered lines. A file's header is the line with its lowest number.
     """
     files = lines.groupBy(*FILE).agg(
         F.min("line_no").alias("line_no"), F.count_if(F.col("line_text") != "").alias("filled")
@@ -52,65 +74,79 @@ def check_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its ``verdict`` and, where that is ``landed``, the nine typed fields.
+def describe_headers(headers: DataFrame) -> DataFrame:
+    """Replace each header's ``line_text`` by its layout.
 
-    Line 1 is the header. A file that lacks a required column is refused whole. Elsewhere, lines
-    with broken quoting or surplus fields are set aside and short ones are padded with nulls.
+    That is the ``missing_required`` names, the ``width`` in fields, and the ``places`` of the nine
+    business fields, null for those that are absent. A repeated name counts where it comes first.
+    """
+    places = [F.nullif(F.array_position("names", n), F.lit(0)) - 1 for n in schemas.PAYMENT.names]
+    layout = {"width": F.size("names"), "places": F.array(*places).cast("array<int>")}
+    return _with_names(headers).withColumns(layout).drop("names", "line_text")
+
+
+def parse_records(lines: DataFrame) -> DataFrame:
+    """Give lines that carry their file's layout a ``verdict`` and the nine typed fields.
+
+    A file that lacks a required column is refused whole. Elsewhere, lines with broken quoting or
+    surplus fields are set aside and short ones are padded with nulls. Only the lines that do not
+    land keep their ``line_text``.
     """
-    names = schemas.PAYMENT.names
-    places = [F.nullif(F.array_position("names", name), F.lit(0)) - 1 for name in names]
-    layouts = _with_names(lines.where(is_header())).select(
-        *FILE,
-        "missing_required",
-        F.size("names").alias("width"),
-        F.array(*places).cast("array<int>").alias("places"),
-    )
-    split = lines.join(materialize(layouts), list(FILE)).withColumn(
-        "fields", computed_once(split_record(F.col("line_text")))
-    )
     verdict = (
         F.when(F.col("missing_required") != "", REFUSED_FILE)
-        .when(is_header(), HEADER)
         .when(F.col("line_text") == "", EMPTY)
         .when(F.col("fields").isNull(), BROKEN_QUOTING)
         .when(F.size("fields") > F.col("width"), SURPLUS_FIELDS)
         .otherwise(LANDED)
     )
-    bound = split.withColumn("verdict", verdict).selectExpr(
-        *QUARANTINE.names, *(f"get(fields, places[{i}]) AS {name}" for i, name in enumerate(names))
+    names = schemas.PAYMENT.names
+    return (
+        lines.withColumn("fields", split_record(F.col("line_text")))
+        .withColumn("verdict", verdict)
+        .withColumns({name: F.expr(f"get(fields, places[{i}])") for i, name in enumerate(names)})
+        .withColumns({name: field_value(F.col(name)) for name in names})
+        .withColumns({name: parse_money(F.col(name)) for name in ("amount", "fee_amount")})
+        .withColumn("line_text", F.when(~_is(LANDED), F.col("line_text")))
+        .drop("fields", "places", "width")
     )
-    texts = bound.withColumns({name: field_value(F.col(name)) for name in names})
-    return texts.withColumns({name: parse_money(F.col(name)) for name in ("amount", "fee_amount")})
 
 
-def is_header() -> Column:
-    """The line is the first of its file."""
-    return F.col("line_no") == 1
+def mark_headers(parsed: DataFrame) -> DataFrame:
+    """Once lines are numbered, tell the header of an accepted file from its records."""
+    is_header = _is(LANDED) & (F.col("line_no") == 1)
+    return parsed.withColumn("verdict", F.when(is_header, HEADER).otherwise(F.col("verdict")))
 
 
 def landed_records(parsed: DataFrame) -> DataFrame:
     """The typed records, with the file and line that each came from."""
-    return parsed.where(F.col("verdict") == LANDED).select(*schemas.LANDED.names)
+    return parsed.where(_is(LANDED)).select(*schemas.LANDED.names)
 
 
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
     """All lines of refused files, and the malformed lines of the others, as they came."""
-    held = F.col("verdict").isin(REFUSED_FILE, *MALFORMED)
-    return parsed.where(held).select(*QUARANTINE.names)
+    return parsed.where(_is(REFUSED_FILE, *MALFORMED)).select(*QUARANTINE.names)
 
 
 def file_statistics(parsed: DataFrame) -> DataFrame:
     """One row per file: whether it was accepted, and what was landed and set aside."""
-    verdict = F.col("verdict")
     return parsed.groupBy(*FILE).agg(
-        F.bool_and(verdict != REFUSED_FILE).alias("accepted"),
-        F.count_if(verdict == LANDED).alias("landed_rows"),
-        F.count_if(verdict.isin(*MALFORMED)).alias("quarantined_lines"),
-        total_or_zero("amount", verdict == LANDED).alias("landed_amount"),
+        F.bool_and(~_is(REFUSED_FILE)).alias("accepted"),
+        *_line_counts(),
+        total_or_zero("amount", _is(LANDED)).alias("landed_amount"),
     )
 
 
+def _is(*verdicts: str) -> Column:
+    return F.col("verdict").isin(*verdicts)
+
+
+def _line_counts() -> list[Column]:
+    return [
+        F.count_if(_is(LANDED)).alias("landed_rows"),
+        F.count_if(_is(*MALFORMED)).alias("quarantined_lines"),
+    ]
+
+
 def _with_names(headers: DataFrame) -> DataFrame:
     """Add the names in each header line; an empty or broken one has none."""
     text = F.regexp_replace("line_text", r"\A\x{FEFF}", "")
@@ -120,4 +156,4 @@ def _with_names(headers: DataFrame) -> DataFrame:
 
 
 def _absent(expected: Sequence[str]) -> Column:
-    return F.concat_ws(",", *(F.when(~F.array_contains("names", n), n) for n in expected))
+    return F.array_join(F.array_except(F.lit(list(expected)), "names"), ",")

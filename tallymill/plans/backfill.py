@@ -1,7 +1,6 @@
 """Take a range of daily folders all the way into the warehouse, resuming after any stop."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -9,12 +8,14 @@ from tallymill.plans.daily_batch import run_daily_batch
 from tallymill.plans.daily_load import progress_note, run_daily_load
 from tallymill.plans.folders import Folders
 from tallymill.plans.report import run_reports
-from tallymill.runtime.parallel import ACTIONS_AT_ONCE, in_parallel
 from tallymill.sources.run_folders import list_runs
 from tallymill.sources.warehouse import fact_table
 
 WAITING, WRITTEN = "waiting", "written"
 
+# Runs that share their Spark jobs. It is also the most work that a stop can undo.
+_RUNS_PER_WAVE = 14
+
 
 def run_backfill(
     spark: SparkSession,
@@ -41,11 +42,11 @@ def run_backfill(
 
     before = states()
     due = [d for d in days if before[d] in (WAITING, WRITTEN) and d <= (pause_before_load or last)]
-    for start in range(0, len(due), ACTIONS_AT_ONCE):
-        wave = due[start : start + ACTIONS_AT_ONCE]
+    for start in range(0, len(due), _RUNS_PER_WAVE):
+        wave = due[start : start + _RUNS_PER_WAVE]
         unwritten = [day for day in wave if before[day] == WAITING]
-        in_parallel(spark, (partial(run_daily_batch, spark, folders, day) for day in unwritten))
-        table.note(**{progress_note(day): WRITTEN for day in unwritten})
+        run_daily_batch(spark, folders, *unwritten)
+        table.record({progress_note(day): WRITTEN for day in unwritten})
         ready = (day for day in wave if day != pause_before_load)
         run_daily_load(spark, folders, *ready, allow_off_date=True)
 

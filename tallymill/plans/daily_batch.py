@@ -1,20 +1,23 @@
-"""The daily batch: one run date's CSV deliveries, cleaned into that date's Parquet folder."""
+"""The daily batch: a run date's CSV deliveries, cleaned into that date's Parquet folder."""
 
 import logging
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from tallymill import rules
-from tallymill.operators.cleaning import clean
-from tallymill.operators.deliveries import landed_records, parse_lines
-from tallymill.plans.extract import Intake, quarantine
+from tallymill.operators.cleaning import clean_first_copies
+from tallymill.operators.dedup import first_per_key
+from tallymill.operators.deliveries import Intake, landed_records, quarantined_lines
+from tallymill.plans.extract import warn_of_refusals
 from tallymill.plans.folders import Folders
+from tallymill.runtime.parallel import in_parallel
 from tallymill.runtime.scratch import scratch_scope
-from tallymill.sources.landing import scan_run
-from tallymill.sources.run_folders import read_by_month, run_folder, write_by_month
+from tallymill.sources.landing import read_runs
+from tallymill.sources.run_folders import overwrite_runs, run_folder, stage_runs, write_processed
 
 log = logging.getLogger(__name__)
 
@@ -29,19 +32,35 @@ class BatchCounts:
 
 
 def run_daily_batch(
-    spark: SparkSession, folders: Folders, run_date: date, threshold: Decimal = rules.LARGE_AMOUNT
-) -> BatchCounts:
-    """Overwrite the processed folder of ``run_date``, and no other, with its clean rows.
+    spark: SparkSession, folders: Folders, *run_dates: date, threshold: Decimal = rules.LARGE_AMOUNT
+) -> list[BatchCounts]:
+    """Overwrite the processed folder of each run date, and no other, with its clean rows.
 
+    Every run is cleaned on its own files only; naming several just lets them share the Spark jobs.
     An id's first copy is the earliest line in the file whose name sorts first. Rows are filed
     under their own year and month, whatever the run date. Lines that give no record go to the
     run's quarantine.
     """
-    output = run_folder(folders.processed, run_date)
+    days = sorted(set(run_dates))
+    if not days:
+        return []
     with scratch_scope(spark):
-        parsed = parse_lines(scan_run(spark, folders.landing, run_date))
-        write_by_month(clean(landed_records(parsed), ["file_name", "line_no"], threshold), output)
-        intake = quarantine(parsed, f"{folders.quarantine}/{run_date.isoformat()}")
-    counts = BatchCounts(run_date, intake, read_by_month(spark, output).count())
-    log.info("wrote %s: %s", output, counts)
-    return counts
+        parsed = read_runs(spark, folders.landing, days)
+        firsts = first_per_key(
+            landed_records(parsed), ["run_date", "transaction_id"], ["file_name", "line_no"]
+        )
+        clean = clean_first_copies(firsts, threshold)
+        tallies, *_ = in_parallel(
+            spark,
+            parsed.groupBy("run_date").agg(*Intake.aggregates()).collect,
+            partial(write_processed, clean, folders.processed, days),
+            partial(overwrite_runs, quarantined_lines(parsed), folders.daily_quarantine, days),
+        )
+    intakes = {day: Intake(*counts) for day, *counts in tallies}
+    written = dict(stage_runs(spark, folders.processed, days).groupBy("run_date").count().collect())
+
+    batches = [BatchCounts(day, intakes.get(day, Intake()), written.get(day, 0)) for day in days]
+    for batch in batches:
+        warn_of_refusals(batch.intake, run_folder(folders.daily_quarantine, batch.run_date))
+        log.info("wrote %s: %s", run_folder(folders.processed, batch.run_date), batch)
+    return batches

@@ -76,9 +76,9 @@ def run_daily_load(
 
     notes = {progress_note(record.run_date): record.outcome for record in records}
     if accepted := [record.run_date for record in records if record.outcome == LOADED]:
-        table.replace_where(is_dated_on(accepted), outlasting_rows(batches, accepted), **notes)
-    elif notes:
-        table.note(**notes)
+        table.replace_where(is_dated_on(accepted), outlasting_rows(batches, accepted), notes=notes)
+    else:
+        table.record(notes)
     for record in records:
         log.log(logging.INFO if record.outcome == LOADED else logging.WARNING, "%s", record)
     return records

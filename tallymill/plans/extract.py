@@ -1,18 +1,18 @@
 """The extract stage: land deliveries, or generated payments, as one raw CSV table."""
 
 import logging
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators import deliveries
+from tallymill.operators.deliveries import Intake, landed_records, quarantined_lines
 from tallymill.operators.synthetic import DEFAULT_SEED, generate_feed
 from tallymill.plans.folders import Folders
+from tallymill.runtime.parallel import in_parallel
 from tallymill.runtime.scratch import scratch_scope
 from tallymill.schemas import require_columns
-from tallymill.sources.csv_tables import write_csv
-from tallymill.sources.landing import scan_lines
+from tallymill.sources.landing import read_deliveries
 from tallymill.sources.stage_files import Format
 
 log = logging.getLogger(__name__)
@@ -20,23 +20,18 @@ log = logging.getLogger(__name__)
 DEFAULT_ROW_COUNT = 50_000
 
 
-@dataclass(frozen=True)
-class Intake:
-    """What became of a set of deliveries."""
-
-    landed_rows: int
-    quarantined_lines: int
-    refused_files: int
-    lacking: list[str]
-    """Each set of required columns that a refused file was without, joined by commas."""
-
-
-def run_extract(spark: SparkSession, folders: Folders) -> Intake:
+def run_extract(spark: SparkSession, folders: Folders, raw_format: Format = Format.CSV) -> Intake:
     """Read every delivery, overwrite the raw table with its records and quarantine the rest."""
     with scratch_scope(spark):
-        parsed = deliveries.parse_lines(scan_lines(spark, folders.landing))
-        write_csv(deliveries.landed_records(parsed), folders.raw)
-        intake = quarantine(parsed, f"{folders.quarantine}/extract")
+        parsed = read_deliveries(spark, folders.landing)
+        counts, *_ = in_parallel(
+            spark,
+            parsed.agg(*Intake.aggregates()).first,
+            partial(raw_format.write, landed_records(parsed), folders.raw),
+            partial(Format.PARQUET.write, quarantined_lines(parsed), folders.quarantine),
+        )
+    intake = Intake(*counts)
+    warn_of_refusals(intake, folders.quarantine)
     log.info("extracted into %s: %s", folders.raw, intake)
     return intake
 
@@ -46,9 +41,10 @@ def run_synthetic_extract(
     folders: Folders,
     row_count: int = DEFAULT_ROW_COUNT,
     seed: int = DEFAULT_SEED,
+    raw_format: Format = Format.CSV,
 ) -> int:
     """Land ``row_count`` generated payments and their duplicates; return the rows landed."""
-    return land(generate_feed(spark, row_count, seed), folders)
+    return land(generate_feed(spark, row_count, seed), folders, raw_format)
 
 
 def land(raw: DataFrame, folders: Folders, raw_format: Format = Format.CSV) -> int:
@@ -59,20 +55,7 @@ def land(raw: DataFrame, folders: Folders, raw_format: Format = Format.CSV) -> i
     return written.get["rows"]
 
 
-def quarantine(parsed: DataFrame, path: str) -> Intake:
-    """Overwrite ``path`` with the lines that cannot be landed, counting all verdicts on the way."""
-    verdict = F.col("verdict")
-    is_refusal = (verdict == deliveries.REFUSED_FILE) & deliveries.is_header()
-    tally = Observation()
-    counted = parsed.observe(
-        tally,
-        F.count_if(verdict == deliveries.LANDED).alias("landed_rows"),
-        F.count_if(verdict.isin(*deliveries.MALFORMED)).alias("quarantined_lines"),
-        F.count_if(is_refusal).alias("refused_files"),
-        F.sort_array(F.collect_set(F.when(is_refusal, F.col("missing_required")))).alias("lacking"),
-    )
-    deliveries.quarantined_lines(counted).write.parquet(path, mode="overwrite")
-    intake = Intake(**tally.get)
+def warn_of_refusals(intake: Intake, quarantine: str) -> None:
+    """Log every set of required columns that refused files were without."""
     for names in intake.lacking:
-        log.warning("refused files that lack %s; see %s", names, path)
-    return intake
+        log.warning("refused files that lack %s; see %s", names, quarantine)

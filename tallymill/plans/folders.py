@@ -12,7 +12,9 @@ class Folders:
     raw: str
     """The landed raw table."""
     quarantine: str
-    """Refused files and malformed lines, in a folder for the extract and one per daily run."""
+    """The files that the extract refused and the malformed lines that it set aside."""
+    daily_quarantine: str
+    """The same for the daily runs, in a folder per run date."""
     staging: str
     """Clean rows that wait for the upsert."""
     processed: str

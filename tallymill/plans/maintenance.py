@@ -10,7 +10,7 @@ from tallymill.functions.dates import month_start
 from tallymill.functions.money import total_or_zero
 from tallymill.functions.predicates import is_flagged
 from tallymill.operators.cleaning import large_flag
-from tallymill.operators.dedup import first_per_key, repeated_ids
+from tallymill.operators.dedup import first_per_key, with_repeated_id
 from tallymill.operators.joins import join_null_safe
 from tallymill.plans.folders import Folders
 from tallymill.runtime.scratch import materialize, scratch_scope
@@ -28,9 +28,8 @@ def remove_extra_copies(spark: SparkSession, folders: Folders) -> int:
     table = fact_table(spark, folders.warehouse).existing()
     newest_first = [F.desc("processed_at"), F.desc("amount")]
     order = [*newest_first, *map(F.asc_nulls_last, schemas.FACT.names), "_copy"]
-    fact = table.read()
     with scratch_scope(spark):
-        repeats = fact.join(materialize(repeated_ids(fact)), "transaction_id", "left_semi")
+        repeats = with_repeated_id(table.read())
         copies = materialize(repeats.withColumn("_copy", F.monotonically_increasing_id()))
         kept = materialize(first_per_key(copies, order=order))
         extras = copies.join(kept, "_copy", "left_anti")

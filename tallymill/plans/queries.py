@@ -6,7 +6,6 @@ stored. The data folder is only read.
 
 from dataclasses import replace
 from decimal import Decimal
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +26,10 @@ from tallymill.plans.load import run_load
 from tallymill.plans.report import CATEGORY_REPORT, exported_lines, run_reports
 from tallymill.plans.summary_refresh import MonthlySummary
 from tallymill.reports.summaries import count_and_volume
-from tallymill.runtime.parallel import in_parallel
 from tallymill.runtime.scratch import scratch_folder
 from tallymill.sources.archive import restore_deliveries, with_archived_line_numbers
 from tallymill.sources.csv_tables import read_csv
-from tallymill.sources.run_folders import list_runs, split_into_runs, stage_runs
+from tallymill.sources.run_folders import list_runs, stage_runs, write_processed
 from tallymill.sources.stage_files import Format
 from tallymill.sources.tables import read_fact, read_lines, read_raw, read_staged, table_path
 from tallymill.sources.warehouse import fact_table, trial_warehouse
@@ -93,8 +91,7 @@ def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean each run date's deliveries into its own Parquet folder, and return all of them."""
     folders = _with_deliveries(spark, data_dir)
-    days = list_runs(spark, folders.landing)
-    in_parallel(spark, (partial(run_daily_batch, spark, folders, day) for day in days))
+    run_daily_batch(spark, folders, *list_runs(spark, folders.landing))
     return stage_runs(spark, folders.processed).select("run_date", *schemas.FACT.names)
 
 
@@ -171,5 +168,5 @@ def _with_deliveries(spark: SparkSession, data_dir: str) -> Folders:
 
 def _with_processed_runs(spark: SparkSession, data_dir: str) -> Folders:
     folders = _with_warehouse(spark, data_dir)
-    split_into_runs(read_staged(spark, data_dir), folders.processed)
+    write_processed(read_staged(spark, data_dir), folders.processed)
     return folders

@@ -14,7 +14,7 @@ from tallymill.reports import summaries
 from tallymill.runtime.parallel import in_parallel
 from tallymill.runtime.scratch import materialize
 from tallymill.sources.csv_tables import read_csv, write_csv
-from tallymill.sources.line_numbers import PATH, number_lines, with_file_block, with_scan_order
+from tallymill.sources.line_numbers import number_lines, with_file_block, with_scan_order
 from tallymill.sources.warehouse import fact_table
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,7 @@ def run_reports(
     day = run_date or date.today()
     paths = {name: f"{folders.reports}/{name}_{day.isoformat()}" for name in reports}
     writes = [partial(write_csv, rows, paths[name]) for name, rows in reports.items()]
-    headline, *_ = in_parallel(spark, [summaries.headline_figures(fact).first, *writes])
+    headline, *_ = in_parallel(spark, summaries.headline_figures(fact).first, *writes)
     log.info("exported reports to %s: %s", folders.reports, headline.asDict())
     exports = {name: read_csv(spark, paths[name], rows.schema) for name, rows in reports.items()}
     return Reports(exports, headline.asDict())
@@ -78,5 +78,4 @@ def exported_lines(reports: Reports) -> DataFrame:
         lines = with_file_block(export).withColumns({"report": F.lit(name), "line": line})
         scans.append(with_scan_order(lines.drop(*export.columns)))
     scanned = materialize(reduce(DataFrame.unionByName, scans))
-    numbered = number_lines(scanned, folder=F.regexp_replace(PATH, "/[^/]*$", ""))
-    return numbered.select("report", "line_no", "line.*")
+    return number_lines(scanned, ["report"]).select("report", "line_no", "line.*")

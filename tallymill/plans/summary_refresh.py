@@ -31,7 +31,7 @@ class MonthlySummary:
         initial = monthly_category_totals(self.base)
         self.summary = PublishedTable(self.spark, f"{folder}/summary", initial.schema)
         self.applied = PublishedTable(self.spark, f"{folder}/applied", _COUNTED)
-        if self.summary.current().number == 0:
+        if not self.summary.exists():
             self.summary.overwrite(initial)
 
     def read(self) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill import rules, schemas
 from tallymill.functions.predicates import has_status, has_valid_amount, has_values
+from tallymill.operators.dedup import with_repeated_id
 from tallymill.operators.joins import join_null_safe
 from tallymill.runtime.scratch import materialize
 
@@ -32,7 +33,7 @@ def rejections(raw: DataFrame) -> DataFrame:
 def conflicts(raw: DataFrame) -> DataFrame:
     """For each repeated id: its copies, its distinct versions and the fields that differ."""
     versions = (
-        raw.where(has_values("transaction_id"))
+        with_repeated_id(raw)
         .groupBy(*schemas.PAYMENT.names)
         .agg(
             F.count("*").alias("copies"),

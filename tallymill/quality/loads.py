@@ -9,7 +9,7 @@ from tallymill import rules, schemas
 from tallymill.functions.money import total, total_or_zero
 from tallymill.operators.calendar import distinct_days
 from tallymill.operators.cleaning import calendar_columns, large_flag
-from tallymill.operators.dedup import latest_staged, repeated_ids
+from tallymill.operators.dedup import latest_staged, with_repeated_id
 from tallymill.operators.joins import join_null_safe
 from tallymill.runtime.scratch import materialize
 
@@ -94,5 +94,5 @@ def integrity_failures(fact: DataFrame, threshold: Decimal = rules.LARGE_AMOUNT)
         .select(F.explode(F.array(*failed)).alias("check_name"), *shown)
         .where("check_name IS NOT NULL")
     )
-    repeats = fact.join(materialize(repeated_ids(fact)), "transaction_id", "left_semi")
-    return own_failures.unionByName(repeats.select(F.lit("repeated_id").alias("check_name"), *shown))
+    repeats = with_repeated_id(fact).select(F.lit("repeated_id").alias("check_name"), *shown)
+    return own_failures.unionByName(repeats)

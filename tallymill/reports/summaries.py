@@ -9,7 +9,7 @@ from tallymill.functions.predicates import has_known_merchant, is_flagged
 from tallymill.operators.joins import join_null_safe
 from tallymill.operators.ordered import sort_evenly
 from tallymill.runtime.scratch import materialize
-from tallymill.schemas import MONEY
+from tallymill.schemas import MONEY, MONEY_TOTAL
 
 RISK_COLUMNS = (
     "transaction_id",
@@ -35,7 +35,10 @@ def count_and_volume() -> list[Column]:
 def summarize_categories(fact: DataFrame) -> DataFrame:
     """Count, volume, mean, fees, net volume and share of all volume per category."""
     groups = _category_totals(fact)
-    shares = _with_shares(groups, ["category"], groups.agg(total("total_volume")).scalar())
+    # Totalling every figure lets Spark reuse the groups' shuffle instead of scanning once more.
+    figures = (F.sum(name).alias(name) for name in groups.columns if name != "category")
+    overall = groups.agg(F.struct(*figures)).scalar()
+    shares = _with_shares(groups, ["category"], overall["total_volume"].cast(MONEY_TOTAL))
     return shares.orderBy(*largest_first("category"))
 
 
@@ -72,7 +75,8 @@ def leading_merchants(summary: DataFrame, top_n: int = rules.TOP_MERCHANTS) -> D
 
 def flagged_transactions(fact: DataFrame) -> DataFrame:
     """Every row whose stored flag is set, largest amount first."""
-    flagged = fact.where(is_flagged()).select(*RISK_COLUMNS)
+    # A sort reads its input twice, so the few flagged rows are shuffled out of the table first.
+    flagged = fact.where(is_flagged()).select(*RISK_COLUMNS).hint("rebalance")
     return sort_evenly(flagged, largest_first("transaction_id", "amount"))
 
 

@@ -1,6 +1,6 @@
 """Running independent Spark actions side by side, so that small ones do not idle the cluster."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
@@ -10,12 +10,10 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-ACTIONS_AT_ONCE = 8
 
-
-def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """The results of ``actions`` in order. They keep the caller's job group and scratch scope."""
-    with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
+    with ThreadPoolExecutor(len(actions)) as pool:
         started = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions

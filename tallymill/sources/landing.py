@@ -5,51 +5,71 @@ parts in order, with one header at the very start. Either level may be named Hiv
 (``run_date=...``, ``file_name=...``). Files are scanned as text, so that many tasks share one.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill import schemas
+from tallymill.operators import deliveries
 from tallymill.runtime.scratch import materialize
-from tallymill.sources.line_numbers import PATH, number_lines, with_file_block, with_scan_order
+from tallymill.sources import line_numbers
+from tallymill.sources.line_numbers import PATH
 from tallymill.sources.run_folders import FOLDER_NAME, list_runs
 
 _TEXT = {"lineSep": "\n", "recursiveFileLookup": True}
 _DELIVERY_PATH = rf"\A.*/{FOLDER_NAME}/(file_name=)?([^/]+)(?:/[^/]+)?\z"
 
 
-def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of all deliveries in the landing area, or in one of its daily folders."""
-    text = with_file_block(spark.read.options(**_TEXT).text(folder))
-    return numbered_lines(materialize(with_scan_order(text)))
+def read_deliveries(spark: SparkSession, *folders: str) -> DataFrame:
+    """Every line of the deliveries in the landing area, or in some of its daily folders.
 
+    Each line comes with its address, its verdict and its typed fields. The lines are parsed once
+    and stored, so the result is cheap to use more than once.
+    """
+    text = line_numbers.with_file_block(spark.read.options(**_TEXT).text(list(folders)))
+    return number_parsed(materialize(parse_text(text)))
 
-def scan_run(spark: SparkSession, root: str, run_date: date) -> DataFrame:
-    """The numbered lines of the deliveries for one run date. No other folder is read."""
-    folder = list_runs(spark, root).get(run_date)
-    if folder is None:
-        raise FileNotFoundError(f"no folder for {run_date} in {root}")
-    return scan_lines(spark, folder)
 
+def read_runs(spark: SparkSession, root: str, run_dates: Sequence[date]) -> DataFrame:
+    """``read_deliveries`` for the given run dates. No other folder is read."""
+    folders = list_runs(spark, root)
+    if missing := [day.isoformat() for day in run_dates if day not in folders]:
+        raise FileNotFoundError(f"no folder for {', '.join(missing)} in {root}")
+    return read_deliveries(spark, *(folders[day] for day in run_dates))
 
-def watch_lines(spark: SparkSession, root: str) -> DataFrame:
-    """A stream of the lines of new deliveries, to be numbered one micro-batch at a time."""
-    return with_file_block(spark.readStream.options(**_TEXT).text(root))
 
+def watch_text(spark: SparkSession, root: str) -> DataFrame:
+    """A stream of the text of new deliveries, for ``parse_text`` to take batch by batch."""
+    return line_numbers.with_file_block(spark.readStream.options(**_TEXT).text(root))
 
-def numbered_lines(scanned: DataFrame) -> DataFrame:
-    """Give materialized text rows their run date, file name and line number."""
+
+def parse_text(text: DataFrame) -> DataFrame:
+    """Parse each scanned line by the header of its delivery."""
+    line = F.col("value")
+    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    lines = text.withColumn("line_text", bare).drop("value")
+    layouts = materialize(deliveries.describe_headers(_headers(lines)))
+    return deliveries.parse_records(line_numbers.with_scan_order(lines).join(layouts, PATH))
+
+
+def number_parsed(parsed: DataFrame) -> DataFrame:
+    """Number the materialized output of ``parse_text`` within each delivery."""
+    return deliveries.mark_headers(line_numbers.number_lines(parsed, deliveries.FILE))
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    """For each stored file: the delivery that it belongs to, and the first line of that."""
     day, hive_style, escaped = (F.regexp_extract(PATH, _DELIVERY_PATH, part) for part in (1, 2, 3))
+    stray = F.raise_error(F.concat(F.lit("not in a run date's folder: "), PATH))
     name = _unescaped(escaped)
-    numbered = number_lines(
-        scanned,
-        run_date=day.cast("date"),
-        file_name=F.when(hive_style == "", name).otherwise(_unescaped(name)),
-    )
-    line = F.col("value")
-    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return numbered.select(*schemas.LINE_ADDRESS.names, text.alias("line_text"))
+    address = {
+        "run_date": F.when(day == "", stray).otherwise(day.cast("date")),
+        "file_name": F.when(hive_style == "", name).otherwise(_unescaped(name)),
+    }
+    parts = Window.partitionBy(*address).orderBy(line_numbers.file_order())
+    files = line_numbers.first_in_each_file(lines, "line_text").withColumns(address)
+    return files.withColumn("line_text", F.first("line_text").over(parts))
 
 
 def _unescaped(name: Column) -> Column:

@@ -1,49 +1,64 @@
-"""Line numbers for files that many tasks read at once."""
+"""Line numbers for files that many tasks read at once.
+
+Spark cuts a file into blocks and reads each block from start to end in one task. A line's number
+is therefore its place in its block plus the lines of the blocks before.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.runtime.scratch import materialize
 
-PATH = "_path"
-_BLOCK = [PATH, "_block_start"]
+PATH, _BLOCK_START = _BLOCK = ["_path", "_block_start"]
+_SCAN_ORDER = "_scan_order"
 
 
 def with_file_block(rows: DataFrame) -> DataFrame:
-    """Mark the rows of a file scan or file stream with the piece of a file that each came from."""
-    where = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"))
-    return rows.withColumns(dict(zip(_BLOCK, where)))
+    """Mark the rows of a file scan or file stream with the block that each came from."""
+    where = {PATH: F.col("_metadata.file_path"), _BLOCK_START: F.col("_metadata.file_block_start")}
+    return rows.withColumns(where)
 
 
-def block_order() -> Column:
-    """A value that sorts blocks in file order, and Spark's part files as they were written."""
+def with_scan_order(rows: DataFrame) -> DataFrame:
+    """Mark rows that come straight from a file scan with their order within the task."""
+    return rows.withColumn(_SCAN_ORDER, F.monotonically_increasing_id())
+
+
+def file_order() -> Column:
+    """A value that sorts files by name, and Spark's part files as they were written."""
     name = F.substring_index(PATH, "/", -1)
     # Part numbers outgrow their padding, so a longer number must sort after a shorter one.
     width = F.when(name.startswith("part-"), F.length(F.substring_index(name, "-", 2)))
-    return F.struct(width.alias("width"), *_BLOCK)
+    return F.struct(width.alias("width"), PATH)
 
 
-def with_scan_order(rows: DataFrame) -> DataFrame:
-    """Mark rows that come straight from a file scan with their order within the task."""
-    return rows.withColumn("_scan_order", F.monotonically_increasing_id())
+def block_order() -> Column:
+    """A value that sorts blocks by file and by their place in it."""
+    return F.struct(file_order().alias("file"), _BLOCK_START)
 
 
-def number_lines(scanned: DataFrame, **file_keys: Column) -> DataFrame:
-    """Add ``file_keys`` and ``line_no``, which counts from 1 per key, without sorting any lines.
+def first_in_each_file(blocks: DataFrame, column: str) -> DataFrame:
+    """Each ``PATH`` of a scan from ``with_file_block``, with ``column`` of its first row."""
+    openings = with_scan_order(blocks.where(F.col(_BLOCK_START) == 0))
+    return openings.groupBy(PATH).agg(F.min_by(column, _SCAN_ORDER).alias(column))
 
-    ``scanned`` comes from ``with_file_block`` and ``with_scan_order`` and must be materialized,
-    since a second scan might cut the files elsewhere. The keys are expressions of ``PATH``. They
-    are worked out once per block, and only each block's line count is shuffled.
+
+def number_lines(scanned: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``line_no``, which counts from 1 through the files of each key, without sorting lines.
+
+    ``scanned`` comes from ``with_file_block`` and ``with_scan_order``, has lost no row since, and
+    must be materialized, as a second scan might cut the files elsewhere. Only each block's line
+    count is shuffled.
     """
-    blocks = scanned.groupBy(*_BLOCK).agg(
-        F.count("*").alias("lines"), F.max("_scan_order").alias("last_mark")
-    )
-    last_line = F.sum("lines").over(Window.partitionBy(*file_keys).orderBy(block_order()))
-    shifts = blocks.withColumns(file_keys).select(
-        *_BLOCK, *file_keys, (last_line - F.col("last_mark")).alias("_shift")
+    blocks = scanned.groupBy(*keys, *_BLOCK).agg(
+        F.count("*").alias("lines"), F.max(_SCAN_ORDER).alias("last_mark")
     )
+    last_line = F.sum("lines").over(Window.partitionBy(*keys).orderBy(block_order()))
+    shifts = blocks.select(*_BLOCK, (last_line - F.col("last_mark")).alias("_shift"))
     return (
         scanned.join(materialize(shifts), _BLOCK)
-        .withColumn("line_no", F.col("_scan_order") + F.col("_shift"))
-        .drop(*_BLOCK, "_scan_order", "_shift")
+        .withColumn("line_no", F.col(_SCAN_ORDER) + F.col("_shift"))
+        .drop(*_BLOCK, _SCAN_ORDER, "_shift")
     )

@@ -1,4 +1,4 @@
-"""Parquet tables that change in one step.
+"""Parquet tables that change in one step: write first, then publish.
 
 Spark cannot overwrite Parquet that it is reading, and an overwrite that fails has already lost
 the old data. So a change here writes new files beside the old ones and then publishes the list of
@@ -11,6 +11,7 @@ A table has one writer at a time. Nothing is deleted; see ``unused_files``.
 import json
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import Self
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
@@ -28,26 +29,31 @@ from tallymill.sources.tables import small_table
 BROADCAST_BYTES = 128 * 2**20
 _BYTES_PER_KEY = 32
 
+_FILE = "_file"
+
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. ``notes`` lets a job record its progress along with the data."""
+    """One state of a table."""
 
     number: int = 0
     files: list[str] = field(default_factory=list)
-    notes: dict = field(default_factory=dict)
+    step: int | None = None
+    """The last numbered change that the table has taken."""
+    notes: dict[str, str] = field(default_factory=dict)
+    """What jobs have recorded about their progress, along with the data."""
 
     def includes(self, step: int | None) -> bool:
         """Whether the change numbered ``step`` has been made already."""
-        return step is not None and "step" in self.notes and step <= self.notes["step"]
+        return step is not None and self.step is not None and step <= self.step
 
 
 @dataclass(frozen=True)
 class PublishedTable:
     """A table in the folder ``root``.
 
-    Each changing method publishes its keyword arguments as notes. The note ``step`` numbers the
-    changes of a sequence: a step that the table already includes is skipped, so replays are safe.
+    A change may carry a ``step``, its number in an ascending sequence such as a stream's
+    micro-batches. A step that the table already includes is skipped, so replays are safe.
     """
 
     spark: SparkSession
@@ -64,87 +70,109 @@ class PublishedTable:
             return Version()
         return Version(**json.loads(storage.read_text(self.spark, f"{folder}/{names[-1]}")))
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later changes do not affect the returned DataFrame."""
-        return self._scan(self.current().files)
+    def exists(self) -> bool:
+        """Whether the table was ever created."""
+        return self.current().number > 0
 
-    def existing(self) -> "PublishedTable":
+    def existing(self) -> Self:
         """The table itself; raise if it was never created, rather than read it as empty."""
-        if self.current().number == 0:
+        if not self.exists():
             raise FileNotFoundError(f"no table in {self.root}")
         return self
 
-    def create_if_absent(self, starting_from: str | None = None) -> "PublishedTable":
-        """Create the table, empty or holding the Parquet at ``starting_from``.
+    def create_if_absent(self, starting_from: str | None = None) -> Self:
+        """Create the table, empty or holding the unpartitioned Parquet at ``starting_from``.
 
         Those files are adopted where they lie: they are neither copied nor ever changed.
         """
-        base = self.current()
-        if base.number == 0:
-            self._publish(base, {}, added=self._files_in(starting_from) if starting_from else [])
+        if not self.exists():
+            self._publish(Version(), added=self._files_in(starting_from) if starting_from else [])
         return self
 
-    def note(self, **notes) -> None:
-        """Record notes without changing any row."""
-        self._publish(self.current(), notes)
+    def read(self) -> DataFrame:
+        """The table as it is now. Later changes do not affect the returned DataFrame."""
+        return self._scan(self.current().files)
+
+    def record(self, notes: Mapping[str, str]) -> None:
+        """Publish ``notes`` without changing any row."""
+        if notes:
+            self._publish(self.current(), notes=notes)
 
-    def append(self, rows: DataFrame, **notes) -> None:
+    def append(self, rows: DataFrame, step: int | None = None) -> None:
         """Add ``rows``."""
         base = self.current()
-        if not base.includes(notes.get("step")):
-            self._publish(base, notes, added=self._write(self._arranged(rows)))
+        if not base.includes(step):
+            self._publish(base, added=self._write(self._arranged(rows)), step=step)
 
-    def overwrite(self, rows: DataFrame, expected_rows: int | None = None, **notes) -> None:
+    def overwrite(
+        self, rows: DataFrame, step: int | None = None, expected_rows: int | None = None
+    ) -> None:
         """Replace all rows. With ``expected_rows``, publish only if as many were written."""
         base = self.current()
-        if base.includes(notes.get("step")):
+        if base.includes(step):
             return
         files = self._write(self._arranged(rows))
         if expected_rows is not None and (written := self._scan(files).count()) != expected_rows:
             raise RuntimeError(f"wrote {written} rows to {self.root}, expected {expected_rows}")
-        self._publish(base, notes, added=files, dropped=base.files)
-
-    def replace_where(self, condition: Column, rows: DataFrame, **notes) -> None:
-        """Delete the stored rows that meet ``condition`` and add ``rows``, both or neither."""
+        self._publish(base, added=files, dropped=base.files, step=step)
+
+    def replace_where(
+        self,
+        condition: Column,
+        rows: DataFrame,
+        step: int | None = None,
+        notes: Mapping[str, str] | None = None,
+    ) -> None:
+        """Delete the rows that meet ``condition``, add ``rows`` and record ``notes``, or none."""
         base = self.current()
-        if base.includes(notes.get("step")):
+        if base.includes(step):
             return
-        touched = _files_of(self._locate(base.files).where(condition))
+        touched = self._files_with(base, condition)
         kept = self._scan(touched).where(~condition.eqNullSafe(True))
         added = self._write(kept.unionByName(self._arranged(rows)))
-        self._publish(base, notes, added, dropped=touched)
+        self._publish(base, added, touched, step, notes)
 
     def update_where(self, condition: Column, values: Mapping[str, Column]) -> None:
         """Set columns to ``values`` in the rows that meet ``condition``."""
         base = self.current()
-        touched = _files_of(self._locate(base.files).where(condition))
+        touched = self._files_with(base, condition)
         new = {name: F.when(condition, to).otherwise(F.col(name)) for name, to in values.items()}
         added = self._write(conform(self._scan(touched).withColumns(new), self.schema))
-        self._publish(base, {}, added, dropped=touched)
+        self._publish(base, added, touched)
 
     def upsert(
-        self, batch: DataFrame, keys: Sequence[str], within: Column | str = "true", **notes
+        self,
+        batch: DataFrame,
+        keys: Sequence[str],
+        step: int | None = None,
+        within: Column | str = "true",
     ) -> int:
         """Put each row of ``batch`` in place of all stored rows with its key; return their number.
 
         ``batch`` has one row per key and is computed once. Null keys match each other. ``within``
-        is a condition that all rows to be replaced are known to meet; it narrows the search.
+        is a condition that all rows to be replaced are known to meet; it narrows the search. Only
+        keys are shuffled to find those rows, and only the files that hold any are written again.
         """
         base = self.current()
-        if base.includes(notes.get("step")):
+        if base.includes(step):
+            return 0
+        added = self._write(self._arranged(batch))
+        if not base.files:
+            self._publish(base, added, step=step)
             return 0
-        added, touched, replaced = self._write(self._arranged(batch)), [], 0
-        if base.files:
-            stored, new = self._locate(base.files).where(within), self._scan(added).select(*keys)
-            matches = join_null_safe(stored, new, keys, "left_semi")
-            with scratch_scope(self.spark):
-                found = materialize(matches.groupBy("_file", *keys).count())
-                if touched := _files_of(found):
-                    size = F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_KEY)
-                    replaced, key_bytes = found.agg(F.sum("count"), size).first()
-                    added += self._write(self._without(touched, found.select(*keys), key_bytes))
-        self._publish(base, notes, added, dropped=touched)
-        return replaced
+
+        stored = self._locate(base.files).where(within)
+        matches = join_null_safe(stored, self._scan(added).select(*keys), keys, "left_semi")
+        key_size = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_KEY
+        with scratch_scope(self.spark):
+            found = materialize(matches.groupBy(_FILE, *keys).count())
+            files = found.groupBy(_FILE).agg(F.sum("count"), F.sum(key_size)).collect()
+            touched = [_plain_path(uri) for uri, _, _ in files]
+            if touched:
+                key_bytes = sum(size for _, _, size in files)
+                added += self._write(self._without(touched, found.select(*keys), key_bytes))
+        self._publish(base, added, touched, step)
+        return sum(rows for _, rows, _ in files)
 
     def unused_files(self) -> list[str]:
         """The table's own files that only older versions or failed changes still account for."""
@@ -159,18 +187,23 @@ class PublishedTable:
             return join_null_safe(rows, F.broadcast(keys), keys.columns, "left_anti")
         return self._arranged(join_null_safe(rows, keys, keys.columns, "left_anti"))
 
+    def _files_with(self, version: Version, condition: Column) -> list[str]:
+        """The files that hold a row meeting ``condition``. Only their names leave the executors."""
+        files = self._locate(version.files).where(condition).select(_FILE).distinct()
+        return sorted(_plain_path(uri) for (uri,) in files.collect())
+
     def _scan(self, files: list[str]) -> DataFrame:
-        return self._locate(files).drop("_file")
+        return self._locate(files).drop(_FILE)
 
     def _locate(self, files: list[str]) -> DataFrame:
-        """The rows of ``files``, each with the ``_file`` that holds it."""
+        """The rows of ``files``, each with the name of the file that holds it."""
         if not files:
-            return small_table(self.spark, [], self.schema).withColumn("_file", F.lit(""))
+            return small_table(self.spark, [], self.schema).withColumn(_FILE, F.lit(""))
         reader = self.spark.read.schema(self.schema)
         if self.partition_by:
             reader = reader.option("basePath", f"{self.root}/data")
         names = (f"`{name}`" for name in self.schema.names)
-        return reader.parquet(*files).selectExpr(*names, "_metadata.file_path AS _file")
+        return reader.parquet(*files).selectExpr(*names, f"_metadata.file_path AS {_FILE}")
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         rows, order = conform(rows, self.schema), [*self.partition_by, *self.cluster_by]
@@ -187,10 +220,19 @@ class PublishedTable:
         return sorted(map(_plain_path, found.inputFiles()))
 
     def _publish(
-        self, base: Version, notes: dict, added: Sequence[str] = (), dropped: Collection[str] = ()
+        self,
+        base: Version,
+        added: Sequence[str] = (),
+        dropped: Collection[str] = (),
+        step: int | None = None,
+        notes: Mapping[str, str] | None = None,
     ) -> None:
-        files = [*sorted(set(base.files).difference(dropped)), *added]
-        version = Version(base.number + 1, files, base.notes | notes)
+        version = Version(
+            number=base.number + 1,
+            files=[*sorted(set(base.files).difference(dropped)), *added],
+            step=base.step if step is None else step,
+            notes={**base.notes, **(notes or {})},
+        )
         path = f"{self.root}/versions/{version.number:012d}.json"
         storage.create_text(self.spark, path, json.dumps(asdict(version)))
 
@@ -202,11 +244,6 @@ def replace_table(rows: DataFrame, root: str) -> DataFrame:
     return table.read()
 
 
-def _files_of(located: DataFrame) -> list[str]:
-    """The files that hold any of the rows. Only their names leave the executors."""
-    return sorted(_plain_path(uri) for (uri,) in located.select("_file").distinct().collect())
-
-
 def _plain_path(uri: str) -> str:
     """One spelling for the file URIs that Spark reports in several."""
     parts = urlsplit(uri)

@@ -1,22 +1,19 @@
 """Each source and sink on its own: write a table of a data folder to scratch and read it back."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import schemas
 from tallymill.functions.dates import month_start
-from tallymill.operators.deliveries import check_headers, landed_records, parse_lines
+from tallymill.operators.deliveries import check_headers, landed_records
 from tallymill.reports.summaries import count_and_volume
-from tallymill.runtime.parallel import in_parallel
 from tallymill.runtime.scratch import scratch_folder
 from tallymill.sources import clustered, run_folders
 from tallymill.sources.archive import restore_deliveries
 from tallymill.sources.csv_tables import read_csv, write_csv
-from tallymill.sources.landing import scan_run
+from tallymill.sources.landing import read_runs
 from tallymill.sources.stage_files import POSITION, Format, read_in_order
-from tallymill.sources.tables import read_fact, read_lines, read_raw, read_staged, small_table
+from tallymill.sources.tables import read_fact, read_lines, read_raw, read_staged
 from tallymill.sources.warehouse import trial_warehouse
 
 
@@ -40,26 +37,24 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_date_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of every run date, each read from that date's folder alone."""
+    """The records in the CSV files of every run date's folder."""
     landing = scratch_folder(spark)
     restore_deliveries(read_lines(spark, data_dir), landing)
-    days = run_folders.list_runs(spark, landing)
-    scans = in_parallel(spark, (partial(scan_run, spark, landing, day) for day in days))
-    lines = reduce(DataFrame.unionByName, scans, small_table(spark, [], schemas.DELIVERED_LINES))
-    return landed_records(parse_lines(lines)).drop("line_no")
+    days = list(run_folders.list_runs(spark, landing))
+    return landed_records(read_runs(spark, landing, days)).drop("line_no")
 
 
 def partitioned_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged rows as stored in Parquet folders by year and month."""
-    path = f"{scratch_folder(spark)}/processed"
-    run_folders.write_by_month(read_staged(spark, data_dir), path)
-    return run_folders.read_by_month(spark, path)
+    """The staged rows as stored in Parquet, in a folder per run that is split by year and month."""
+    root = scratch_folder(spark)
+    run_folders.write_processed(read_staged(spark, data_dir), root)
+    return spark.read.schema(run_folders.PROCESSED).parquet(root).select(*schemas.FACT.names)
 
 
 def stage_parquet_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's processed folder in the shape of the fact table, with its run date."""
-    root = f"{scratch_folder(spark)}/processed"
-    run_folders.split_into_runs(read_staged(spark, data_dir), root)
+    root = scratch_folder(spark)
+    run_folders.write_processed(read_staged(spark, data_dir), root)
     return run_folders.stage_runs(spark, root)
 
 

@@ -1,12 +1,13 @@
 """Daily folders, ``<root>/run_date=<day>``, and the Parquet that a run leaves in its own."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import schemas
+from tallymill.operators.calendar import distinct_days
 from tallymill.runtime import storage
 from tallymill.sources.tables import small_table
 
@@ -16,6 +17,7 @@ PROCESSED = schemas.layout(schemas.FACT, run_date=schemas.DATE)
 FOLDER_NAME = r"(?:run_date=)?(\d{4}-\d{2}-\d{2})"
 
 _FINISHED = "_SUCCESS"
+_UNFINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 
 def run_folder(root: str, run_date: date) -> str:
@@ -29,14 +31,40 @@ def list_runs(spark: SparkSession, root: str) -> dict[date, str]:
     return dict(sorted((date.fromisoformat(m[1]), f"{root}/{m[0]}") for m in matches if m))
 
 
-def write_by_month(rows: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with warehouse rows in year and month folders of evenly sized files."""
-    _overwrite(schemas.conform(rows, schemas.FACT), path, schemas.YEAR_AND_MONTH)
+def overwrite_runs(
+    rows: DataFrame, root: str, run_dates: Sequence[date], partition_by: Sequence[str] = ()
+) -> None:
+    """Overwrite the folder of each of ``run_dates`` with its ``rows``, all in one job.
 
+    Other runs' folders are not touched. A folder is marked as finished only when all is written,
+    and a run without rows gets an empty one.
+    """
+    spark = rows.sparkSession
+    folders = [run_folder(root, day) for day in run_dates]
+    # A dynamic overwrite alone would leave behind the partitions that a rerun no longer has.
+    for folder in folders:
+        if storage.list_names(spark, folder):
+            nothing = small_table(spark, [], rows.schema).write.partitionBy("run_date")
+            nothing.options(partitionOverwriteMode="static", **_UNFINISHED).parquet(
+                folder, mode="overwrite"
+            )
+
+    levels = ["run_date", *partition_by]
+    writer = rows.hint("rebalance", *levels).write.partitionBy(*levels)
+    writer.options(partitionOverwriteMode="dynamic").parquet(root, mode="overwrite")
+    for folder in folders:
+        storage.create_text(spark, f"{folder}/{_FINISHED}", "")
+
+
+def write_processed(
+    batches: DataFrame, root: str, run_dates: Sequence[date] | None = None
+) -> None:
+    """Store warehouse rows in the folders of their ``run_date``, by year and month.
 
-def read_by_month(spark: SparkSession, path: str) -> DataFrame:
-    """What ``write_by_month`` wrote, in the warehouse's columns, matched by name."""
-    return spark.read.schema(schemas.FACT).parquet(path).select(*schemas.FACT.names)
+    By default, the runs are those that occur in ``batches``.
+    """
+    days = distinct_days(batches) if run_dates is None else run_dates
+    overwrite_runs(schemas.conform(batches, PROCESSED), root, days, schemas.YEAR_AND_MONTH)
 
 
 def stage_runs(
@@ -56,20 +84,3 @@ def stage_runs(
         return small_table(spark, [], PROCESSED)
     rows = spark.read.schema(PROCESSED).option("basePath", root).parquet(*folders)
     return schemas.conform(rows, PROCESSED)
-
-
-def split_into_runs(batches: DataFrame, root: str) -> None:
-    """Lay a table of many runs' batches out as the processed folders of those runs."""
-    _overwrite(schemas.conform(batches, PROCESSED), root, ("run_date", *schemas.YEAR_AND_MONTH))
-    for folder in list_runs(batches.sparkSession, root).values():
-        storage.create_text(batches.sparkSession, f"{folder}/{_FINISHED}", "")
-
-
-def _overwrite(rows: DataFrame, path: str, folders: tuple[str, ...]) -> None:
-    options = {
-        # Static mode also clears the months that a rerun no longer has.
-        "partitionOverwriteMode": "static",
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
-    }
-    writer = rows.hint("rebalance", *folders).write.options(**options)
-    writer.parquet(path, mode="overwrite", partitionBy=list(folders))

@@ -180,7 +180,7 @@ class SettlementStream(StreamJob):
         ids = materialize(rows.select("transaction_id").distinct())
         known = waiting.unionByName(self.outcomes.read()).where(nearby)
         records = known.join(ids, "transaction_id", "left_semi").unionByName(rows.where(is_pending))
-        self.matches.upsert(self._match(records), ["pending_seq"], nearby, step=step)
+        self.matches.upsert(self._match(records), ["pending_seq"], step=step, within=nearby)
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("hour")

@@ -1,52 +1,60 @@
-"""Jobs that act once on each transaction id, when its first record arrives."""
+"""Jobs that act once on each transaction id, when its first record arrives.
+
+The feed's files must appear in ``ingest_seq`` order. Within a micro-batch, any order will do.
+"""
 
 from abc import abstractmethod
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill import rules, schemas
 from tallymill.functions.money import total_or_zero
 from tallymill.functions.predicates import has_values, is_flagged, is_loadable
-from tallymill.operators.cleaning import clean_first_copies
+from tallymill.operators.cleaning import to_warehouse_rows
 from tallymill.reports import summaries
 from tallymill.sources.published import PublishedTable
 from tallymill.streaming.job import StreamJob
 
 _KEY = ("ingest_seq", "transaction_id")
+_MARK = "_is_mark"
 
 
-def first_arrivals(
-    stream: DataFrame, keys: Sequence[Column | str], wanted: Column | None = None
+def with_first_marks(
+    stream: DataFrame, keys: Sequence[Column | str], wanted: Column | str = "true"
 ) -> DataFrame:
-    """Each key's row with the lowest ``ingest_seq``, once, stamped with ``processed_at``.
+    """The ``wanted`` rows of a stream, and a mark with the lowest ``ingest_seq`` of each key.
 
-    A first row that is not ``wanted`` is not emitted, and is remembered by its key alone.
-    ``dropDuplicates`` would keep any of the copies within a micro-batch and send them all to one
-    task; this aggregate picks the first and combines copies before the shuffle. There is no
-    watermark, because a copy must be suppressed however late it comes.
+    The state is one number per key. It has no watermark, because a copy must be suppressed however
+    late it comes. ``dropDuplicates`` would keep any of the copies within a micro-batch and send
+    them all to one task; this aggregate finds the first and combines copies before the shuffle.
     """
-    # In a stream this is the micro-batch's instant, which a replay of the batch repeats.
-    now = F.current_timestamp()
-    stamped = stream.withColumn("processed_at", now)
-    row = F.struct(*stamped.columns)
-    remembered = row if wanted is None else F.when(wanted, row)
-    firsts = stamped.groupBy(*keys).agg(F.min_by(remembered, "ingest_seq").alias("first"))
-    return firsts.select("first.*").where(F.col("processed_at") == now)
+    firsts = stream.groupBy(*keys).agg(F.min("ingest_seq").alias("ingest_seq"))
+    marks = firsts.select("ingest_seq", F.lit(True).alias(_MARK))
+    return stream.where(wanted).unionByName(marks, allowMissingColumns=True)
+
+
+def marked_rows(batch: DataFrame) -> DataFrame:
+    """The rows of a micro-batch of ``with_first_marks`` that are the first of their key.
+
+    A window pairs rows and marks, as a join would run the stateful batch twice.
+    """
+    is_marked = F.bool_or(_MARK).over(Window.partitionBy("ingest_seq"))
+    paired = batch.withColumn("_marked", is_marked)
+    return paired.where(F.col("_marked") & F.col(_MARK).isNull()).drop("_marked", _MARK)
 
 
 class CleanRowsJob(StreamJob):
     """A job on the rows that batch cleaning would keep. Fields it does not read are null."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(stream, ["transaction_id"], is_loadable())
+        return with_first_marks(stream, ["transaction_id"], is_loadable())
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        stamped = schemas.layout(schemas.RAW, processed_at=schemas.INSTANT)
-        raw = schemas.conform(batch, stamped, optional=schemas.RAW.names)
-        return self.reduce(clean_first_copies(raw, processed_at=F.col("processed_at")))
+        firsts = schemas.conform(marked_rows(batch), schemas.RAW, optional=schemas.RAW.names)
+        return self.reduce(to_warehouse_rows(firsts))
 
     @abstractmethod
     def reduce(self, clean: DataFrame) -> DataFrame:
@@ -162,14 +170,17 @@ class LargePaymentAlerts(StreamJob):
         )
         self.alerts = self.table("alerts", schemas.layout(self.input_schema, accounts.schema[1:]))
         self.history = self.table("history", accounts.schema)
-        if self.history.current().number == 0:
+        if not self.history.exists():
             self.history.overwrite(accounts)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # Rows without an id cannot be told to be copies, so each is a key of its own.
         anonymous = F.when(F.col("transaction_id").isNull(), F.col("ingest_seq"))
         large = stream.where(F.col("amount") >= self.threshold)
-        return first_arrivals(large, ["transaction_id", anonymous])
+        return with_first_marks(large, ["transaction_id", anonymous])
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return marked_rows(batch)
 
     def store(self, rows: DataFrame, step: int) -> None:
         alerts = rows.join(self.history.read(), "account_id", "left")

@@ -8,8 +8,7 @@ from tallymill import schemas
 from tallymill.operators import deliveries
 from tallymill.operators.dedup import latest_staged
 from tallymill.runtime.parallel import in_parallel
-from tallymill.sources.landing import numbered_lines, watch_lines
-from tallymill.sources.line_numbers import with_scan_order
+from tallymill.sources import landing
 from tallymill.sources.published import PublishedTable
 from tallymill.streaming.job import StreamJob
 
@@ -27,19 +26,19 @@ class FileIngestStream(StreamJob):
         self.statistics = self.table("statistics", deliveries.FILE_STATISTICS)
 
     def watch(self, feed: str) -> DataFrame:
-        return watch_lines(self.spark, feed)
+        return landing.watch_text(self.spark, feed)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return with_scan_order(batch)
+        return landing.parse_text(batch)
 
     def store(self, rows: DataFrame, step: int) -> None:
-        parsed = deliveries.parse_lines(numbered_lines(rows))
+        parsed = landing.number_parsed(rows)
         outputs = [
             (self.raw, deliveries.landed_records(parsed)),
             (self.quarantine, deliveries.quarantined_lines(parsed)),
             (self.statistics, deliveries.file_statistics(parsed)),
         ]
-        in_parallel(self.spark, (partial(table.append, new, step=step) for table, new in outputs))
+        in_parallel(self.spark, *(partial(table.append, new, step) for table, new in outputs))
 
     def result(self) -> DataFrame:
         return self.statistics.read()
