@@ -26,9 +26,3 @@ def unquote(field: Column) -> Column:
     """The text of a field from ``split_record``."""
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def field_value(field: Column) -> Column:
-    """The text of a field, or null if it is one of ``NULL_TOKENS``, quoted or not."""
-    missing = [*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)]
-    return F.when(~field.isin(missing), unquote(field))

@@ -4,8 +4,7 @@ Each model is trained on the rows before a cut-off date only, so that its result
 show how it would do on payments to come.
 """
 
-import math
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
@@ -17,16 +16,17 @@ from tallymill import rules
 from tallymill.functions.money import fraction
 from tallymill.functions.predicates import has_status, has_values
 from tallymill.functions.text import folded, standard_currency
-from tallymill.learning.features import amount_band, level, log_amount, with_features
+from tallymill.learning.features import amount_band, amount_steps, level, with_features
 from tallymill.operators.dedup import first_per_key
-from tallymill.runtime.scratch import materialize
+from tallymill.runtime.scratch import materialize, scratch_scope
 
 # The listed categories as the warehouse spells them.
 CLASSES = tuple(name.title() for name in rules.CATEGORIES)
 
 # How far one merchant, account or other level is expected to move the log-odds.
 _PRIOR_DEVIATION = 0.4
-_TYPICAL_AMOUNT = 500
+
+# Fee rates this close together count as the same tariff.
 _FEE_RATE_STEP = 0.0002
 
 
@@ -43,11 +43,12 @@ def predict_categories(fact: DataFrame, cut_off: date) -> DataFrame:
         return fact.withColumns(guess)
 
     is_foreign = F.col("currency") != rules.HOME_CURRENCY
-    features = {
-        "merchant": level("merchant"),
-        "size": level(amount_band(1)),
-        "tariff": level(is_foreign, F.floor(fraction("fee_amount", "amount") / _FEE_RATE_STEP)),
-    }
+    tariff = F.floor(fraction("fee_amount", "amount") / _FEE_RATE_STEP)
+    features = [
+        level("merchant", "merchant"),
+        level("size", amount_band()),
+        level("tariff", is_foreign, tariff),
+    ]
     rows = with_features(fact, features, sum(class_rows.values()))
     label = F.array_position(F.lit(classes), F.col("category")) - 1
     model = NaiveBayes(smoothing=0.1).fit(rows.where(is_training).withColumn("label", label))
@@ -64,17 +65,19 @@ def score_suspicion(fact: DataFrame, reviews: DataFrame, cut_off: date) -> DataF
     verdicts = first_per_key(reviews.where(has_values("suspicious")), order=newest)
     labels = materialize(verdicts.selectExpr("transaction_id", "suspicious AS review_label"))
     amount = F.col("amount")
-    features = _payment_features() | {
-        "whole_hundreds": level(amount % 100 == 0),
-        "just_under": level((amount / rules.LARGE_AMOUNT >= 0.8) & (amount < rules.LARGE_AMOUNT)),
-    }
+    features = [
+        *_payment_features(),
+        level("account", "account_id"),
+        level("whole hundreds", amount % 100 == 0),
+        level("just under", (amount / rules.LARGE_AMOUNT >= 0.8) & (amount < rules.LARGE_AMOUNT)),
+    ]
     label = F.when(F.col("date") < cut_off, F.col("review_label") == 1)
     return _with_probability(fact.join(labels, "transaction_id", "left"), label, features, "score")
 
 
 def predict_failures(raw: DataFrame, cut_off: date) -> DataFrame:
-    """Per id: whether it ended ``failed``, if known, and the chance of that from its first record."""
-    known_at_first = ("merchant", "category", "amount", "currency", "account_id", "source_system")
+    """Per id: whether it ended ``failed``, if known, and the chance of that by its first record."""
+    known_at_first = ("merchant", "category", "amount", "currency", "source_system")
     failed = F.when(has_status(rules.FAILED), 1).when(has_status(rules.COMPLETED), 0)
     ids = raw.where(has_values("transaction_id")).groupBy("transaction_id")
     ends = ids.agg(
@@ -82,39 +85,44 @@ def predict_failures(raw: DataFrame, cut_off: date) -> DataFrame:
         F.max_by(failed, "ingest_seq").alias("failed"),
     )
     payments = materialize(ends.select("transaction_id", "first.*", "failed"))
-    features = _payment_features() | {"sender": level("source_system")}
+    features = [*_payment_features(), level("sender", "source_system")]
     label = F.when(F.col("run_date") < cut_off, F.col("failed") == 1)
     return _with_probability(payments, label, features, "failure_probability")
 
 
-def _payment_features() -> dict[str, Column]:
-    return {
-        "size": log_amount() - math.log(_TYPICAL_AMOUNT),
-        "band": level(amount_band(1)),
-        "merchant": level(folded("merchant")),
-        "category": level(folded("category")),
-        "currency": level(standard_currency()),
-        "account": level("account_id"),
-    }
+def _payment_features() -> list[Column]:
+    return [
+        amount_steps(),
+        level("merchant", folded("merchant")),
+        level("category", folded("category")),
+        level("currency", standard_currency()),
+    ]
 
 
 def _with_probability(
-    rows: DataFrame, label: Column, features: Mapping[str, Column], name: str
+    rows: DataFrame, label: Column, features: Sequence[Column], name: str
 ) -> DataFrame:
     """Fit a ridge logistic regression where the boolean ``label`` is not null; score all rows."""
-    labelled, positive = rows.agg(F.count(label), F.count_if(label)).first()
-    if positive in (0, labelled):
-        return rows.withColumn(name, F.lit((positive + 1) / (labelled + 2)))
-    featured = with_features(rows, features, labelled).withColumn("label", label.cast("double"))
-    model = LogisticRegression(
-        family="binomial",
-        regParam=1 / (labelled * _PRIOR_DEVIATION**2),
-        standardization=False,
-        maxIter=50,
-        tol=1e-3,
-    ).fit(featured.where("label IS NOT NULL"))
+    spark = rows.sparkSession
+    labelled = rows.where(label.isNotNull()).select(
+        F.concat(*features).alias("tokens"), label.cast("int").alias("label")
+    )
+    with scratch_scope(spark):
+        # Rows that the model cannot tell apart train it as one weighted example.
+        examples = materialize(labelled.groupBy("tokens", "label").count())
+        size, positive = examples.agg(F.sum("count"), F.sum(F.expr("count * label"))).first()
+        if positive in (0, size):
+            return rows.withColumn(name, F.lit(((positive or 0) + 1) / ((size or 0) + 2)))
+        model = LogisticRegression(
+            family="binomial",
+            weightCol="count",
+            regParam=1 / (size * _PRIOR_DEVIATION**2),
+            standardization=False,
+            maxIter=50,
+            tol=1e-3,
+        ).fit(with_features(examples, [F.col("tokens")], size))
     # The training summary holds the session, which Spark 4.1 cannot ship to executors with the
     # model once any job has used an Observation.
-    model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
-    scored = model.transform(featured)
+    model._java_obj.setSummary(spark._jvm.scala.Option.empty())
+    scored = model.transform(with_features(rows, features, size))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))

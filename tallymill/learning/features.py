@@ -1,36 +1,42 @@
-"""Feature vectors of a fixed size, however many merchants and accounts there are."""
+"""Feature vectors of a fixed size, however many merchants and accounts there are.
 
-from collections.abc import Mapping
+A feature is an array of tokens. Tokens are hashed into the vector's slots, which needs no
+vocabulary: scoring is a plain scan with no join, and an unseen or null value is no special case.
+"""
 
-from pyspark.ml.feature import FeatureHasher
+from collections.abc import Sequence
+
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _FEWEST_SLOTS, _MOST_SLOTS = 2**13, 2**20
 
+# The band of an everyday payment, from about 400 to 1,100.
+_USUAL_BAND = 6
 
-def with_features(rows: DataFrame, features: Mapping[str, Column], training_rows: int) -> DataFrame:
-    """Hash ``features`` into the vector ``features``: numbers as they are, text as levels.
 
-    Hashing needs no vocabulary, so scoring is a plain scan with no join, and an unseen or null
-    value is no special case. The vector grows with the training data, up to a fixed size.
-    """
+def with_features(rows: DataFrame, features: Sequence[Column], training_rows: int) -> DataFrame:
+    """Add the vector ``features``. It grows with the training data, up to a fixed size."""
     slots = min(max(2 ** (training_rows // 4).bit_length(), _FEWEST_SLOTS), _MOST_SLOTS)
-    inputs = {f"_{name}": feature for name, feature in features.items()}
-    hasher = FeatureHasher(inputCols=[*inputs], outputCol="features", numFeatures=slots)
-    return hasher.transform(rows.withColumns(inputs)).drop(*inputs)
+    hasher = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=slots)
+    return hasher.transform(rows.withColumn("_tokens", F.concat(*features))).drop("_tokens")
 
 
-def level(*parts: Column | str) -> Column:
-    """One or more values, null included, as the level of a categorical feature."""
-    return F.format_string("|".join(["%s"] * len(parts)), *parts)
+def level(name: str, *values: Column | str) -> Column:
+    """A categorical feature: one token for each combination of ``values``."""
+    return F.array(F.xxhash64(F.lit(name), *values))
 
 
-def log_amount() -> Column:
-    """The natural logarithm of the size of the amount; null for none or zero."""
-    return F.log(F.abs("amount"))
+def amount_band() -> Column:
+    """The whole part of the natural logarithm of the amount's size; null for none or zero."""
+    return F.floor(F.log(F.abs("amount")))
 
 
-def amount_band(bands_per_log_unit: float) -> Column:
-    """The number of the amount's band on a logarithmic scale."""
-    return F.floor(log_amount() * bands_per_log_unit)
+def amount_steps() -> Column:
+    """An ordinal feature: a token for every band from the usual one out to the amount's own.
+
+    A rare band thereby starts from what was learned about the bands on the way to it.
+    """
+    bands = F.sequence(F.lit(_USUAL_BAND), F.coalesce(amount_band(), F.lit(_USUAL_BAND)))
+    return F.array_remove(bands, _USUAL_BAND)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill import rules
+from tallymill.functions.columns import computed_once
 from tallymill.functions.text import folded, strip, title_case
 from tallymill.merchants.spelling import most_used, without_character
 from tallymill.operators.components import with_component
@@ -74,8 +75,8 @@ def _spellings(texts: DataFrame) -> DataFrame:
     name = title_case(strip(F.regexp_replace(strip("merchant"), _REMARK, "")))
     return (
         materialize(counts)
-        .withColumn("name", name)
-        .withColumn("key", letters(F.regexp_replace("name", _LEGAL_FORM, "")))
+        .withColumn("name", computed_once(name))
+        .withColumn("key", computed_once(letters(F.regexp_replace("name", _LEGAL_FORM, ""))))
         .withColumn("full_key", letters(F.col("name")))
         .where((F.col("key") != "") & (folded("name") != rules.UNKNOWN_MERCHANT.lower()))
     )

@@ -1,11 +1,12 @@
 """Risk that follows the links between transactions, accounts and merchants."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.predicates import has_named_merchant, has_values, is_flagged
 from tallymill.operators.components import with_component
-from tallymill.operators.joins import join_null_safe
 from tallymill.risk.alerts import with_run_start
 from tallymill.runtime.scratch import materialize
 
@@ -45,38 +46,51 @@ def propagate_risk(
 
     It restarts at the accounts with a payment that any review found suspicious. Scores add up
     to 1, or are all 0 if there is no such account.
+
+    A score is a weighted sum of the chances that a walk from those accounts is at the node after
+    0, 1, 2 and more steps. The walk is at accounts and at merchants in turn, so each step needs the
+    links in one direction only. Every step is stored, and a lost executor repeats just that one.
     """
-    edges = _payment_graph(fact, reviews)
-    own = [F.sum("weight").alias("degree"), F.bool_or("confirmed").alias("is_seed")]
-    start = F.col("is_seed").cast("double")
-    nodes = edges.groupBy("node").agg(*own).withColumn("score", start)
-    seeds = nodes.agg(F.greatest(F.count_if("is_seed"), F.lit(1))).scalar()
+    links = materialize(_weighted_links(fact, reviews))
+    ends = "stack(2, 'account', account, found, 'merchant', merchant, false) AS (kind, name, found)"
+    nodes = materialize(
+        links.selectExpr(ends, "weight")
+        .groupBy("kind", "name")
+        .agg(F.sum("weight").alias("degree"), F.bool_or("found").alias("is_seed"))
+    )
 
+    # A walk table holds, for each node reached, its chance divided by its degree.
+    walks = [nodes.where("is_seed").selectExpr("kind", "name", "1 / degree AS per_row")]
+    here, there = "account", "merchant"
     for _ in range(steps):
-        offers = nodes.selectExpr("node AS sender", "score / degree AS per_row")
-        nodes = (
-            join_null_safe(edges, offers, ["sender"])
-            .groupBy("node")
-            .agg(*own, F.sum(F.col("weight") * F.col("per_row")).alias("received"))
-            .withColumn("score", damping * F.col("received") + (1 - damping) * start)
+        arrivals = (
+            links.join(walks[-1].withColumnRenamed("name", here), here, "left")
+            .groupBy(F.lit(there).alias("kind"), F.col(there).alias("name"))
+            .agg((F.sum(F.col("weight") * F.col("per_row")) / F.sum("weight")).alias("per_row"))
         )
-    return nodes.select(
-        F.substring_index("node", ":", 1).alias("node_kind"),
-        F.split("node", ":", 2)[1].alias("node_name"),
+        walks.append(materialize(arrivals.where(has_values("per_row"))))
+        here, there = there, here
+
+    shares = [(1 - damping) * damping**step for step in range(steps)] + [damping**steps]
+    terms = (walk.withColumn("per_row", F.col("per_row") * s) for walk, s in zip(walks, shares))
+    reached = reduce(DataFrame.unionByName, terms).groupBy("kind", "name")
+    seeds = nodes.agg(F.count_if("is_seed")).scalar()
+    score = F.try_divide(F.col("per_row") * F.col("degree"), seeds)
+    totals = reached.agg(F.sum("per_row").alias("per_row"))
+    return nodes.join(totals, ["kind", "name"], "left").select(
+        F.col("kind").alias("node_kind"),
+        F.col("name").alias("node_name"),
         "is_seed",
-        (F.col("score") / seeds).alias("risk_score"),
+        F.coalesce(score, F.lit(0.0)).alias("risk_score"),
     )
 
 
-def _payment_graph(fact: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Edges both ways; ``confirmed`` marks those that lead to an account found suspicious."""
+def _weighted_links(fact: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each account and merchant that share rows: how many, and whether any was found suspicious."""
     suspicious = reviews.where("suspicious = 1").select("transaction_id", "suspicious").distinct()
-    pairs = (
+    return (
         fact.where(has_values("account_id") & has_named_merchant())
         .join(materialize(suspicious), "transaction_id", "left")
-        .groupBy("account_id", "merchant")
+        .groupBy(F.col("account_id").alias("account"), "merchant")
         .agg(F.count("*").alias("weight"), (F.count("suspicious") > 0).alias("found"))
     )
-    named = pairs.selectExpr("*", "'account:' || account_id AS a", "'merchant:' || merchant AS m")
-    both_ways = "stack(2, m, a, found, a, m, false) AS (sender, node, confirmed)"
-    return materialize(named.selectExpr(both_ways, "weight"))

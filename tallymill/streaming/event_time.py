@@ -100,10 +100,10 @@ class AccountBurstStream(StreamJob):
         ).drop("slot")
 
     def store(self, rows: DataFrame, step: int) -> None:
-        earliest, _ = _hours_around(rows, self.gap)
-        if earliest is None:
+        (first,) = rows.agg(F.min("hour")).first()
+        if first is None:
             return
-        is_open = F.col("hour") >= earliest
+        is_open = F.col("hour") >= first - _hours_covering(self.gap)
         extended = self._join(self.runs.read().where(is_open).unionByName(rows))
         self.runs.replace_where(is_open, extended, step=step)
 
@@ -163,24 +163,30 @@ class SettlementStream(StreamJob):
         return used.select(*self.input_schema.names, _hour_of(F.col("received_at")))
 
     def store(self, rows: DataFrame, step: int) -> None:
-        earliest, latest = _hours_around(rows, self.patience)
-        if earliest is None:
+        first, last = rows.agg(F.min("hour"), F.max("hour")).first()
+        if first is None:
             return
-        nearby = F.col("hour").between(earliest, latest)
         is_pending = F.col("status") == rules.PENDING
         self.outcomes.append(rows.where(~is_pending), step=step)
 
-        waiting = self.matches.read().select(
-            F.col("pending_seq").alias("ingest_seq"),
-            "transaction_id",
-            F.col("pending_at").alias("received_at"),
-            F.lit(rules.PENDING).alias("status"),
-            "hour",
+        # A new outcome can settle records from up to ``patience`` before it. Each record that is
+        # matched again must see all the outcomes up to ``patience`` after it.
+        reach = _hours_covering(self.patience)
+        is_affected = F.col("hour").between(first - reach, last)
+        affected = self.matches.read().where(is_affected)
+        outcomes = self.outcomes.read().where(F.col("hour").between(first - reach, last + reach))
+        known = outcomes.unionByName(
+            affected.select(
+                F.col("pending_seq").alias("ingest_seq"),
+                "transaction_id",
+                F.col("pending_at").alias("received_at"),
+                F.lit(rules.PENDING).alias("status"),
+                "hour",
+            )
         )
         ids = materialize(rows.select("transaction_id").distinct())
-        known = waiting.unionByName(self.outcomes.read()).where(nearby)
         records = known.join(ids, "transaction_id", "left_semi").unionByName(rows.where(is_pending))
-        self.matches.upsert(self._match(records), ["pending_seq"], step=step, within=nearby)
+        self.matches.upsert(self._match(records), ["pending_seq"], step=step, within=is_affected)
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("hour")
@@ -215,7 +221,6 @@ def _hour_of(instant: Column) -> Column:
     return F.floor(F.unix_seconds(instant) / _HOUR.seconds).alias("hour")
 
 
-def _hours_around(rows: DataFrame, margin: timedelta) -> tuple[int | None, int | None]:
-    """The first and last hour within ``margin`` of any row; ``None`` if there are no rows."""
-    hours = margin // _HOUR + 1
-    return rows.agg(F.min("hour") - hours, F.max("hour") + hours).first()
+def _hours_covering(span: timedelta) -> int:
+    """The most by which the hour numbers of two instants ``span`` apart can differ."""
+    return span // _HOUR + 1

@@ -9,6 +9,9 @@ from tallymill.runtime.session import build_session, overridden
 from tests import awkward_tables
 from tests.support import MANY_SMALL_TASKS, DataSet
 
+# The tests run many tiny jobs, on which the JVM's optimizing compiler costs more than it saves.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -28,14 +31,14 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": _QUICK_START,
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -1,6 +1,7 @@
 """Helpers to build small tables and to compare results."""
 
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from decimal import Decimal
@@ -10,6 +11,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill import schemas
 from tallymill.operators.ordered import CROWDED_ROWS
@@ -111,6 +113,25 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         assert got == wanted | close
 
 
+def is_plausible(count: int, trials: int, chance: float) -> bool:
+    """Whether ``count`` is within five standard deviations, plus three, of the binomial mean."""
+    return abs(count - trials * chance) <= 5 * math.sqrt(trials * chance * (1 - chance)) + 3
+
+
+def grouped(rows: list[dict], *keys: str) -> dict[tuple, list[dict]]:
+    """``rows`` by their values of ``keys``."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[key] for key in keys)].append(row)
+    return dict(groups)
+
+
+def broken(rows: DataFrame) -> DataFrame:
+    """``rows``, except that computing their amounts fails in the tasks."""
+    fails = F.when(F.col("amount").isNotNull(), F.raise_error(F.lit("made-up failure")))
+    return rows.repartition(2).withColumn("amount", fails.cast(schemas.MONEY))
+
+
 def groups_linked_by(nodes, links) -> list[set]:
     """The connected sets of ``nodes``, the slow and obvious way."""
     group_of = {node: {node} for node in nodes}
