@@ -41,7 +41,7 @@ STREAMS = {
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _ARGUMENTS = {
-    "folders": {"type": Folders.under, "metavar": "ROOT", "help": "the storage root, a path or URI"},
+    "folders": {"type": Folders.under, "metavar": "ROOT", "help": "a path or URI to work below"},
     "run_date": _DAY,
     "first": _DAY,
     "last": _DAY,

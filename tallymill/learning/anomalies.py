@@ -52,9 +52,10 @@ def score_anomalies(fact: DataFrame) -> DataFrame:
     parts = {
         "amount": _amount_surprise(*population[1:]),
         "merchant": F.col("surprise") - F.col("usual_surprise"),
-        **{name: F.col("habits")[_habit_key(i, code)] for i, (name, code) in enumerate(codes.items())},
     }
-    reasons = (F.struct(part.alias("part"), F.lit(name).alias("name")) for name, part in parts.items())
+    for trait, (name, code) in enumerate(codes.items()):
+        parts[name] = F.col("habits")[_habit_key(trait, code)]
+    reasons = (F.struct(parts[name].alias("part"), F.lit(name).alias("name")) for name in parts)
     scored = judged.select(
         *_SHOWN,
         F.round(sum(parts.values()), 6).alias("anomaly_score"),
@@ -66,7 +67,11 @@ def score_anomalies(fact: DataFrame) -> DataFrame:
 
 def _size_moments() -> list[Column]:
     size = F.col("size")
-    return [F.count("*").alias("rows"), F.sum(size).alias("sizes"), F.sum(size * size).alias("squares")]
+    return [
+        F.count("*").alias("rows"),
+        F.sum(size).alias("sizes"),
+        F.sum(size * size).alias("squares"),
+    ]
 
 
 def _surprise(overall_share: Column) -> Column:

@@ -31,7 +31,8 @@ def forecast_counts(fact: DataFrame, horizon: int = 28) -> DataFrame:
     history = F.count(level).over(category)
     slope = F.coalesce(F.regr_slope(level, "time").over(category), F.lit(0))
     ahead = F.col("time") - F.regr_avgx(level, "time").over(category)
-    trend = F.avg(level).over(category) + slope * ahead * history / (history + _TREND_HALF_TRUST_DAYS)
+    trust = history / (history + _TREND_HALF_TRUST_DAYS)
+    trend = F.avg(level).over(category) + trust * slope * ahead
     fitted = adjusted.withColumns({"trend": trend, "trained": F.sum("seen").over(category) > 0})
     return fitted.where("time > 0 AND trained").select(
         "category",

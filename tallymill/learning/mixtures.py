@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill import rules, schemas
@@ -42,14 +42,15 @@ def fit_tiers(
 
 
 def _refit(counts: DataFrame, tiers: list[Tier]) -> list[Tier]:
+    """One step: share each amount ``x`` among the tiers, and measure what each tier got."""
+    x = F.col("x")
+    logs = [_log_weighted_density(x, tier) for tier in tiers]
     # Densities are taken relative to the greatest, or those of a huge amount would all be 0.
-    x, numbers = F.col("x"), range(len(tiers))
-    logs = [(math.log(share) - math.log(mean) if share else -math.inf) - x / mean for mean, share in tiers]
-    weighed = counts.withColumn("peak", F.greatest(F.lit(-math.inf), *logs)).withColumns(
-        {f"density_{i}": F.exp(logs[i] - F.col("peak")) for i in numbers}
-    )
-    densities = [F.col(f"density_{i}") for i in numbers]
-    members = [F.col("count") * density / sum(densities) for density in densities]
+    densities = {f"density_{i}": F.exp(log - F.col("peak")) for i, log in enumerate(logs)}
+    weighed = counts.withColumn("peak", F.array_max(F.array(*logs))).withColumns(densities)
+
+    per_density = F.col("count") / sum(map(F.col, densities))
+    members = [F.col(name) * per_density for name in densities]
     sizes, volumes = weighed.agg(
         F.array(*map(F.sum, members)), F.array(*(F.sum(part * x) for part in members))
     ).first()
@@ -57,3 +58,8 @@ def _refit(counts: DataFrame, tiers: list[Tier]) -> list[Tier]:
         (volume / size if volume else mean, size / sum(sizes))
         for size, volume, (mean, _) in zip(sizes, volumes, tiers)
     ]
+
+
+def _log_weighted_density(x: Column, tier: Tier) -> Column:
+    mean, share = tier
+    return (math.log(share) - math.log(mean) if share else -math.inf) - x / mean

@@ -103,7 +103,8 @@ def _misspelling_links(spellings: DataFrame) -> DataFrame:
         .select("key", "rows", F.xxhash64(remainder).alias("remainder"))
     )
     commonest = F.max(F.struct("rows", "key")).over(Window.partitionBy("remainder"))
-    yields = (F.col("rows") < _ESTABLISHED_ROWS) | (F.col("best.rows") >= _DOMINANCE * F.col("rows"))
+    rows = F.col("rows")
+    yields = (rows < _ESTABLISHED_ROWS) | (F.col("best.rows") >= _DOMINANCE * rows)
     return (
         filed.withColumn("best", commonest)
         .where((F.col("best.key") != F.col("key")) & yields)

@@ -120,11 +120,9 @@ def annotate(rows: DataFrame, keys: Sequence[str], order: Order, **measures: Mea
     piece = [*keys, SLICE]
     summaries = rows.groupBy(*piece).agg(*(m.summary.alias(name) for name, m in measures.items()))
     slices = Window.partitionBy(*keys).orderBy(SLICE)
-    carries = summaries.select(
-        *piece,
-        F.coalesce(F.lag(SLICE).over(slices), F.lead(SLICE).over(slices)).alias("_neighbour"),
-        F.struct(*(m.carry(F.col(n), slices).alias(n) for n, m in measures.items())).alias("_carry"),
-    )
+    neighbour = F.coalesce(F.lag(SLICE).over(slices), F.lead(SLICE).over(slices))
+    carry = F.struct(*(m.carry(F.col(name), slices).alias(name) for name, m in measures.items()))
+    carries = summaries.select(*piece, neighbour.alias("_neighbour"), carry.alias("_carry"))
     # Only a slice's first and last group can reach into another slice. That leaves at most two
     # rows per shuffle partition to broadcast, whatever the size of the data.
     at_cuts = F.broadcast(carries.where("_neighbour IS NOT NULL").drop("_neighbour"))

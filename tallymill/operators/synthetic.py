@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import rules, schemas
@@ -37,6 +37,7 @@ FIRST_ACCOUNT, LAST_ACCOUNT = 1000, 9998
 CURRENCY_SHARES = {"USD": 0.70, "EUR": 0.12, "GBP": 0.08, "CAD": 0.06, "JPY": 0.04}
 STATUS_SHARES = {rules.COMPLETED: 0.60, rules.PENDING: 0.20, rules.FAILED: 0.20}
 
+_ID_DIGITS = 8
 _ROWS_PER_TASK = 2_000_000
 
 
@@ -55,7 +56,7 @@ def generate_payments(spark: SparkSession, count: int, seed: int = DEFAULT_SEED)
     if count < 0:
         raise ValueError(f"cannot generate {count} rows")
 
-    def draw(purpose: str):
+    def draw(purpose: str) -> Column:
         return uniform(seed, purpose, "id")
 
     tasks = max(spark.sparkContext.defaultParallelism, count // _ROWS_PER_TASK)
@@ -63,12 +64,14 @@ def generate_payments(spark: SparkSession, count: int, seed: int = DEFAULT_SEED)
     priced = spark.range(0, count, 1, tasks).withColumn("amount", amount.cast(schemas.MONEY))
 
     serial = F.col("id").cast("string")
+    padding = F.repeat(F.lit("0"), _ID_DIGITS - F.length(serial))
     day = F.date_add(F.lit(FIRST_DAY), whole_number(draw("day"), 0, (LAST_DAY - FIRST_DAY).days))
     account = whole_number(draw("account"), FIRST_ACCOUNT, LAST_ACCOUNT)
-    fee_rate = draw("fee") * (rules.HIGHEST_FEE_RATE - rules.LOWEST_FEE_RATE) + rules.LOWEST_FEE_RATE
+    fee_band = rules.HIGHEST_FEE_RATE - rules.LOWEST_FEE_RATE
+    fee_rate = draw("fee") * fee_band + rules.LOWEST_FEE_RATE
     columns = {
         "ingest_seq": F.col("id"),
-        "transaction_id": F.concat(F.lit("TXN"), F.repeat(F.lit("0"), 8 - F.length(serial)), serial),
+        "transaction_id": F.concat(F.lit("TXN"), padding, serial),
         "date": day,
         "merchant": one_of(draw("merchant"), MERCHANTS),
         "category": one_of(draw("category"), rules.CATEGORIES),

@@ -8,25 +8,26 @@ from pyspark.sql import functions as F
 from tallymill.functions.predicates import has_values
 from tallymill.operators.calendar import fill_missing_days
 
-# Eighteen digits fit into three levels of twenty bits.
-_LEVELS, _BITS_PER_LEVEL = 3, 20
+# The bits of a serial number that each level of blocks covers. Eighteen digits need sixty.
+_BITS_PER_LEVEL = (12, 16, 16, 16)
 
 
 def missing_serials(raw: DataFrame) -> DataFrame:
     """The ranges of ``TXN`` serial numbers that never arrived, between the least and greatest.
 
-    Gaps are found within blocks of about a million numbers, then between the blocks of a million
-    blocks, and once more above that. No window ever holds more than a million rows.
+    Gaps are found within blocks of 4,096 numbers, then between the blocks of a larger block, and
+    so on up. No window ever holds more than 65,536 rows.
     """
     serials = raw.where(F.col("transaction_id").rlike(r"\ATXN\d{1,18}\z")).select(
         F.substring("transaction_id", 4, 18).cast("long").alias("block")
     )
     spans = serials.distinct().selectExpr("block", "block AS low", "block AS high")
+    before = F.lag("high").over(Window.partitionBy("block").orderBy("low"))
+    gap = [(before + 1).alias("gap_start"), (F.col("low") - 1).alias("gap_end")]
     gaps = []
-    for _ in range(_LEVELS):
-        spans = spans.withColumn("block", F.shiftright("block", _BITS_PER_LEVEL))
-        before = F.lag("high").over(Window.partitionBy("block").orderBy("low"))
-        gaps.append(spans.select((before + 1).alias("gap_start"), (F.col("low") - 1).alias("gap_end")))
+    for bits in _BITS_PER_LEVEL:
+        spans = spans.withColumn("block", F.shiftright("block", bits))
+        gaps.append(spans.select(*gap))
         spans = spans.groupBy("block").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     return (
         reduce(DataFrame.unionByName, gaps)

@@ -62,11 +62,12 @@ def conflicts(raw: DataFrame) -> DataFrame:
 def lost_completions(raw: DataFrame) -> DataFrame:
     """Payments that cleaning loses: the first record was pending or invalid, the last is good."""
     judged = raw.where(has_values("transaction_id")).withColumn("problem", _own_problem())
+    record = F.struct("problem", "amount", "account_id", "run_date")
     ends = judged.groupBy("transaction_id").agg(
         F.min("ingest_seq").alias("first_seq"),
         F.max("ingest_seq").alias("last_seq"),
         F.min_by("problem", "ingest_seq").alias("first_problem"),
-        F.max_by(F.struct("problem", "amount", "account_id", "run_date"), "ingest_seq").alias("last"),
+        F.max_by(record, "ingest_seq").alias("last"),
     )
     lost = ends.where("first_problem IS NOT NULL AND last.problem IS NULL")
     return lost.select("*", "last.amount", "last.account_id", "last.run_date").drop("last")

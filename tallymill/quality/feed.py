@@ -82,7 +82,9 @@ def daily_statistics(raw: DataFrame) -> DataFrame:
 def unlisted_values(raw: DataFrame) -> DataFrame:
     """Categories, currencies and statuses outside the agreed lists, by sender. Null is no value."""
     combinations = raw.groupBy("source_system", *_ALLOWED).agg(
-        F.count("*").alias("rows"), F.min("run_date").alias("first"), F.max("run_date").alias("last")
+        F.count("*").alias("rows"),
+        F.min("run_date").alias("first"),
+        F.max("run_date").alias("last"),
     )
     offending = {
         name: F.when(~folded(name).isin([value.lower() for value in allowed]), folded(name))

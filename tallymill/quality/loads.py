@@ -17,7 +17,7 @@ _CONTENT = [name for name in schemas.FACT.names if name not in ("transaction_id"
 
 
 def preview_upsert(fact: DataFrame, staged: DataFrame) -> DataFrame:
-    """For each staged id: whether an upsert inserts, updates or changes nothing, and by how much."""
+    """Per staged id: whether an upsert inserts, updates or changes nothing, and by how much."""
     key = "transaction_id"
     new = materialize(latest_staged(staged).select(key, F.struct(*_CONTENT).alias("new")))
     matches = join_null_safe(fact.select(key, F.struct(*_CONTENT).alias("old")), new, [key])

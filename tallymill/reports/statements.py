@@ -42,4 +42,5 @@ def _crowded_statement(lines: DataFrame, order: list, addends: dict[str, Column]
     """Accounts too large for one task: total each entry, run over entries, and join back."""
     entries = lines.groupBy(*_ENTRY).agg(*(F.sum(v).alias(n) for n, v in addends.items()))
     running = {name: running_sum(name) for name in addends}
-    return join_null_safe(lines, over_large_groups(entries, ["account_id"], order, **running), _ENTRY)
+    totals = over_large_groups(entries, ["account_id"], order, **running)
+    return join_null_safe(lines, totals, _ENTRY)

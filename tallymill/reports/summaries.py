@@ -52,8 +52,8 @@ def summarize_days(fact: DataFrame) -> DataFrame:
 
 def merchant_totals(fact: DataFrame) -> DataFrame:
     """Count, volume and fees per known merchant. Totals of separate batches can be added up."""
-    known = fact.where(has_known_merchant())
-    return known.groupBy("merchant").agg(*count_and_volume(), total("fee_amount").alias("total_fees"))
+    merchants = fact.where(has_known_merchant()).groupBy("merchant")
+    return merchants.agg(*count_and_volume(), total("fee_amount").alias("total_fees"))
 
 
 def with_merchant_means(totals: DataFrame) -> DataFrame:

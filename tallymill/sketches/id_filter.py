@@ -28,7 +28,7 @@ def build_filter(fact: DataFrame) -> DataFrame:
 
 
 def screen_ids(rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each distinct non-null id with ``maybe_stored``; where that is false, the id is surely new."""
+    """Each distinct non-null id with ``maybe_stored``, which is false only for a new id."""
     any_block = blocks.select("block_count").first()
     block = _block(any_block.block_count if any_block else 1)
     ids = rows.where(has_values("transaction_id")).select("transaction_id").distinct()

@@ -24,7 +24,7 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Overwrite the folder ``path`` with CSV files, each with a header, in the order of ``rows``."""
+    """Overwrite the folder ``path`` with ``rows`` in order, as CSV files with a header each."""
     rows.write.options(
         **_DIALECT,
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",

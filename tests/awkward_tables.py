@@ -24,11 +24,13 @@ START = datetime(2024, 12, 28, tzinfo=UTC)
 ODD_IDS = [None, None, "", " TXN7", "txn7", "TXN7\n", "TXN0", "TXN" + "9" * 18, "TXN" + "1" * 19]
 NAMES = ["Acme", "Acne", "Acmee", "Cme", "Bolt", "A", "B", "O'Neil, Ltd.", 'Say "Hi"', "Éclair 商店"]
 STORED_MERCHANTS = [*NAMES, None, "", "Unknown Merchant", "a:b", "\U0001f600", "～", "X\ny\\"]
-RAW_MERCHANTS = [*STORED_MERCHANTS, " aCME\u00a0", "\tb2b of york\n", "  ", "NA", "торг-é", "é" * 51]
+DIRTY_MERCHANTS = [" aCME\u00a0", "\tb2b of york\n", "  ", "NA", "торг-é", "é" * 51]
+RAW_MERCHANTS = [*STORED_MERCHANTS, *DIRTY_MERCHANTS]
 STORED_CATEGORIES = ["Card Payment", "Card Payment", "Ach Payment", "Uncategorized", "", None]
 RAW_CATEGORIES = [*STORED_CATEGORIES, " ACH", "card\u3000", "WIRE TRANSFER", "Card  Payment", " "]
 STORED_CURRENCIES = ["USD", "USD", "USD", "EUR", "JPY", "CHF", None]
-RAW_STATUSES = ["completed", " Completed\u00a0", "COMPLETED", "pending", "Pending ", "failed", "", None]
+COMPLETED_SPELLINGS = ["completed", " Completed\u00a0", "COMPLETED"]
+RAW_STATUSES = [*COMPLETED_SPELLINGS, "pending", "Pending ", "failed", "", None]
 RAW_DATES = [
     *("2024-12-25", "2024-12-26", "2024-12-29", "2025-01-01", "2024-02-29", "2024-12-30 10:00:00"),
     *("2024-12-30T1", "2024-12-30x", " 2024-12-30", "2023-02-29", "0000-01-01", "2024-1-5", ""),
@@ -62,8 +64,9 @@ def write_all(folder: Path, empty: bool = False) -> None:
         random.shuffle(rows)
         path = Path(table_path(str(folder), name))
         path.mkdir()
+        schema = to_arrow_schema(TABLES[name])
         for part in range(3):
-            table = pa.Table.from_pylist([] if empty else rows[part::3], to_arrow_schema(TABLES[name]))
+            table = pa.Table.from_pylist([] if empty else rows[part::3], schema)
             pq.write_table(table, path / f"{part}.parquet")
 
 

@@ -59,7 +59,7 @@ def test_tails_legal_forms_and_typos_resolve_to_the_business(spark):
     }
     # Similar names that are both in wide use, and short ones, are businesses of their own.
     others = {"Vellamore Foods": 30, "Vellamora Foods": 25, "Acme": 9, "Acne": 1}
-    counts = dict.fromkeys(variants, 1) | {mill: 5, **others, None: 1, " ": 1, "Unknown Merchant": 1}
+    counts = dict.fromkeys([*variants, None, " ", "Unknown Merchant"], 1) | {mill: 5, **others}
     texts = fact_rows(spark, *({"merchant": name} for name in counts for _ in range(counts[name])))
 
     resolved = records(resolve_entities(texts))

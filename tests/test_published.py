@@ -1,7 +1,6 @@
 """Tables change wholly or not at all, and write again only the files that a change concerns."""
 
 from collections import Counter
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F

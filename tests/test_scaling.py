@@ -113,5 +113,6 @@ def test_retried_tasks_neither_lose_nor_repeat_rows(spark, folders, skewed, many
     assert table.upsert(failing_once(batch), schemas.FACT_KEY) == 30
     assert bag(table.read()) == bag(batch)
 
-    numbered = ordered.over_large_groups(failing_once(skewed), [], ["at"], n=ordered.running_count())
-    assert sorted(bag(numbered, "at", "n").elements()) == [(at, at + 1) for at in range(900)]
+    unreliable = failing_once(skewed)
+    numbered = ordered.over_large_groups(unreliable, [], ["at"], place=ordered.running_count())
+    assert sorted(bag(numbered, "at", "place").elements()) == [(at, at + 1) for at in range(900)]

@@ -9,7 +9,17 @@ from pyspark.errors import StreamingQueryException
 from tallymill.sources.warehouse import fact_table
 from tallymill.streaming import event_time, first_copies, ingest
 from tallymill.streaming.replay import replay_rows
-from tests.support import DAY, HEADER, NOON, bag, csv_line, deliver, fact_rows, raw_rows, staged_rows
+from tests.support import (
+    DAY,
+    HEADER,
+    NOON,
+    bag,
+    csv_line,
+    deliver,
+    fact_rows,
+    raw_rows,
+    staged_rows,
+)
 
 
 def crash_and_resume(job, feed: str) -> None:
