@@ -7,10 +7,11 @@ from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import rules
 from tallymill.catalog import named_queries
+from tallymill.functions.csv_records import NULL_TOKENS
 from tallymill.operators.synthetic import DEFAULT_SEED, generate_feed
 from tallymill.plans import maintenance
 from tallymill.plans.backfill import run_backfill
@@ -21,7 +22,7 @@ from tallymill.plans.end_to_end import run_all_stages
 from tallymill.plans.extract import DEFAULT_ROW_COUNT, run_extract, run_synthetic_extract
 from tallymill.plans.folders import Folders
 from tallymill.plans.load import run_load
-from tallymill.plans.report import run_reports
+from tallymill.plans.report import CATEGORY_REPORT, Reports, run_reports
 from tallymill.runtime.session import build_session
 from tallymill.sources.stage_files import Format
 from tallymill.sources.warehouse import fact_table
@@ -50,6 +51,7 @@ _ARGUMENTS = {
     "stream": {"choices": STREAMS},
     "feed": {"help": "the folder in which new files appear"},
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "see the list command"},
+    "statement": {"help": "a Spark SQL query"},
     "data_dir": {"help": "the folder with the input tables"},
     "--input": {"help": "read this path instead of the stage's usual input"},
     "--output": {"help": "write the result here as Parquet instead of showing its first rows"},
@@ -61,6 +63,7 @@ _ARGUMENTS = {
     "--run-date": _DAY,
     "--pause-before-load": _DAY,
     "--allow-off-date": {"action": "store_true", "help": "a rerun then repeats such rows"},
+    "--null-tokens": {"action": "store_true", "help": "take NA, NULL and the like as missing"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
 }
 
@@ -85,7 +88,8 @@ def _generate(spark: SparkSession, args: Namespace) -> None:
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Clean the raw table into the staging data."""
-    run_clean(spark, _reading(args, "raw"), args.format, args.format, args.threshold)
+    tokens = NULL_TOKENS if args.null_tokens else ()
+    run_clean(spark, _reading(args, "raw"), args.format, args.format, args.threshold, tokens)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -95,7 +99,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Export the category, merchant and risk reports."""
-    run_reports(spark, args.folders, args.run_date, args.top)
+    _show(run_reports(spark, args.folders, args.run_date, args.top))
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -104,7 +108,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         raw = spark.read.parquet(args.input)
     else:
         raw = generate_feed(spark, args.rows, args.seed)
-    run_all_stages(raw, args.folders, args.run_date, args.threshold, args.format)
+    _show(run_all_stages(raw, args.folders, args.run_date, args.threshold, args.format).reports)
 
 
 def _daily_batch(spark: SparkSession, args: Namespace) -> None:
@@ -158,18 +162,21 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on the tables of a data folder."""
-    result = named_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(named_queries()[args.name](spark, args.data_dir), args.output)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run your own SQL on the warehouse, which it sees as fact_transactions."""
+    fact = fact_table(spark, args.folders.warehouse).existing().read()
+    fact.createOrReplaceTempView("fact_transactions")
+    _deliver(spark.sql(args.statement), args.output)
 
 
 _COMMANDS: dict[str, tuple[Command, str]] = {
     "init": (_init, "folders --input"),
     "extract": (_extract, "folders --input --format"),
     "generate": (_generate, "folders --rows --seed --format"),
-    "clean": (_clean, "folders --input --format --threshold"),
+    "clean": (_clean, "folders --input --format --threshold --null-tokens"),
     "load": (_load, "folders --input --format"),
     "report": (_report, "folders --run-date --top"),
     "run": (_run, "folders --input --rows --seed --run-date --threshold --format"),
@@ -181,6 +188,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "compact": (_compact, "folders output"),
     "stream": (_stream, "folders stream feed --every"),
     "query": (_query, "name data_dir --output"),
+    "sql": (_sql, "folders statement --output"),
 }
 
 
@@ -209,5 +217,18 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 1 if command(build_session(), args) else 0
 
 
+def _show(reports: Reports) -> None:
+    for name, value in reports.headline.items():
+        print(f"{name:<20} {value}")
+    reports.exports[CATEGORY_REPORT].show(truncate=False)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
 def _reading(args: Namespace, folder: str) -> Folders:
     return replace(args.folders, **{folder: args.input}) if args.input else args.folders

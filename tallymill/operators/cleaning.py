@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill import rules, schemas
 from tallymill.functions.dates import date_layout, day_in_layout, iso_day
-from tallymill.functions.predicates import has_status, has_valid_amount
+from tallymill.functions.predicates import has_status, has_valid_amount, is_loadable
 from tallymill.functions.text import folded, standard_currency, standard_name, strip
 from tallymill.operators.dedup import first_per_key
 
@@ -142,3 +142,15 @@ def clean(
     schemas.require_columns(raw, [*schemas.PAYMENT.names, *order])
     cleaned = clean_first_copies(first_per_key(raw, order=order), threshold, processed_at)
     return schemas.conform(cleaned, schemas.FACT)
+
+
+def step_conditions(threshold: Decimal = rules.LARGE_AMOUNT) -> dict[str, Column]:
+    """For the first copy of an id: which cleaning steps it passes, or is changed by."""
+    valid = has_valid_amount()
+    return {
+        "unique": F.lit(True),
+        "valid": valid,
+        "imputed": valid & (F.col("merchant").isNull() | F.col("category").isNull()),
+        "completed": is_loadable(),
+        "flagged": (F.col("amount") >= threshold) & is_loadable(),
+    }

@@ -1,22 +1,23 @@
 """The cleaning stage: from the landed raw table to the staging data."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import rules, schemas
-from tallymill.operators.cleaning import clean_first_copies
-from tallymill.operators.dedup import first_per_key
+from tallymill.operators.cleaning import step_conditions, to_warehouse_rows
 from tallymill.plans.folders import Folders
-from tallymill.quality.feed import step_conditions
 from tallymill.sources.stage_files import POSITION, Format, read_in_order
 
 log = logging.getLogger(__name__)
 
+# What a kept row needs besides its id. Its status is known to be "completed".
+_CARRIED = [name for name in schemas.PAYMENT.names if name not in ("transaction_id", "status")]
+
 
 @dataclass(frozen=True)
 class CleaningCounts:
@@ -37,25 +38,30 @@ def run_clean(
     raw_format: Format = Format.CSV,
     staging_format: Format = Format.CSV,
     threshold: Decimal = rules.LARGE_AMOUNT,
-    processed_at: datetime | None = None,
+    null_tokens: Sequence[str] = (),
 ) -> CleaningCounts:
     """Validate and clean the raw table, and overwrite the staging data with the result.
 
-    The steps are counted while the result is written, in the last stage of the job, where a
-    retried task is not counted twice.
+    The rows are those of ``cleaning.clean``. The table is read once: the steps are counted while
+    the result is written, in the last stage of the job, where a retried task is not counted twice.
+    ``null_tokens`` are texts to take as missing, for a file that did not come through the extract.
     """
-    raw = read_in_order(spark, folders.raw, raw_format, schemas.PAYMENT, schemas.OPTIONAL_COLUMNS)
+    raw = read_in_order(
+        spark, folders.raw, raw_format, schemas.PAYMENT, schemas.OPTIONAL_COLUMNS, null_tokens
+    )
     steps = Observation()
-    firsts = first_per_key(raw, order=[POSITION]).observe(
-        steps, *(F.count_if(met).alias(name) for name, met in step_conditions(threshold).items())
+    ids = _judge_ids(raw, threshold).observe(
+        steps,
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("read"),
+        *(F.count_if(name).alias(name) for name in step_conditions()),
     )
-    cleaned = clean_first_copies(firsts, threshold, processed_at)
+    cleaned = to_warehouse_rows(ids.where("completed").select("transaction_id", "row.*"), threshold)
     staging_format.write(schemas.conform(cleaned, schemas.FACT), folders.staging)
 
-    rows_read, passed = raw.count(), steps.get
+    passed = steps.get
     counts = CleaningCounts(
-        rows_read=rows_read,
-        duplicates=rows_read - passed["unique"],
+        rows_read=passed["read"],
+        duplicates=passed["read"] - passed["unique"],
         invalid_amounts=passed["unique"] - passed["valid"],
         not_completed=passed["valid"] - passed["completed"],
         clean_rows=passed["completed"],
@@ -64,3 +70,17 @@ def run_clean(
     )
     log.info("cleaned into %s: %s", folders.staging, counts)
     return counts
+
+
+def _judge_ids(raw: DataFrame, threshold: Decimal) -> DataFrame:
+    """Per id: its number of ``copies``, the steps that the first passes, and that ``row``.
+
+    A row that cannot be kept crosses the shuffle without its fields.
+    """
+    conditions = step_conditions(threshold)
+    row = F.when(F.col("completed"), F.struct(*_CARRIED)).alias("row")
+    judged = raw.withColumns(conditions).withColumn("verdict", F.struct(*conditions, row))
+    ids = judged.groupBy("transaction_id").agg(
+        F.count("*").alias("copies"), F.min_by("verdict", POSITION).alias("first")
+    )
+    return ids.select("transaction_id", "copies", "first.*")

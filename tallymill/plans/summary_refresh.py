@@ -15,14 +15,14 @@ _GROUP = ["month_start", "category"]
 _COUNTED = schemas.subset(
     schemas.FACT, *_KEY, "date", "category", "amount", "fee_amount", "is_large_transaction"
 )
+_APPLIED = schemas.layout(_COUNTED, stage_seq=schemas.LONG)
 
 
 class MonthlySummary:
     """The summary of ``base``, a fixed state of the warehouse, with increments upserted into it.
 
-    Beside the summary, ``folder`` keeps the latest staged row of each id, so that a later
-    correction knows what to take out. Creating the object stores the first summary if there is
-    none yet.
+    Beside the summary, ``folder`` keeps the rows that were applied, so that a later correction
+    knows what to take out. Creating the object stores the first summary if there is none yet.
     """
 
     def __init__(self, base: DataFrame, folder: str):
@@ -30,7 +30,7 @@ class MonthlySummary:
         self.base = base.select(*_COUNTED.names)
         initial = monthly_category_totals(self.base)
         self.summary = PublishedTable(self.spark, f"{folder}/summary", initial.schema)
-        self.applied = PublishedTable(self.spark, f"{folder}/applied", _COUNTED)
+        self.applied = PublishedTable(self.spark, f"{folder}/applied", _APPLIED)
         if not self.summary.exists():
             self.summary.overwrite(initial)
 
@@ -48,16 +48,18 @@ class MonthlySummary:
         if step is None or self.applied.current().includes(step):
             return
         with scratch_scope(self.spark):
-            new = materialize(latest_staged(increment).select(*_COUNTED.names))
+            new = materialize(latest_staged(increment).select(*_APPLIED.names))
             lost = monthly_category_totals(self._replaced_by(new))
             negated = lost.withColumns({n: -F.col(n) for n in lost.columns if n not in _GROUP})
             parts = self.read().unionByName(monthly_category_totals(new)).unionByName(negated)
             totals = parts.groupBy(*_GROUP).agg(*added_totals())
             self.summary.overwrite(totals.where("transaction_count > 0"), step=step)
-            self.applied.upsert(new, _KEY, step=step)
+            self.applied.append(new, step=step)
 
     def _replaced_by(self, new: DataFrame) -> DataFrame:
+        """The rows that the summary counts so far for the ids of ``new``."""
         ids, applied = new.select(*_KEY), self.applied.read()
         first_time = join_null_safe(ids, applied.select(*_KEY), _KEY, "left_anti")
         from_base = join_null_safe(self.base, first_time, _KEY, "left_semi")
-        return from_base.unionByName(join_null_safe(applied, ids, _KEY, "left_semi"))
+        from_increments = latest_staged(join_null_safe(applied, ids, _KEY, "left_semi"))
+        return from_base.unionByName(from_increments.drop("stage_seq"))

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill import rules
@@ -11,23 +11,12 @@ from tallymill.functions.money import fraction, total_or_zero
 from tallymill.functions.predicates import has_valid_amount, is_loadable
 from tallymill.functions.text import folded
 from tallymill.operators.calendar import fill_missing_days
+from tallymill.operators.cleaning import step_conditions
 from tallymill.operators.dedup import first_per_key
 
 _ALLOWED = {"category": rules.CATEGORIES, "currency": rules.CURRENCIES, "status": rules.STATUSES}
 
 
-def step_conditions(threshold: Decimal = rules.LARGE_AMOUNT) -> dict[str, Column]:
-    """For the first copy of an id: which cleaning steps it passes, or is changed by."""
-    valid = has_valid_amount()
-    return {
-        "unique": F.lit(True),
-        "valid": valid,
-        "imputed": valid & (F.col("merchant").isNull() | F.col("category").isNull()),
-        "completed": is_loadable(),
-        "flagged": (F.col("amount") >= threshold) & is_loadable(),
-    }
-
-
 def audit_steps(raw: DataFrame, threshold: Decimal = rules.LARGE_AMOUNT) -> DataFrame:
     """Account for every raw row: how many enter each cleaning step, leave it and are marked.
 

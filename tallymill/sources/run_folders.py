@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill import schemas
 from tallymill.operators.calendar import distinct_days
@@ -17,7 +18,6 @@ PROCESSED = schemas.layout(schemas.FACT, run_date=schemas.DATE)
 FOLDER_NAME = r"(?:run_date=)?(\d{4}-\d{2}-\d{2})"
 
 _FINISHED = "_SUCCESS"
-_UNFINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 
 def run_folder(root: str, run_date: date) -> str:
@@ -34,25 +34,20 @@ def list_runs(spark: SparkSession, root: str) -> dict[date, str]:
 def overwrite_runs(
     rows: DataFrame, root: str, run_dates: Sequence[date], partition_by: Sequence[str] = ()
 ) -> None:
-    """Overwrite the folder of each of ``run_dates`` with its ``rows``, all in one job.
+    """Overwrite the folder of each of ``run_dates`` with its ``rows``, and touch no other.
 
-    Other runs' folders are not touched. A folder is marked as finished only when all is written,
-    and a run without rows gets an empty one.
+    Runs that have no folder yet are all written by one job. A folder is marked as finished only
+    when all of it is written, and a run without rows gets an empty one.
     """
-    spark = rows.sparkSession
-    folders = [run_folder(root, day) for day in run_dates]
-    # A dynamic overwrite alone would leave behind the partitions that a rerun no longer has.
-    for folder in folders:
-        if storage.list_names(spark, folder):
-            nothing = small_table(spark, [], rows.schema).write.partitionBy("run_date")
-            nothing.options(partitionOverwriteMode="static", **_UNFINISHED).parquet(
-                folder, mode="overwrite"
-            )
-
-    levels = ["run_date", *partition_by]
-    writer = rows.hint("rebalance", *levels).write.partitionBy(*levels)
-    writer.options(partitionOverwriteMode="dynamic").parquet(root, mode="overwrite")
-    for folder in folders:
+    spark, run_date = rows.sparkSession, F.col("run_date")
+    earlier = list_runs(spark, root)
+    if new := [day for day in run_dates if day not in earlier]:
+        _overwrite(rows.where(run_date.isin(new)), root, ["run_date", *partition_by], "dynamic")
+    for day in run_dates:
+        folder = run_folder(root, day)
+        if day in earlier:
+            # A dynamic overwrite would leave behind the partitions that the rerun no longer has.
+            _overwrite(rows.where(run_date == day).drop("run_date"), folder, partition_by, "static")
         storage.create_text(spark, f"{folder}/{_FINISHED}", "")
 
 
@@ -84,3 +79,13 @@ def stage_runs(
         return small_table(spark, [], PROCESSED)
     rows = spark.read.schema(PROCESSED).option("basePath", root).parquet(*folders)
     return schemas.conform(rows, PROCESSED)
+
+
+def _overwrite(rows: DataFrame, path: str, levels: Sequence[str], partition_mode: str) -> None:
+    """Write evenly sized files in partition folders, and leave the marker to the caller."""
+    options = {
+        "partitionOverwriteMode": partition_mode,
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    }
+    writer = rows.hint("rebalance", *levels).write.options(**options)
+    writer.partitionBy(*levels).parquet(path, mode="overwrite")

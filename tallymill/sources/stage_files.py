@@ -41,16 +41,20 @@ def read_in_order(
     file_format: Format,
     schema: StructType,
     optional: Sequence[str] = (),
+    null_tokens: Sequence[str] = (),
 ) -> DataFrame:
     """Scan files into the columns of ``schema``, by name, plus ``POSITION`` to order rows by.
 
-    All missing columns are reported before any row is processed. The order is that of a sequence
-    column or line address if the files have one, and otherwise that of the files themselves.
+    All missing columns but ``optional`` ones are reported before any row is processed. Text that is
+    one of ``null_tokens`` becomes null. The order is that of a sequence column or line address if
+    the files have one, and otherwise that of the files themselves.
     """
     rows = file_format.read(spark, path)
     texts = {name for name, kind in rows.dtypes if kind == "string"}
     money = [f.name for f in schema if f.dataType == schemas.MONEY and f.name in texts]
     placed = with_file_block(rows).withColumn(POSITION, _position(rows.columns))
+    if null_tokens:
+        placed = placed.replace(list(null_tokens), None, sorted(texts.intersection(schema.names)))
     typed = placed.withColumns({name: parse_money(F.col(name)) for name in money})
     return schemas.conform(typed, schemas.layout(schema, [placed.schema[POSITION]]), optional)
 

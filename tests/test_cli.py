@@ -39,6 +39,14 @@ def test_the_stages_one_by_one_equal_a_whole_run(spark, folders, tmp_path, run):
     assert Path(folders.reports, f"risk_flagging_{DAY}").is_dir()
 
 
+def test_a_csv_file_of_ones_own_is_cleaned_loaded_and_open_to_sql(tmp_path, run, capsys):
+    lines = [HEADER, csv_line("007", merchant="N/A"), csv_line("007", merchant="later copy")]
+    (tmp_path / "own.csv").write_text("\n".join(lines))
+    assert run("clean", "--input", tmp_path / "own.csv", "--null-tokens") == run("load") == 0
+    assert run("sql", "SELECT transaction_id || merchant FROM fact_transactions") == 0
+    assert "007Unknown Merchant" in capsys.readouterr().out
+
+
 def test_a_refused_daily_load_exits_with_one(folders, run):
     deliver(folders.landing, DAY, "a.csv", HEADER, csv_line("1", DAY.replace(day=1)))
     assert run("daily-batch", DAY) == 0
