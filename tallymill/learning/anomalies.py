@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import join_null_safe
+from tallymill.operators.joins import join_null_safe, look_up
 from tallymill.operators.ordered import over_large_groups, running_count
 from tallymill.runtime.scratch import materialize
 
@@ -47,8 +47,8 @@ def score_anomalies(fact: DataFrame) -> DataFrame:
     profiles = join_null_safe(accounts, usual, ["account_id"])
     profiles = join_null_safe(profiles, _habits(rows, codes, all_rows), ["account_id"])
 
-    judged = join_null_safe(rows, merchants, ["account_id", "merchant"])
-    judged = join_null_safe(judged, materialize(profiles), ["account_id"])
+    judged = look_up(rows, merchants, ["account_id", "merchant"])
+    judged = look_up(judged, materialize(profiles), ["account_id"])
     parts = {
         "amount": _amount_surprise(*population[1:]),
         "merchant": F.col("surprise") - F.col("usual_surprise"),
@@ -86,7 +86,7 @@ def _mean_surprise() -> Column:
 
 def _merchant_surprises(visits: DataFrame, accounts: DataFrame, all_rows: int) -> DataFrame:
     shares = materialize(visits.groupBy("merchant").agg((F.sum("rows") / all_rows).alias("share")))
-    known = join_null_safe(join_null_safe(visits, shares, ["merchant"]), accounts, ["account_id"])
+    known = look_up(look_up(visits, shares, ["merchant"]), accounts, ["account_id"])
     surprise = _surprise(F.col("share")).alias("surprise")
     return known.select("account_id", "merchant", "rows", surprise)
 

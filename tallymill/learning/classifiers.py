@@ -18,6 +18,7 @@ from tallymill.functions.predicates import has_status, has_values
 from tallymill.functions.text import folded, standard_currency
 from tallymill.learning.features import amount_band, amount_steps, level, with_features
 from tallymill.operators.dedup import first_per_key
+from tallymill.operators.joins import look_up
 from tallymill.runtime.scratch import materialize, scratch_scope
 
 # The listed categories as the warehouse spells them.
@@ -72,7 +73,8 @@ def score_suspicion(fact: DataFrame, reviews: DataFrame, cut_off: date) -> DataF
         level("just under", (amount / rules.LARGE_AMOUNT >= 0.8) & (amount < rules.LARGE_AMOUNT)),
     ]
     label = F.when(F.col("date") < cut_off, F.col("review_label") == 1)
-    return _with_probability(fact.join(labels, "transaction_id", "left"), label, features, "score")
+    reviewed = look_up(fact, labels, ["transaction_id"], "left")
+    return _with_probability(reviewed, label, features, "score")
 
 
 def predict_failures(raw: DataFrame, cut_off: date) -> DataFrame:

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from tallymill import rules
 from tallymill.functions.money import fraction
 from tallymill.functions.predicates import has_valid_amount
+from tallymill.operators.joins import join_null_safe, look_up
 from tallymill.runtime.scratch import materialize
 from tallymill.schemas import MONEY
 
+_TARIFF = ("category", "currency")
+
 # Rates are counted in steps of this size between -1 and 1, which bounds a group's histogram.
 _RATE_STEP = 1e-5
 
@@ -29,22 +32,17 @@ def impute_fees(fact: DataFrame, cut_off: date) -> DataFrame:
     """
     rows = fact.where(has_valid_amount()).withColumn("rate", fraction("fee_amount", "amount"))
     is_training = ((F.col("date") < cut_off) & F.col("rate").isNotNull()).eqNullSafe(True)
-    priced = _with_tariff(rows, _median_rates(rows.where(is_training)))
+    training, others = rows.where(is_training), rows.where(~is_training)
+    tariffs = materialize(_tariffs(rows, _median_rates(training)))
 
     pull = _clamped(F.col("rate") - F.col("tariff"), _MAX_PULL)
     surcharge = (F.sum(pull) / (F.count("*") + _PRIOR_ROWS)).alias("surcharge")
-    surcharges = materialize(priced.where(is_training).groupBy("merchant").agg(surcharge))
+    surcharges = materialize(look_up(training, tariffs, _TARIFF).groupBy("merchant").agg(surcharge))
 
+    priced = look_up(look_up(others, tariffs, _TARIFF), surcharges, ["merchant"], "left")
     rate = F.col("tariff") + F.coalesce(F.round("surcharge", 9), F.lit(0))
-    return (
-        priced.where(~is_training)
-        .join(surcharges, "merchant", "left")
-        .select(
-            *fact.columns,
-            rate.alias("predicted_rate"),
-            F.coalesce("fee_amount", (F.col("amount") * rate).try_cast(MONEY)).alias("filled_fee"),
-        )
-    )
+    fee = F.coalesce("fee_amount", (F.col("amount") * rate).try_cast(MONEY))
+    return priced.select(*fact.columns, rate.alias("predicted_rate"), fee.alias("filled_fee"))
 
 
 def _median_rates(training: DataFrame) -> DataFrame:
@@ -62,15 +60,15 @@ def _median_rates(training: DataFrame) -> DataFrame:
     return materialize(upper_half.groupBy(*group).agg((F.min("step") * _RATE_STEP).alias("median")))
 
 
-def _with_tariff(rows: DataFrame, medians: DataFrame) -> DataFrame:
+def _tariffs(rows: DataFrame, medians: DataFrame) -> DataFrame:
+    """For each category and currency in ``rows``, the most specific median that there is."""
     pairs = medians.where("depth = 2").selectExpr("category", "currency", "median AS of_pair")
     categories = medians.where("depth = 1").selectExpr("category", "median AS of_category")
     overall = medians.where("depth = 0").select("median").scalar()
     untrained = F.lit(float(rules.LOWEST_FEE_RATE + rules.HIGHEST_FEE_RATE) / 2)
-    return (
-        rows.join(pairs, ["category", "currency"], "left")
-        .join(categories, "category", "left")
-        .withColumn("tariff", F.coalesce("of_pair", "of_category", overall, untrained))
+    known = join_null_safe(rows.select(*_TARIFF).distinct(), pairs, _TARIFF, "left")
+    return join_null_safe(known, categories, ["category"], "left").select(
+        *_TARIFF, F.coalesce("of_pair", "of_category", overall, untrained).alias("tariff")
     )
 
 

@@ -8,6 +8,7 @@ from tallymill.functions.columns import computed_once
 from tallymill.functions.text import folded, strip, title_case
 from tallymill.merchants.spelling import most_used, without_character
 from tallymill.operators.components import with_component
+from tallymill.operators.joins import look_up
 from tallymill.runtime.scratch import materialize
 
 # Words that open a payment's own remark after the name, and legal forms that may close a name.
@@ -57,7 +58,7 @@ def resolve_entities(texts: DataFrame) -> DataFrame:
         .when(F.col("key") == F.col("entity.key"), "formatting")
         .otherwise("typo")
     )
-    return members.join(materialize(entities), "component").select(
+    return look_up(members, materialize(entities), ["component"]).select(
         "merchant",
         "row_count",
         F.col("entity.name").alias("entity_name"),

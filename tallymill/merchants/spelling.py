@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.money import total
 from tallymill.functions.predicates import has_named_merchant
 from tallymill.operators.components import with_component
+from tallymill.operators.joins import look_up
 from tallymill.reports.summaries import count_and_volume
 from tallymill.runtime.scratch import materialize
 
@@ -30,7 +31,7 @@ def cluster_names(fact: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_names"),
         total("total_volume").alias("cluster_volume"),
     )
-    return members.join(materialize(clusters), "component").drop(
+    return look_up(members, materialize(clusters), ["component"]).drop(
         "component", "name_id", "total_volume"
     )
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import look_up
 from tallymill.runtime.scratch import materialize
 
 
@@ -31,4 +32,4 @@ def with_repeated_id(rows: DataFrame) -> DataFrame:
     """The rows whose non-null transaction id is on another row too."""
     counts = rows.where("transaction_id IS NOT NULL").groupBy("transaction_id").count()
     repeated = materialize(counts.where("count > 1").select("transaction_id"))
-    return rows.join(repeated, "transaction_id", "left_semi")
+    return look_up(rows, repeated, ["transaction_id"], "left_semi")

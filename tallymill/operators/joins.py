@@ -1,15 +1,55 @@
-"""Joins in which null is a key like any other."""
+"""Joins in which null is a key like any other, and in which one key may hold most of the rows."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.skew import find_crowded
+from tallymill.runtime import storage
+from tallymill.runtime.session import broadcast_limit
+
+# The most tasks that the rows of one crowded key are shared among.
+_SALTS = 1024
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join on ``keys`` with null equal to null, keeping the key columns of ``left``."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    same = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_null_safe`` for skewed ``rows`` and a stored ``table`` with few rows per key.
+
+    A table whose files are within the session's broadcast limit is broadcast. Beyond that, the
+    crowded keys of ``rows`` are salted, and their rows in ``table`` are repeated for every salt.
+    Adaptive execution alone would not do: it goes by compressed size, of which repeated rows have
+    little, and it leaves a join whole if a later step uses its partitioning.
+
+    ``table`` may be filtered or aggregated, but not enlarged, after its scan. ``how`` is ``inner``,
+    ``left``, ``left_semi`` or ``left_anti``.
+    """
+    if _fits_broadcast(table):
+        return join_null_safe(rows, F.broadcast(table), keys, how)
+    is_crowded = find_crowded(rows, keys)
+    if is_crowded is None:
+        return join_null_safe(rows, table, keys, how)
+    salts = F.when(is_crowded, _SALTS).otherwise(1)
+    # The input partition tells even identical rows apart and is the same when a task is retried.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    spark, files = table.sparkSession, table.inputFiles()
+    limit = broadcast_limit(spark)
+    sizes = (storage.file_size(spark, storage.plain_path(uri)) for uri in files)
+    return bool(files) and all(so_far <= limit for so_far in accumulate(sizes))

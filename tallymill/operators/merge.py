@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import join_null_safe
+from tallymill.operators.joins import look_up
 from tallymill.schemas import conform
 
 
@@ -17,7 +17,7 @@ def upsert(
 
     ``batch`` has one row per key. Null keys match each other, so that a rerun adds nothing.
     """
-    kept = join_null_safe(stored, batch.select(*keys), keys, "left_anti")
+    kept = look_up(stored, batch.select(*keys), keys, "left_anti")
     return kept.unionByName(conform(batch, stored.schema))
 
 

@@ -6,24 +6,17 @@ result across the cuts. The answers are exactly those of the plain window.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_null_safe
+from tallymill.operators.skew import find_crowded
 from tallymill.runtime.scratch import materialize
 
 SLICE = "_slice"
 
-# The session setting for the number of rows from which a key's group is sliced.
-CROWDED_ROWS = "spark.tallymill.crowdedRows"
-_DEFAULT_CROWDED_ROWS = 200_000
-
-# How often a key of just that size is expected to turn up while looking for crowded ones.
-_SIGHTINGS = 100
-
 Order = Sequence[Column | str]
 
 
@@ -140,32 +133,15 @@ def over_large_groups(
     return annotate(slice_groups(rows, keys, order), keys, order, **measures).drop(SLICE)
 
 
-def split_crowded(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
-    """Part ``rows`` into those of ordinary keys and those of crowded keys, if there are any.
-
-    Crowded keys are spotted in a thin draw of the key column. The draw only chooses the route:
-    every row is in exactly one of the two parts.
-    """
-    limit = int(rows.sparkSession.conf.get(CROWDED_ROWS, str(_DEFAULT_CROWDED_ROWS)))
-    share = min(1.0, _SIGHTINGS / limit)
-    sightings = rows.select(key).sample(share, seed=0).groupBy(key).count()
-    crowded = sightings.where(F.col("count") >= limit * share).select(key)
-    if crowded.isEmpty():
-        return rows, None
-    crowded = materialize(crowded)
-    return (
-        join_null_safe(rows, crowded, [key], "left_anti"),
-        join_null_safe(rows, crowded, [key], "left_semi"),
-    )
-
-
 def per_ordered_group(
     rows: DataFrame, key: str, order: Order, compute: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Run ``compute``, which is built from ``annotate``, slicing only the crowded keys."""
-    ordinary, crowded = split_crowded(rows, key)
-    parts = [ordinary] if crowded is None else [ordinary, slice_groups(crowded, [key], order)]
-    return reduce(DataFrame.unionByName, (compute(part).drop(SLICE) for part in parts))
+    is_crowded = find_crowded(rows, [key])
+    if is_crowded is None:
+        return compute(rows)
+    sliced = slice_groups(rows.where(is_crowded), [key], order)
+    return compute(rows.where(~is_crowded)).unionByName(compute(sliced).drop(SLICE))
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill import schemas
 from tallymill.operators.dedup import latest_staged
-from tallymill.operators.joins import join_null_safe
+from tallymill.operators.joins import join_null_safe, look_up
 from tallymill.reports.periods import added_totals, monthly_category_totals
 from tallymill.runtime.scratch import materialize, scratch_scope
 from tallymill.sources.published import PublishedTable
@@ -59,7 +59,7 @@ class MonthlySummary:
     def _replaced_by(self, new: DataFrame) -> DataFrame:
         """The rows that the summary counts so far for the ids of ``new``."""
         ids, applied = new.select(*_KEY), self.applied.read()
-        first_time = join_null_safe(ids, applied.select(*_KEY), _KEY, "left_anti")
-        from_base = join_null_safe(self.base, first_time, _KEY, "left_semi")
+        first_time = materialize(join_null_safe(ids, applied.select(*_KEY), _KEY, "left_anti"))
+        from_base = look_up(self.base, first_time, _KEY, "left_semi")
         from_increments = latest_staged(join_null_safe(applied, ids, _KEY, "left_semi"))
         return from_base.unionByName(from_increments.drop("stage_seq"))

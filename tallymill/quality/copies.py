@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill import rules, schemas
 from tallymill.functions.predicates import has_status, has_valid_amount, has_values
 from tallymill.operators.dedup import with_repeated_id
-from tallymill.operators.joins import join_null_safe
+from tallymill.operators.joins import look_up
 from tallymill.runtime.scratch import materialize
 
 _COMPARED = [name for name in schemas.PAYMENT.names if name != "transaction_id"]
@@ -20,7 +20,7 @@ def rejections(raw: DataFrame) -> DataFrame:
     repeated = materialize(ids.where("copies > 1").drop("copies"))
     is_duplicate = F.col("ingest_seq") > F.col("first_seq")
     return (
-        join_null_safe(raw, repeated, ["transaction_id"], "left")
+        look_up(raw, repeated, ["transaction_id"], "left")
         .select(
             *raw.columns,
             F.when(is_duplicate, "duplicate").otherwise(_own_problem()).alias("reason"),
@@ -46,16 +46,12 @@ def conflicts(raw: DataFrame) -> DataFrame:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return F.when(partly_null | (F.min(name) != F.max(name)), name)
 
-    return (
-        versions.groupBy("transaction_id")
-        .agg(
-            F.sum("copies").alias("copy_count"),
-            F.count("*").alias("version_count"),
-            F.concat_ws(",", *map(if_differing, _COMPARED)).alias("differing_fields"),
-            F.min("first").alias("first_seq"),
-            F.max("last").alias("last_seq"),
-        )
-        .where("copy_count > 1")
+    return versions.groupBy("transaction_id").agg(
+        F.sum("copies").alias("copy_count"),
+        F.count("*").alias("version_count"),
+        F.concat_ws(",", *map(if_differing, _COMPARED)).alias("differing_fields"),
+        F.min("first").alias("first_seq"),
+        F.max("last").alias("last_seq"),
     )
 
 

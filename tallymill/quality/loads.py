@@ -10,7 +10,7 @@ from tallymill.functions.money import total, total_or_zero
 from tallymill.operators.calendar import distinct_days
 from tallymill.operators.cleaning import calendar_columns, large_flag
 from tallymill.operators.dedup import latest_staged, with_repeated_id
-from tallymill.operators.joins import join_null_safe
+from tallymill.operators.joins import look_up
 from tallymill.runtime.scratch import materialize
 
 _CONTENT = [name for name in schemas.FACT.names if name not in ("transaction_id", "processed_at")]
@@ -20,7 +20,7 @@ def preview_upsert(fact: DataFrame, staged: DataFrame) -> DataFrame:
     """Per staged id: whether an upsert inserts, updates or changes nothing, and by how much."""
     key = "transaction_id"
     new = materialize(latest_staged(staged).select(key, F.struct(*_CONTENT).alias("new")))
-    matches = join_null_safe(fact.select(key, F.struct(*_CONTENT).alias("old")), new, [key])
+    matches = look_up(fact.select(key, F.struct(*_CONTENT).alias("old")), new, [key])
     both = matches.selectExpr(key, "old.amount AS old_amount", "old = new AS same").unionByName(
         new.selectExpr(key, "new.amount AS new_amount"), allowMissingColumns=True
     )

@@ -9,6 +9,7 @@ from tallymill import rules
 from tallymill.functions.dates import month_start
 from tallymill.functions.money import total_or_zero
 from tallymill.functions.predicates import has_values
+from tallymill.operators.joins import look_up
 from tallymill.runtime.scratch import materialize
 
 
@@ -46,12 +47,9 @@ def with_usd_amount(fact: DataFrame, rates: DataFrame) -> DataFrame:
 
     rate_day = F.when(F.col("date").isNotNull(), F.least("date", "newest_day"))
     rate = F.when(F.col("currency") == rules.HOME_CURRENCY, 1).otherwise(F.col("usd_rate"))
-    return (
-        fact.join(newest, "currency", "left")
-        .withColumn("rate_day", rate_day)
-        .join(daily, ["currency", "rate_day"], "left")
-        .select(*fact.columns, F.round(F.col("amount") * rate, 2).alias("usd_amount"))
-    )
+    dated = look_up(fact, newest, ["currency"], "left").withColumn("rate_day", rate_day)
+    rated = look_up(dated, daily, ["currency", "rate_day"], "left")
+    return rated.select(*fact.columns, F.round(F.col("amount") * rate, 2).alias("usd_amount"))
 
 
 def summarize_in_usd(

@@ -14,7 +14,7 @@ from tallymill.functions.predicates import (
 )
 from tallymill.functions.text import standard_name
 from tallymill.operators.dedup import first_per_key
-from tallymill.operators.joins import join_null_safe
+from tallymill.operators.joins import join_null_safe, look_up
 from tallymill.operators.ordered import group_sum, over_large_groups, running_count, running_sum
 from tallymill.reports.summaries import count_and_volume, largest_first, merchant_totals
 from tallymill.runtime.scratch import materialize
@@ -59,7 +59,7 @@ def monthly_leaders(fact: DataFrame, top_n: int = rules.TOP_MERCHANTS) -> DataFr
     a_month_ago = leaders.withColumn("month_start", F.add_months("month_start", -1)).select(*entry)
     marks = join_null_safe(monthly, a_month_ago, entry, "left_semi")
     standing = F.struct(-F.col("total_volume"), "merchant")
-    rivals = join_null_safe(
+    rivals = look_up(
         monthly.select(*group, standing.alias("rival")),
         materialize(marks.select(*entry, standing.alias("own"))),
         group,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill import rules
 from tallymill.functions.money import fraction
-from tallymill.operators.joins import join_null_safe
+from tallymill.operators.joins import look_up
 from tallymill.runtime.scratch import materialize
 
 # Column -> the fraction it stands for, in thousandths.
@@ -52,7 +52,7 @@ def exact_percentiles(
     )
     wanted = materialize(bands.where(holds_a_rank).drop("rows"))
 
-    amounts = join_null_safe(banded, wanted, in_band).groupBy(*wanted.columns, "amount").count()
+    amounts = look_up(banded, wanted, in_band).groupBy(*wanted.columns, "amount").count()
     reached = F.col("below") + F.sum("count").over(Window.partitionBy(*in_band).orderBy("amount"))
     picks = (
         F.min(F.when(F.col("reached") >= rank, F.col("amount"))).alias(name)

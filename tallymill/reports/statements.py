@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tallymill import schemas
 from tallymill.functions.predicates import has_values
-from tallymill.operators.joins import join_null_safe
-from tallymill.operators.ordered import over_large_groups, running_sum, split_crowded
+from tallymill.operators.joins import look_up
+from tallymill.operators.ordered import over_large_groups, running_sum
+from tallymill.operators.skew import find_crowded
 
 _ENTRY = ("account_id", "date", "transaction_id")
 _LINE = schemas.subset(schemas.FACT, *_ENTRY, "amount", "fee_amount")
@@ -30,11 +31,13 @@ def statement_lines(fact: DataFrame) -> DataFrame:
         "running_volume": F.col("amount"),
         "running_fees": F.coalesce("fee_amount", F.lit(0)),
     }
-    ordinary, crowded = split_crowded(lines, "account_id")
+    is_crowded = find_crowded(lines, ["account_id"])
+    ordinary = lines if is_crowded is None else lines.where(~is_crowded)
     so_far = Window.partitionBy("account_id").orderBy(*order)
     statement = ordinary.withColumns({n: F.sum(v).over(so_far) for n, v in addends.items()})
-    if crowded is not None:
-        statement = statement.unionByName(_crowded_statement(crowded, order, addends))
+    if is_crowded is not None:
+        crowded = _crowded_statement(lines.where(is_crowded), order, addends)
+        statement = statement.unionByName(crowded)
     return schemas.conform(statement, STATEMENT)
 
 
@@ -43,4 +46,4 @@ def _crowded_statement(lines: DataFrame, order: list, addends: dict[str, Column]
     entries = lines.groupBy(*_ENTRY).agg(*(F.sum(v).alias(n) for n, v in addends.items()))
     running = {name: running_sum(name) for name in addends}
     totals = over_large_groups(entries, ["account_id"], order, **running)
-    return join_null_safe(lines, totals, _ENTRY)
+    return look_up(lines, totals, _ENTRY)

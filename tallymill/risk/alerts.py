@@ -18,6 +18,7 @@ from tallymill.functions.predicates import (
     has_values,
     is_flagged,
 )
+from tallymill.operators.joins import look_up
 from tallymill.runtime.scratch import materialize
 from tallymill.schemas import MONEY_TOTAL
 
@@ -61,7 +62,7 @@ def amount_outliers(fact: DataFrame, min_history: int = 10, min_z: float = 3) ->
     )
     history = ["history_count", "history_mean", "history_sd"]
     return (
-        rows.join(materialize(suspect_days.select(*day, *history)), day)
+        look_up(rows, materialize(suspect_days.select(*day, *history)), day)
         .select(*rows.columns, *history, z_score("amount").alias("z_score"))
         .where(F.col("z_score") > min_z)
     )
@@ -75,7 +76,7 @@ def repeated_charges(fact: DataFrame) -> DataFrame:
     run_rows = F.sum("count").over(Window.partitionBy(*charge, "first_date"))
     candidates = days.withColumn("count", run_rows).where("count > 1").drop("count")
     runs = (
-        rows.join(materialize(candidates), [*charge, "date"])
+        look_up(rows, materialize(candidates), [*charge, "date"])
         .groupBy(*charge, "first_date")
         .agg(
             F.max("date").alias("last_date"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.predicates import has_named_merchant, has_values, is_flagged
 from tallymill.operators.components import with_component
+from tallymill.operators.joins import look_up
 from tallymill.risk.alerts import with_run_start
 from tallymill.runtime.scratch import materialize
 
@@ -25,10 +26,11 @@ def build_cases(fact: DataFrame, max_days_apart: int = 3) -> DataFrame:
     by_account = with_run_start(account_days, ["account_id"], max_days_apart).withColumn(
         "anchor", F.min("anchor").over(Window.partitionBy("account_id", "first_date"))
     )
-    by_merchant = flagged.where(has_named_merchant()).groupBy(*merchant_day).agg(smallest)
+    at_merchants = flagged.where(has_named_merchant() & has_values("date"))
+    by_merchant = at_merchants.groupBy(*merchant_day).agg(smallest)
 
     def links(anchors: DataFrame, keys: list[str]) -> DataFrame:
-        return flagged.join(materialize(anchors), keys).select("transaction_id", "anchor")
+        return look_up(flagged, materialize(anchors), keys).select("transaction_id", "anchor")
 
     all_links = links(by_account, account_day).unionByName(links(by_merchant, merchant_day))
     ids = flagged.select("transaction_id").distinct()
@@ -36,7 +38,7 @@ def build_cases(fact: DataFrame, max_days_apart: int = 3) -> DataFrame:
     cases = members.groupBy("component").agg(
         F.min("transaction_id").alias("case_id"), F.count("*").alias("case_size")
     )
-    return members.join(materialize(cases), "component").drop("component")
+    return look_up(members, materialize(cases), ["component"]).drop("component")
 
 
 def propagate_risk(
@@ -64,7 +66,7 @@ def propagate_risk(
     here, there = "account", "merchant"
     for _ in range(steps):
         arrivals = (
-            links.join(walks[-1].withColumnRenamed("name", here), here, "left")
+            look_up(links, walks[-1].withColumnRenamed("name", here), [here], "left")
             .groupBy(F.lit(there).alias("kind"), F.col(there).alias("name"))
             .agg((F.sum(F.col("weight") * F.col("per_row")) / F.sum("weight")).alias("per_row"))
         )
@@ -88,9 +90,9 @@ def propagate_risk(
 def _weighted_links(fact: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each account and merchant that share rows: how many, and whether any was found suspicious."""
     suspicious = reviews.where("suspicious = 1").select("transaction_id", "suspicious").distinct()
+    used = fact.where(has_values("account_id") & has_named_merchant())
     return (
-        fact.where(has_values("account_id") & has_named_merchant())
-        .join(materialize(suspicious), "transaction_id", "left")
+        look_up(used, materialize(suspicious), ["transaction_id"], "left")
         .groupBy(F.col("account_id").alias("account"), "merchant")
         .agg(F.count("*").alias("weight"), (F.count("suspicious") > 0).alias("found"))
     )

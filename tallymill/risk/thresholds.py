@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.money import to_cents
-from tallymill.operators.joins import join_null_safe
+from tallymill.operators.joins import look_up
 from tallymill.runtime.scratch import materialize
 
 # Keeps an amount that lies exactly on the threshold from being lost to floating-point error.
@@ -37,7 +37,7 @@ def clipped_thresholds(
     carried = [*keys, "transaction_count", "lowest", "rounds", "converged"]
 
     def kept(state: DataFrame) -> DataFrame:
-        return join_null_safe(counts, state, keys).where(excess <= F.col("cutoff"))
+        return look_up(counts, materialize(state), keys).where(excess <= F.col("cutoff"))
 
     n, linear, squares = (F.sum(F.col("count") * term) for term in (1, excess, excess * excess))
     spread = F.sqrt(F.greatest(n * squares - linear * linear, F.lit(0)))

@@ -57,9 +57,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into scratch Parquet and return a scan of it.
 
-    Besides cutting the lineage, this shows Spark the true size of an aggregate before it plans a
-    join with it: a small one is broadcast, and a large one is shuffled in a form that lets
-    adaptive execution split hot keys.
+    Besides cutting the lineage, this shows the true size of an aggregate before a join with it is
+    planned, so that a small one is broadcast. The scan belongs to the session ``reader``, if given.
     """
     spark = reader or rows.sparkSession
     folder = scratch_folder(spark)

@@ -1,5 +1,6 @@
 """Small operations on any file system that Spark can reach (HDFS, object stores, local)."""
 
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,18 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def plain_path(uri: str) -> str:
+    """One spelling, fit to read from, for the file URIs that Spark reports in several."""
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+
+
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    system, location = resolve(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``, sorted; none if it does not exist."""
     system, location = resolve(spark, folder)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.operators import deliveries
+from tallymill.operators.joins import look_up
 from tallymill.runtime.scratch import materialize
 from tallymill.sources import line_numbers
 from tallymill.sources.line_numbers import PATH
@@ -50,7 +51,7 @@ def parse_text(text: DataFrame) -> DataFrame:
     bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     lines = text.withColumn("line_text", bare).drop("value")
     layouts = materialize(deliveries.describe_headers(_headers(lines)))
-    return deliveries.parse_records(line_numbers.with_scan_order(lines).join(layouts, PATH))
+    return deliveries.parse_records(look_up(line_numbers.with_scan_order(lines), layouts, [PATH]))
 
 
 def number_parsed(parsed: DataFrame) -> DataFrame:

@@ -12,20 +12,21 @@ import json
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Self
-from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.operators.joins import join_null_safe
+from tallymill.operators.joins import join_null_safe, look_up
 from tallymill.runtime import storage
 from tallymill.runtime.scratch import materialize, scratch_scope
+from tallymill.runtime.session import broadcast_limit
 from tallymill.schemas import conform
 from tallymill.sources.tables import small_table
 
-# An upsert broadcasts the keys that it replaces up to this size, counting this much on top of each.
+# Unless broadcasts are turned off, an upsert broadcasts the keys that it replaces up to this size,
+# counting this much on top of each. The limit is high because it spares a shuffle of the table.
 BROADCAST_BYTES = 128 * 2**20
 _BYTES_PER_KEY = 32
 
@@ -162,12 +163,12 @@ class PublishedTable:
             return 0
 
         stored = self._locate(base.files).where(within)
-        matches = join_null_safe(stored, self._scan(added).select(*keys), keys, "left_semi")
+        matches = look_up(stored, self._scan(added).select(*keys), keys, "left_semi")
         key_size = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_KEY
         with scratch_scope(self.spark):
             found = materialize(matches.groupBy(_FILE, *keys).count())
             files = found.groupBy(_FILE).agg(F.sum("count"), F.sum(key_size)).collect()
-            touched = [_plain_path(uri) for uri, _, _ in files]
+            touched = [storage.plain_path(uri) for uri, _, _ in files]
             if touched:
                 key_bytes = sum(size for _, _, size in files)
                 added += self._write(self._without(touched, found.select(*keys), key_bytes))
@@ -183,14 +184,14 @@ class PublishedTable:
     def _without(self, files: list[str], keys: DataFrame, key_bytes: int) -> DataFrame:
         """The rows of ``files`` less ``keys``: in place if those are few, else by a shuffle."""
         rows = self._scan(files)
-        if key_bytes <= BROADCAST_BYTES:
+        if key_bytes <= BROADCAST_BYTES and broadcast_limit(self.spark) >= 0:
             return join_null_safe(rows, F.broadcast(keys), keys.columns, "left_anti")
-        return self._arranged(join_null_safe(rows, keys, keys.columns, "left_anti"))
+        return self._arranged(look_up(rows, keys, keys.columns, "left_anti"))
 
     def _files_with(self, version: Version, condition: Column) -> list[str]:
         """The files that hold a row meeting ``condition``. Only their names leave the executors."""
         files = self._locate(version.files).where(condition).select(_FILE).distinct()
-        return sorted(_plain_path(uri) for (uri,) in files.collect())
+        return sorted(storage.plain_path(uri) for (uri,) in files.collect())
 
     def _scan(self, files: list[str]) -> DataFrame:
         return self._locate(files).drop(_FILE)
@@ -217,7 +218,7 @@ class PublishedTable:
 
     def _files_in(self, folder: str) -> list[str]:
         found = self.spark.read.schema(self.schema).parquet(folder, recursiveFileLookup=True)
-        return sorted(map(_plain_path, found.inputFiles()))
+        return sorted(map(storage.plain_path, found.inputFiles()))
 
     def _publish(
         self,
@@ -242,9 +243,3 @@ def replace_table(rows: DataFrame, root: str) -> DataFrame:
     table = PublishedTable(rows.sparkSession, root, rows.schema)
     table.overwrite(rows)
     return table.read()
-
-
-def _plain_path(uri: str) -> str:
-    """One spelling for the file URIs that Spark reports in several."""
-    parts = urlsplit(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"

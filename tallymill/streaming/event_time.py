@@ -15,6 +15,7 @@ from tallymill.functions.money import total, total_or_zero
 from tallymill.functions.predicates import has_status, has_valid_amount, has_values
 from tallymill.functions.text import folded
 from tallymill.operators import ordered
+from tallymill.operators.joins import look_up
 from tallymill.runtime.scratch import materialize
 from tallymill.streaming.job import StreamJob
 
@@ -185,7 +186,8 @@ class SettlementStream(StreamJob):
             )
         )
         ids = materialize(rows.select("transaction_id").distinct())
-        records = known.join(ids, "transaction_id", "left_semi").unionByName(rows.where(is_pending))
+        related = look_up(known, ids, ["transaction_id"], "left_semi")
+        records = materialize(related.unionByName(rows.where(is_pending)))
         self.matches.upsert(self._match(records), ["pending_seq"], step=step, within=is_affected)
 
     def result(self) -> DataFrame:

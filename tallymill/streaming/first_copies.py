@@ -14,6 +14,7 @@ from tallymill import rules, schemas
 from tallymill.functions.money import total_or_zero
 from tallymill.functions.predicates import has_values, is_flagged, is_loadable
 from tallymill.operators.cleaning import to_warehouse_rows
+from tallymill.operators.joins import look_up
 from tallymill.reports import summaries
 from tallymill.sources.published import PublishedTable
 from tallymill.streaming.job import StreamJob
@@ -164,7 +165,8 @@ class LargePaymentAlerts(StreamJob):
     ):
         super().__init__(spark, folder)
         self.threshold = threshold
-        accounts = fact.groupBy("account_id").agg(
+        by_account = fact.where(has_values("account_id")).groupBy("account_id")
+        accounts = by_account.agg(
             F.count_if(is_flagged()).alias("stored_flagged_count"),
             F.max("amount").alias("stored_max_amount"),
         )
@@ -183,7 +185,7 @@ class LargePaymentAlerts(StreamJob):
         return marked_rows(batch)
 
     def store(self, rows: DataFrame, step: int) -> None:
-        alerts = rows.join(self.history.read(), "account_id", "left")
+        alerts = look_up(rows, self.history.read(), ["account_id"], "left")
         self.alerts.append(alerts.fillna({"stored_flagged_count": 0}), step=step)
 
     def result(self) -> DataFrame:

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill import schemas
-from tallymill.operators.ordered import CROWDED_ROWS
+from tallymill.operators.skew import CROWDED_ROWS
 from tallymill.sources.tables import TABLES, small_table, table_path
 
-# Makes a few hundred rows behave like a large table: cut into slices, with crowded keys.
+# Makes a few hundred rows behave like a large table: never broadcast, sliced, with crowded keys.
 MANY_SMALL_TASKS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "5",
     CROWDED_ROWS: "25",
 }

@@ -12,10 +12,22 @@ from pyspark.sql import functions as F
 from tallymill import schemas
 from tallymill.operators import cleaning, ordered
 from tallymill.operators.components import connected_components
+from tallymill.operators.joins import join_null_safe, look_up
+from tallymill.operators.skew import find_crowded
 from tallymill.reports import summaries
+from tallymill.runtime.scratch import materialize
+from tallymill.runtime.session import overridden
 from tallymill.sources.tables import read_fact, read_raw, small_table
 from tallymill.sources.warehouse import fact_table
-from tests.support import bag, column, fact_rows, grouped, groups_linked_by, records
+from tests.support import (
+    MANY_SMALL_TASKS,
+    bag,
+    column,
+    fact_rows,
+    grouped,
+    groups_linked_by,
+    records,
+)
 
 
 def plan_of(rows) -> str:
@@ -82,13 +94,33 @@ def test_sliced_windows_equal_plain_ones(skewed, many_small_tasks):
 
 
 def test_hot_keys_are_singled_out_and_shared_among_tasks(skewed, many_small_tasks):
-    ordinary, crowded = ordered.split_crowded(skewed, "key")
+    crowded = skewed.where(find_crowded(skewed, ["key"]))
     assert Counter(column(crowded, "key")) == {0: 300, None: 150}
-    assert ordinary.count() == 450
+    assert find_crowded(skewed, ["at"]) is None
     slices = ordered.slice_groups(crowded, ["key"], ["at"])
     assert max(Counter(column(slices, ordered.SLICE)).values()) < 150
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one_and_spreads_its_hot_keys(
+    spark, skewed, many_small_tasks, how
+):
+    table = materialize(spark.range(0, 100, 2).selectExpr("int(id) AS key", "-id AS found"))
+    salted = look_up(skewed, table, ["key"], how)
+    assert bag(salted) == bag(join_null_safe(skewed, table, ["key"], how))
+    with overridden(spark, {"spark.sql.shuffle.partitions": "40"}):
+        tasks = column(salted.select(F.spark_partition_id().alias("task")), "task")
+    assert max(Counter(tasks).values()) < 150
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [("10MB", True), ("100b", False)])
+def test_a_table_is_broadcast_only_within_the_limit(spark, skewed, limit, is_broadcast):
+    table = materialize(spark.range(1000).selectExpr("id AS key"))
+    with overridden(spark, MANY_SMALL_TASKS | {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        plan = plan_of(look_up(skewed, table, ["key"], "left_semi"))
+    assert ("Broadcast" in plan, "_salt" not in plan) == (is_broadcast, is_broadcast)
+
+
 def test_even_identical_rows_are_sorted_by_several_tasks(spark, many_small_tasks):
     copies = spark.range(0, 400, 1, 4).selectExpr("id div 1000 AS amount")
     tasks = ordered.sort_evenly(copies, ["amount"]).select(F.spark_partition_id().alias("task"))
