@@ -4,6 +4,8 @@ Spark's CSV reader takes one header for a whole folder and mends broken quoting
 so. Deliveries each bring their own header and must have bad lines reported, hence these patterns.
 """
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,3 +28,14 @@ def unquote(field: Column) -> Column:
     """The text of a field from ``split_record``."""
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def without_null_tokens(
+    names: Iterable[str], tokens: Sequence[str] = NULL_TOKENS
+) -> dict[str, Column]:
+    """The named text columns with null in place of each of ``tokens``, for ``withColumns``.
+
+    ``DataFrame.replace`` generates a branch per token and column, more than the JVM will compile.
+    """
+    missing = F.lit(list(tokens)).cast("array<string>")
+    return {name: F.when(~F.array_contains(missing, F.col(name)), F.col(name)) for name in names}

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill import schemas
-from tallymill.functions.csv_records import NULL_TOKENS, split_record, unquote
+from tallymill.functions.csv_records import split_record, unquote, without_null_tokens
 from tallymill.functions.money import parse_money, total_or_zero
 from tallymill.runtime.scratch import materialize
 
@@ -105,7 +105,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
         .withColumn("verdict", verdict)
         .withColumns({name: F.expr(f"get(fields, places[{i}])") for i, name in enumerate(names)})
         .withColumns({name: unquote(F.col(name)) for name in names})
-        .replace(list(NULL_TOKENS), None, subset=names)
+        .withColumns(without_null_tokens(names))
         .withColumns({name: parse_money(F.col(name)) for name in ("amount", "fee_amount")})
         .withColumn("line_text", F.when(~_is(LANDED), F.col("line_text")))
         .drop("fields", "places", "width")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill import schemas
+from tallymill.functions.csv_records import without_null_tokens
 from tallymill.functions.money import parse_money
 from tallymill.sources.csv_tables import read_csv, write_csv
 from tallymill.sources.line_numbers import block_order, with_file_block
@@ -54,7 +55,7 @@ def read_in_order(
     money = [f.name for f in schema if f.dataType == schemas.MONEY and f.name in texts]
     placed = with_file_block(rows).withColumn(POSITION, _position(rows.columns))
     if null_tokens:
-        placed = placed.replace(list(null_tokens), None, sorted(texts.intersection(schema.names)))
+        placed = placed.withColumns(without_null_tokens(texts & set(schema.names), null_tokens))
     typed = placed.withColumns({name: parse_money(F.col(name)) for name in money})
     return schemas.conform(typed, schemas.layout(schema, [placed.schema[POSITION]]), optional)
 
