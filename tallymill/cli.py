@@ -25,7 +25,7 @@ from tallymill.plans.load import run_load
 from tallymill.plans.report import CATEGORY_REPORT, Reports, run_reports
 from tallymill.runtime.session import build_session
 from tallymill.sources.stage_files import Format
-from tallymill.sources.warehouse import fact_table
+from tallymill.sources.warehouse import create_warehouse, fact_table
 from tallymill.streaming import event_time, first_copies, ingest
 
 STREAMS = {
@@ -73,7 +73,7 @@ Command = Callable[[SparkSession, Namespace], bool | None]
 
 def _init(spark: SparkSession, args: Namespace) -> None:
     """Create the warehouse, empty or starting as the Parquet at --input."""
-    fact_table(spark, args.folders.warehouse).create_if_absent(args.input)
+    create_warehouse(spark, args.folders.warehouse, args.input)
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import look_up
 from tallymill.runtime.scratch import materialize
 
 # How many further pointers a node follows in one contraction. More hops mean fewer passes.
@@ -58,5 +59,5 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
     """Replace the node in ``column`` by the one it points at, if it points at any."""
-    joined = rows.join(pointers.toDF("_from", "_to"), F.col(column) == F.col("_from"), "left")
-    return joined.withColumn(column, F.coalesce("_to", column)).drop("_from", "_to")
+    joined = look_up(rows, pointers.toDF(column, "_to"), [column], "left")
+    return joined.withColumn(column, F.coalesce("_to", column)).drop("_to")

@@ -29,7 +29,8 @@ def run_backfill(
     Returns each run's state: waiting, written, loaded or rejected. States are kept with the
     warehouse and change together with its rows, so a job that is started again neither skips nor
     repeats a run. That is also why off-date rows are safe to accept here. Batches are cleaned
-    several at a time and loaded in date order.
+    several at a time and loaded in date order. A rejected run is not tried again; once its files
+    are corrected, run its daily batch and load.
 
     With ``pause_before_load``, the job stops once that run's batch is written, to let it be seen.
     """

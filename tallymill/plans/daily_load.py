@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallymill import schemas
 from tallymill.operators.merge import is_dated_on, outlasting_rows
 from tallymill.plans.folders import Folders
+from tallymill.runtime.parallel import in_parallel
 from tallymill.sources.published import PublishedTable
 from tallymill.sources.run_folders import stage_runs
 from tallymill.sources.tables import small_table
@@ -110,12 +111,15 @@ def _judge_runs(
     One count per run and run date is collected, however many rows and dates there are.
     """
     counted_day = F.when(is_dated_on(days), F.col("date"))
-    held = Counter(dict(stored.groupBy(counted_day).count().collect()))
-    counts = batches.groupBy("run_date", counted_day).agg(
-        F.count("*"), F.count_if(schemas.is_too_wide())
+    by_run = batches.groupBy("run_date", counted_day)
+    stored_counts, batch_counts = in_parallel(
+        stored.sparkSession,
+        stored.groupBy(counted_day).count().collect,
+        by_run.agg(F.count("*"), F.count_if(schemas.is_too_wide())).collect,
     )
+    held = Counter(dict(stored_counts))
     sent = {day: _Batch() for day in days}
-    for run_date, day, rows, wide_rows in counts.collect():
+    for run_date, day, rows, wide_rows in batch_counts:
         sent[run_date].rows[day] = rows
         sent[run_date].wide_rows += wide_rows
 

@@ -27,8 +27,14 @@ def run_folder(root: str, run_date: date) -> str:
 
 def list_runs(spark: SparkSession, root: str) -> dict[date, str]:
     """The daily folders below ``root``, by ascending date."""
-    matches = (re.fullmatch(FOLDER_NAME, name) for name in storage.list_names(spark, root))
-    return dict(sorted((date.fromisoformat(m[1]), f"{root}/{m[0]}") for m in matches if m))
+    folders = {}
+    for name in storage.list_names(spark, root):
+        if match := re.fullmatch(FOLDER_NAME, name):
+            day = date.fromisoformat(match[1])
+            if day in folders:
+                raise ValueError(f"two folders for {day} in {root}")
+            folders[day] = f"{root}/{name}"
+    return dict(sorted(folders.items()))
 
 
 def overwrite_runs(

@@ -13,6 +13,17 @@ def fact_table(spark: SparkSession, path: str) -> PublishedTable:
     return PublishedTable(spark, path, schemas.FACT, cluster_by=("date",))
 
 
+def create_warehouse(spark: SparkSession, path: str, source: str | None = None) -> PublishedTable:
+    """Create the fact table unless it exists: empty, or starting as the Parquet at ``source``.
+
+    Those files must hold all 15 columns themselves, and none only in their folders' names.
+    """
+    if source:
+        files = spark.read.parquet(source, recursiveFileLookup=True)
+        schemas.require_columns(files, schemas.FACT.names)
+    return fact_table(spark, path).create_if_absent(source)
+
+
 def trial_warehouse(spark: SparkSession, data_dir: str, path: str | None = None) -> PublishedTable:
     """A fact table that starts as the one in ``data_dir`` and can change without affecting it."""
     table = fact_table(spark, path or scratch_folder(spark))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill import schemas
 from tallymill.sources import published
-from tallymill.sources.warehouse import fact_table
+from tallymill.sources.warehouse import create_warehouse, fact_table
 from tests.support import bag, broken, fact_rows
 
 
@@ -48,6 +48,12 @@ def test_adopted_files_are_never_changed(spark, tmp_path, folders, rows):
     assert {file: file.read_bytes() for file in source.iterdir()} == before
 
 
+def test_files_that_lack_a_column_are_not_adopted(spark, tmp_path, folders, rows):
+    rows(a=1).write.partitionBy("transaction_year").parquet(f"{tmp_path}/by_year")
+    with pytest.raises(schemas.MissingColumnsError, match="transaction_year"):
+        create_warehouse(spark, folders.warehouse, f"{tmp_path}/by_year")
+
+
 @pytest.mark.parametrize("broadcast_bytes", [published.BROADCAST_BYTES, 0])
 def test_an_upsert_rewrites_only_files_with_its_keys(table, rows, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(published, "BROADCAST_BYTES", broadcast_bytes)

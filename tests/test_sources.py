@@ -106,6 +106,13 @@ def test_a_missing_run_or_a_stray_file_is_an_error(spark, folders):
         landing.read_deliveries(spark, folders.landing)
 
 
+def test_two_folders_for_one_date_are_refused(spark, tmp_path):
+    for name in (f"{DAY}", f"run_date={DAY}"):
+        (tmp_path / name).mkdir()
+    with pytest.raises(ValueError, match="two folders"):
+        run_folders.list_runs(spark, str(tmp_path))
+
+
 def test_writing_a_run_again_replaces_all_its_months_and_no_other_run(spark, folders):
     root = folders.processed
     months = [{"transaction_month": month} for month in (1, 2, None)]
