@@ -22,8 +22,8 @@ _MIN_VARIANCE = 0.01
 def score_anomalies(fact: DataFrame) -> DataFrame:
     """Every stored row with ``anomaly_score``, its ``main_reason`` and its ``place`` from 1.
 
-    The score adds up, in nats, how much more surprising the row's amount, merchant, category,
-    currency and weekday are than those of the account's average row. A row is judged by the
+    The score adds up how much more surprising the row's amount, merchant, category, currency
+    and weekday are than those of the account's average row. A row is judged by the
     account's *other* rows, blended with the habits of all accounts, so an odd payment cannot vouch
     for itself and a new account is not odd in everything. Rows without an account are one account.
     """
@@ -55,14 +55,25 @@ def score_anomalies(fact: DataFrame) -> DataFrame:
     }
     for trait, (name, code) in enumerate(codes.items()):
         parts[name] = F.col("habits")[_habit_key(trait, code)]
-    reasons = (F.struct(parts[name].alias("part"), F.lit(name).alias("name")) for name in parts)
-    scored = judged.select(
+    surprises = F.struct(*(part.alias(name) for name, part in parts.items()))
+    return _ranked(materialize(judged.select(*_SHOWN, surprises.alias("parts"))), list(parts))
+
+
+def _ranked(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Add up each row's ``parts``, name the greatest and number the rows by the sum.
+
+    A part that varies by more than one nat over all rows is scaled down to that. Otherwise the
+    merchant, with its thousands of rare values, would drown out everything else.
+    """
+    spreads = rows.agg(*(F.stddev_pop(f"parts.{name}") for name in names)).first()
+    parts = {n: F.col(f"parts.{n}") / max(spread or 0, 1) for n, spread in zip(names, spreads)}
+    reasons = (F.struct(parts[name].alias("part"), F.lit(name).alias("name")) for name in names)
+    scored = rows.select(
         *_SHOWN,
         F.round(sum(parts.values()), 6).alias("anomaly_score"),
         F.greatest(*reasons)["name"].alias("main_reason"),
     )
-    order = [F.desc("anomaly_score"), *_SHOWN]
-    return over_large_groups(materialize(scored), [], order, place=running_count())
+    return over_large_groups(scored, [], [F.desc("anomaly_score"), *_SHOWN], place=running_count())
 
 
 def _size_moments() -> list[Column]:

@@ -49,12 +49,12 @@ def run_daily_batch(
         firsts = first_per_key(
             landed_records(parsed), ["run_date", "transaction_id"], ["file_name", "line_no"]
         )
-        clean = clean_first_copies(firsts, threshold)
+        clean, held = clean_first_copies(firsts, threshold), quarantined_lines(parsed)
         tallies, *_ = in_parallel(
             spark,
             parsed.groupBy("run_date").agg(*Intake.aggregates()).collect,
             partial(write_processed, clean, folders.processed, days),
-            partial(overwrite_runs, quarantined_lines(parsed), folders.daily_quarantine, days),
+            partial(overwrite_runs, held, folders.daily_quarantine, days, ["verdict"]),
         )
     intakes = {day: Intake(*counts) for day, *counts in tallies}
     written = dict(stage_runs(spark, folders.processed, days).groupBy("run_date").count().collect())

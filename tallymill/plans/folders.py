@@ -14,7 +14,7 @@ class Folders:
     quarantine: str
     """The files that the extract refused and the malformed lines that it set aside."""
     daily_quarantine: str
-    """The same for the daily runs, in a folder per run date."""
+    """The same for the daily runs, in a folder per run date and verdict."""
     staging: str
     """Clean rows that wait for the upsert."""
     processed: str

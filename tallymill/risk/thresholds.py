@@ -12,6 +12,9 @@ from tallymill.runtime.scratch import materialize
 # Keeps an amount that lies exactly on the threshold from being lost to floating-point error.
 _SLACK = 1 + 1e-12
 
+# What a group carries from one pass to the next.
+_STATE = ("transaction_count", "lowest", "rounds", "converged")
+
 
 def clipped_thresholds(
     fact: DataFrame,
@@ -22,8 +25,9 @@ def clipped_thresholds(
     """Per group, mean plus ``deviations`` standard deviations once the amounts above it are gone.
 
     Clipping repeats until a pass discards nothing or ``max_passes`` is reached. The table is
-    scanned once, into counts of distinct amounts, and all passes run on those. Amounts are
-    measured from the group's lowest, which keeps the sums of squares small.
+    scanned once, into counts of distinct amounts, and all passes run on those. The groups' state is
+    stored between passes. Amounts are measured from the group's lowest, which keeps the sums of
+    squares small.
     """
     counts = materialize(fact.groupBy(*keys, to_cents("amount").alias("cents")).count())
     groups = counts.groupBy(*keys).agg(
@@ -33,28 +37,11 @@ def clipped_thresholds(
         F.lit(0).alias("rounds"),
         F.lit(False).alias("converged"),
     )
-    excess = (F.col("cents") - F.col("lowest")).cast("double")
-    carried = [*keys, "transaction_count", "lowest", "rounds", "converged"]
-
-    def kept(state: DataFrame) -> DataFrame:
-        return look_up(counts, materialize(state), keys).where(excess <= F.col("cutoff"))
-
-    n, linear, squares = (F.sum(F.col("count") * term) for term in (1, excess, excess * excess))
-    spread = F.sqrt(F.greatest(n * squares - linear * linear, F.lit(0)))
     for _ in range(max_passes):
-        measured = kept(groups).groupBy(*carried)
-        groups = measured.agg(
-            ((linear + deviations * spread) / n).alias("limit"), F.max(excess).alias("highest")
-        ).withColumns(
-            {
-                "rounds": F.col("rounds") + (~F.col("converged")).cast("int"),
-                "converged": F.col("highest") <= F.col("limit") * _SLACK,
-                "cutoff": F.least("highest", F.col("limit") * _SLACK),
-            }
-        )
+        groups = _clip_once(_kept_amounts(counts, groups, keys), keys, deviations)
 
-    final = kept(groups).groupBy(*carried, "limit").agg(n.alias("kept"))
-    return final.select(
+    final = _kept_amounts(counts, groups, keys).groupBy(*keys, *_STATE, "limit")
+    return final.agg(F.sum("count").alias("kept")).select(
         *keys,
         "transaction_count",
         ((F.col("lowest") + F.col("limit")) / 100).alias("threshold"),
@@ -62,3 +49,27 @@ def clipped_thresholds(
         "rounds",
         "converged",
     )
+
+
+def _kept_amounts(counts: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The amounts up to their group's cutoff, each with its ``excess`` over the group's lowest."""
+    excess = (F.col("cents") - F.col("lowest")).cast("double")
+    amounts = look_up(counts, materialize(groups), keys).withColumn("excess", excess)
+    return amounts.where("excess <= cutoff")
+
+
+def _clip_once(kept: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
+    """Each group's next ``limit`` and ``cutoff``. A group that has converged stays as it is."""
+    excess = F.col("excess")
+    n, linear, squares = (F.sum(F.col("count") * term) for term in (1, excess, excess * excess))
+    spread = F.sqrt(F.greatest(n * squares - linear * linear, F.lit(0)))
+    measured = kept.groupBy(*keys, *_STATE).agg(
+        ((linear + deviations * spread) / n).alias("limit"), F.max(excess).alias("highest")
+    )
+    return measured.withColumns(
+        {
+            "rounds": F.col("rounds") + (~F.col("converged")).cast("int"),
+            "converged": F.col("highest") <= F.col("limit") * _SLACK,
+            "cutoff": F.least("highest", F.col("limit") * _SLACK),
+        }
+    )

@@ -38,7 +38,7 @@ def list_runs(spark: SparkSession, root: str) -> dict[date, str]:
 
 
 def overwrite_runs(
-    rows: DataFrame, root: str, run_dates: Sequence[date], partition_by: Sequence[str] = ()
+    rows: DataFrame, root: str, run_dates: Sequence[date], partition_by: Sequence[str]
 ) -> None:
     """Overwrite the folder of each of ``run_dates`` with its ``rows``, and touch no other.
 

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.functions.draws import uniform
 from tallymill.learning import anomalies, classifiers, fees, queries
 from tallymill.learning.classifiers import CLASSES
 from tallymill.learning.queries import FEED_CUT_OFF, WAREHOUSE_CUT_OFF
@@ -230,6 +231,22 @@ def test_a_payment_out_of_character_ranks_first_with_its_reason(spark):
     assert {row["transaction_id"]: row["main_reason"] for row in top} == {r: r for r in odd}
 
 
+def test_payments_made_unusual_stand_out_from_a_real_warehouse(spark, large_data):
+    # One payment in a hundred is altered for the test: far larger, and in a rare currency.
+    is_planted = uniform(1, "plant", "transaction_id") < 0.01
+    changes = {
+        "transaction_id": F.lit("planted"),
+        "amount": F.col("amount") * 50,
+        "currency": F.lit("JPY"),
+    }
+    fact = read_fact(spark, large_data.folder).withColumns(
+        {name: F.when(is_planted, to).otherwise(F.col(name)) for name, to in changes.items()}
+    )
+    scored = anomalies.score_anomalies(fact)
+    rows = records(scored.selectExpr("transaction_id <=> 'planted' AS planted", "anomaly_score"))
+    assert area_under_curve(rows, "planted", "anomaly_score") >= 0.85
+
+
 def test_every_row_gets_a_finite_anomaly_score_and_a_place(spark, data):
     result = records(queries.unlabelled_anomaly_score(spark, data.folder))
     assert identities(result) == identities(data.table("fact_transactions"))

@@ -2,6 +2,8 @@
 
 from itertools import combinations
 from os.path import commonprefix
+from random import Random
+from string import ascii_lowercase
 
 from tallymill.merchants import queries
 from tallymill.merchants.entities import resolve_entities
@@ -69,6 +71,30 @@ def test_tails_legal_forms_and_typos_resolve_to_the_business(spark):
     }
 
 
+def garbled(random: Random, name: str) -> str:
+    """``name`` with one or two deliberate typing errors, and perhaps a tail."""
+    for _ in range(random.randint(1, 2)):
+        at, letter = random.randrange(len(name)), random.choice(ascii_lowercase)
+        name = name[:at] + random.choice(["", letter, letter + name[at]]) + name[at + 1 :]
+    return name + random.choice(["", " Ltd.", ", LLC", " #7731", " REF 2024/118"])
+
+
+def test_nearly_all_garbled_texts_find_their_business_and_none_finds_another(spark):
+    random = Random(11)
+
+    def word() -> str:
+        return "".join(random.choice("bdklmrst") + random.choice("aeiou") for _ in range(3))
+
+    trades = ["Bank", "Foods", "Freight"]
+    names = [f"{word()} {word()} {random.choice(trades)}".title() for _ in range(300)]
+    truth = {garbled(random, name): name for name in names * 4} | {name: name for name in names}
+    texts = fact_rows(spark, *({"merchant": text} for text in [*truth, *names * 9]))
+
+    found = {row["merchant"]: row["entity_name"] for row in records(resolve_entities(texts))}
+    assert sum(found[text] == name for text, name in truth.items()) >= 0.98 * len(truth)
+    assert all(found[text] == name or found[text] not in names for text, name in truth.items())
+
+
 def test_every_entity_adds_up_its_texts_and_rows(spark, data):
     texts = grouped(data.table("raw_transactions") + data.table("fact_transactions"), "merchant")
     resolved = records(queries.merchant_entity_matching(spark, data.folder))

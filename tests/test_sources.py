@@ -126,11 +126,20 @@ def test_writing_a_run_again_replaces_all_its_months_and_no_other_run(spark, fol
     assert [month.name for month in year.iterdir()] == ["transaction_month=3"]
 
 
+def test_a_rerun_that_fails_before_writing_leaves_the_earlier_batch_whole(spark, folders):
+    run_folders.write_processed(staged_rows(spark, {"amount": 1}), folders.processed, [DAY])
+    with pytest.raises(Exception, match="made-up failure"):
+        run_folders.write_processed(broken(staged_rows(spark, {})), folders.processed, [DAY])
+    assert column(run_folders.stage_runs(spark, folders.processed, [DAY]), "amount") == [1]
+
+
 def test_a_run_that_failed_while_writing_cannot_be_staged(spark, folders):
-    batch = staged_rows(spark, {})
+    batch = staged_rows(spark, {"date": date(1500, 3, 1)})
     run_folders.write_processed(batch, folders.processed, [DAY])
-    with pytest.raises(Exception, match="made-up failure"):
-        run_folders.write_processed(broken(batch), folders.processed, [DAY])
+    # In this mode the Parquet writer itself refuses so old a date.
+    refusing = overridden(spark, {"spark.sql.parquet.datetimeRebaseModeInWrite": "EXCEPTION"})
+    with refusing, pytest.raises(Exception, match="ANCIENT_DATETIME"):
+        run_folders.write_processed(batch, folders.processed, [DAY])
     with pytest.raises(FileNotFoundError, match="no finished batch"):
         run_folders.stage_runs(spark, folders.processed, [DAY])
 
