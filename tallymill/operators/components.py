@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import look_up
-from tallymill.runtime.scratch import materialize
+from tallymill.runtime.scratch import materialize, release
 
-# How many further pointers a node follows in one contraction. More hops mean fewer passes.
-_EXTRA_HOPS = 4
+# How often the pointers of one contraction are doubled in length. More means fewer passes.
+_DOUBLINGS = 2
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,11 +24,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         merge = _choose_merges(edges, seed=len(merges))
         merges.append(merge)
         moved = _follow(_follow(edges, "a", merge), "b", merge).where("a <> b")
-        edges = materialize(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        left = materialize(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        release(edges)
+        edges = left
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for earlier in reversed(merges):
-        labels = _follow(earlier, "component", labels)
+        later, labels = labels, materialize(_follow(earlier, "component", labels))
+        release(earlier, later)
     return labels
 
 
@@ -39,22 +42,18 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    """Point each node at its first neighbour in a random order, and follow the pointers.
-
-    Every such walk soon ends in two nodes that point at each other. The first of the last two
-    nodes visited names the merged node.
-    """
+    """Point each node at the first, in a random order, of itself and its neighbours, and go on."""
 
     def ranked(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("node"))
 
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    first = F.min(ranked("neighbour"))["node"].alias("last")
-    walk = pointers = materialize(both_ways.groupBy("node").agg(first))
-    for _ in range(_EXTRA_HOPS):
-        walk = _follow(walk.withColumn("before_last", F.col("last")), "last", pointers)
-    name = F.least(ranked("before_last"), ranked("last"))["node"]
-    return materialize(walk.select("node", name.alias("component")))
+    first = F.least(ranked("node"), F.min(ranked("neighbour")))["node"].alias("component")
+    pointers = materialize(both_ways.groupBy("node").agg(first))
+    for _ in range(_DOUBLINGS):
+        shorter, pointers = pointers, materialize(_follow(pointers, "component", pointers))
+        release(shorter)
+    return pointers
 
 
 def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Joins in which null is a key like any other, and in which one key may hold most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.skew import find_crowded
@@ -13,6 +13,9 @@ from tallymill.runtime.session import broadcast_limit
 # The most tasks that the rows of one crowded key are shared among.
 _SALTS = 1024
 
+# What a value takes in memory at the least, however well it compresses in a file.
+_VALUE_BYTES = 8
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -24,21 +27,28 @@ def join_null_safe(
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    crowded: Callable[[], Column | None] | None = None,
 ) -> DataFrame:
     """``join_null_safe`` for skewed ``rows`` and a stored ``table`` with few rows per key.
 
-    A table whose files are within the session's broadcast limit is broadcast. Beyond that, the
-    crowded keys of ``rows`` are salted, and their rows in ``table`` are repeated for every salt.
-    Adaptive execution alone would not do: it goes by compressed size, of which repeated rows have
-    little, and it leaves a join whole if a later step uses its partitioning.
+    A table that ``fits_broadcast`` is broadcast. Beyond that, the crowded keys of ``rows`` are
+    salted, and their rows in ``table`` are repeated for every salt. Adaptive execution alone would
+    not do: it goes by compressed size, of which repeated rows have little, and it leaves a join
+    whole if a later step uses its partitioning.
 
     ``table`` may be filtered or aggregated, but not enlarged, after its scan. ``how`` is ``inner``,
-    ``left``, ``left_semi`` or ``left_anti``.
+    ``left``, ``left_semi`` or ``left_anti``. ``crowded`` stands in for ``find_crowded(rows, keys)``
+    where the caller has the answer already, as a loop over the same rows does.
     """
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return join_null_safe(rows, F.broadcast(table), keys, how)
-    is_crowded = find_crowded(rows, keys)
+    # Left to itself, the planner would broadcast by the compressed size alone.
+    table = table.hint("merge")
+    is_crowded = crowded() if crowded else find_crowded(rows, keys)
     if is_crowded is None:
         return join_null_safe(rows, table, keys, how)
     salts = F.when(is_crowded, _SALTS).otherwise(1)
@@ -48,8 +58,11 @@ def look_up(
     return join_null_safe(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether both the files and the rows of a stored table are within the session's limit."""
     spark, files = table.sparkSession, table.inputFiles()
     limit = broadcast_limit(spark)
     sizes = (storage.file_size(spark, storage.plain_path(uri)) for uri in files)
-    return bool(files) and all(so_far <= limit for so_far in accumulate(sizes))
+    if not files or any(so_far > limit for so_far in accumulate(sizes)):
+        return False
+    return table.count() * len(table.columns) * _VALUE_BYTES <= limit

@@ -1,6 +1,6 @@
 """Risk that follows the links between transactions, accounts and merchants."""
 
-from functools import reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.predicates import has_named_merchant, has_values, is_flagged
 from tallymill.operators.components import with_component
 from tallymill.operators.joins import look_up
+from tallymill.operators.skew import find_crowded
 from tallymill.risk.alerts import with_run_start
 from tallymill.runtime.scratch import materialize
 
@@ -64,9 +65,10 @@ def propagate_risk(
     # A walk table holds, for each node reached, its chance divided by its degree.
     walks = [nodes.where("is_seed").selectExpr("kind", "name", "1 / degree AS per_row")]
     here, there = "account", "merchant"
+    crowded = {end: cache(partial(find_crowded, links, [end])) for end in (here, there)}
     for _ in range(steps):
         arrivals = (
-            look_up(links, walks[-1].withColumnRenamed("name", here), [here], "left")
+            look_up(links, walks[-1].withColumnRenamed("name", here), [here], "left", crowded[here])
             .groupBy(F.lit(there).alias("kind"), F.col(there).alias("name"))
             .agg((F.sum(F.col("weight") * F.col("per_row")) / F.sum("weight")).alias("per_row"))
         )

@@ -9,12 +9,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.runtime.storage import resolve
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,9 +51,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(token)
-        system, location = resolve(spark, folder)
-        system.cancelDeleteOnExit(location)
-        system.delete(location, True)
+        _remove(spark, folder)
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -63,4 +63,18 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     spark = reader or rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    scan = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[scan] = folder
+    return scan
+
+
+def release(*scans: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again."""
+    for scan in scans:
+        _remove(scan.sparkSession, _folder_of.pop(scan))
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    system, location = resolve(spark, folder)
+    system.cancelDeleteOnExit(location)
+    system.delete(location, True)

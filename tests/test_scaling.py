@@ -3,8 +3,10 @@
 from collections import Counter
 from contextlib import redirect_stdout
 from io import StringIO
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from tallymill.operators.components import connected_components
 from tallymill.operators.joins import join_null_safe, look_up
 from tallymill.operators.skew import find_crowded
 from tallymill.reports import summaries
-from tallymill.runtime.scratch import materialize
+from tallymill.runtime.scratch import materialize, scratch_folder, scratch_scope
 from tallymill.runtime.session import overridden
 from tallymill.sources.tables import read_fact, read_raw, small_table
 from tallymill.sources.warehouse import fact_table
@@ -121,6 +123,19 @@ def test_a_table_is_broadcast_only_within_the_limit(spark, skewed, limit, is_bro
     assert ("Broadcast" in plan, "_salt" not in plan) == (is_broadcast, is_broadcast)
 
 
+def test_many_rows_that_compress_well_are_not_broadcast(spark, skewed):
+    table = materialize(spark.range(20_000_000).selectExpr("id div 1000000 AS key"))
+    assert "Broadcast" not in plan_of(look_up(skewed, table, ["key"], "left"))
+
+
+def test_a_search_for_components_keeps_only_its_result_in_scratch_space(spark):
+    chain = spark.range(500).selectExpr("id", "id + 1")
+    with scratch_scope(spark):
+        scope = Path(scratch_folder(spark)).parent
+        connected_components(chain)
+        assert sum(pq.read_metadata(file).num_rows for file in scope.rglob("*.parquet")) == 501
+
+
 def test_even_identical_rows_are_sorted_by_several_tasks(spark, many_small_tasks):
     copies = spark.range(0, 400, 1, 4).selectExpr("id div 1000 AS amount")
     tasks = ordered.sort_evenly(copies, ["amount"]).select(F.spark_partition_id().alias("task"))
