@@ -1,13 +1,11 @@
 """One Spark session for all tests, and the data sets that whole queries are run on."""
 
-import os
-
 import pytest
 
 from tallymill.plans.folders import Folders
 from tallymill.runtime.session import build_session, overridden
 from tests import awkward_tables
-from tests.support import MANY_SMALL_TASKS, DataSet
+from tests.support import MANY_SMALL_TASKS, DataSet, given_data_set
 
 # The tests run many tiny jobs, on which the JVM's optimizing compiler costs more than it saves.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -49,7 +47,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_set(request, tmp_path_factory) -> DataSet:
     if request.param not in ("awkward", "empty"):
-        return DataSet(request.param, f"{os.environ['TEST_DATA_DIR']}/{request.param}")
+        return given_data_set(request.param)
     folder = tmp_path_factory.mktemp(request.param)
     awkward_tables.write_all(folder, empty=request.param == "empty")
     return DataSet(request.param, str(folder))
@@ -66,7 +64,7 @@ def data(spark, data_set):
 @pytest.fixture(scope="session")
 def large_data() -> DataSet:
     """Enough rows to judge estimates and models by."""
-    return DataSet("sf0.1", f"{os.environ['TEST_DATA_DIR']}/sf0.1")
+    return given_data_set("sf0.1")
 
 
 @pytest.fixture

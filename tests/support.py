@@ -1,10 +1,14 @@
 """Helpers to build small tables and to compare results."""
 
 import math
+import os
 from collections import Counter, defaultdict
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -101,6 +105,13 @@ def column(rows: DataFrame, name: str) -> list:
     return [row[name] for row in records(rows.select(name))]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """The same rows in any order: doubles to nine digits, everything else exactly."""
 
@@ -154,13 +165,20 @@ class DataSet:
     def table(self, name: str) -> list[dict]:
         return pq.read_table(table_path(self.folder, name)).to_pylist()
 
-    def sql(self, query: str) -> list[dict]:
-        """Run ``query`` in DuckDB, with each table as a view."""
+    def sql(self, query: str, tables: Iterable[str] = TABLES) -> list[dict]:
+        """Run ``query`` in DuckDB, with each of ``tables`` as a view."""
         database = duckdb.connect()
-        for name in TABLES:
+        for name in tables:
             path = Path(table_path(self.folder, name))
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         result = database.sql(query)
         names = result.columns
         return [dict(zip(names, row)) for row in result.fetchall()]
+
+
+def given_data_set(name: str) -> DataSet:
+    """The data folder ``name`` inside the folder that ``TEST_DATA_DIR`` names."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return DataSet(name, f"{os.environ['TEST_DATA_DIR']}/{name}")

@@ -1,8 +1,6 @@
 """What keeps the jobs workable on a cluster: lean plans, split hot keys and safe retries."""
 
 from collections import Counter
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 from random import Random
 
@@ -28,16 +26,11 @@ from tests.support import (
     fact_rows,
     grouped,
     groups_linked_by,
+    plan_of,
     records,
 )
 
 
-def plan_of(rows) -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
-
-
 def failing_once(rows):
     """``rows``, except that every task fails at the end of its first attempt."""
 
