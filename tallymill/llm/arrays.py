@@ -38,13 +38,20 @@ def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - beginnings(counts), counts) + np.arange(counts.sum())
 
 
-def rolling_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit polynomial hash of every stretch of ``length`` consecutive symbols."""
-    count = len(symbols) - length + 1
+def stretch_hashes(
+    symbols: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice
+) -> np.ndarray:
+    """A 64-bit polynomial hash of ``symbols[start:end]`` for each start and end."""
     terms = np.full(len(symbols) + 1, _BASE, np.uint64).cumprod()
     terms[1:] *= symbols
     sums = terms.cumsum()
-    return (sums[length:] - sums[:count]) * np.full(count, _INVERSE_BASE, np.uint64).cumprod()
+    scales = np.full(len(symbols), _INVERSE_BASE, np.uint64).cumprod()
+    return (sums[ends] - sums[starts]) * scales[starts]
+
+
+def rolling_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
+    """The hash of every stretch of ``length`` consecutive symbols."""
+    return stretch_hashes(symbols, slice(len(symbols) - length + 1), slice(length, None))
 
 
 def rows_as_strings(matrix: np.ndarray) -> pa.FixedSizeBinaryArray:

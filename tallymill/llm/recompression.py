@@ -6,7 +6,7 @@ stand, except near their ends, so they share the long symbols in their interior.
 
 A name is a hash of the names that it replaces, and a symbol's side is a bit of a hash of its name.
 All tasks thus agree on every name, and no dictionary has to be shuffled between the phases. Each
-window is anchored at the longest symbol that its own words determine. Spark counts these symbols
+window is anchored at a high-level symbol that its own words determine. Spark counts these symbols
 over the corpus, and windows that share one are then compared word for word.
 """
 
@@ -21,13 +21,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from tallymill.llm.arrays import beginnings, ranges, rolling_hashes, rows_as_strings
+from tallymill.llm.arrays import beginnings, ranges, rolling_hashes, rows_as_strings, stretch_hashes
 from tallymill.llm.documents import ID_BYTES
 from tallymill.llm.repeats import Piece, remove_repeats
 
-# An anchor holds a symbol's length in this many leading bits, and its name in the others.
-_LENGTH_BITS = 6
-
 
 def remove_repeated_passages(
     docs: DataFrame, min_words: int = 50, chunk_pieces: int = 512
@@ -80,12 +77,20 @@ def recompress(words: np.ndarray, reach: int) -> Iterator[Symbols]:
         yield Symbols(*(column[new] for column in level))
 
 
-def longest_interior_symbols(words: np.ndarray, width: int) -> np.ndarray:
-    """For each window, the length and name in one number of the longest symbol it determines."""
+def interior_anchors(words: np.ndarray, width: int) -> np.ndarray:
+    """For each window, a signature of one high-level symbol that the window determines.
+
+    A symbol is signed together with the words that it depends on. It counts as high-level if it
+    spans a tenth of a window and those words a third, which is too much to recur by chance. Of
+    these, the one that depends on the fewest words is taken, as it serves the most windows.
+    """
     windows = len(words) - width + 1
     name, length, low, high = map(np.concatenate, zip(*recompress(words, width)))
-    length = np.minimum(length, 2**_LENGTH_BITS - 1).astype(np.uint64)
-    merit = length << (64 - _LENGTH_BITS) | name >> _LENGTH_BITS
+    context, bits = high - low, (2 * width).bit_length()
+    is_high_level = (length >= width // 10) & (context >= width // 3)
+    preference = np.where(is_high_level, 2 * width - context, context).astype(np.uint64)
+    signature = _combined(name, stretch_hashes(words, low, high))
+    merit = preference << (64 - bits) | signature >> bits
 
     # A symbol serves a range of windows, which two stretches of a power of two cover.
     first, end = np.maximum(high - width, 0), np.minimum(low + 1, windows)
@@ -144,7 +149,7 @@ class _Recompression:
         return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
     def anchors(self, symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        anchors = (longest_interior_symbols, rolling_hashes)[depth](symbols, self.width)
+        anchors = (interior_anchors, rolling_hashes)[depth](symbols, self.width)
         return anchors, np.zeros(len(anchors), bool)
 
     def rank(self, piece: Piece) -> bytes:
