@@ -3,6 +3,9 @@
 SentencePiece merges the neighbouring pieces whose union scores highest, leftmost first. With one
 character standing for each byte, the negated rank as the score and no normalisation, that is
 exactly the merging by lowest rank that a ``.tiktoken`` file prescribes. Nothing is trained.
+
+What counts as a letter or digit is up to the installed ``regex`` module. A tokenizer with older
+Unicode tables may split a text differently at characters that it does not know yet.
 """
 
 import base64
