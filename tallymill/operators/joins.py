@@ -5,6 +5,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallymill.operators.skew import find_crowded
 from tallymill.runtime import storage
@@ -13,8 +14,9 @@ from tallymill.runtime.session import broadcast_limit
 # The most tasks that the rows of one crowded key are shared among.
 _SALTS = 1024
 
-# What a value takes in memory at the least, however well it compresses in a file.
+# What a value takes in memory besides any text in it, however well it compresses in a file.
 _VALUE_BYTES = 8
+_OF_VARYING_SIZE = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 
 
 def join_null_safe(
@@ -59,10 +61,12 @@ def look_up(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether both the files and the rows of a stored table are within the session's limit."""
+    """Whether a stored table is within the session's limit, as files and as measured rows."""
     spark, files = table.sparkSession, table.inputFiles()
     limit = broadcast_limit(spark)
     sizes = (storage.file_size(spark, storage.plain_path(uri)) for uri in files)
     if not files or any(so_far > limit for so_far in accumulate(sizes)):
         return False
-    return table.count() * len(table.columns) * _VALUE_BYTES <= limit
+    varying = (field.name for field in table.schema if isinstance(field.dataType, _OF_VARYING_SIZE))
+    texts = "".join(f" + coalesce(sum(octet_length(string(`{name}`))), 0)" for name in varying)
+    return table.selectExpr(f"count(*) * {len(table.schema) * _VALUE_BYTES}{texts}").first()[0] <= limit
