@@ -5,8 +5,6 @@ messages takes about log n of them. They carry ids and sums only. The leaves are
 the chosen ones are unfolded from the same jumps, and only then are the texts joined in.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,7 +48,7 @@ def format_reply_trees(
     best_row = F.max(F.struct("total", "ancestor", "version")).alias("best")
     nodes = store(messages.groupBy(*_MESSAGE).agg(best_row).select(*_MESSAGE, "best.*"))
     climbs = _climb(nodes)
-    paths = _unfold(_best_leaves(nodes, climbs, branches), climbs)
+    paths = _unfold(_best_leaves(nodes, climbs[-1], branches), climbs)
     paths = join_null_safe(paths, nodes.select(*_MESSAGE, "version"), _MESSAGE)
     texts = messages.drop("ancestor", "total")
     return _format(join_null_safe(paths, texts, [*_MESSAGE, "version"]), template)
@@ -79,7 +77,7 @@ def thread_turns(conversations: DataFrame) -> DataFrame:
 def _climb(nodes: DataFrame) -> list[DataFrame]:
     """Table k has each message's ``ancestor`` 2^k steps up, and the ``length`` and ``total`` below.
 
-    Once the ancestor is null, these describe the whole path, and the message is in no later table.
+    Once the ancestor is null, these describe the whole path from the root.
     """
     climbs = [nodes.select(*_MESSAGE, "ancestor", F.lit(1).cast("long").alias("length"), "total")]
     before = None
@@ -99,11 +97,11 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
             "length + coalesce(above.length, 0) AS length",
             "total + coalesce(above.total, 0) AS total",
         )
-        climbs.append(store(doubled))
+        climbs.append(store(doubled.unionByName(climbs[-1].where("ancestor IS NULL"))))
 
 
-def _best_leaves(nodes: DataFrame, climbs: list[DataFrame], branches: int) -> DataFrame:
-    rooted = reduce(DataFrame.unionByName, climbs).where("ancestor IS NULL")
+def _best_leaves(nodes: DataFrame, climbed: DataFrame, branches: int) -> DataFrame:
+    rooted = climbed.where("ancestor IS NULL")
     parents = nodes.selectExpr("tree_id", "ancestor AS message_id").distinct()
     order = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("length"), "message_id")
     return (

@@ -28,7 +28,7 @@ ODD_ROWS = [
     (9004, "said twice"),
     (9005, "one text"),
     (9005, "and another"),
-    (-(2**63), "\x00 é ß 中 😀 ￿"),
+    (-(2**63), "\x00 é ß 中 😀 \uffff"),
     (2**63 - 1, "last"),
 ]
 

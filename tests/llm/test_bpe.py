@@ -24,8 +24,8 @@ def by_tiktoken(file_name: str) -> tiktoken.Encoding:
 @pytest.mark.parametrize("file_name", [queries.VOCABULARY, "byte_bpe_multi_50k.tiktoken"])
 def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, file_name):
     random = Random(12)
-    pieces = ["'s", "'LL", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", "▁", "﻿", "²"]
-    pieces += ["<unk>", "<|endoftext|>", "the", "ß", "中文", "😀", "123", "...", "\x00", "é"]
+    pieces = ["'s", "'LL", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", "▁", "\ufeff", "²"]
+    pieces += ["<unk>", "<|endoftext|>", "the", "ß", "中文", "😀", "123", "...", "\x00", "e\u0301"]
     texts = ["".join(random.choices(pieces, k=20)) for _ in range(300)]
     # The two libraries follow different Unicode versions, so the newest letters have no one answer.
     characters = [c for c in map(chr, range(0x34000)) if category(c) not in ("Cs", "Cn")]
