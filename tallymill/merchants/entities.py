@@ -1,12 +1,14 @@
 """Resolve free merchant text, as senders write it, to the businesses behind it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import combinations, product
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill import rules
 from tallymill.functions.columns import computed_once
 from tallymill.functions.text import folded, strip, title_case
-from tallymill.merchants.spelling import most_used, without_character
+from tallymill.merchants.spelling import most_used
 from tallymill.operators.components import with_component
 from tallymill.operators.joins import look_up
 from tallymill.runtime.scratch import materialize
@@ -18,27 +20,31 @@ LEGAL_FORMS = ("ag", "bv", "co", "corp", "gmbh", "inc", "limited", "llc", "ltd",
 _REMARK = rf"(?isU)[\s,;]\b(?:{'|'.join(REMARK_WORDS)})[\s.:#].*|(?<=.)[#*]\s?\d.*"
 _LEGAL_FORM = rf"(?iU)(?:[\s,]{{1,3}}(?:{'|'.join(LEGAL_FORMS)})\.?){{1,3}}\z"
 
-# The lengths of a name, in letters and digits, at which one and at which two errors are allowed.
-# Short names differ for real. Very long ones rarely have two errors with no step in between.
-_ONE_ERROR_FROM = 6
-_TWO_ERRORS = (12, 40)
+_MOST_ERRORS = 2
+
+# Names are cut into this many segments, of which two errors leave all but two as they are.
+_SEGMENTS = 6
 
-# A spelling with this many rows is a business of its own, unless a similar one is used at least
-# this many times as often.
-_ESTABLISHED_ROWS = 20
-_DOMINANCE = 3
+# A spelling is a business of its own unless a similar one is used this many times as often. Two
+# errors within one word often make another real word, so they call for much more.
+_DOMINANCE, _DOMINANCE_WITHIN_A_WORD = 3, 10
 
 
-def resolve_entities(texts: DataFrame) -> DataFrame:
+def resolve_entities(texts: DataFrame, min_similarity: float = 0.83) -> DataFrame:
     """One row per distinct ``merchant`` text, with the business that it names.
 
     Texts are first reduced to a key, without remark, legal form, case, spacing and punctuation.
-    A key within two typing errors of a more common one is then taken as its misspelling, and
-    such steps chain. ``match_kind`` is ``exact``, ``formatting`` (same key) or ``typo``. Texts
-    that name nobody, such as blanks and the placeholder, are left out.
+    A key within two typing errors of a much more common one is then taken as its misspelling, and
+    such steps chain. An error is a letter added, dropped or replaced, or two neighbours swapped.
+    The errors must leave ``min_similarity`` of the longer key's letters, since short names differ
+    for real: the default allows one error from 6 letters and two from 12. Only the ratios of the
+    counts matter, so more data of the same kind gives the same businesses.
+
+    ``match_kind`` is ``exact``, ``formatting`` (same key) or ``typo``. Texts that name nobody, such
+    as blanks and the placeholder, are left out.
     """
     spellings = materialize(_spellings(texts))
-    links = _misspelling_links(spellings)
+    links = _misspelling_links(spellings, min_similarity)
     members = materialize(with_component(spellings, "key", links))
 
     names = members.groupBy("component", "name", "key").agg(
@@ -83,32 +89,74 @@ def _spellings(texts: DataFrame) -> DataFrame:
     )
 
 
-def _misspelling_links(spellings: DataFrame) -> DataFrame:
-    """Tie each key to the commonest key that shares a remainder of up to two deletions with it.
+def _misspelling_links(spellings: DataFrame, min_similarity: float) -> DataFrame:
+    """Tie each key to the commonest key that it is a misspelling of.
 
-    Keys are also filed with their legal form, as that may be where the error is. The keys under
-    one remainder are at most two characters longer than it, so the alphabet bounds their number.
+    Keys are also compared with their legal form, as that may be where the error is.
     """
-    keys = spellings.groupBy("key").agg(F.sum("row_count").alias("rows"))
+    words = F.split(F.lower(F.regexp_replace("name", _LEGAL_FORM, "")), r"[^\p{L}\p{M}\p{N}]+")
+    keys = spellings.groupBy("key").agg(F.sum("row_count").alias("rows"), F.min(words).alias("words"))
     forms = spellings.select("key", F.explode(F.array("key", "full_key")).alias("form")).distinct()
+    partitions = int(spellings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    forms = materialize(forms.join(keys, "key").repartition(partitions, "form"))
+
+    growths = [pair for pair in product(range(-2, 3), repeat=2) if sum(map(abs, pair)) <= 2]
+    common = _filed(forms.where(F.col("rows") >= _DOMINANCE), "common", [(0, 0)])
+    pairs = materialize(
+        look_up(_filed(forms, "rare", growths), materialize(common), ["rest"])
+        .where(F.col("common.rows") >= _DOMINANCE * F.col("rare.rows"))
+        .where(F.levenshtein("rare.form", "common.form", 2 * _MOST_ERRORS) >= 0)
+        .select("rare", "common")
+        .distinct()
+    )
 
-    length = F.length("form")
-    last_first = F.when(length >= _ONE_ERROR_FROM, length).otherwise(0)
-    last_second = F.when(length.between(*_TWO_ERRORS), F.col("first") - 1)
-    remainder = without_character(without_character(F.col("form"), F.col("first")), F.col("second"))
-    filed = (
-        forms.join(keys, "key")
-        .repartition(int(spellings.sparkSession.conf.get("spark.sql.shuffle.partitions")), "form")
-        .withColumn("first", F.explode(F.sequence(F.lit(0), last_first)))
-        .withColumn("second", F.explode(F.sequence(F.lit(0), F.greatest(last_second, F.lit(0)))))
-        .select("key", "rows", F.xxhash64(remainder).alias("remainder"))
+    errors, rare, common = F.col("errors"), F.col("rare"), F.col("common")
+    letters = F.greatest(F.length(rare["form"]), F.length(common["form"]))
+    is_in_one_word = (errors > 1) & (F.size(F.array_except(common["words"], rare["words"])) == 1)
+    return (
+        pairs.withColumn("errors", computed_once(_typing_errors(rare["form"], common["form"])))
+        .where((errors <= _MOST_ERRORS) & (letters - errors >= min_similarity * letters))
+        .where(~is_in_one_word | (common["rows"] >= _DOMINANCE_WITHIN_A_WORD * rare["rows"]))
+        .groupBy(rare["key"].alias("key"))
+        .agg(F.max("common")["key"].alias("corrected"))
     )
-    commonest = F.max(F.struct("rows", "key")).over(Window.partitionBy("remainder"))
-    rows = F.col("rows")
-    yields = (rows < _ESTABLISHED_ROWS) | (F.col("best.rows") >= _DOMINANCE * rows)
+
+
+def _filed(forms: DataFrame, name: str, growths: list[tuple[int, int]]) -> DataFrame:
+    """Each form, as the struct ``name``, under a hash of the ``rest`` without any two segments.
+
+    The segments are those of the spelling that the form would come from if errors had made the two
+    longer by one of ``growths``. Each takes the next letter with it, for a swap across its end.
+    """
+    ways = product(combinations(range(_SEGMENTS), 2), growths)
+    table = ", ".join(f"struct({i}, {j}, {first}, {second})" for (i, j), (first, second) in ways)
+
+    def border(segment: str) -> str:
+        return f"int(letters * ({segment}) div {_SEGMENTS})"
+
+    rest = f"""xxhash64(letters, i, j,
+        left(form, {border("i")}),
+        substr(form, {border("i + 1")} + grown + 2, {border("j")} - {border("i + 1")} - 1),
+        right(form, letters - {border("j + 1")} - 1))"""
     return (
-        filed.withColumn("best", commonest)
-        .where((F.col("best.key") != F.col("key")) & yields)
-        .groupBy("key")
-        .agg(F.max("best")["key"].alias("corrected"))
+        forms.selectExpr("*", f"inline(array({table})) AS (i, j, grown, grown_later)")
+        .selectExpr("*", "length(form) - grown - grown_later AS letters")
+        .selectExpr(f"struct(rows, key, form, words) AS {name}", f"{rest} AS rest")
+    )
+
+
+def _typing_errors(text: Column, other: Column) -> Column:
+    """The edit distance, in which a swap at the first or at the last difference is one edit."""
+
+    def swapped(one: Column, model: Column) -> Column:
+        same = F.zip_with(F.split(one, ""), F.split(model, ""), lambda a, b: a.eqNullSafe(b))
+        place = F.greatest(F.array_position(same, False).cast("int"), F.lit(1))
+        return F.overlay(one, F.reverse(F.substring(one, place, 2)), place, F.lit(2))
+
+    front, backwards = swapped(text, other), F.reverse(other)
+    return F.least(
+        F.levenshtein(text, other),
+        1 + F.levenshtein(front, other),
+        1 + F.levenshtein(swapped(F.reverse(text), backwards), backwards),
+        2 + F.levenshtein(swapped(F.reverse(front), backwards), backwards),
     )

@@ -1,10 +1,13 @@
 """Merchant matching. All business names here are made up."""
 
+from collections import Counter
 from itertools import combinations
 from os.path import commonprefix
 from random import Random
 from string import ascii_lowercase
 
+import pytest
+
 from tallymill.merchants import queries
 from tallymill.merchants.entities import resolve_entities
 from tallymill.merchants.spelling import cluster_names
@@ -71,6 +74,32 @@ def test_tails_legal_forms_and_typos_resolve_to_the_business(spark):
     }
 
 
+@pytest.mark.parametrize("repeats", [1, 20])
+def test_only_verified_errors_merge_at_any_length_and_size(spark, repeats):
+    mills = "Thornquist International Paper And Packaging Mills"
+    typos = {"Thornqist International Papor And Packaging Mills": mills, "Larkpsur": "Larkspur"}
+    businesses = {mills: 9, "Larkspur": 9, "Kestrel Freight Ab": 50, "Xy Kestrel Freight": 1}
+    businesses |= {"North Harbour Bank": 100, "South Harbour Bank": 30}
+    businesses |= {"Vellamore Foods": 15, "Vellamora Foods": 14}
+    names = [*typos, *Counter(businesses).elements()] * repeats
+    resolved = records(resolve_entities(fact_rows(spark, *({"merchant": n} for n in names))))
+    found = {row["merchant"]: row["entity_name"] for row in resolved}
+    assert found == typos | {name: name for name in businesses}
+
+
+def test_every_pair_of_separate_errors_is_found(spark):
+    name = "Abcdefghijklm"
+
+    def errors_at(text: str, at: int) -> list[str]:
+        ends = [text[at + 1 :], "x" + text[at:], "y" + text[at + 1 :]]
+        return [text[:at] + end for end in (*ends, text[at : at + 2][::-1] + text[at + 2 :])]
+
+    places = ((one, two) for one, two in combinations(range(len(name)), 2) if two > one + 1)
+    typos = {t for one, two in places for once in errors_at(name, two) for t in errors_at(once, one)}
+    texts = fact_rows(spark, *({"merchant": text} for text in [*typos, *[name] * 50]))
+    assert {row["entity_name"] for row in records(resolve_entities(texts))} == {name}
+
+
 def garbled(random: Random, name: str) -> str:
     """``name`` with one or two deliberate typing errors, and perhaps a tail."""
     for _ in range(random.randint(1, 2)):
