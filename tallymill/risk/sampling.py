@@ -2,13 +2,18 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.predicates import has_valid_amount, is_flagged
-from tallymill.operators.ordered import group_sum, over_large_groups, running_count, running_sum
+from tallymill.operators.joins import look_up
+from tallymill.operators.ordered import over_large_groups, running_count, running_sum
+from tallymill.runtime.scratch import materialize
 from tallymill.schemas import MONEY_TOTAL
 
+# The leading bits of a row's lot name its block, and as many further bits its band in that block.
+_BLOCK_BITS = 8
+
 
 def by_monetary_unit(
     fact: DataFrame,
@@ -44,17 +49,44 @@ def stratified(
 ) -> DataFrame:
     """Draw an exact share, rounded up, of each category's flagged and other rows, with weights.
 
-    A stratum is shuffled by a hash of its rows and then read at even steps from a random start.
-    Every row has the same chance, and copies, which share a hash, are not drawn all or none.
+    A hash of each row, its lot, puts a stratum in a random order, which is cut into blocks. Every
+    block gives its share of the draw from a random place on, going round at its end. So every row
+    has the same chance, and a mass of copies, which share a lot, is not drawn all or none.
+
+    Nothing is sorted to find that order. Rows are counted in narrow bands of lots, and only the
+    bands in which a block's draw begins or ends are ranked.
     """
     stratum = ["category", "is_large_transaction"]
     shown = ["transaction_id", "date", "account_id", "amount"]
-    rows = fact.select(*stratum, *shown, F.xxhash64(F.lit(seed), *shown).alias("lot"))
-    shuffled = over_large_groups(
-        rows, stratum, ["lot", *shown], place=running_count(), stratum_rows=group_sum(F.lit(1))
-    )
-    size = F.col("stratum_rows")
+    lot = F.xxhash64(F.lit(seed), *shown).alias("lot")
+    rows = fact.select(*stratum, *shown, lot, F.shiftright(lot, 64 - 2 * _BLOCK_BITS).alias("band"))
+
+    block, whole = F.shiftright("band", _BLOCK_BITS), Window.partitionBy(*stratum)
+    in_block = Window.partitionBy(*stratum, block)
+    size, count, block_rows = F.col("stratum_rows"), F.col("count"), F.col("block_rows")
     wanted = F.ceil(size * F.when(is_flagged(), flagged_share).otherwise(other_share)).cast("long")
-    start = F.pmod(F.xxhash64(F.lit(seed), *stratum), size)
-    is_drawn = (F.col("place").cast("decimal(18,0)") * wanted + start) % size < wanted
-    return shuffled.where(is_drawn).select(*stratum, size, (size / wanted).alias("weight"), *shown)
+
+    def drawn_among(first_rows: Column) -> Column:
+        start = F.pmod(F.xxhash64(F.lit(seed), *stratum), size)
+        return F.call_function("div", first_rows.cast("decimal(18,0)") * wanted + start, size)
+
+    through, turn, quota = F.col("through_block"), F.col("turn"), F.col("quota")
+    spin = F.pmod(F.xxhash64(F.lit(seed), *stratum, block), block_rows)
+    bands = materialize(
+        rows.groupBy(*stratum, "band")
+        .count()
+        .withColumn("stratum_rows", F.sum(count).over(whole))
+        .withColumn("through_block", F.sum(count).over(whole.orderBy(block)))
+        .withColumn("block_rows", F.sum(count).over(in_block))
+        .withColumn("turn", (F.sum(count).over(in_block.orderBy("band")) - count + spin) % block_rows)
+        .withColumn("quota", drawn_among(through) - drawn_among(through - block_rows))
+        .where((quota > 0) & ((turn < quota) | (turn + count > block_rows)))
+    )
+    reached = materialize(look_up(rows, bands, [*stratum, "band"]))
+    is_inside = turn + count <= quota
+    ranked = over_large_groups(
+        reached.where(~is_inside), [*stratum, "band"], ["lot", *shown], place=running_count()
+    )
+    at_ends = ranked.where((turn + F.col("place") - 1) % block_rows < quota).drop("place")
+    drawn = reached.where(is_inside).unionByName(at_ends)
+    return drawn.select(*stratum, size, (size / wanted).alias("weight"), *shown)

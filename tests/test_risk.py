@@ -7,6 +7,7 @@ from math import ceil
 from statistics import mean, pstdev
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallymill.risk import networks, queries, sampling, thresholds
 from tallymill.schemas import REVIEWS
@@ -139,6 +140,14 @@ def test_each_stratum_gives_its_exact_share_of_its_own_rows(spark, data):
             assert is_plausible(sum(map(is_in_range, drawn)), len(drawn), share)
 
 
+def test_a_mass_of_copies_gives_just_its_share_of_the_sample(spark):
+    ids = "explode(transform(sequence(1, 300000), n -> string(IF(n % 3 = 0, -1, n))))"
+    fact = fact_rows(spark, {"is_large_transaction": 1}).withColumn("transaction_id", F.expr(ids))
+    drawn = bag(sampling.stratified(fact), "transaction_id")
+    assert drawn.total() == 30_000
+    assert is_plausible(drawn.pop(("-1",)), 30_000, 1 / 3) and set(drawn.values()) == {1}
+
+
 def test_the_sample_does_not_depend_on_the_partitioning(spark, data):
     fact = read_fact(spark, data.folder)
     assert bag(sampling.stratified(fact)) == bag(sampling.stratified(fact.repartition(7)))
