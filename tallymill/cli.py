@@ -12,19 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill import rules
 from tallymill.catalog import named_queries
 from tallymill.functions.csv_records import NULL_TOKENS
-from tallymill.operators.synthetic import DEFAULT_SEED, generate_feed
+from tallymill.functions.dates import DATE_LAYOUTS
+from tallymill.operators.cleaning import ANY_LAYOUT, ISO_LAYOUT, DateRule
+from tallymill.operators.synthetic import DEFAULT_SEED
 from tallymill.plans import maintenance
 from tallymill.plans.backfill import run_backfill
 from tallymill.plans.clean import run_clean
 from tallymill.plans.daily_batch import run_daily_batch
-from tallymill.plans.daily_load import REJECTED, run_daily_load, run_guarded_loads
-from tallymill.plans.end_to_end import run_all_stages
+from tallymill.plans.daily_load import FAILED, REJECTED, run_daily_load, run_guarded_loads
+from tallymill.plans.end_to_end import run_from_raw
 from tallymill.plans.extract import DEFAULT_ROW_COUNT, run_extract, run_synthetic_extract
 from tallymill.plans.folders import Folders
 from tallymill.plans.load import run_load
 from tallymill.plans.report import CATEGORY_REPORT, Reports, run_reports
+from tallymill.runtime import storage
 from tallymill.runtime.session import build_session
-from tallymill.sources.stage_files import Format
+from tallymill.sources.run_folders import list_runs
+from tallymill.sources.stage_files import Format, TextOptions
 from tallymill.sources.warehouse import create_warehouse, fact_table
 from tallymill.streaming import event_time, first_copies, ingest
 
@@ -64,6 +68,10 @@ _ARGUMENTS = {
     "--pause-before-load": _DAY,
     "--allow-off-date": {"action": "store_true", "help": "a rerun then repeats such rows"},
     "--null-tokens": {"action": "store_true", "help": "take NA, NULL and the like as missing"},
+    "--multi-line": {"action": "store_true", "help": "quoted fields may hold line breaks"},
+    "--date-layout": {"choices": [*DATE_LAYOUTS, ANY_LAYOUT], "default": ISO_LAYOUT},
+    "--strict-dates": {"action": "store_true", "help": "fail on a date that cannot be read"},
+    "--max-bytes": {"type": int, "help": "cut a backlog into micro-batches of about this size"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
 }
 
@@ -88,13 +96,14 @@ def _generate(spark: SparkSession, args: Namespace) -> None:
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Clean the raw table into the staging data."""
-    tokens = NULL_TOKENS if args.null_tokens else ()
-    run_clean(spark, _reading(args, "raw"), args.format, args.format, args.threshold, tokens)
+    folders = _reading(args, "raw")
+    raw_format = _format_at(spark, args.input) if args.input else args.format
+    run_clean(spark, folders, raw_format, args.format, args.threshold, _text(args), _dates(args))
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Upsert the staging data into the warehouse."""
-    run_load(spark, _reading(args, "staging"), args.format)
+    run_load(spark, _reading(args, "staging"), args.format, _text(args))
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -103,17 +112,22 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
-    """Run all four stages on the Parquet at --input, or else on generated payments."""
-    if args.input:
-        raw = spark.read.parquet(args.input)
+    """Run all four stages on --input, or on ROOT/landing, or else on generated payments."""
+    raw_format, folders = args.format, _reading(args, "landing")
+    if _format_at(spark, folders.landing) is Format.CSV and list_runs(spark, folders.landing):
+        run_extract(spark, folders, raw_format)
+    elif args.input:
+        raw_format, folders = _format_at(spark, args.input), _reading(args, "raw")
     else:
-        raw = generate_feed(spark, args.rows, args.seed)
-    _show(run_all_stages(raw, args.folders, args.run_date, args.threshold, args.format).reports)
+        run_synthetic_extract(spark, folders, args.rows, args.seed, raw_format)
+    settings = args.run_date, args.threshold, args.format, _dates(args), _text(args)
+    _show(run_from_raw(spark, folders, raw_format, *settings).reports)
 
 
 def _daily_batch(spark: SparkSession, args: Namespace) -> None:
     """Clean one run date's deliveries into its Parquet folder."""
-    run_daily_batch(spark, args.folders, args.run_date, threshold=args.threshold)
+    day = args.run_date
+    run_daily_batch(spark, args.folders, day, threshold=args.threshold, dates=_dates(args))
 
 
 def _daily_load(spark: SparkSession, args: Namespace) -> bool:
@@ -122,13 +136,13 @@ def _daily_load(spark: SparkSession, args: Namespace) -> bool:
         [record] = run_daily_load(spark, args.folders, args.run_date, allow_off_date=True)
     else:
         [record] = run_guarded_loads(spark, args.folders, [args.run_date])
-    return record.outcome == REJECTED
+    return record.outcome in (REJECTED, FAILED)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> bool:
     """Clean, load and report on a range of run dates; run it again to resume."""
     states = run_backfill(spark, args.folders, args.first, args.last, args.pause_before_load)
-    return REJECTED in states.values()
+    return any(state in (REJECTED, FAILED) for state in states.values())
 
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
@@ -157,7 +171,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         job = kind(spark, folder, warehouse.existing().read())
     else:
         job = kind(spark, folder)
-    job.start(job.watch(args.feed), args.every).awaitTermination()
+    job.start(job.watch(args.feed, args.max_bytes), args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -172,21 +186,25 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.statement), args.output)
 
 
+_TEXT, _DATES = "--null-tokens --multi-line", "--date-layout --strict-dates"
 _COMMANDS: dict[str, tuple[Command, str]] = {
     "init": (_init, "folders --input"),
     "extract": (_extract, "folders --input --format"),
     "generate": (_generate, "folders --rows --seed --format"),
-    "clean": (_clean, "folders --input --format --threshold --null-tokens"),
-    "load": (_load, "folders --input --format"),
+    "clean": (_clean, f"folders --input --format --threshold {_TEXT} {_DATES}"),
+    "load": (_load, f"folders --input --format {_TEXT}"),
     "report": (_report, "folders --run-date --top"),
-    "run": (_run, "folders --input --rows --seed --run-date --threshold --format"),
-    "daily-batch": (_daily_batch, "folders run_date --threshold"),
+    "run": (
+        _run,
+        f"folders --input --rows --seed --run-date --threshold --format {_TEXT} {_DATES}",
+    ),
+    "daily-batch": (_daily_batch, f"folders run_date --threshold {_DATES}"),
     "daily-load": (_daily_load, "folders run_date --allow-off-date"),
     "backfill": (_backfill, "folders first last --pause-before-load"),
     "repair": (_repair, "folders"),
     "reflag": (_reflag, "folders threshold"),
     "compact": (_compact, "folders output"),
-    "stream": (_stream, "folders stream feed --every"),
+    "stream": (_stream, "folders stream feed --every --max-bytes"),
     "query": (_query, "name data_dir --output"),
     "sql": (_sql, "folders statement --output"),
 }
@@ -232,3 +250,20 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 def _reading(args: Namespace, folder: str) -> Folders:
     return replace(args.folders, **{folder: args.input}) if args.input else args.folders
+
+
+def _format_at(spark: SparkSession, path: str) -> Format:
+    """Parquet if the first data file at or below ``path`` is named like it, and otherwise CSV."""
+    found = storage.list_entries(spark, path) if storage.exists(spark, path) else []
+    first = min((entry for entry in found if not entry.name.startswith(("_", "."))), default=None)
+    if first and first.is_folder:
+        return _format_at(spark, f"{path}/{first.name}")
+    return Format.PARQUET if (first.name if first else path).endswith(".parquet") else Format.CSV
+
+
+def _text(args: Namespace) -> TextOptions:
+    return TextOptions(NULL_TOKENS if args.null_tokens else (), args.multi_line)
+
+
+def _dates(args: Namespace) -> DateRule:
+    return DateRule(args.date_layout, args.strict_dates)

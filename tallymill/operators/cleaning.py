@@ -1,18 +1,49 @@
 """The steps that turn raw transactions into warehouse rows."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallymill import rules, schemas
-from tallymill.functions.dates import date_layout, day_in_layout, iso_day
+from tallymill.functions.dates import DATE_LAYOUTS, date_layout, day_in_layout, iso_day
 from tallymill.functions.predicates import has_status, has_valid_amount, is_loadable
 from tallymill.functions.text import folded, standard_currency, standard_name, strip
 from tallymill.operators.dedup import first_per_key
 
+ISO_LAYOUT, ANY_LAYOUT = "yyyy-MM-dd", "any"
+
+
+@dataclass(frozen=True)
+class DateRule:
+    """How the text in ``date`` is read: in one of ``DATE_LAYOUTS``, or in any of them.
+
+    Other text becomes null or, if ``strict``, fails the job.
+    """
+
+    layout: str = ISO_LAYOUT
+    strict: bool = False
+
+    def __post_init__(self) -> None:
+        if self.layout not in (*DATE_LAYOUTS, ANY_LAYOUT):
+            raise ValueError(f"unknown date layout: {self.layout}")
+
+    def day(self) -> Column:
+        """The day that ``date`` names, or null."""
+        if self.layout == ISO_LAYOUT:
+            return iso_day("date")
+        text = strip("date")
+        found = date_layout(text)
+        wanted = found if self.layout == ANY_LAYOUT else F.when(found == self.layout, self.layout)
+        return day_in_layout(text, wanted)
+
+    def is_unreadable(self) -> Column:
+        """Whether ``date`` is given but names no day."""
+        return F.col("date").isNotNull() & self.day().isNull()
+
 
 def keep_positive_amounts(rows: DataFrame) -> DataFrame:
     """Drop rows whose amount is null, zero or negative."""
@@ -44,12 +75,12 @@ def standardize_status(rows: DataFrame) -> DataFrame:
     return rows.withColumn("status", folded("status"))
 
 
-def parse_iso_dates(rows: DataFrame, strict: bool = False) -> DataFrame:
-    """Read ``date`` as an ISO day. Other text becomes null or, if ``strict``, fails the job."""
-    day = iso_day("date")
-    if strict:
-        complaint = F.raise_error(F.concat(F.lit("not a yyyy-MM-dd date: "), "date"))
-        day = F.when(F.col("date").isNotNull() & day.isNull(), complaint).otherwise(day)
+def read_dates(rows: DataFrame, rule: DateRule = DateRule()) -> DataFrame:
+    """Replace the text in ``date`` by the day that it names under ``rule``."""
+    day = rule.day()
+    if rule.strict:
+        complaint = F.raise_error(F.concat(F.lit(f"not a date ({rule.layout}): "), "date"))
+        day = F.when(rule.is_unreadable(), complaint).otherwise(day)
     return rows.withColumn("date", day)
 
 
@@ -106,6 +137,7 @@ def to_warehouse_rows(
     loadable: DataFrame,
     threshold: Decimal = rules.LARGE_AMOUNT,
     processed_at: datetime | None = None,
+    dates: DateRule = DateRule(),
 ) -> DataFrame:
     """Fill, standardize and enrich rows that passed the filters. Unknown columns pass through."""
     return (
@@ -113,7 +145,7 @@ def to_warehouse_rows(
         .transform(standardize_names)
         .transform(standardize_currency)
         .withColumn("status", F.lit(rules.COMPLETED))
-        .transform(parse_iso_dates)
+        .transform(read_dates, dates)
         .transform(enrich, threshold)
         .transform(stamp, processed_at)
     )
@@ -123,9 +155,11 @@ def clean_first_copies(
     firsts: DataFrame,
     threshold: Decimal = rules.LARGE_AMOUNT,
     processed_at: datetime | None = None,
+    dates: DateRule = DateRule(),
 ) -> DataFrame:
     """All of cleaning that comes after deduplication."""
-    return to_warehouse_rows(keep_completed(keep_positive_amounts(firsts)), threshold, processed_at)
+    loadable = keep_completed(keep_positive_amounts(firsts))
+    return to_warehouse_rows(loadable, threshold, processed_at, dates)
 
 
 def clean(
@@ -133,15 +167,22 @@ def clean(
     order: Sequence[str] = ("ingest_seq",),
     threshold: Decimal = rules.LARGE_AMOUNT,
     processed_at: datetime | None = None,
+    dates: DateRule = DateRule(),
+    steps: Observation | None = None,
 ) -> DataFrame:
     """Warehouse rows from raw ones, in one shuffle.
 
     The first copy of an id in ``order`` decides. Filters come afterwards, so a later valid copy
-    does not rescue a payment whose first was pending or invalid.
+    does not rescue a payment whose first was pending or invalid. ``steps`` receives how many first
+    copies meet each of ``step_conditions``, and how many of those kept end up ``undated``.
     """
     schemas.require_columns(raw, [*schemas.PAYMENT.names, *order])
-    cleaned = clean_first_copies(first_per_key(raw, order=order), threshold, processed_at)
-    return schemas.conform(cleaned, schemas.FACT)
+    firsts = first_per_key(raw, order=order)
+    if steps is not None:
+        counted = step_conditions(threshold) | {"undated": dates.is_unreadable() & is_loadable()}
+        counts = (F.count_if(name).alias(name) for name in counted)
+        firsts = firsts.withColumns(counted).observe(steps, *counts)
+    return schemas.conform(clean_first_copies(firsts, threshold, processed_at, dates), schemas.FACT)
 
 
 def step_conditions(threshold: Decimal = rules.LARGE_AMOUNT) -> dict[str, Column]:

@@ -1,11 +1,14 @@
 """From the lines of delivered CSV files to typed records, each file by its own header.
 
-``describe_headers`` turns a header line into a layout, and ``parse_records`` applies a layout to
-the lines of its file. The remaining functions sort and count the parsed lines.
+``split_lines`` cuts lines into fields, ``describe_headers`` turns a header line into a layout, and
+``parse_records`` applies a layout to the lines of its file. The remaining functions sort and count
+the parsed lines.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +21,14 @@ from tallymill.runtime.scratch import materialize
 FILE = ("run_date", "file_name")
 
 # What becomes of a line.
-HEADER, EMPTY, LANDED, REFUSED_FILE = "header", "empty", "landed", "refused_file"
+HEADER, EMPTY, LANDED = "header", "empty", "landed"
+REFUSED_FILE, EMPTY_FILE, HIDDEN_FILE = REFUSALS = ("refused_file", "empty_file", "hidden_file")
 BROKEN_QUOTING, SURPLUS_FIELDS = MALFORMED = ("broken_quoting", "surplus_fields")
 
 QUARANTINE = schemas.layout(
     schemas.DELIVERED_LINES, verdict=schemas.TEXT, missing_required=schemas.TEXT
 )
+PARSED = schemas.layout(QUARANTINE, schemas.PAYMENT)
 FILE_STATISTICS = schemas.layout(
     schemas.subset(schemas.LINE_ADDRESS, *FILE),
     accepted=schemas.BOOLEAN,
@@ -46,7 +51,7 @@ class Intake:
     @staticmethod
     def aggregates() -> list[Column]:
         """The aggregates over parsed lines that give these fields."""
-        is_refusal = _is(REFUSED_FILE) & (F.col("line_no") == 1)
+        is_refusal = _is(*REFUSALS) & (F.col("line_no") == 1)
         lacking = F.collect_set(F.when(is_refusal, F.col("missing_required")))
         return [
             *_line_counts(),
@@ -74,6 +79,23 @@ def check_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Replace ``line_text`` by its ``fields`` and their ``field_count``, 0 for an empty line.
+
+    Both are null if the quoting is broken, and only then is the text kept. It is also set apart as
+    ``heading`` if it holds any required name, so that headers can be found without reading records.
+    """
+    line = F.col("line_text")
+    has_a_name = reduce(or_, (line.contains(name) for name in schemas.REQUIRED_COLUMNS))
+    return lines.withColumn("fields", split_record(line)).withColumns(
+        {
+            "field_count": F.when(line == "", 0).otherwise(F.array_size("fields")),
+            "heading": F.when(has_a_name, line),
+            "line_text": F.when(F.col("fields").isNull(), line),
+        }
+    )
+
+
 def describe_headers(headers: DataFrame) -> DataFrame:
     """Replace each header's ``line_text`` by its layout.
 
@@ -86,36 +108,37 @@ def describe_headers(headers: DataFrame) -> DataFrame:
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
-    """Give lines that carry their file's layout a ``verdict`` and the nine typed fields.
+    """Give split, numbered lines that carry their file's layout a ``verdict`` and the nine fields.
 
     A file that lacks a required column is refused whole. Elsewhere, lines with broken quoting or
     surplus fields are set aside and short ones are padded with nulls. Only the lines that do not
-    land keep their ``line_text``.
+    land have a ``line_text``.
     """
+    count = F.col("field_count")
     verdict = (
         F.when(F.col("missing_required") != "", REFUSED_FILE)
-        .when(F.col("line_text") == "", EMPTY)
-        .when(F.col("fields").isNull(), BROKEN_QUOTING)
-        .when(F.size("fields") > F.col("width"), SURPLUS_FIELDS)
+        .when(F.col("line_no") == 1, HEADER)
+        .when(count == 0, EMPTY)
+        .when(count.isNull(), BROKEN_QUOTING)
+        .when(count > F.col("width"), SURPLUS_FIELDS)
         .otherwise(LANDED)
     )
-    names = schemas.PAYMENT.names
+    names, text = schemas.PAYMENT.names, F.coalesce("line_text", F.array_join("fields", ","))
     return (
-        lines.withColumn("fields", split_record(F.col("line_text")))
-        .withColumn("verdict", verdict)
+        lines.withColumn("verdict", verdict)
         .withColumns({name: F.expr(f"get(fields, places[{i}])") for i, name in enumerate(names)})
         .withColumns({name: unquote(F.col(name)) for name in names})
         .withColumns(without_null_tokens(names))
         .withColumns({name: parse_money(F.col(name)) for name in ("amount", "fee_amount")})
-        .withColumn("line_text", F.when(~_is(LANDED), F.col("line_text")))
-        .drop("fields", "places", "width")
+        .withColumn("line_text", F.when(~_is(LANDED), text))
+        .select(*PARSED.names)
     )
 
 
-def mark_headers(parsed: DataFrame) -> DataFrame:
-    """Once lines are numbered, tell the header of an accepted file from its records."""
-    is_header = _is(LANDED) & (F.col("line_no") == 1)
-    return parsed.withColumn("verdict", F.when(is_header, HEADER).otherwise(F.col("verdict")))
+def refuse_unread(files: DataFrame) -> DataFrame:
+    """Turn files that yield no line, being empty unless ``is_hidden``, into a refused first line."""
+    verdict = F.when(F.col("is_hidden"), HIDDEN_FILE).otherwise(EMPTY_FILE)
+    return files.select(*FILE, F.lit(1).cast("long").alias("line_no"), verdict.alias("verdict"))
 
 
 def landed_records(parsed: DataFrame) -> DataFrame:
@@ -125,13 +148,13 @@ def landed_records(parsed: DataFrame) -> DataFrame:
 
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
     """All lines of refused files, and the malformed lines of the others, as they came."""
-    return parsed.where(_is(REFUSED_FILE, *MALFORMED)).select(*QUARANTINE.names)
+    return parsed.where(_is(*REFUSALS, *MALFORMED)).select(*QUARANTINE.names)
 
 
 def file_statistics(parsed: DataFrame) -> DataFrame:
     """One row per file: whether it was accepted, and what was landed and set aside."""
     return parsed.groupBy(*FILE).agg(
-        F.bool_and(~_is(REFUSED_FILE)).alias("accepted"),
+        F.bool_and(~_is(*REFUSALS)).alias("accepted"),
         *_line_counts(),
         total_or_zero("amount", _is(LANDED)).alias("landed_amount"),
     )

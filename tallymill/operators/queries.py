@@ -49,7 +49,7 @@ def normalize_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row's business day, null unless it is written as an ISO day."""
-    return cleaning.parse_iso_dates(_raw_fields(spark, data_dir, "date"))
+    return cleaning.read_dates(_raw_fields(spark, data_dir, "date"))
 
 
 def standardize_formats(spark: SparkSession, data_dir: str) -> DataFrame:

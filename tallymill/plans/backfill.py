@@ -1,16 +1,19 @@
 """Take a range of daily folders all the way into the warehouse, resuming after any stop."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from tallymill.plans.daily_batch import run_daily_batch
-from tallymill.plans.daily_load import progress_note, run_daily_load
+from tallymill.plans.daily_load import FAILED, RUN_ERRORS, progress_note, run_daily_load
 from tallymill.plans.folders import Folders
 from tallymill.plans.report import run_reports
 from tallymill.sources.run_folders import list_runs
 from tallymill.sources.warehouse import fact_table
 
+log = logging.getLogger(__name__)
+
 WAITING, WRITTEN = "waiting", "written"
 
 # Runs that share their Spark jobs. It is also the most work that a stop can undo.
@@ -26,11 +29,14 @@ def run_backfill(
 ) -> dict[date, str]:
     """Clean and load every delivered run from ``first`` through ``last``, then export reports.
 
-    Returns each run's state: waiting, written, loaded or rejected. States are kept with the
+    Returns each run's state: waiting, written, loaded, rejected or failed. States are kept with the
     warehouse and change together with its rows, so a job that is started again neither skips nor
     repeats a run. That is also why off-date rows are safe to accept here. Batches are cleaned
-    several at a time and loaded in date order. A rejected run is not tried again; once its files
-    are corrected, run its daily batch and load.
+    several at a time and loaded in date order.
+
+    A run that ends in an error has failed. Later runs go ahead, and the next start tries it again;
+    like any late load, it then replaces what those runs brought for its date. A rejected run is not
+    tried again; once its files are corrected, run its daily batch and load.
 
     With ``pause_before_load``, the job stops once that run's batch is written, to let it be seen.
     """
@@ -42,15 +48,27 @@ def run_backfill(
         return {day: notes.get(progress_note(day), WAITING) for day in days}
 
     before = states()
-    due = [d for d in days if before[d] in (WAITING, WRITTEN) and d <= (pause_before_load or last)]
+    open_days = (day for day in days if before[day] in (WAITING, WRITTEN, FAILED))
+    due = [day for day in open_days if day <= (pause_before_load or last)]
     for start in range(0, len(due), _RUNS_PER_WAVE):
         wave = due[start : start + _RUNS_PER_WAVE]
-        unwritten = [day for day in wave if before[day] == WAITING]
-        run_daily_batch(spark, folders, *unwritten)
-        table.record({progress_note(day): WRITTEN for day in unwritten})
-        ready = (day for day in wave if day != pause_before_load)
+        cleaned = _clean(spark, folders, [day for day in wave if before[day] != WRITTEN])
+        table.record({progress_note(day): state for day, state in cleaned.items()})
+        ready = (day for day in wave if day != pause_before_load and cleaned.get(day) != FAILED)
         run_daily_load(spark, folders, *ready, allow_off_date=True)
 
     if pause_before_load is None:
         run_reports(spark, folders, max(days, default=None))
     return states()
+
+
+def _clean(spark: SparkSession, folders: Folders, days: list[date]) -> dict[date, str]:
+    """Write the batches of ``days`` together, or else one by one; return each one's new state."""
+    try:
+        run_daily_batch(spark, folders, *days)
+    except RUN_ERRORS:
+        if len(days) > 1:
+            return {day: _clean(spark, folders, [day])[day] for day in days}
+        log.exception("the run of %s failed", days[0])
+        return {days[0]: FAILED}
+    return dict.fromkeys(days, WRITTEN)

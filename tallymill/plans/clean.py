@@ -1,35 +1,33 @@
 """The cleaning stage: from the landed raw table to the staging data."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import rules, schemas
-from tallymill.operators.cleaning import step_conditions, to_warehouse_rows
+from tallymill.operators.cleaning import DateRule, clean
 from tallymill.plans.folders import Folders
-from tallymill.sources.stage_files import POSITION, Format, read_in_order
+from tallymill.sources.stage_files import POSITION, Format, TextOptions, read_in_order
 
 log = logging.getLogger(__name__)
 
-# What a kept row needs besides its id. Its status is known to be "completed".
-_CARRIED = [name for name in schemas.PAYMENT.names if name not in ("transaction_id", "status")]
-
 
 @dataclass(frozen=True)
 class CleaningCounts:
     """The rows read, dropped at each step, kept, and marked on the way."""
 
-    rows_read: int
-    duplicates: int
-    invalid_amounts: int
-    not_completed: int
-    clean_rows: int
-    imputed: int
-    flagged: int
+    rows_read: int = 0
+    duplicates: int = 0
+    invalid_amounts: int = 0
+    not_completed: int = 0
+    clean_rows: int = 0
+    imputed: int = 0
+    flagged: int = 0
+    unreadable_dates: int = 0
+    """The clean rows whose date was given but has become null."""
 
 
 def run_clean(
@@ -38,49 +36,36 @@ def run_clean(
     raw_format: Format = Format.CSV,
     staging_format: Format = Format.CSV,
     threshold: Decimal = rules.LARGE_AMOUNT,
-    null_tokens: Sequence[str] = (),
+    text: TextOptions = TextOptions(),
+    dates: DateRule = DateRule(),
 ) -> CleaningCounts:
     """Validate and clean the raw table, and overwrite the staging data with the result.
 
-    The rows are those of ``cleaning.clean``. The table is read once: the steps are counted while
-    the result is written, in the last stage of the job, where a retried task is not counted twice.
-    ``null_tokens`` are texts to take as missing, for a file that did not come through the extract.
+    The table is read once, and the steps are counted on the way. If a lost executor makes Spark
+    read a part again, ``rows_read`` and ``duplicates`` count it again; the rows are not affected.
     """
     raw = read_in_order(
-        spark, folders.raw, raw_format, schemas.PAYMENT, schemas.OPTIONAL_COLUMNS, null_tokens
-    )
-    steps = Observation()
-    ids = _judge_ids(raw, threshold).observe(
-        steps,
-        F.coalesce(F.sum("copies"), F.lit(0)).alias("read"),
-        *(F.count_if(name).alias(name) for name in step_conditions()),
+        spark, folders.raw, raw_format, schemas.PAYMENT, schemas.OPTIONAL_COLUMNS, text
     )
-    cleaned = to_warehouse_rows(ids.where("completed").select("transaction_id", "row.*"), threshold)
-    staging_format.write(schemas.conform(cleaned, schemas.FACT), folders.staging)
+    read, steps = Observation(), Observation()
+    counted = raw.observe(read, F.count("*").alias("rows"))
+    cleaned = clean(counted, [POSITION], threshold, dates=dates, steps=steps)
+    staging_format.write(cleaned, folders.staging)
 
     passed = steps.get
+    # Without any row, Spark drops the part of the plan that counts what is read.
+    rows_read = read.get["rows"] if passed["unique"] else 0
     counts = CleaningCounts(
-        rows_read=passed["read"],
-        duplicates=passed["read"] - passed["unique"],
+        rows_read=rows_read,
+        duplicates=rows_read - passed["unique"],
         invalid_amounts=passed["unique"] - passed["valid"],
         not_completed=passed["valid"] - passed["completed"],
         clean_rows=passed["completed"],
         imputed=passed["imputed"],
         flagged=passed["flagged"],
+        unreadable_dates=passed["undated"],
     )
+    if counts.unreadable_dates:
+        log.warning("%d dates are not written as %s", counts.unreadable_dates, dates.layout)
     log.info("cleaned into %s: %s", folders.staging, counts)
     return counts
-
-
-def _judge_ids(raw: DataFrame, threshold: Decimal) -> DataFrame:
-    """Per id: its number of ``copies``, the steps that the first passes, and that ``row``.
-
-    A row that cannot be kept crosses the shuffle without its fields.
-    """
-    conditions = step_conditions(threshold)
-    row = F.when(F.col("completed"), F.struct(*_CARRIED)).alias("row")
-    judged = raw.withColumns(conditions).withColumn("verdict", F.struct(*conditions, row))
-    ids = judged.groupBy("transaction_id").agg(
-        F.count("*").alias("copies"), F.min_by("verdict", POSITION).alias("first")
-    )
-    return ids.select("transaction_id", "copies", "first.*")

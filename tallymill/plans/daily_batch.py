@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tallymill import rules
-from tallymill.operators.cleaning import clean_first_copies
+from tallymill.operators.cleaning import DateRule, clean_first_copies
 from tallymill.operators.dedup import first_per_key
 from tallymill.operators.deliveries import Intake, landed_records, quarantined_lines
 from tallymill.plans.extract import warn_of_refusals
@@ -32,7 +32,11 @@ class BatchCounts:
 
 
 def run_daily_batch(
-    spark: SparkSession, folders: Folders, *run_dates: date, threshold: Decimal = rules.LARGE_AMOUNT
+    spark: SparkSession,
+    folders: Folders,
+    *run_dates: date,
+    threshold: Decimal = rules.LARGE_AMOUNT,
+    dates: DateRule = DateRule(),
 ) -> list[BatchCounts]:
     """Overwrite the processed folder of each run date, and no other, with its clean rows.
 
@@ -49,7 +53,7 @@ def run_daily_batch(
         firsts = first_per_key(
             landed_records(parsed), ["run_date", "transaction_id"], ["file_name", "line_no"]
         )
-        clean, held = clean_first_copies(firsts, threshold), quarantined_lines(parsed)
+        clean, held = clean_first_copies(firsts, threshold, dates=dates), quarantined_lines(parsed)
         tallies, *_ = in_parallel(
             spark,
             parsed.groupBy("run_date").agg(*Intake.aggregates()).collect,

@@ -5,7 +5,10 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +19,14 @@ from tallymill.runtime.parallel import in_parallel
 from tallymill.sources.published import PublishedTable
 from tallymill.sources.run_folders import stage_runs
 from tallymill.sources.tables import small_table
-from tallymill.sources.warehouse import fact_table
+from tallymill.sources.warehouse import fact_table, partitions_of
 
 log = logging.getLogger(__name__)
 
-LOADED, REJECTED = "loaded", "rejected"
+LOADED, REJECTED, FAILED = "loaded", "rejected", "failed"
+
+# What a run whose files are missing or unreadable ends with.
+RUN_ERRORS = (PySparkException, Py4JJavaError, OSError)
 
 _LOG = schemas.layout(
     run_date=schemas.DATE,
@@ -67,19 +73,27 @@ def run_daily_load(
 
     A batch with a value too wide for its column is rejected and changes nothing. So, unless
     ``allow_off_date``, is one with rows of another or no date, since each rerun would append those
-    once more. The other runs go ahead. They share one rewrite of the files that hold their dates,
-    which is published together with a note of every run's outcome, or not at all.
+    once more. The other runs go ahead. They share one rewrite of the folders that hold their dates,
+    which is published together with a note of every run's outcome, or not at all. No other
+    partition is opened.
+
+    If that ends in an error, the runs are loaded one by one. A run that cannot be loaded on its own
+    either is noted as failed and changes nothing.
     """
     days = sorted(set(run_dates))
-    batches = stage_runs(spark, folders.processed, days)
     table = fact_table(spark, folders.warehouse).create_if_absent()
-    records = _judge_runs(batches, table.read(), days, allow_off_date)
-
-    notes = {progress_note(record.run_date): record.outcome for record in records}
-    if accepted := [record.run_date for record in records if record.outcome == LOADED]:
-        table.replace_where(is_dated_on(accepted), outlasting_rows(batches, accepted), notes=notes)
-    else:
-        table.record(notes)
+    before = table.current()
+    try:
+        records = _load_together(table, folders, days, allow_off_date)
+    except RUN_ERRORS:
+        if table.current().number != before.number:
+            raise
+        if len(days) != 1:
+            load = partial(run_daily_load, spark, folders, allow_off_date=allow_off_date)
+            return [record for day in days for record in load(day)]
+        log.exception("the run of %s failed", days[0])
+        table.record({progress_note(days[0]): FAILED})
+        return [LoadRecord(days[0], 0, 0, 0, FAILED, 0, before.row_count())]
     for record in records:
         log.log(logging.INFO if record.outcome == LOADED else logging.WARNING, "%s", record)
     return records
@@ -103,8 +117,22 @@ def load_log(spark: SparkSession, folders: Folders) -> PublishedTable:
     return PublishedTable(spark, folders.load_log, _LOG, cluster_by=("run_date",))
 
 
+def _load_together(
+    table: PublishedTable, folders: Folders, days: Sequence[date], allow_off_date: bool
+) -> list[LoadRecord]:
+    batches = stage_runs(table.spark, folders.processed, days)
+    records = _judge_runs(batches, table, days, allow_off_date)
+    notes = {progress_note(record.run_date): record.outcome for record in records}
+    if accepted := [record.run_date for record in records if record.outcome == LOADED]:
+        rows = outlasting_rows(batches, accepted)
+        table.replace_where(is_dated_on(accepted), rows, notes=notes, only=partitions_of(accepted))
+    else:
+        table.record(notes)
+    return records
+
+
 def _judge_runs(
-    batches: DataFrame, stored: DataFrame, days: Sequence[date], allow_off_date: bool
+    batches: DataFrame, table: PublishedTable, days: Sequence[date], allow_off_date: bool
 ) -> list[LoadRecord]:
     """Accept or reject each run, and follow the table's row counts through the accepted ones.
 
@@ -112,12 +140,14 @@ def _judge_runs(
     """
     counted_day = F.when(is_dated_on(days), F.col("date"))
     by_run = batches.groupBy("run_date", counted_day)
+    stored = table.read(partitions_of(days)).where(is_dated_on(days))
     stored_counts, batch_counts = in_parallel(
-        stored.sparkSession,
-        stored.groupBy(counted_day).count().collect,
+        table.spark,
+        stored.groupBy("date").count().collect,
         by_run.agg(F.count("*"), F.count_if(schemas.is_too_wide())).collect,
     )
     held = Counter(dict(stored_counts))
+    held[None] = table.current().row_count() - held.total()
     sent = {day: _Batch() for day in days}
     for run_date, day, rows, wide_rows in batch_counts:
         sent[run_date].rows[day] = rows

@@ -4,15 +4,16 @@ from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallymill import rules, schemas
+from tallymill.operators.cleaning import DateRule
 from tallymill.plans.clean import run_clean
 from tallymill.plans.extract import land
 from tallymill.plans.folders import Folders
 from tallymill.plans.load import load_batch
 from tallymill.plans.report import Reports, run_reports
-from tallymill.sources.stage_files import Format
+from tallymill.sources.stage_files import Format, TextOptions
 
 
 @dataclass(frozen=True)
@@ -31,15 +32,29 @@ def run_all_stages(
     run_date: date | None = None,
     threshold: Decimal = rules.LARGE_AMOUNT,
     hand_over: Format = Format.CSV,
+    dates: DateRule = DateRule(),
 ) -> RunSummary:
     """Land, clean, upsert and report on ``raw``.
 
     A stage that fails raises, so the later ones do not run. Each stage reads what the one before
     stored in the format ``hand_over``, so a failed run can be picked up there or be run again.
     """
-    spark = raw.sparkSession
-    raw_rows = land(raw, folders, hand_over)
-    cleaning = run_clean(spark, folders, hand_over, hand_over, threshold)
+    land(raw, folders, hand_over)
+    return run_from_raw(raw.sparkSession, folders, hand_over, run_date, threshold, hand_over, dates)
+
+
+def run_from_raw(
+    spark: SparkSession,
+    folders: Folders,
+    raw_format: Format = Format.CSV,
+    run_date: date | None = None,
+    threshold: Decimal = rules.LARGE_AMOUNT,
+    hand_over: Format = Format.CSV,
+    dates: DateRule = DateRule(),
+    text: TextOptions = TextOptions(),
+) -> RunSummary:
+    """The stages after the first, on the table that an extract landed or on files of one's own."""
+    cleaning = run_clean(spark, folders, raw_format, hand_over, threshold, text, dates)
     warehouse_rows = load_batch(hand_over.read(spark, folders.staging, schemas.FACT), folders)
     reports = run_reports(spark, folders, run_date)
-    return RunSummary(raw_rows, cleaning.clean_rows, warehouse_rows, reports)
+    return RunSummary(cleaning.rows_read, cleaning.clean_rows, warehouse_rows, reports)

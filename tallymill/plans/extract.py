@@ -24,13 +24,14 @@ def run_extract(spark: SparkSession, folders: Folders, raw_format: Format = Form
     """Read every delivery, overwrite the raw table with its records and quarantine the rest."""
     with scratch_scope(spark):
         parsed = read_deliveries(spark, folders.landing)
-        counts, *_ = in_parallel(
+        counts = Observation()
+        records = landed_records(parsed.observe(counts, *Intake.aggregates()))
+        in_parallel(
             spark,
-            parsed.agg(*Intake.aggregates()).first,
-            partial(raw_format.write, landed_records(parsed), folders.raw),
+            partial(raw_format.write, records, folders.raw),
             partial(Format.PARQUET.write, quarantined_lines(parsed), folders.quarantine),
         )
-    intake = Intake(*counts)
+    intake = Intake(**counts.get)
     warn_of_refusals(intake, folders.quarantine)
     log.info("extracted into %s: %s", folders.raw, intake)
     return intake
@@ -56,6 +57,8 @@ def land(raw: DataFrame, folders: Folders, raw_format: Format = Format.CSV) -> i
 
 
 def warn_of_refusals(intake: Intake, quarantine: str) -> None:
-    """Log every set of required columns that refused files were without."""
+    """Log that files were refused, and every set of required columns that they were without."""
+    if intake.refused_files:
+        log.warning("refused %d files; see %s", intake.refused_files, quarantine)
     for names in intake.lacking:
         log.warning("refused files that lack %s; see %s", names, quarantine)

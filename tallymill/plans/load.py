@@ -8,19 +8,24 @@ from pyspark.sql import functions as F
 from tallymill import schemas
 from tallymill.operators.dedup import first_per_key
 from tallymill.plans.folders import Folders
-from tallymill.sources.stage_files import POSITION, Format, read_in_order
+from tallymill.sources.stage_files import POSITION, Format, TextOptions, read_in_order
 from tallymill.sources.warehouse import fact_table
 
 log = logging.getLogger(__name__)
 
 
-def run_load(spark: SparkSession, folders: Folders, staging_format: Format = Format.CSV) -> int:
+def run_load(
+    spark: SparkSession,
+    folders: Folders,
+    staging_format: Format = Format.CSV,
+    text: TextOptions = TextOptions(),
+) -> int:
     """Merge the staged rows, the last of each id winning, and return the table's row count.
 
     Values are taken as staged. Loading the same data again changes nothing, and a load that
     fails leaves the table as it was.
     """
-    staged = read_in_order(spark, folders.staging, staging_format, schemas.FACT)
+    staged = read_in_order(spark, folders.staging, staging_format, schemas.FACT, text=text)
     return load_batch(first_per_key(staged, order=[F.desc(POSITION)]), folders)
 
 
@@ -28,6 +33,6 @@ def load_batch(batch: DataFrame, folders: Folders) -> int:
     """Merge a batch that has one row per id already, and return the table's row count."""
     table = fact_table(batch.sparkSession, folders.warehouse).create_if_absent()
     replaced = table.upsert(batch, schemas.FACT_KEY)
-    rows = table.read().count()
+    rows = table.current().row_count()
     log.info("loaded %s: %d rows replaced, %d in the table", folders.warehouse, replaced, rows)
     return rows

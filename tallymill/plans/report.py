@@ -5,16 +5,17 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill import rules, schemas
+from tallymill.functions.money import mean_amount, total_or_zero
 from tallymill.plans.folders import Folders
 from tallymill.reports import summaries
 from tallymill.runtime.parallel import in_parallel
 from tallymill.runtime.scratch import materialize
+from tallymill.sources import line_numbers
 from tallymill.sources.csv_tables import read_csv, write_csv
-from tallymill.sources.line_numbers import number_lines, with_file_block, with_scan_order
 from tallymill.sources.warehouse import fact_table
 
 log = logging.getLogger(__name__)
@@ -48,7 +49,8 @@ def run_reports(
     """Overwrite ``<report>_<run date>`` for each report; the date is today's unless given.
 
     All reports describe the same version of the table, even if a load runs meanwhile. A long
-    report is several files, whose names sort in report order.
+    report is several files, whose names sort in report order. The executive summary is added up
+    from the reports as they are written, so it names no merchant if ``top_n`` is 0.
     """
     fact = fact_table(spark, folders.warehouse).existing().read()
     reports = {
@@ -58,11 +60,13 @@ def run_reports(
     }
     day = run_date or date.today()
     paths = {name: f"{folders.reports}/{name}_{day.isoformat()}" for name in reports}
-    writes = [partial(write_csv, rows, paths[name]) for name, rows in reports.items()]
-    headline, *_ = in_parallel(spark, summaries.headline_figures(fact).first, *writes)
-    log.info("exported reports to %s: %s", folders.reports, headline.asDict())
+    sums = {name: Observation() for name in reports}
+    watched = (rows.observe(sums[name], *_headline(name)) for name, rows in reports.items())
+    in_parallel(spark, *(partial(write_csv, *export) for export in zip(watched, paths.values())))
+    headline = {figure: value for part in sums.values() for figure, value in part.get.items()}
+    log.info("exported reports to %s: %s", folders.reports, headline)
     exports = {name: read_csv(spark, paths[name], rows.schema) for name, rows in reports.items()}
-    return Reports(exports, headline.asDict())
+    return Reports(exports, headline)
 
 
 def exported_lines(reports: Reports) -> DataFrame:
@@ -75,7 +79,21 @@ def exported_lines(reports: Reports) -> DataFrame:
             F.expr(count).alias("transaction_count"),
             F.col(volume).cast(schemas.MONEY_TOTAL).alias("total_volume"),
         )
-        lines = with_file_block(export).withColumns({"report": F.lit(name), "line": line})
-        scans.append(with_scan_order(lines.drop(*export.columns)))
+        lines = line_numbers.with_scan_order(line_numbers.with_file_block(export))
+        scans.append(lines.withColumns({"report": F.lit(name), "line": line}).drop(*export.columns))
     scanned = materialize(reduce(DataFrame.unionByName, scans))
-    return number_lines(scanned, ["report"]).select("report", "line_no", "line.*")
+    blocks = line_numbers.summarize_blocks(scanned, "report")
+    numbered = line_numbers.number_lines(scanned.drop("report"), blocks, ["report"])
+    return numbered.select("report", "line_no", "line.*")
+
+
+def _headline(report: str) -> list[Column]:
+    """The figures of the executive summary that follow from the lines of ``report``."""
+    if report == RISK_REPORT:
+        return [F.count("*").alias("flagged_count")]
+    if report == MERCHANT_REPORT:
+        top = F.min(F.struct(-F.col("total_volume"), "merchant"))["merchant"]
+        return [top.alias("top_merchant"), F.max("total_volume").alias("top_merchant_volume")]
+    count, volume = F.coalesce(F.sum("transaction_count"), F.lit(0)), total_or_zero("total_volume")
+    mean = mean_amount(volume, F.greatest(count, F.lit(1))).alias("avg_transaction")
+    return [count.alias("transaction_count"), volume.alias("total_volume"), mean]

@@ -1,7 +1,7 @@
 """Intermediate results on shared storage, where they outlive the loss of any executor.
 
-Everything lies in folders with random names that this module makes below the session's
-``spark.checkpoint.dir``. These folders are the only thing the library ever removes.
+Everything lies in folders with random names that this module makes, below the session's
+``spark.checkpoint.dir`` or beside an output. They are the only thing the library ever removes.
 """
 
 import tempfile
@@ -54,6 +54,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _remove(spark, folder)
 
 
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden folder in ``parent``, to write what is then moved into place, or else dropped."""
+    folder = f"{parent}/_draft-{uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        _remove(spark, folder)
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into scratch Parquet and return a scan of it.
 

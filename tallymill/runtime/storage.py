@@ -1,11 +1,21 @@
 """Small operations on any file system that Spark can reach (HDFS, object stores, local)."""
 
+from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or a folder inside a folder."""
+
+    name: str
+    uri: str
+    is_folder: bool
+    size: int
+
+
 def resolve(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` that serves ``path``, and the path as a Hadoop ``Path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -18,6 +28,18 @@ def plain_path(uri: str) -> str:
     return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names the absolute form of ``path`` has."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).depth()
+
+
 def file_size(spark: SparkSession, path: str) -> int:
     """The length of a file in bytes."""
     system, location = resolve(spark, path)
@@ -32,6 +54,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def list_entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """What lies directly inside ``folder``."""
+    system, location = resolve(spark, folder)
+    entries = []
+    for status in system.listStatus(location):
+        uri = status.getPath().toUri().toString()
+        name = unquote(uri.rpartition("/")[2])
+        entries.append(Entry(name, uri, status.isDirectory(), status.getLen()))
+    return entries
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or a folder within its file system; raise if the new name is taken."""
+    (system, source), (_, target) = resolve(spark, path), resolve(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
     system, location = resolve(spark, path)

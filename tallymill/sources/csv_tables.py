@@ -1,22 +1,26 @@
 """The CSV tables that stages hand to each other and to people.
 
-What ``write_csv`` writes, ``read_csv`` gives back unchanged: padding, quotes, line breaks,
-microseconds, and the difference between null (nothing) and empty text (``""``).
+What ``write_csv`` writes, ``read_csv`` gives back unchanged: padding, quotes, line breaks, any
+character, microseconds, and the difference between null (nothing) and empty text (``""``).
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallymill.runtime import storage
+
 # A file that may hold quoted line breaks is read by one task, so files are kept short.
 ROWS_PER_FILE = 1_000_000
 
-# A noncharacter, for the two CSV options that cannot be switched off in any other way.
-_UNUSED = "\uffff"
+# An empty file that marks a folder of such short files.
+_SHORT_FILES = "_MULTI_LINE"
 
 _DIALECT = {
     "header": True,
     "escape": '"',
-    "charToEscapeQuoteEscaping": _UNUSED,
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
@@ -30,14 +34,27 @@ def write_csv(rows: DataFrame, path: str) -> None:
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         maxRecordsPerFile=ROWS_PER_FILE,
     ).csv(path, mode="overwrite")
+    storage.create_text(rows.sparkSession, f"{path}/{_SHORT_FILES}", "")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False
+) -> DataFrame:
     """Scan CSV files whose header is that of ``schema``; without one, scan every column as text.
 
-    Types are never inferred, which would take a pass of its own and turn the id ``001`` into 1.
-    A file with another header fails the scan rather than filling the wrong columns.
+    Many tasks share a large file, and a line break inside quotes fails the scan. With
+    ``multi_line``, and for what ``write_csv`` wrote, such breaks are kept and one task reads each
+    file. Types are never inferred, which would take a pass of its own and turn the id ``001`` into
+    1. A file with another header fails the scan rather than filling the wrong columns.
     """
+    multi_line = multi_line or storage.exists(spark, f"{path}/{_SHORT_FILES}")
     return spark.read.options(
-        **_DIALECT, multiLine=True, nullValue=_UNUSED, enforceSchema=False, mode="FAILFAST"
+        **_DIALECT,
+        multiLine=multi_line,
+        # A record that a line break has cut in two shows only if all its fields are counted.
+        columnPruning=multi_line,
+        # Some text has to be named here, or else "" is read as null. No file can hold this one.
+        nullValue=uuid4().hex,
+        enforceSchema=False,
+        mode="FAILFAST",
     ).csv(path, schema)

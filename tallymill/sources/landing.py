@@ -1,35 +1,50 @@
 """The landing area, where senders drop CSV files: ``<root>/<run date>/<file name>``.
 
-A large delivery may be a folder of part files in place of one file; its lines are those of the
-parts in order, with one header at the very start. Either level may be named Hive-style
-(``run_date=...``, ``file_name=...``). Files are scanned as text, so that many tasks share one.
+Every file is a delivery with a header of its own, in a sub-folder too, where its name includes the
+sub-folder's. The one exception is a folder called ``file_name=<name>``, which is a large delivery in
+parts: its lines are those of the parts in order, with one header at the very start.
+
+Files are scanned once, as text, so that many tasks share one. No file goes unnoticed: those that
+are empty, or that Spark will not read because of their names, are reported as refused.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from tallymill import schemas
 from tallymill.operators import deliveries
-from tallymill.operators.joins import look_up
+from tallymill.runtime import storage
 from tallymill.runtime.scratch import materialize
 from tallymill.sources import line_numbers
 from tallymill.sources.line_numbers import PATH
 from tallymill.sources.run_folders import FOLDER_NAME, list_runs
+from tallymill.sources.tables import small_table
 
 _TEXT = {"lineSep": "\n", "recursiveFileLookup": True}
-_DELIVERY_PATH = rf"\A.*/{FOLDER_NAME}/(file_name=)?([^/]+)(?:/[^/]+)?\z"
+
+# The names that Spark passes over, and those among them that tools leave beside their data.
+_HIDDEN = re.compile(r"\..*|_[^=]*", re.DOTALL)
+_MARKER = re.compile(
+    r"_SUCCESS|_temporary|_spark_metadata|_(started|committed)_\d+|.*\._COPYING_"
+    r"|\..*\.crc|\.spark-staging-.*|\.DS_Store"
+)
 
 
-def read_deliveries(spark: SparkSession, *folders: str) -> DataFrame:
-    """Every line of the deliveries in the landing area, or in some of its daily folders.
+def read_deliveries(spark: SparkSession, root: str, *folders: str) -> DataFrame:
+    """Every line of the deliveries in the landing area ``root``, or in some of its ``folders``.
 
-    Each line comes with its address, its verdict and its typed fields. The lines are parsed once
+    Each line comes with its address, its verdict and its typed fields. The lines are split once
     and stored, so the result is cheap to use more than once.
     """
-    text = line_numbers.with_file_block(spark.read.options(**_TEXT).text(list(folders)))
-    return number_parsed(materialize(parse_text(text)))
+    text = line_numbers.with_file_block(spark.read.options(**_TEXT).text(list(folders) or root))
+    parsed = parse_stored(materialize(split_text(text)), root)
+    unread = unread_files(spark, root, *folders)
+    return parsed if unread is None else parsed.unionByName(unread, allowMissingColumns=True)
 
 
 def read_runs(spark: SparkSession, root: str, run_dates: Sequence[date]) -> DataFrame:
@@ -37,40 +52,65 @@ def read_runs(spark: SparkSession, root: str, run_dates: Sequence[date]) -> Data
     folders = list_runs(spark, root)
     if missing := [day.isoformat() for day in run_dates if day not in folders]:
         raise FileNotFoundError(f"no folder for {', '.join(missing)} in {root}")
-    return read_deliveries(spark, *(folders[day] for day in run_dates))
+    if not run_dates:
+        return small_table(spark, [], deliveries.PARSED)
+    return read_deliveries(spark, root, *(folders[day] for day in run_dates))
 
 
-def watch_text(spark: SparkSession, root: str) -> DataFrame:
-    """A stream of the text of new deliveries, for ``parse_text`` to take batch by batch."""
-    return line_numbers.with_file_block(spark.readStream.options(**_TEXT).text(root))
+def watch_text(reader: DataStreamReader, root: str) -> DataFrame:
+    """A stream of the text of new deliveries, for ``split_text`` to take batch by batch."""
+    return line_numbers.with_file_block(reader.options(**_TEXT).text(root))
 
 
-def parse_text(text: DataFrame) -> DataFrame:
-    """Parse each scanned line by the header of its delivery."""
+def split_text(text: DataFrame) -> DataFrame:
+    """Do for each scanned line what can be done without knowing its header."""
     line = F.col("value")
     bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    lines = text.withColumn("line_text", bare).drop("value")
-    layouts = materialize(deliveries.describe_headers(_headers(lines)))
-    return deliveries.parse_records(look_up(line_numbers.with_scan_order(lines), layouts, [PATH]))
-
-
-def number_parsed(parsed: DataFrame) -> DataFrame:
-    """Number the materialized output of ``parse_text`` within each delivery."""
-    return deliveries.mark_headers(line_numbers.number_lines(parsed, deliveries.FILE))
-
-
-def _headers(lines: DataFrame) -> DataFrame:
-    """For each stored file: the delivery that it belongs to, and the first line of that."""
-    day, hive_style, escaped = (F.regexp_extract(PATH, _DELIVERY_PATH, part) for part in (1, 2, 3))
+    lines = line_numbers.with_scan_order(text).withColumn("line_text", bare).drop("value")
+    return deliveries.split_lines(lines)
+
+
+def parse_stored(lines: DataFrame, root: str) -> DataFrame:
+    """Number the materialized output of ``split_text``, and parse each line by its own header."""
+    blocks = line_numbers.summarize_blocks(lines, "heading")
+    in_order = Window.partitionBy(*deliveries.FILE).orderBy(line_numbers.block_order())
+    blocks = _with_address(blocks, root).withColumn("line_text", F.first("heading").over(in_order))
+    layouts = deliveries.describe_headers(blocks.drop("heading"))
+    numbered = line_numbers.number_lines(lines.drop("heading"), layouts, deliveries.FILE)
+    return deliveries.parse_records(numbered)
+
+
+def unread_files(spark: SparkSession, root: str, *folders: str) -> DataFrame | None:
+    """A refusal, shaped like a first line, for each empty or hidden file; ``None`` if none is."""
+
+    def search(folder: str, is_hidden: bool) -> Iterator[dict]:
+        for entry in storage.list_entries(spark, folder):
+            hidden = is_hidden or bool(_HIDDEN.fullmatch(entry.name))
+            if _MARKER.fullmatch(entry.name):
+                continue
+            if entry.is_folder:
+                yield from search(f"{folder}/{entry.name}", hidden)
+            elif hidden or (entry.size == 0 and "/file_name=" not in folder):
+                yield {PATH: entry.uri, "is_hidden": hidden}
+
+    files = [file for folder in folders or [root] for file in search(folder, False)]
+    if not files:
+        return None
+    table = small_table(spark, files, schemas.layout(_path=schemas.TEXT, is_hidden=schemas.BOOLEAN))
+    return deliveries.refuse_unread(_with_address(table, root).drop(PATH))
+
+
+def _with_address(files: DataFrame, root: str) -> DataFrame:
+    """Add the run date and the name of the delivery that each ``PATH`` belongs to."""
+    above = rf"\A[^:]+:(?://[^/]*)?+(?:/[^/]+){{{storage.depth(files.sparkSession, root)}}}"
+    shape = rf"{above}/{FOLDER_NAME}/(?:file_name=([^/]+)/[^/]+|(.+))\z"
+    day, in_parts, whole = (F.regexp_extract(PATH, shape, part) for part in (1, 2, 3))
     stray = F.raise_error(F.concat(F.lit("not in a run date's folder: "), PATH))
-    name = _unescaped(escaped)
     address = {
         "run_date": F.when(day == "", stray).otherwise(day.cast("date")),
-        "file_name": F.when(hive_style == "", name).otherwise(_unescaped(name)),
+        "file_name": _unescaped(F.when(whole != "", whole).otherwise(_unescaped(in_parts))),
     }
-    parts = Window.partitionBy(*address).orderBy(line_numbers.file_order())
-    files = line_numbers.first_in_each_file(lines, "line_text").withColumns(address)
-    return files.withColumn("line_text", F.first("line_text").over(parts))
+    return files.withColumns(address)
 
 
 def _unescaped(name: Column) -> Column:

@@ -39,26 +39,29 @@ def block_order() -> Column:
     return F.struct(file_order().alias("file"), _BLOCK_START)
 
 
-def first_in_each_file(blocks: DataFrame, column: str) -> DataFrame:
-    """Each ``PATH`` of a scan from ``with_file_block``, with ``column`` of its first row."""
-    openings = with_scan_order(blocks.where(F.col(_BLOCK_START) == 0))
-    return openings.groupBy(PATH).agg(F.min_by(column, _SCAN_ORDER).alias(column))
+def summarize_blocks(scanned: DataFrame, column: str) -> DataFrame:
+    """A row for each block of ``scanned``, with its ``PATH`` and ``column`` of its first line.
 
+    ``scanned`` comes from ``with_file_block`` and ``with_scan_order``, has lost no row since, and
+    must be materialized, as a second scan might cut the files elsewhere.
+    """
+    return scanned.groupBy(*_BLOCK).agg(
+        F.count("*").alias("_lines"),
+        F.max(_SCAN_ORDER).alias("_last_mark"),
+        F.min_by(column, _SCAN_ORDER).alias(column),
+    )
 
-def number_lines(scanned: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def number_lines(scanned: DataFrame, blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``line_no``, which counts from 1 through the files of each key, without sorting lines.
 
-    ``scanned`` comes from ``with_file_block`` and ``with_scan_order``, has lost no row since, and
-    must be materialized, as a second scan might cut the files elsewhere. Only each block's line
-    count is shuffled.
+    ``blocks`` is ``summarize_blocks`` of ``scanned``, with ``keys`` and any further columns, which
+    the lines get too.
     """
-    blocks = scanned.groupBy(*keys, *_BLOCK).agg(
-        F.count("*").alias("lines"), F.max(_SCAN_ORDER).alias("last_mark")
-    )
-    last_line = F.sum("lines").over(Window.partitionBy(*keys).orderBy(block_order()))
-    shifts = blocks.select(*_BLOCK, (last_line - F.col("last_mark")).alias("_shift"))
+    last_line = F.sum("_lines").over(Window.partitionBy(*keys).orderBy(block_order()))
+    shifts = blocks.withColumn("_shift", last_line - F.col("_last_mark"))
     return (
-        scanned.join(materialize(shifts), _BLOCK)
+        scanned.join(materialize(shifts.drop("_lines", "_last_mark")), _BLOCK)
         .withColumn("line_no", F.col(_SCAN_ORDER) + F.col("_shift"))
         .drop(*_BLOCK, _SCAN_ORDER, "_shift")
     )

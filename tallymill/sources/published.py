@@ -1,36 +1,39 @@
 """Parquet tables that change in one step: write first, then publish.
 
 Spark cannot overwrite Parquet that it is reading, and an overwrite that fails has already lost
-the old data. So a change here writes new files beside the old ones and then publishes the list of
-the files that make up the table. Readers follow the newest list and never see half a change, and
-files that a change does not concern are not written again.
+the old data. So a change here writes a new folder for each partition that it touches, and then
+publishes the list of the folders that make up the table. Readers follow the newest list and never
+see half a change. Folders that a change does not concern are not written again, and those of
+partitions that the caller rules out are not even listed. File names are left to Spark.
 
-A table has one writer at a time. Nothing is deleted; see ``unused_files``.
+A table has one writer at a time. Nothing is deleted; see ``unused_folders``.
 """
 
 import json
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Self
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.operators.joins import join_null_safe, look_up
+from tallymill.operators.joins import fits_broadcast, look_up
 from tallymill.runtime import storage
 from tallymill.runtime.scratch import materialize, scratch_scope
-from tallymill.runtime.session import broadcast_limit
 from tallymill.schemas import conform
 from tallymill.sources.tables import small_table
 
-# Unless broadcasts are turned off, an upsert broadcasts the keys that it replaces up to this size,
-# counting this much on top of each. The limit is high because it spares a shuffle of the table.
-BROADCAST_BYTES = 128 * 2**20
-_BYTES_PER_KEY = 32
+# Picks partitions by the value in their folder's name. ``None`` stands for all of them.
+Partitions = Callable[[str], bool] | None
 
 _FILE = "_file"
+_OWN_FOLDER = r"/data/(change=c[0-9a-f]{32}(?:/[^/]+)*)/[^/]+\z"
+
+# Stands among a version's folders for the Parquet that the table started from.
+_ADOPTED = ""
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,10 @@ class Version:
     """One state of a table."""
 
     number: int = 0
-    files: list[str] = field(default_factory=list)
+    folders: dict[str, int] = field(default_factory=dict)
+    """The folders below ``data``, as ``change=<id>/<partition>``, and the rows written to each."""
+    source: str | None = None
+    """Where the Parquet lies that the table started from."""
     step: int | None = None
     """The last numbered change that the table has taken."""
     notes: dict[str, str] = field(default_factory=dict)
@@ -48,10 +54,22 @@ class Version:
         """Whether the change numbered ``step`` has been made already."""
         return step is not None and self.step is not None and step <= self.step
 
+    def row_count(self) -> int:
+        """The size of the table, without opening any of its files."""
+        return sum(self.folders.values())
+
+    def folders_of(self, only: Partitions) -> list[str]:
+        """The folders that may hold rows of the given partitions."""
+        return [
+            folder
+            for folder in self.folders
+            if only is None or folder == _ADOPTED or only(folder.rpartition("=")[2])
+        ]
+
 
 @dataclass(frozen=True)
 class PublishedTable:
-    """A table in the folder ``root``.
+    """A table in the folder ``root``. ``derived`` defines partition columns that are not stored.
 
     A change may carry a ``step``, its number in an ascending sequence such as a stream's
     micro-batches. A step that the table already includes is skipped, so replays are safe.
@@ -62,18 +80,27 @@ class PublishedTable:
     schema: StructType
     partition_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
+    derived: Mapping[str, Column] = field(default_factory=dict)
 
     def current(self) -> Version:
         """The newest published version; number 0 if the table does not exist."""
-        folder = f"{self.root}/versions"
-        names = [name for name in storage.list_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
+
+        def is_published(number: int) -> bool:
+            return storage.exists(self.spark, self._version_file(number))
+
+        # Versions are numbered without gaps, so a few probes find the last without listing them.
+        newest, stride = 0, 1
+        while is_published(newest + stride):
+            newest, stride = newest + stride, 2 * stride
+        while stride := stride // 2:
+            newest += stride * is_published(newest + stride)
+        if newest == 0:
             return Version()
-        return Version(**json.loads(storage.read_text(self.spark, f"{folder}/{names[-1]}")))
+        return Version(**json.loads(storage.read_text(self.spark, self._version_file(newest))))
 
     def exists(self) -> bool:
         """Whether the table was ever created."""
-        return self.current().number > 0
+        return storage.exists(self.spark, self._version_file(1))
 
     def existing(self) -> Self:
         """The table itself; raise if it was never created, rather than read it as empty."""
@@ -84,38 +111,49 @@ class PublishedTable:
     def create_if_absent(self, starting_from: str | None = None) -> Self:
         """Create the table, empty or holding the unpartitioned Parquet at ``starting_from``.
 
-        Those files are adopted where they lie: they are neither copied nor ever changed.
+        Those files are adopted where they lie and never changed, and no others may join them. The
+        first change to any of their rows writes them all into partitions of the table's own.
         """
         if not self.exists():
-            self._publish(Version(), added=self._files_in(starting_from) if starting_from else [])
+            empty = Version(source=starting_from)
+            adopted = {_ADOPTED: self._scan(empty, [_ADOPTED]).count()} if starting_from else {}
+            self._publish(empty, adopted)
         return self
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later changes do not affect the returned DataFrame."""
-        return self._scan(self.current().files)
+    def read(self, only: Partitions = None) -> DataFrame:
+        """The table as it is now, or a part that holds at least the partitions ``only``.
+
+        Later changes do not affect the returned DataFrame.
+        """
+        version = self.current()
+        return self._scan(version, version.folders_of(only)).drop(_FILE)
 
     def record(self, notes: Mapping[str, str]) -> None:
         """Publish ``notes`` without changing any row."""
         if notes:
-            self._publish(self.current(), notes=notes)
+            self._publish(self.current(), {}, notes=notes)
 
     def append(self, rows: DataFrame, step: int | None = None) -> None:
         """Add ``rows``."""
         base = self.current()
         if not base.includes(step):
-            self._publish(base, added=self._write(self._arranged(rows)), step=step)
+            self._publish(base, self._write(rows), step=step)
 
     def overwrite(
-        self, rows: DataFrame, step: int | None = None, expected_rows: int | None = None
+        self,
+        rows: DataFrame,
+        step: int | None = None,
+        expected_rows: int | None = None,
+        only: Partitions = None,
     ) -> None:
-        """Replace all rows. With ``expected_rows``, publish only if as many were written."""
+        """Put ``rows`` in place of ``read(only)``; with ``expected_rows``, only if as many came."""
         base = self.current()
         if base.includes(step):
             return
-        files = self._write(self._arranged(rows))
-        if expected_rows is not None and (written := self._scan(files).count()) != expected_rows:
+        added = self._write(rows)
+        if expected_rows is not None and (written := sum(added.values())) != expected_rows:
             raise RuntimeError(f"wrote {written} rows to {self.root}, expected {expected_rows}")
-        self._publish(base, added=files, dropped=base.files, step=step)
+        self._publish(base, added, base.folders_of(only), step)
 
     def replace_where(
         self,
@@ -123,119 +161,129 @@ class PublishedTable:
         rows: DataFrame,
         step: int | None = None,
         notes: Mapping[str, str] | None = None,
+        only: Partitions = None,
     ) -> None:
-        """Delete the rows that meet ``condition``, add ``rows`` and record ``notes``, or none."""
+        """Delete the rows that meet ``condition``, add ``rows`` and record ``notes``, or none.
+
+        ``only`` names the partitions in which such rows can be.
+        """
         base = self.current()
         if base.includes(step):
             return
-        touched = self._files_with(base, condition)
-        kept = self._scan(touched).where(~condition.eqNullSafe(True))
-        added = self._write(kept.unionByName(self._arranged(rows)))
-        self._publish(base, added, touched, step, notes)
+        doomed = self._scan(base, base.folders_of(only)).where(condition)
+        touched = self._rows_by_folder(doomed, base)
+        kept = self._scan(base, touched).where(~condition.eqNullSafe(True))
+        self._publish(base, self._write(rows) | self._rewrite(kept, touched), touched, step, notes)
 
     def update_where(self, condition: Column, values: Mapping[str, Column]) -> None:
         """Set columns to ``values`` in the rows that meet ``condition``."""
         base = self.current()
-        touched = self._files_with(base, condition)
+        touched = self._rows_by_folder(self._scan(base, base.folders).where(condition), base)
         new = {name: F.when(condition, to).otherwise(F.col(name)) for name, to in values.items()}
-        added = self._write(conform(self._scan(touched).withColumns(new), self.schema))
-        self._publish(base, added, touched)
+        updated = self._scan(base, touched).withColumns(new)
+        self._publish(base, self._rewrite(updated, touched), touched)
 
     def upsert(
         self,
         batch: DataFrame,
         keys: Sequence[str],
         step: int | None = None,
-        within: Column | str = "true",
+        only: Partitions = None,
+        replacing: DataFrame | None = None,
     ) -> int:
         """Put each row of ``batch`` in place of all stored rows with its key; return their number.
 
-        ``batch`` has one row per key and is computed once. Null keys match each other. ``within``
-        is a condition that all rows to be replaced are known to meet; it narrows the search. Only
-        keys are shuffled to find those rows, and only the files that hold any are written again.
+        ``batch`` has one row per key and is computed once. Null keys match each other. The keys to
+        go are those of the stored table ``replacing`` instead, if given, and ``only`` names the
+        partitions in which they can be. Only keys are shuffled to find those rows.
         """
         base = self.current()
         if base.includes(step):
             return 0
-        added = self._write(self._arranged(batch))
-        if not base.files:
-            self._publish(base, added, step=step)
-            return 0
-
-        stored = self._locate(base.files).where(within)
-        matches = look_up(stored, self._scan(added).select(*keys), keys, "left_semi")
-        key_size = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_KEY
-        with scratch_scope(self.spark):
-            found = materialize(matches.groupBy(_FILE, *keys).count())
-            files = found.groupBy(_FILE).agg(F.sum("count"), F.sum(key_size)).collect()
-            touched = [storage.plain_path(uri) for uri, _, _ in files]
-            if touched:
-                key_bytes = sum(size for _, _, size in files)
-                added += self._write(self._without(touched, found.select(*keys), key_bytes))
+        added, touched = self._write(batch), {}
+        if searched := base.folders_of(only):
+            going = self._scan(base, added) if replacing is None else replacing
+            matches = look_up(self._scan(base, searched), going.select(*keys), keys, "left_semi")
+            with scratch_scope(self.spark):
+                found = materialize(matches.select(_FILE, *keys))
+                touched, gone = self._rows_by_folder(found, base), found.select(*keys).distinct()
+                kept = look_up(self._scan(base, touched), gone, keys, "left_anti")
+                added |= self._rewrite(kept, touched, is_shuffled=not fits_broadcast(gone))
         self._publish(base, added, touched, step)
-        return sum(rows for _, rows, _ in files)
-
-    def unused_files(self) -> list[str]:
-        """The table's own files that only older versions or failed changes still account for."""
-        data = f"{self.root}/data"
-        written = self._files_in(data) if storage.list_names(self.spark, data) else []
-        return sorted(set(written) - set(self.current().files))
-
-    def _without(self, files: list[str], keys: DataFrame, key_bytes: int) -> DataFrame:
-        """The rows of ``files`` less ``keys``: in place if those are few, else by a shuffle."""
-        rows = self._scan(files)
-        if key_bytes <= BROADCAST_BYTES and broadcast_limit(self.spark) >= 0:
-            return join_null_safe(rows, F.broadcast(keys), keys.columns, "left_anti")
-        return self._arranged(look_up(rows, keys, keys.columns, "left_anti"))
-
-    def _files_with(self, version: Version, condition: Column) -> list[str]:
-        """The files that hold a row meeting ``condition``. Only their names leave the executors."""
-        files = self._locate(version.files).where(condition).select(_FILE).distinct()
-        return sorted(storage.plain_path(uri) for (uri,) in files.collect())
-
-    def _scan(self, files: list[str]) -> DataFrame:
-        return self._locate(files).drop(_FILE)
-
-    def _locate(self, files: list[str]) -> DataFrame:
-        """The rows of ``files``, each with the name of the file that holds it."""
-        if not files:
+        return sum(touched.values())
+
+    def unused_folders(self) -> list[str]:
+        """The table's own folders that only older versions or failed changes still account for."""
+        folders = storage.list_names(self.spark, f"{self.root}/data")
+        for _ in self.partition_by:
+            inside = {name: storage.list_names(self.spark, self._path(name)) for name in folders}
+            folders = [f"{name}/{part}" for name in inside for part in inside[name] if "=" in part]
+        return [self._path(name) for name in sorted(set(folders) - set(self.current().folders))]
+
+    def _scan(self, version: Version, folders: Collection[str]) -> DataFrame:
+        """The rows of ``folders``, each with the file that it is from as ``_FILE``."""
+
+        def scan(*paths: str, **options) -> DataFrame:
+            rows = self.spark.read.schema(self.schema).options(**options).parquet(*paths)
+            names = (f"`{name}`" for name in self.schema.names)
+            return rows.selectExpr(*names, f"_metadata.file_path AS {_FILE}")
+
+        scans = [scan(version.source, recursiveFileLookup=True)] if _ADOPTED in folders else []
+        if own := [self._path(folder) for folder in folders if folder != _ADOPTED]:
+            scans.append(scan(*own, basePath=f"{self.root}/data"))
+        if not scans:
             return small_table(self.spark, [], self.schema).withColumn(_FILE, F.lit(""))
-        reader = self.spark.read.schema(self.schema)
-        if self.partition_by:
-            reader = reader.option("basePath", f"{self.root}/data")
-        names = (f"`{name}`" for name in self.schema.names)
-        return reader.parquet(*files).selectExpr(*names, f"_metadata.file_path AS {_FILE}")
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        rows, order = conform(rows, self.schema), [*self.partition_by, *self.cluster_by]
-        # Rebalancing brings equal values together, yet splits a hot value over several files.
-        return rows.hint("rebalance", *order).sortWithinPartitions(*order) if order else rows
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"{self.root}/data/change=c{uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).parquet(folder)
-        return self._files_in(folder)
-
-    def _files_in(self, folder: str) -> list[str]:
-        found = self.spark.read.schema(self.schema).parquet(folder, recursiveFileLookup=True)
-        return sorted(map(storage.plain_path, found.inputFiles()))
+        return scans[0].unionByName(scans[1]) if len(scans) > 1 else scans[0]
+
+    def _rows_by_folder(self, scanned: DataFrame, version: Version | None = None) -> dict[str, int]:
+        """How many of the ``scanned`` rows each folder holds. No file name leaves the executors."""
+        files = scanned.groupBy(_FILE).count()
+        counts = files.groupBy(F.regexp_extract(_FILE, _OWN_FOLDER, 1)).sum("count").collect()
+        folders: dict[str, int] = {}
+        for name, rows in ((unquote(name), rows) for name, rows in counts):
+            name = name if version is None or name in version.folders else _ADOPTED
+            folders[name] = folders.get(name, 0) + rows
+        return folders
+
+    def _rewrite(
+        self, rows: DataFrame, folders: Collection[str], is_shuffled: bool = False
+    ) -> dict[str, int]:
+        """Write what is left of ``folders``, where it is unless it has lost its arrangement."""
+        return self._write(rows, is_shuffled or _ADOPTED in folders) if folders else {}
+
+    def _write(self, rows: DataFrame, rearrange: bool = True) -> dict[str, int]:
+        rows = conform(rows, self.schema).withColumns(dict(self.derived))
+        if order := [*self.partition_by, *self.cluster_by]:
+            # Rebalancing brings a partition's rows together, yet splits a large one among tasks.
+            rows = rows.hint("rebalance", *(self.partition_by or order)) if rearrange else rows
+            rows = rows.sortWithinPartitions(*order)
+        change = f"change=c{uuid4().hex}"
+        rows.write.partitionBy(*self.partition_by).parquet(self._path(change))
+        return self._rows_by_folder(self._scan(Version(), [change]))
 
     def _publish(
         self,
         base: Version,
-        added: Sequence[str] = (),
+        added: dict[str, int],
         dropped: Collection[str] = (),
         step: int | None = None,
         notes: Mapping[str, str] | None = None,
     ) -> None:
-        version = Version(
+        version = replace(
+            base,
             number=base.number + 1,
-            files=[*sorted(set(base.files).difference(dropped)), *added],
+            folders={name: base.folders[name] for name in base.folders.keys() - dropped} | added,
             step=base.step if step is None else step,
             notes={**base.notes, **(notes or {})},
         )
-        path = f"{self.root}/versions/{version.number:012d}.json"
-        storage.create_text(self.spark, path, json.dumps(asdict(version)))
+        text = json.dumps(asdict(version), sort_keys=True)
+        storage.create_text(self.spark, self._version_file(version.number), text)
+
+    def _path(self, folder: str) -> str:
+        return f"{self.root}/data/{folder}"
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.root}/versions/{number:012d}.json"
 
 
 def replace_table(rows: DataFrame, root: str) -> DataFrame:

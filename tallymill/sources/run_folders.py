@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymill import schemas
 from tallymill.operators.calendar import distinct_days
 from tallymill.runtime import storage
+from tallymill.runtime.scratch import draft_folder
 from tallymill.sources.tables import small_table
 
 PROCESSED = schemas.layout(schemas.FACT, run_date=schemas.DATE)
@@ -40,21 +41,23 @@ def list_runs(spark: SparkSession, root: str) -> dict[date, str]:
 def overwrite_runs(
     rows: DataFrame, root: str, run_dates: Sequence[date], partition_by: Sequence[str]
 ) -> None:
-    """Overwrite the folder of each of ``run_dates`` with its ``rows``, and touch no other.
+    """Replace the folder of each of ``run_dates`` by one with its ``rows``, and touch no other.
 
-    Runs that have no folder yet are all written by one job. A folder is marked as finished only
-    when all of it is written, and a run without rows gets an empty one.
+    One job writes all runs beside their folders, so if it fails, the earlier batches stay as they
+    are. Each new folder is then marked as finished and renamed into place. The one that it replaces
+    is kept below ``_replaced``. A run without rows gets an empty folder.
     """
-    spark, run_date = rows.sparkSession, F.col("run_date")
-    earlier = list_runs(spark, root)
-    if new := [day for day in run_dates if day not in earlier]:
-        _overwrite(rows.where(run_date.isin(new)), root, ["run_date", *partition_by], "dynamic")
-    for day in run_dates:
-        folder = run_folder(root, day)
-        if day in earlier:
-            # A dynamic overwrite would leave behind the partitions that the rerun no longer has.
-            _overwrite(rows.where(run_date == day).drop("run_date"), folder, partition_by, "static")
-        storage.create_text(spark, f"{folder}/{_FINISHED}", "")
+    spark, levels = rows.sparkSession, ["run_date", *partition_by]
+    replaced = f"{root}/_replaced/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    with draft_folder(spark, root) as draft:
+        wanted = rows.where(F.col("run_date").isin(list(run_dates)))
+        wanted.hint("rebalance", *levels).write.partitionBy(*levels).parquet(draft)
+        for day in run_dates:
+            new, folder = run_folder(draft, day), run_folder(root, day)
+            storage.create_text(spark, f"{new}/{_FINISHED}", "")
+            if storage.exists(spark, folder):
+                storage.move(spark, folder, run_folder(replaced, day))
+            storage.move(spark, new, folder)
 
 
 def write_processed(
@@ -85,13 +88,3 @@ def stage_runs(
         return small_table(spark, [], PROCESSED)
     rows = spark.read.schema(PROCESSED).option("basePath", root).parquet(*folders)
     return schemas.conform(rows, PROCESSED)
-
-
-def _overwrite(rows: DataFrame, path: str, levels: Sequence[str], partition_mode: str) -> None:
-    """Write evenly sized files in partition folders, and leave the marker to the caller."""
-    options = {
-        "partitionOverwriteMode": partition_mode,
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
-    }
-    writer = rows.hint("rebalance", *levels).write.options(**options)
-    writer.partitionBy(*levels).parquet(path, mode="overwrite")

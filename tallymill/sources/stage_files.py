@@ -1,6 +1,7 @@
 """The files that one stage hands to the next, as CSV or Parquet."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,33 +30,49 @@ class Format(StrEnum):
         else:
             rows.write.parquet(path, mode="overwrite")
 
-    def read(self, spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    def read(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        multi_line: bool = False,
+    ) -> DataFrame:
         """Scan the files at ``path``, with ``schema`` or else with the columns that they have."""
         if self is Format.CSV:
-            return read_csv(spark, path, schema)
+            return read_csv(spark, path, schema, multi_line)
         return spark.read.load(path, "parquet", schema)
 
 
+@dataclass(frozen=True)
+class TextOptions:
+    """How to read files that no stage of this library wrote."""
+
+    null_tokens: Sequence[str] = ()
+    """Texts that stand for a missing value."""
+    multi_line: bool = False
+    """Whether quoted CSV fields may hold line breaks, so that one task has to read each file."""
+
+
 def read_in_order(
     spark: SparkSession,
     path: str,
     file_format: Format,
     schema: StructType,
     optional: Sequence[str] = (),
-    null_tokens: Sequence[str] = (),
+    text: TextOptions = TextOptions(),
 ) -> DataFrame:
     """Scan files into the columns of ``schema``, by name, plus ``POSITION`` to order rows by.
 
-    All missing columns but ``optional`` ones are reported before any row is processed. Text that is
-    one of ``null_tokens`` becomes null. The order is that of a sequence column or line address if
-    the files have one, and otherwise that of the files themselves.
+    All missing columns but ``optional`` ones are reported before any row is processed. The order
+    is that of a sequence column or line address if the files have one, and otherwise that of the
+    files themselves, however many tasks share them.
     """
-    rows = file_format.read(spark, path)
+    rows = file_format.read(spark, path, multi_line=text.multi_line)
     texts = {name for name, kind in rows.dtypes if kind == "string"}
     money = [f.name for f in schema if f.dataType == schemas.MONEY and f.name in texts]
     placed = with_file_block(rows).withColumn(POSITION, _position(rows.columns))
-    if null_tokens:
-        placed = placed.withColumns(without_null_tokens(texts & set(schema.names), null_tokens))
+    if tokens := text.null_tokens:
+        placed = placed.withColumns(without_null_tokens(texts & set(schema.names), tokens))
     typed = placed.withColumns({name: parse_money(F.col(name)) for name in money})
     return schemas.conform(typed, schemas.layout(schema, [placed.schema[POSITION]]), optional)
 

@@ -1,16 +1,31 @@
 """The warehouse's fact table."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tallymill import schemas
 from tallymill.runtime.scratch import scratch_folder
-from tallymill.sources.published import PublishedTable
+from tallymill.sources.published import Partitions, PublishedTable
 from tallymill.sources.tables import table_path
 
+# The session setting for what a new partition spans: a "month", or a "day" for large tables.
+# It may be changed at any time, as reads and loads take partitions of both kinds.
+PARTITION_PERIOD = "spark.tallymill.partitionPeriod"
+
 
 def fact_table(spark: SparkSession, path: str) -> PublishedTable:
-    """The fact table at ``path``. A day's rows are stored together, so a day is cheap to swap."""
-    return PublishedTable(spark, path, schemas.FACT, cluster_by=("date",))
+    """The fact table at ``path``, partitioned by ``date`` and not by its stored calendar columns."""
+    periods = {"month": F.trunc("date", "month"), "day": F.col("date")}
+    period = periods[spark.conf.get(PARTITION_PERIOD, "month")]
+    return PublishedTable(spark, path, schemas.FACT, ["period"], ["date"], {"period": period})
+
+
+def partitions_of(days: Iterable[date]) -> Partitions:
+    """The partitions of the fact table in which rows of ``days`` can be."""
+    return {start.isoformat() for day in days for start in (day, day.replace(day=1))}.__contains__
 
 
 def create_warehouse(spark: SparkSession, path: str, source: str | None = None) -> PublishedTable:

@@ -1,8 +1,8 @@
 """Jobs that go by ``received_at``.
 
 The feed gives no bound on how far out of time order a record may come, and none may be lost, so
-there are no watermarks. Bursts and settlements keep their state in tables clustered by hour, and
-a micro-batch reopens only the hours that its own records can affect.
+there are no watermarks. Bursts and settlements keep their state in tables partitioned by week,
+and a micro-batch replaces only the rows that its own records can affect.
 """
 
 from datetime import timedelta
@@ -21,6 +21,7 @@ from tallymill.streaming.job import StreamJob
 
 _MICROSECOND = timedelta(microseconds=1)
 _HOUR = timedelta(hours=1)
+_WEEK_HOURS = 7 * 24
 
 
 class FeedHealthStream(StreamJob):
@@ -85,7 +86,7 @@ class AccountBurstStream(StreamJob):
             total_volume=schemas.MONEY_TOTAL,
             hour=schemas.LONG,
         )
-        self.runs = self.table("runs", columns, cluster_by=["hour"])
+        self.runs = self.table("runs", columns, **_by_week())
 
     def condense(self, batch: DataFrame) -> DataFrame:
         # Records in one gap-long slot of the clock always share a run. That leaves even the
@@ -104,30 +105,43 @@ class AccountBurstStream(StreamJob):
         (first,) = rows.agg(F.min("hour")).first()
         if first is None:
             return
-        is_open = F.col("hour") >= first - _hours_covering(self.gap)
-        extended = self._join(self.runs.read().where(is_open).unionByName(rows))
-        self.runs.replace_where(is_open, extended, step=step)
+        earliest = first - _hours_covering(self.gap)
+
+        def is_open(week: str) -> bool:
+            return int(week) >= earliest // _WEEK_HOURS
+
+        spans = rows.groupBy("account_id").agg(
+            (F.min("first_at") - self.gap).alias("since"),
+            (F.max("last_at") + self.gap).alias("until"),
+        )
+        stored = self.runs.read(is_open).where(F.col("hour") >= earliest)
+        nearby = look_up(stored, spans, ["account_id"])
+        nearby = nearby.where("last_at >= since AND first_at <= until").select(*stored.columns)
+        old, new = nearby.withColumn("is_new", F.lit(False)), rows.withColumn("is_new", F.lit(True))
+        pieces = materialize(self._changed_runs(old.unionByName(new)))
+        runs = pieces.groupBy("account_id", "run").agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("row_count").alias("row_count"),
+            total("total_volume").alias("total_volume"),
+            _hour_of(F.max("last_at")),
+        )
+        absorbed = pieces.where("NOT is_new")
+        self.runs.upsert(runs, ["account_id", "first_at"], step, is_open, replacing=absorbed)
 
     def result(self) -> DataFrame:
         return self.runs.read().where(F.col("row_count") >= self.min_rows).drop("hour")
 
-    def _join(self, pieces: DataFrame) -> DataFrame:
-        """Merge an account's time spans wherever they overlap or lie within the gap."""
+    def _changed_runs(self, pieces: DataFrame) -> DataFrame:
+        """Number the ``run`` of spans that overlap or lie within the gap; keep those with news."""
         timeline = Window.partitionBy("account_id").orderBy("first_at")
         reach = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
         pause = F.unix_micros("first_at") - F.unix_micros(reach)
         return (
             pieces.withColumn("breaks", pause > self.gap // _MICROSECOND)
             .withColumn("run", F.count_if("breaks").over(timeline))
-            .groupBy("account_id", "run")
-            .agg(
-                F.min("first_at").alias("first_at"),
-                F.max("last_at").alias("last_at"),
-                F.sum("row_count").alias("row_count"),
-                total("total_volume").alias("total_volume"),
-                _hour_of(F.max("last_at")),
-            )
-            .drop("run")
+            .withColumn("changes", F.bool_or("is_new").over(Window.partitionBy("account_id", "run")))
+            .where("changes")
         )
 
 
@@ -155,8 +169,8 @@ class SettlementStream(StreamJob):
             hour=schemas.LONG,
         )
         outcomes = schemas.layout(self.input_schema, hour=schemas.LONG)
-        self.matches = self.table("matches", matches, cluster_by=["hour"])
-        self.outcomes = self.table("outcomes", outcomes)
+        self.matches = self.table("matches", matches, **_by_week())
+        self.outcomes = self.table("outcomes", outcomes, **_by_week())
 
     def transform(self, stream: DataFrame) -> DataFrame:
         records = stream.withColumn("status", folded("status"))
@@ -173,9 +187,13 @@ class SettlementStream(StreamJob):
         # A new outcome can settle records from up to ``patience`` before it. Each record that is
         # matched again must see all the outcomes up to ``patience`` after it.
         reach = _hours_covering(self.patience)
-        is_affected = F.col("hour").between(first - reach, last)
-        affected = self.matches.read().where(is_affected)
-        outcomes = self.outcomes.read().where(F.col("hour").between(first - reach, last + reach))
+
+        def is_near(week: str) -> bool:
+            return (first - reach) // _WEEK_HOURS <= int(week) <= (last + reach) // _WEEK_HOURS
+
+        hour = F.col("hour")
+        affected = self.matches.read(is_near).where(hour.between(first - reach, last))
+        outcomes = self.outcomes.read(is_near).where(hour.between(first - reach, last + reach))
         known = outcomes.unionByName(
             affected.select(
                 F.col("pending_seq").alias("ingest_seq"),
@@ -188,7 +206,7 @@ class SettlementStream(StreamJob):
         ids = materialize(rows.select("transaction_id").distinct())
         related = look_up(known, ids, ["transaction_id"], "left_semi")
         records = materialize(related.unionByName(rows.where(is_pending)))
-        self.matches.upsert(self._match(records), ["pending_seq"], step=step, within=is_affected)
+        self.matches.upsert(self._match(records), ["pending_seq"], step, is_near)
 
     def result(self) -> DataFrame:
         return self.matches.read().drop("hour")
@@ -218,6 +236,11 @@ class SettlementStream(StreamJob):
         )
 
 
+def _by_week() -> dict:
+    week = F.floor(F.col("hour") / _WEEK_HOURS)
+    return {"partition_by": ["week"], "cluster_by": ["hour"], "derived": {"week": week}}
+
+
 def _hour_of(instant: Column) -> Column:
     """The number of the hour since 1970. Parquet keeps ranges of numbers, so scans can skip."""
     return F.floor(F.unix_seconds(instant) / _HOUR.seconds).alias("hour")

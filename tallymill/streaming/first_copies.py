@@ -16,7 +16,7 @@ from tallymill.functions.predicates import has_values, is_flagged, is_loadable
 from tallymill.operators.cleaning import to_warehouse_rows
 from tallymill.operators.joins import look_up
 from tallymill.reports import summaries
-from tallymill.sources.published import PublishedTable
+from tallymill.sources.published import Partitions, PublishedTable
 from tallymill.streaming.job import StreamJob
 
 _KEY = ("ingest_seq", "transaction_id")
@@ -121,27 +121,38 @@ class DailySummaryStream(CleanRowsJob):
 
 
 class TopMerchantsStream(CleanRowsJob):
-    """Keep totals for every known merchant, and publish the leading ones after each batch."""
+    """Keep totals for every known merchant, and publish the leading ones after each batch.
+
+    The totals lie in ``buckets`` partitions, a number that must stay the same for the job's life.
+    A batch opens only those of its own merchants. Volumes never fall, so the new leaders are among
+    those and the old leaders.
+    """
 
     input_schema = schemas.subset(schemas.RAW, *_KEY, "merchant", "amount", "status", "fee_amount")
 
-    def __init__(self, spark: SparkSession, folder: str, top_n: int = rules.TOP_MERCHANTS):
+    def __init__(
+        self, spark: SparkSession, folder: str, top_n: int = rules.TOP_MERCHANTS, buckets: int = 32
+    ):
         super().__init__(spark, folder)
         self.top_n = top_n
+        self.bucket = F.pmod(F.xxhash64("merchant"), F.lit(buckets)).cast("string")
         volume = schemas.layout(
             merchant=schemas.TEXT, transaction_count=schemas.LONG, total_volume=schemas.MONEY_TOTAL
         )
         fees = schemas.layout(total_fees=schemas.MONEY_TOTAL)
         mean = schemas.layout(avg_transaction=schemas.MONEY)
-        self.totals = self.table("totals", schemas.layout(volume, fees))
+        bucketed = {"partition_by": ["bucket"], "derived": {"bucket": self.bucket}}
+        self.totals = self.table("totals", schemas.layout(volume, fees), **bucketed)
         self.leaders = self.table("leaders", schemas.layout(volume, mean, fees))
 
     def reduce(self, clean: DataFrame) -> DataFrame:
         return summaries.merchant_totals(clean)
 
     def store(self, rows: DataFrame, step: int) -> None:
-        _add_to(self.totals, rows, ["merchant"], step)
-        summary = summaries.with_merchant_means(self.totals.read())
+        touched = {bucket for (bucket,) in rows.select(self.bucket).distinct().collect()}
+        _add_to(self.totals, rows, ["merchant"], step, touched.__contains__)
+        changed = summaries.with_merchant_means(self.totals.read(touched.__contains__))
+        summary = changed.unionByName(self.leaders.read().where(~self.bucket.isin(touched)))
         self.leaders.overwrite(summaries.leading_merchants(summary, self.top_n), step=step)
 
     def result(self) -> DataFrame:
@@ -192,6 +203,9 @@ class LargePaymentAlerts(StreamJob):
         return self.alerts.read()
 
 
-def _add_to(totals: PublishedTable, more: DataFrame, keys: list[str], step: int) -> None:
+def _add_to(
+    totals: PublishedTable, more: DataFrame, keys: list[str], step: int, only: Partitions = None
+) -> None:
     sums = (F.sum(name).alias(name) for name in totals.schema.names if name not in keys)
-    totals.overwrite(totals.read().unionByName(more).groupBy(*keys).agg(*sums), step=step)
+    added = totals.read(only).unionByName(more).groupBy(*keys).agg(*sums)
+    totals.overwrite(added, step=step, only=only)

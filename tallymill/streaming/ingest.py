@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tallymill import schemas
 from tallymill.operators import deliveries
@@ -16,7 +17,9 @@ from tallymill.streaming.job import StreamJob
 class FileIngestStream(StreamJob):
     """Land each CSV delivery once, as it appears in a landing area, and keep its statistics.
 
-    A delivery must appear whole, for example by being renamed into place.
+    A delivery must appear whole, for example by being renamed into place, and one in parts must
+    not be cut up by a limit on the micro-batch. A hidden file starts no micro-batch, and is
+    reported with the next one.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -25,18 +28,27 @@ class FileIngestStream(StreamJob):
         self.quarantine = self.table("quarantine", deliveries.QUARANTINE)
         self.statistics = self.table("statistics", deliveries.FILE_STATISTICS)
 
-    def watch(self, feed: str) -> DataFrame:
-        return landing.watch_text(self.spark, feed)
+    def scan(self, reader: DataStreamReader, feed: str) -> DataFrame:
+        self.feed = feed
+        return landing.watch_text(reader, feed)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return landing.parse_text(batch)
+        return landing.split_text(batch)
 
     def store(self, rows: DataFrame, step: int) -> None:
-        parsed = landing.number_parsed(rows)
+        parsed = landing.parse_stored(rows, self.feed)
+        unread = landing.unread_files(self.spark, self.feed)
+
+        def news_for(table: PublishedTable) -> DataFrame:
+            if unread is None:
+                return parsed
+            unreported = unread.join(table.read(), list(deliveries.FILE), "left_anti")
+            return parsed.unionByName(unreported, allowMissingColumns=True)
+
         outputs = [
             (self.raw, deliveries.landed_records(parsed)),
-            (self.quarantine, deliveries.quarantined_lines(parsed)),
-            (self.statistics, deliveries.file_statistics(parsed)),
+            (self.quarantine, deliveries.quarantined_lines(news_for(self.quarantine))),
+            (self.statistics, deliveries.file_statistics(news_for(self.statistics))),
         ]
         in_parallel(self.spark, *(partial(table.append, new, step) for table, new in outputs))
 

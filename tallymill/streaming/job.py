@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallymill.runtime.scratch import materialize, scratch_scope
@@ -35,9 +35,17 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def watch(self, feed: str) -> DataFrame:
-        """The stream of the files that appear in the folder ``feed``."""
-        return self.spark.readStream.schema(self.input_schema).parquet(feed)
+    def watch(self, feed: str, max_bytes: int | None = None) -> DataFrame:
+        """The stream of the files that appear in the folder ``feed``.
+
+        With ``max_bytes``, a backlog is taken in micro-batches of whole files of about that size.
+        """
+        limit = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
+        return self.scan(self.spark.readStream.options(**limit), feed)
+
+    def scan(self, reader: DataStreamReader, feed: str) -> DataFrame:
+        """Read the feed in its own format."""
+        return reader.schema(self.input_schema).parquet(feed)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, with any stateful operator."""
@@ -68,9 +76,9 @@ class StreamJob(ABC):
         with overridden(self.spark, _STATE_STORE):
             return writer.start()
 
-    def catch_up(self, feed: str) -> None:
+    def catch_up(self, feed: str, max_bytes: int | None = None) -> None:
         """Process the files in ``feed`` that have not been seen yet, and stop."""
-        self.start(self.watch(feed)).awaitTermination()
+        self.start(self.watch(feed, max_bytes)).awaitTermination()
 
     def table(self, name: str, schema: StructType, **layout) -> PublishedTable:
         """One of the job's own tables."""

@@ -85,9 +85,25 @@ def csv_line(transaction_id: str, day: date = DAY, amount: int = 10, merchant: s
 
 def deliver(landing: str, day: date, name: str, *lines: str, line_end: str = "\n") -> None:
     """Drop a CSV file into a landing area, as a sender would."""
-    folder = Path(landing) / day.isoformat()
-    folder.mkdir(parents=True, exist_ok=True)
-    (folder / name).write_bytes("".join(line + line_end for line in lines).encode())
+    file = Path(landing, day.isoformat(), name)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes("".join(line + line_end for line in lines).encode())
+
+
+def deliver_untidily(landing: str) -> tuple[Counter, Counter]:
+    """Drop made-up files with unusual names and places; return what must land and be refused."""
+    reordered = (",".join(line.split(",")[::-1]) for line in (HEADER, csv_line("2", amount=2)))
+    deliver(landing, DAY, "bank/a.csv", HEADER, csv_line("1", amount=1))
+    deliver(landing, DAY, "bank/b.csv", *reordered)
+    deliver(landing, DAY, "2020-01-01/c.csv", HEADER, csv_line("3", amount=3))
+    deliver(landing, DAY, "file_name=large.csv/part-0", HEADER)
+    deliver(landing, DAY, "file_name=large.csv/part-1", csv_line("4", amount=4))
+    deliver(landing, DAY, "_late.csv", HEADER, csv_line("5"))
+    deliver(landing, DAY, "no thing.csv")
+    deliver(landing, DAY, "_SUCCESS")
+    names = ["bank/a.csv", "bank/b.csv", "2020-01-01/c.csv", "large.csv"]
+    landed = Counter((DAY, name, amount) for amount, name in enumerate(names, start=1))
+    return landed, Counter([("_late.csv", "hidden_file"), ("no thing.csv", "empty_file")])
 
 
 def records(rows: DataFrame) -> list[dict]:

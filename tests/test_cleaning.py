@@ -92,13 +92,23 @@ def test_a_row_without_a_fee_or_a_real_date_stays_with_nulls(spark):
 
 def test_strict_parsing_fails_on_a_bad_date_but_not_on_a_missing_one(spark):
     def parsed(text):
-        return cleaning.parse_iso_dates(raw_rows(spark, {"date": text}), strict=True).first().date
+        rule = cleaning.DateRule(strict=True)
+        return cleaning.clean(raw_rows(spark, {"date": text}), dates=rule).first().date
 
     assert parsed(None) is None
     with pytest.raises(SparkRuntimeException, match="2024-02-30"):
         parsed("2024-02-30")
 
 
+@pytest.mark.parametrize(
+    ("layout", "days"),
+    [("yyyy-MM-dd", [DAY, None]), ("MM/dd/yyyy", [None, DAY]), ("any", [DAY, DAY])],
+)
+def test_dates_are_read_in_the_layout_asked_for(spark, layout, days):
+    raw = raw_rows(spark, {"date": "2024-03-15"}, {"date": "03/15/2024"})
+    assert column(cleaning.read_dates(raw, cleaning.DateRule(layout)), "date") == days
+
+
 def test_the_large_threshold_is_inclusive_and_adjustable(spark):
     rows = fact_rows(spark, *({"amount": amount} for amount in (500, "49999.99", 50000, None)))
     assert column(cleaning.enrich(rows), "is_large_transaction") == [0, 0, 1, 0]

@@ -47,6 +47,30 @@ def test_a_csv_file_of_ones_own_is_cleaned_loaded_and_open_to_sql(tmp_path, run,
     assert "007Unknown Merchant" in capsys.readouterr().out
 
 
+def test_one_command_takes_deliveries_to_reports(spark, folders, run):
+    deliver(folders.landing, DAY, "a.csv", HEADER, csv_line("1"), csv_line("1"))
+    assert run("run", "--run-date", DAY) == 0
+    assert bag(fact_table(spark, folders.warehouse).read(), "transaction_id") == {("1",): 1}
+    assert Path(folders.reports, f"transaction_summary_{DAY}").is_dir()
+
+
+def test_other_dates_are_counted_refused_or_read(spark, folders, tmp_path, run, caplog):
+    own = tmp_path / "own.csv"
+    own.write_text("\n".join([HEADER, csv_line("1", day="03/15/2024")]))
+    assert run("clean", "--input", own) == 0
+    assert "1 dates are not written as yyyy-MM-dd" in caplog.text
+    with pytest.raises(Exception, match="03/15/2024"):
+        run("clean", "--input", own, "--strict-dates")
+    assert run("run", "--input", own, "--date-layout", "MM/dd/yyyy", "--strict-dates") == 0
+    assert bag(fact_table(spark, folders.warehouse).read(), "date") == {(DAY,): 1}
+
+
+def test_a_staging_csv_of_ones_own_is_loaded_with_null_tokens(spark, folders, tmp_path, run):
+    fact_rows(spark, {"merchant": "NA"}).write.csv(f"{tmp_path}/own", header=True)
+    assert run("load", "--input", tmp_path / "own", "--null-tokens") == 0
+    assert bag(fact_table(spark, folders.warehouse).read(), "merchant") == {(None,): 1}
+
+
 def test_a_refused_daily_load_exits_with_one(folders, run):
     deliver(folders.landing, DAY, "a.csv", HEADER, csv_line("1", DAY.replace(day=1)))
     assert run("daily-batch", DAY) == 0

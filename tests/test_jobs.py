@@ -1,6 +1,7 @@
 """What the batch jobs promise beyond their rows: counts, reruns, failures and restarts."""
 
 import csv
+import gzip
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
@@ -13,14 +14,15 @@ from tallymill.plans import backfill, maintenance
 from tallymill.plans.clean import CleaningCounts, run_clean
 from tallymill.plans.daily_batch import BatchCounts, run_daily_batch
 from tallymill.plans.daily_load import LoadRecord, load_log, run_daily_load, run_guarded_loads
-from tallymill.plans.end_to_end import run_all_stages
+from tallymill.plans.end_to_end import run_all_stages, run_from_raw
 from tallymill.plans.extract import run_extract
 from tallymill.plans.load import run_load
 from tallymill.plans.report import run_reports
 from tallymill.plans.summary_refresh import MonthlySummary
-from tallymill.sources.run_folders import stage_runs, write_processed
+from tallymill.reports.summaries import headline_figures
+from tallymill.sources.run_folders import run_folder, stage_runs, write_processed
 from tallymill.sources.stage_files import Format
-from tallymill.sources.warehouse import fact_table
+from tallymill.sources.warehouse import fact_table, partitions_of
 from tests.support import (
     DAY,
     HEADER,
@@ -135,15 +137,16 @@ def test_daily_batches_are_cleaned_and_counted_run_by_run(spark, folders):
     assert run_daily_batch(spark, folders, *DAYS) == [
         BatchCounts(DAYS[0], Intake(2, 0, 0, []), rows_written=1),
         BatchCounts(DAYS[1], Intake(1, 1, 0, []), rows_written=1),
-        BatchCounts(DAYS[2], Intake(), rows_written=0),
+        BatchCounts(DAYS[2], Intake(0, 0, 1, []), rows_written=0),
     ]
-    assert column(spark.read.parquet(folders.daily_quarantine), "run_date") == [DAYS[1]]
+    held = bag(spark.read.parquet(folders.daily_quarantine), "run_date", "verdict")
+    assert held == Counter([(DAYS[1], "broken_quoting"), (DAYS[2], "empty_file")])
 
     deliver(folders.landing, DAYS[1], "a.csv", HEADER, csv_line("1", amount=4))
     run_daily_batch(spark, folders, DAYS[1])
     processed = bag(stage_runs(spark, folders.processed), "run_date", "amount")
     assert processed == Counter([(DAYS[0], 1), (DAYS[1], 4)])
-    assert not list(Path(folders.daily_quarantine).rglob("*.parquet"))
+    assert column(spark.read.parquet(folders.daily_quarantine), "run_date") == [DAYS[2]]
 
 
 def test_a_guarded_load_keeps_unsafe_batches_out_and_can_be_repeated(spark, folders, warehouse):
@@ -180,6 +183,45 @@ def test_loading_runs_together_equals_loading_them_one_by_one(spark, folders, wa
     assert together[-1].table_rows == len(loaded)
 
 
+def test_a_daily_load_opens_no_other_partition(spark, folders, warehouse):
+    warehouse.append(fact_rows(spark, {"date": DAY}, {"date": DAY + timedelta(40)}, {"date": None}))
+    for file in Path(folders.warehouse).rglob("*.parquet"):
+        if file.parent.name != "period=2024-03-01":
+            file.write_text("damaged on purpose")
+    write_processed(staged_rows(spark, {"amount": 1}, {"amount": 2}), folders.processed)
+    assert run_daily_load(spark, folders, DAY) == [LoadRecord(DAY, 2, 0, 0, "loaded", 1, 4)]
+    assert sorted(column(warehouse.read(partitions_of([DAY])), "amount")) == [1, 2]
+
+
+def test_an_unreadable_batch_fails_alone(spark, folders, warehouse):
+    batches = staged_rows(spark, *({"run_date": day, "date": day} for day in DAYS))
+    write_processed(batches, folders.processed)
+    for file in Path(run_folder(folders.processed, DAYS[1])).rglob("*.parquet"):
+        file.write_text("damaged on purpose")
+    outcomes = [record.outcome for record in run_daily_load(spark, folders, *DAYS)]
+    assert outcomes == [*warehouse.current().notes.values()] == ["loaded", "failed", "loaded"]
+    assert stored_ids(warehouse) == ["T1", "T3"]
+
+
+def test_a_backfill_goes_past_an_unreadable_delivery_and_tries_it_again(spark, folders, warehouse):
+    deliver(folders.landing, DAYS[0], "a.csv.gz", "damaged on purpose")
+    deliver(folders.landing, DAYS[1], "a.csv", HEADER, csv_line("1", DAYS[1]))
+    assert list(backfill.run_backfill(spark, folders).values()) == ["failed", "loaded"]
+
+    mended = gzip.compress(f"{HEADER}\n{csv_line('0', DAYS[0])}".encode())
+    Path(folders.landing, str(DAYS[0]), "a.csv.gz").write_bytes(mended)
+    assert list(backfill.run_backfill(spark, folders).values()) == ["loaded", "loaded"]
+    assert stored_ids(warehouse) == ["0", "1"]
+
+
+def test_all_stages_take_deliveries_without_any_record(spark, folders):
+    deliver(folders.landing, DAY, "a.csv", HEADER)
+    assert run_extract(spark, folders) == Intake(0, 0, 0, [])
+    summary = run_from_raw(spark, folders)
+    assert (summary.raw_rows, summary.clean_rows, summary.warehouse_rows) == (0, 0, 0)
+    assert summary.reports.headline == headline_figures(fact_rows(spark)).first().asDict()
+
+
 def test_a_backfill_resumes_without_repeating_finished_work(spark, folders, warehouse, monkeypatch):
     late = csv_line("late", DAY - timedelta(40))
     deliver(folders.landing, DAYS[0], "a.csv", HEADER, csv_line("0", DAYS[0]), late)
@@ -217,7 +259,7 @@ def test_compaction_leaves_one_file_per_month(spark, folders, tmp_path):
     write_processed(staged_rows(spark, *rows), folders.processed)
     for _ in range(2):
         table = maintenance.compact_runs(spark, folders, str(tmp_path / "compact"))
-    assert len(table.current().files) == 2
+    assert len(table.read().inputFiles()) == 2
     assert bag(table.read()) == bag(stage_runs(spark, folders.processed))
 
 

@@ -1,14 +1,22 @@
-"""Tables change wholly or not at all, and write again only the files that a change concerns."""
+"""Tables change wholly or not at all, and write again only the folders that a change concerns."""
 
+import shutil
 from collections import Counter
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill import schemas
-from tallymill.sources import published
-from tallymill.sources.warehouse import create_warehouse, fact_table
-from tests.support import bag, broken, fact_rows
+from tallymill.runtime.session import overridden
+from tallymill.sources.warehouse import (
+    PARTITION_PERIOD,
+    create_warehouse,
+    fact_table,
+    partitions_of,
+)
+from tests.support import DAY, bag, broken, column, fact_rows
 
 
 @pytest.fixture
@@ -54,14 +62,43 @@ def test_files_that_lack_a_column_are_not_adopted(spark, tmp_path, folders, rows
         create_warehouse(spark, folders.warehouse, f"{tmp_path}/by_year")
 
 
-@pytest.mark.parametrize("broadcast_bytes", [published.BROADCAST_BYTES, 0])
-def test_an_upsert_rewrites_only_files_with_its_keys(table, rows, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(published, "BROADCAST_BYTES", broadcast_bytes)
-    first_files = table.current().files
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_an_upsert_rewrites_only_folders_with_its_keys(spark, table, rows, broadcast_limit):
+    first_folders = [f"{table.root}/data/{folder}" for folder in table.current().folders]
     table.append(rows(c=3))
-    assert table.upsert(rows(b=4, d=5), schemas.FACT_KEY) == 1
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert table.upsert(rows(b=4, d=5), schemas.FACT_KEY) == 1
     assert amounts(table.read()) == Counter([("a", 1), ("b", 4), ("c", 3), ("d", 5)])
-    assert table.unused_files() == first_files
+    assert table.current().row_count() == 4
+    assert table.unused_folders() == first_folders
+
+
+def test_partitions_follow_the_date_by_month_or_by_day(spark, folders):
+    days = [DAY, DAY + timedelta(1), DAY + timedelta(40), None]
+    fact = fact_rows(spark, *({"date": day, "transaction_month": 12} for day in days))
+    fact_table(spark, folders.warehouse).append(fact)
+    with overridden(spark, {PARTITION_PERIOD: "day"}):
+        table = fact_table(spark, folders.warehouse)
+    table.append(fact)
+    assert bag(table.read()) == bag(fact.union(fact))
+    assert sorted(column(table.read(partitions_of([DAY])), "date")) == [DAY, *days[:2]]
+
+
+def test_a_version_names_folders_however_many_files_they_hold(spark, tmp_path, folders, rows):
+    rows(a=1).coalesce(1).write.parquet(f"{tmp_path}/many")
+    [file] = tmp_path.glob("many/*.parquet")
+    for number in range(299):
+        shutil.copy(file, tmp_path / "many" / f"{number}.parquet")
+    table = create_warehouse(spark, folders.warehouse, f"{tmp_path}/many")
+    assert table.current().row_count() == 300
+    [version] = Path(table.root).glob("versions/*.json")
+    assert ".parquet" not in version.read_text()
+
+
+def test_the_newest_of_many_versions_is_found(table):
+    for number in range(2, 20):
+        table.record({"number": str(number)})
+        assert (table.current().number, table.current().notes) == (number, {"number": str(number)})
 
 
 def test_a_failed_change_leaves_the_table_as_it_was(table, rows):

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill import schemas
+from tallymill.operators.dedup import first_per_key
 from tallymill.operators.deliveries import landed_records, quarantined_lines
 from tallymill.runtime.session import overridden
 from tallymill.sources import clustered, landing, run_folders
 from tallymill.sources.csv_tables import read_csv, write_csv
-from tallymill.sources.stage_files import POSITION, Format, read_in_order
+from tallymill.sources.stage_files import POSITION, Format, TextOptions, read_in_order
 from tests.support import (
     DAY,
     HEADER,
@@ -24,6 +25,7 @@ from tests.support import (
     column,
     csv_line,
     deliver,
+    deliver_untidily,
     fact_rows,
     staged_rows,
 )
@@ -33,7 +35,8 @@ NEXT_DAY = DAY + timedelta(1)
 
 def test_csv_gives_back_every_value_unchanged(spark, tmp_path):
     random = Random(3)
-    texts = ["".join(random.choices('a ,"\\#\t\n\r\ufeff商', k=5)) for _ in range(500)]
+    texts = ["".join(random.choices('a ,"\\#\t\n\r\ufeff商\0\uffff', k=5)) for _ in range(3000)]
+    texts += ["\uffff", 'a\uffff"b']
     fact = fact_rows(
         spark,
         *({"transaction_id": t, "merchant": t} for t in [*texts, None, "", "001", "NA", '""']),
@@ -53,6 +56,34 @@ def test_a_plain_csv_is_bound_by_name_and_keeps_its_row_order(spark, tmp_path):
     assert str(rows.first().amount) == "9.01"
 
 
+def test_many_tasks_share_a_plain_csv_and_its_first_copies_still_win(spark, tmp_path):
+    lines = [HEADER, *(csv_line(str(n % 50), amount=n + 1) for n in range(2000))]
+    (tmp_path / "raw.csv").write_text("\n".join(lines))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        rows = read_in_order(spark, str(tmp_path / "raw.csv"), Format.CSV, schemas.PAYMENT)
+        assert rows.rdd.getNumPartitions() > 10
+        assert sorted(column(first_per_key(rows, order=[POSITION]), "amount")) == [*range(1, 51)]
+
+
+def test_a_quoted_line_break_in_a_plain_csv_fails_unless_it_is_expected(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text("\n".join([HEADER, csv_line("1", merchant='"two\nlines"')]))
+
+    def read(text: TextOptions):
+        return read_in_order(spark, f"{tmp_path}/raw.csv", Format.CSV, schemas.PAYMENT, text=text)
+
+    assert column(read(TextOptions(multi_line=True)), "merchant") == ["two\nlines"]
+    with pytest.raises(Exception, match="raw.csv"):
+        column(read(TextOptions()), "transaction_id")
+
+
+def test_files_in_sub_folders_have_their_own_headers_and_none_goes_unnoticed(spark, tmp_path):
+    root = f"{tmp_path}/1999-01-01"
+    landed, refused = deliver_untidily(root)
+    parsed = landing.read_runs(spark, root, [DAY])
+    assert bag(landed_records(parsed), "run_date", "file_name", "amount") == landed
+    assert bag(quarantined_lines(parsed), "file_name", "verdict") == refused
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_lines_keep_their_numbers_when_many_tasks_share_a_file(spark, folders, line_end):
     for name in ("a b+c%20é.csv", "other.csv"):
@@ -133,15 +164,17 @@ def test_a_rerun_that_fails_before_writing_leaves_the_earlier_batch_whole(spark,
     assert column(run_folders.stage_runs(spark, folders.processed, [DAY]), "amount") == [1]
 
 
-def test_a_run_that_failed_while_writing_cannot_be_staged(spark, folders):
+def test_a_failure_while_writing_keeps_earlier_batches_and_finishes_no_new_one(spark, folders):
     batch = staged_rows(spark, {"date": date(1500, 3, 1)})
     run_folders.write_processed(batch, folders.processed, [DAY])
     # In this mode the Parquet writer itself refuses so old a date.
     refusing = overridden(spark, {"spark.sql.parquet.datetimeRebaseModeInWrite": "EXCEPTION"})
     with refusing, pytest.raises(Exception, match="ANCIENT_DATETIME"):
-        run_folders.write_processed(batch, folders.processed, [DAY])
+        run_folders.write_processed(batch, folders.processed, [DAY, NEXT_DAY])
+    assert column(run_folders.stage_runs(spark, folders.processed), "date") == [date(1500, 3, 1)]
+    assert [folder.name for folder in Path(folders.processed).iterdir()] == [f"run_date={DAY}"]
     with pytest.raises(FileNotFoundError, match="no finished batch"):
-        run_folders.stage_runs(spark, folders.processed, [DAY])
+        run_folders.stage_runs(spark, folders.processed, [NEXT_DAY])
 
 
 def test_a_hot_category_is_one_folder_of_several_sorted_files(spark, tmp_path, many_small_tasks):

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,6 +17,7 @@ from tests.support import (
     bag,
     csv_line,
     deliver,
+    deliver_untidily,
     fact_rows,
     raw_rows,
     staged_rows,
@@ -81,6 +83,49 @@ def test_each_file_lands_once_across_a_crash_and_a_restart(spark, tmp_path, fold
     assert bag(job.result(), "file_name", "landed_rows") == {("a.csv", 1): 1, ("b.csv", 1): 1}
 
 
+def test_untidy_deliveries_are_landed_or_reported_once(spark, tmp_path, folders):
+    landed, refused = deliver_untidily(folders.landing)
+    job = ingest.FileIngestStream(spark, f"{tmp_path}/job")
+    job.catch_up(folders.landing)
+    deliver(folders.landing, DAY, "later.csv", HEADER)
+    job.catch_up(folders.landing)
+    assert bag(job.raw.read(), "run_date", "file_name", "amount") == landed
+    assert bag(job.quarantine.read(), "file_name", "verdict") == refused
+    assert bag(job.result(), "accepted") == {(True,): 5, (False,): 2}
+
+
+@pytest.mark.parametrize(
+    ("kind", "state"),
+    [(first_copies.TopMerchantsStream, "totals"), (event_time.AccountBurstStream, "runs")],
+)
+def test_small_batches_agree_and_leave_unrelated_folders(spark, tmp_path, kind, state):
+    random, week = Random(1), 7 * 24 * 60
+    rows = [
+        at(random.randrange(3) * week + random.randrange(200), amount=random.randint(1, 99))
+        | {"merchant": f"M{random.randrange(14)}", "account_id": random.choice("ab")}
+        for _ in range(200)
+    ]
+    feed = raw_rows(spark, *rows)
+    in_two = replay_rows(kind(spark, f"{tmp_path}/two"), feed, "ingest_seq")
+    job = kind(spark, f"{tmp_path}/seven")
+    assert bag(replay_rows(job, feed, "ingest_seq", increments=7)) == bag(in_two) != {}
+
+    before = getattr(job, state).current().folders.keys()
+    late = raw_rows(spark, rows[0] | {"ingest_seq": 999, "transaction_id": "late"})
+    late.write.parquet(f"{job.folder}/feed", mode="append")
+    job.catch_up(f"{job.folder}/feed")
+    assert len(before - getattr(job, state).current().folders.keys()) == 1 < len(before)
+
+
+def test_a_backlog_is_cut_into_micro_batches_of_a_given_size(spark, tmp_path):
+    for number in range(3):
+        raw_rows(spark, at(number)).coalesce(1).write.parquet(f"{tmp_path}/feed", mode="append")
+    job = event_time.FeedHealthStream(spark, f"{tmp_path}/job")
+    job.catch_up(f"{tmp_path}/feed", max_bytes=1)
+    assert job.figures.current().step == 2
+    assert bag(job.result(), "row_count") == {(3,): 2}
+
+
 def test_a_late_record_joins_two_short_runs_into_one_burst(spark, tmp_path):
     feed = raw_rows(spark, at(-20), at(-10), at(10), at(20), at(30.01), at(5000), at(0))
     job = event_time.AccountBurstStream(spark, str(tmp_path))
