@@ -1,9 +1,11 @@
 """How unusual each payment is for its own account, learned without any labels."""
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import join_null_safe, look_up
+from tallymill.operators.joins import look_up
 from tallymill.operators.ordered import over_large_groups, running_count
 from tallymill.runtime.scratch import materialize
 
@@ -12,8 +14,8 @@ _SHOWN = ("transaction_id", "account_id", "date", "merchant", "category", "curre
 # An account starts out as this many payments with the habits of all accounts.
 _PRIOR_ROWS = 5
 
-# Categories and currencies are hashed into this many codes, which bounds an account's profile.
-_CODES = 1024
+# What an account has habits in besides its merchants. The last is the day of the week.
+_HABITS = ("category", "currency", "timing")
 
 # The least variance of an account's log amounts: 10% more than usual is never a surprise.
 _MIN_VARIANCE = 0.01
@@ -27,34 +29,28 @@ def score_anomalies(fact: DataFrame) -> DataFrame:
     account's *other* rows, blended with the habits of all accounts, so an odd payment cannot vouch
     for itself and a new account is not odd in everything. Rows without an account are one account.
     """
-    codes = {
-        "category": F.pmod(F.hash("category"), F.lit(_CODES)),
-        "currency": F.pmod(F.hash("currency"), F.lit(_CODES)),
-        "timing": F.coalesce(F.dayofweek("date"), F.lit(0)),
-    }
-    rows = fact.select(*_SHOWN, F.log1p(F.abs("amount")).alias("size"))
+    size, timing = F.log1p(F.abs("amount")), F.dayofweek("date").cast("string")
+    rows = fact.select(*_SHOWN, size.alias("size"), timing.alias("timing"))
     population = rows.agg(F.count("*"), F.avg("size"), F.var_pop("size")).first()
-    all_rows = population[0]
 
-    visits = materialize(rows.groupBy("account_id", "merchant").agg(*_size_moments()))
+    # Habits are looked up once for each of their combinations, which are far fewer than the rows.
+    profiles = materialize(rows.groupBy("account_id", *_HABITS).agg(*_size_moments()))
     accounts = materialize(
-        visits.groupBy("account_id").agg(
+        profiles.groupBy("account_id").agg(
             *(F.sum(name).alias(f"account_{name}") for name in ("rows", "sizes", "squares"))
         )
     )
-    merchants = materialize(_merchant_surprises(visits, accounts, all_rows))
-    usual = merchants.groupBy("account_id").agg(_mean_surprise().alias("usual_surprise"))
-    profiles = join_null_safe(accounts, usual, ["account_id"])
-    profiles = join_null_safe(profiles, _habits(rows, codes, all_rows), ["account_id"])
-
-    judged = look_up(rows, merchants, ["account_id", "merchant"])
-    judged = look_up(judged, materialize(profiles), ["account_id"])
-    parts = {
-        "amount": _amount_surprise(*population[1:]),
-        "merchant": F.col("surprise") - F.col("usual_surprise"),
-    }
-    for trait, (name, code) in enumerate(codes.items()):
-        parts[name] = F.col("habits")[_habit_key(trait, code)]
+    excess = _excess_surprises(rows, accounts, population[0])
+
+    def with_excess(table: DataFrame, trait: str) -> DataFrame:
+        own = excess.where(F.col("trait") == trait)
+        own = own.selectExpr("account_id", f"value AS {trait}", f"excess AS {trait}_excess")
+        return look_up(table, own, ["account_id", trait])
+
+    profiles = materialize(reduce(with_excess, _HABITS, look_up(profiles, accounts, ["account_id"])))
+    judged = look_up(with_excess(rows, "merchant"), profiles, ["account_id", *_HABITS])
+    parts = {"amount": _amount_surprise(*population[1:])}
+    parts |= {trait: F.col(f"{trait}_excess") for trait in ("merchant", *_HABITS)}
     surprises = F.struct(*(part.alias(name) for name, part in parts.items()))
     return _ranked(materialize(judged.select(*_SHOWN, surprises.alias("parts"))), list(parts))
 
@@ -91,40 +87,20 @@ def _surprise(overall_share: Column) -> Column:
     return -F.log(seen / (F.col("account_rows") - 1 + _PRIOR_ROWS))
 
 
-def _mean_surprise() -> Column:
-    return F.sum(F.col("surprise") * F.col("rows")) / F.sum("rows")
-
-
-def _merchant_surprises(visits: DataFrame, accounts: DataFrame, all_rows: int) -> DataFrame:
-    shares = materialize(visits.groupBy("merchant").agg((F.sum("rows") / all_rows).alias("share")))
-    known = look_up(look_up(visits, shares, ["merchant"]), accounts, ["account_id"])
+def _excess_surprises(rows: DataFrame, accounts: DataFrame, all_rows: int) -> DataFrame:
+    """Per account, trait and value: how much more surprising it is than the account's usual one."""
+    traits = ("merchant", *_HABITS)
+    pairs = ", ".join(f"'{trait}', {trait}" for trait in traits)
+    values = rows.selectExpr("account_id", f"stack({len(traits)}, {pairs}) AS (trait, value)")
+    counts = materialize(values.groupBy(*values.columns).agg(F.count("*").alias("rows")))
+    shares = counts.groupBy("trait", "value").agg((F.sum("rows") / all_rows).alias("share"))
+    known = look_up(counts, materialize(shares), ["trait", "value"])
     surprise = _surprise(F.col("share")).alias("surprise")
-    return known.select("account_id", "merchant", "rows", surprise)
-
-
-def _habit_key(trait: int, code: Column) -> Column:
-    return trait * _CODES + code
-
-
-def _habits(rows: DataFrame, codes: dict[str, Column], all_rows: int) -> DataFrame:
-    """Per account, a map from each coded value it uses to that value's excess surprise."""
-    keys = F.array(*(_habit_key(i, code) for i, code in enumerate(codes.values())))
-    coded = rows.select("account_id", F.explode(keys).alias("key"))
-    counts = materialize(coded.groupBy("account_id", "key").agg(F.count("*").alias("rows")))
-    shares = counts.groupBy("key").agg((F.sum("rows") / all_rows).alias("share"))
-    trait = Window.partitionBy("account_id", "trait")
-    usual = F.sum(F.col("surprise") * F.col("rows")).over(trait) / F.col("account_rows")
-    return (
-        # There are at most three times ``_CODES`` shares.
-        counts.join(F.broadcast(shares), "key")
-        .repartition("account_id")
-        .withColumn("trait", F.floor(F.col("key") / _CODES))
-        .withColumn("account_rows", F.sum("rows").over(trait))
-        .withColumn("surprise", _surprise(F.col("share")))
-        .withColumn("excess", F.col("surprise") - usual)
-        .groupBy("account_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("key", "excess"))).alias("habits"))
-    )
+    scored = materialize(look_up(known, accounts, ["account_id"]).select(*counts.columns, surprise))
+    mean = F.sum(F.col("surprise") * F.col("rows")) / F.sum("rows")
+    usual = materialize(scored.groupBy("account_id", "trait").agg(mean.alias("usual")))
+    compared = look_up(scored, usual, ["account_id", "trait"])
+    return materialize(compared.selectExpr(*values.columns, "surprise - usual AS excess"))
 
 
 def _amount_surprise(mean: float | None, variance: float | None) -> Column:

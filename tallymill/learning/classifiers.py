@@ -4,11 +4,12 @@ Each model is trained on the rows before a cut-off date only, so that its result
 show how it would do on payments to come.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +17,10 @@ from tallymill import rules
 from tallymill.functions.money import fraction
 from tallymill.functions.predicates import has_status, has_values
 from tallymill.functions.text import folded, standard_currency
-from tallymill.learning.features import amount_band, amount_steps, level, with_features
+from tallymill.learning import features
 from tallymill.operators.dedup import first_per_key
 from tallymill.operators.joins import look_up
-from tallymill.runtime.scratch import materialize, scratch_scope
+from tallymill.runtime.scratch import materialize, release, scratch_scope
 
 # The listed categories as the warehouse spells them.
 CLASSES = tuple(name.title() for name in rules.CATEGORIES)
@@ -27,6 +28,12 @@ CLASSES = tuple(name.title() for name in rules.CATEGORIES)
 # How far one merchant, account or other level is expected to move the log-odds.
 _PRIOR_DEVIATION = 0.4
 
+# A training row is described by the labels of the other folds, and so never by its own.
+_FOLDS = 5
+
+# How often every value counts as having been seen with each class beforehand.
+_SMOOTHING = 0.1
+
 # Fee rates this close together count as the same tariff.
 _FEE_RATE_STEP = 0.0002
 
@@ -45,18 +52,32 @@ def predict_categories(fact: DataFrame, cut_off: date) -> DataFrame:
 
     is_foreign = F.col("currency") != rules.HOME_CURRENCY
     tariff = F.floor(fraction("fee_amount", "amount") / _FEE_RATE_STEP)
-    features = [
-        level("merchant", "merchant"),
-        level("size", amount_band()),
-        level("tariff", is_foreign, tariff),
-    ]
-    rows = with_features(fact, features, sum(class_rows.values()))
-    label = F.array_position(F.lit(classes), F.col("category")) - 1
-    model = NaiveBayes(smoothing=0.1).fit(rows.where(is_training).withColumn("label", label))
-    return model.transform(rows.where(~is_training)).select(
+    families = {
+        "_merchant": F.col("merchant"),
+        "_size": features.amount_band(),
+        "_tariff": F.struct(is_foreign.alias("is_foreign"), tariff.alias("rate")),
+    }
+    rows = fact.withColumns(families)
+    by_class = F.array(*(F.count_if(F.col("category") == name) for name in classes))
+    tallies = features.tally(rows.where(is_training), list(families), by_class)
+    values = {family: table.count() for family, table in tallies.items()}
+
+    def likelihood(place: int, size: int) -> Column:
+        """The class's size times the chance of each known value in it."""
+        shares = (
+            (F.col(f"{family}_counts")[place] + _SMOOTHING) / (size + _SMOOTHING * values[family])
+            for family in families
+        )
+        return math.prod((F.coalesce(share, F.lit(1.0)) for share in shares), start=F.lit(size))
+
+    weights = F.array(*(likelihood(place, class_rows[name]) for place, name in enumerate(classes)))
+    weighed = features.with_counts(rows.where(~is_training), tallies).withColumn("_weights", weights)
+    best, total = F.array_max("_weights"), sum(F.col("_weights")[n] for n in range(len(classes)))
+    place = F.array_position("_weights", best).cast("int")
+    return weighed.select(
         *fact.columns,
-        F.get(F.lit(classes), F.col("prediction").cast("int")).alias("predicted_category"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+        F.element_at(F.lit(classes), place).alias("predicted_category"),
+        (best / total).alias("confidence"),
     )
 
 
@@ -66,15 +87,11 @@ def score_suspicion(fact: DataFrame, reviews: DataFrame, cut_off: date) -> DataF
     verdicts = first_per_key(reviews.where(has_values("suspicious")), order=newest)
     labels = materialize(verdicts.selectExpr("transaction_id", "suspicious AS review_label"))
     amount = F.col("amount")
-    features = [
-        *_payment_features(),
-        level("account", "account_id"),
-        level("whole hundreds", amount % 100 == 0),
-        level("just under", (amount / rules.LARGE_AMOUNT >= 0.8) & (amount < rules.LARGE_AMOUNT)),
-    ]
+    is_just_under = (amount / rules.LARGE_AMOUNT >= 0.8) & (amount < rules.LARGE_AMOUNT)
     label = F.when(F.col("date") < cut_off, F.col("review_label") == 1)
     reviewed = look_up(fact, labels, ["transaction_id"], "left")
-    return _with_probability(reviewed, label, features, "score")
+    signs = [amount % 100 == 0, is_just_under]
+    return _with_probability(reviewed, label, signs, {"_account": F.col("account_id")}, "score")
 
 
 def predict_failures(raw: DataFrame, cut_off: date) -> DataFrame:
@@ -87,44 +104,65 @@ def predict_failures(raw: DataFrame, cut_off: date) -> DataFrame:
         F.max_by(failed, "ingest_seq").alias("failed"),
     )
     payments = materialize(ends.select("transaction_id", "first.*", "failed"))
-    features = [*_payment_features(), level("sender", "source_system")]
+    sender = {"_sender": F.col("source_system")}
     label = F.when(F.col("run_date") < cut_off, F.col("failed") == 1)
-    return _with_probability(payments, label, features, "failure_probability")
-
-
-def _payment_features() -> list[Column]:
-    return [
-        amount_steps(),
-        level("merchant", folded("merchant")),
-        level("category", folded("category")),
-        level("currency", standard_currency()),
-    ]
+    return _with_probability(payments, label, [], sender, "failure_probability")
 
 
 def _with_probability(
-    rows: DataFrame, label: Column, features: Sequence[Column], name: str
+    rows: DataFrame,
+    label: Column,
+    signs: Sequence[Column],
+    families: Mapping[str, Column],
+    name: str,
 ) -> DataFrame:
-    """Fit a ridge logistic regression where the boolean ``label`` is not null; score all rows."""
-    spark = rows.sparkSession
-    labelled = rows.where(label.isNotNull()).select(
-        F.concat(*features).alias("tokens"), label.cast("int").alias("label")
-    )
-    with scratch_scope(spark):
-        # Rows that the model cannot tell apart train it as one weighted example.
-        examples = materialize(labelled.groupBy("tokens", "label").count())
-        size, positive = examples.agg(F.sum("count"), F.sum(F.expr("count * label"))).first()
-        if positive in (0, size):
-            return rows.withColumn(name, F.lit(((positive or 0) + 1) / ((size or 0) + 2)))
+    """Fit a ridge logistic regression where the boolean ``label`` is not null; score all rows.
+
+    It sees the size, category, currency and merchant, the conditions ``signs`` and the open-ended
+    ``families``. Each of these and the merchant is one number: how far the training rows with that
+    value lean towards a label, shrunk towards 0 if they are few.
+    """
+    families = {"_merchant": folded("merchant"), **families}
+    named = {"_category": folded("category"), "_currency": standard_currency(), "_label": label}
+    # Copies of a row share a fold, so that they do not vouch for each other.
+    fold = F.when(label.isNotNull(), F.pmod(F.xxhash64("merchant", "amount"), F.lit(_FOLDS)))
+    described = rows.withColumns({**families, **named, "_fold": fold})
+    labelled = described.where("_label IS NOT NULL")
+    training = materialize(labelled.select("amount", "_fold", *named, *families))
+    size, positive = training.agg(F.count("*"), F.count_if("_label")).first()
+    if positive in (0, size):
+        return rows.withColumn(name, F.lit((positive + 1) / (size + 2)))
+
+    # Entry k counts the rows outside fold k, so the one after the last fold counts them all.
+    outside = (F.col("_fold") != number for number in range(_FOLDS + 1))
+    counts = F.array(*(F.array(F.count_if(o), F.count_if(o & F.col("_label"))) for o in outside))
+    tallies, rate = features.tally(training, list(families), counts), positive / size
+
+    def leaning(family: str) -> Column:
+        seen = F.col(f"{family}_counts")[F.coalesce(F.col("_fold").cast("int"), F.lit(_FOLDS))]
+        log_odds = (seen[1] - seen[0] * rate) / (seen[0] * rate * (1 - rate) + _PRIOR_DEVIATION**-2)
+        return F.coalesce(log_odds / _PRIOR_DEVIATION, F.lit(0.0))
+
+    inputs = [
+        *features.amount_steps(),
+        *features.one_hot(F.col("_category"), [category.lower() for category in CLASSES]),
+        *features.one_hot(F.col("_currency"), rules.CURRENCIES),
+        *map(features.indicator, signs),
+        *map(leaning, families),
+    ]
+    with scratch_scope(rows.sparkSession):
+        examples = features.with_counts(training, tallies).select(
+            array_to_vector(F.array(*inputs)).alias("features"),
+            F.col("_label").cast("int").alias("label"),
+        )
         model = LogisticRegression(
             family="binomial",
-            weightCol="count",
             regParam=1 / (size * _PRIOR_DEVIATION**2),
             standardization=False,
             maxIter=50,
             tol=1e-3,
-        ).fit(with_features(examples, [F.col("tokens")], size))
-    # The training summary holds the session, which Spark 4.1 cannot ship to executors with the
-    # model once any job has used an Observation.
-    model._java_obj.setSummary(spark._jvm.scala.Option.empty())
-    scored = model.transform(with_features(rows, features, size))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+        ).fit(materialize(examples))
+    release(training)
+    log_odds = sum(column * weight for column, weight in zip(inputs, model.coefficients.toArray()))
+    chance = 1 / (1 + F.exp(-model.intercept - log_odds))
+    return features.with_counts(described, tallies).select(*rows.columns, chance.alias(name))

@@ -1,31 +1,45 @@
-"""Feature vectors of a fixed size, however many merchants and accounts there are.
+"""Features of a fixed width, however many rows, merchants and accounts there are.
 
-A feature is an array of tokens. Tokens are hashed into the vector's slots, which needs no
-vocabulary: scoring is a plain scan with no join, and an unseen or null value is no special case.
+A family with a few known values gets a column for each. One with open-ended values is counted
+over the training rows and joined back, so no two values ever share a slot.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_FEWEST_SLOTS, _MOST_SLOTS = 2**13, 2**20
+from tallymill.operators.joins import look_up
+from tallymill.runtime.parallel import in_parallel
+from tallymill.runtime.scratch import materialize
 
-# The band of an everyday payment, from about 400 to 1,100.
-_USUAL_BAND = 6
+# The band of an everyday payment, from about 400 to 1,100, and that of about ten million.
+_USUAL_BAND, _TOP_BAND = 6, 16
 
 
-def with_features(rows: DataFrame, features: Sequence[Column], training_rows: int) -> DataFrame:
-    """Add the vector ``features``. It grows with the training data, up to a fixed size."""
-    slots = min(max(2 ** (training_rows // 4).bit_length(), _FEWEST_SLOTS), _MOST_SLOTS)
-    hasher = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=slots)
-    return hasher.transform(rows.withColumn("_tokens", F.concat(*features))).drop("_tokens")
+def tally(training: DataFrame, families: Sequence[str], counts: Column) -> dict[str, DataFrame]:
+    """For each of the columns ``families``, a stored table of its values with their ``counts``."""
+    tables = (training.groupBy(name).agg(counts.alias(f"{name}_counts")) for name in families)
+    stored = in_parallel(training.sparkSession, *(partial(materialize, table) for table in tables))
+    return dict(zip(families, stored))
 
 
-def level(name: str, *values: Column | str) -> Column:
-    """A categorical feature: one token for each combination of ``values``."""
-    return F.array(F.xxhash64(F.lit(name), *values))
+def with_counts(rows: DataFrame, tallies: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``<family>_counts`` for each family, null for a value that training has not seen."""
+    for name, table in tallies.items():
+        rows = look_up(rows, table, [name], "left")
+    return rows
+
+
+def indicator(condition: Column) -> Column:
+    """1 where ``condition`` holds, and 0 where it does not or is null."""
+    return condition.eqNullSafe(True).cast("double")
+
+
+def one_hot(value: Column, levels: Sequence[str]) -> list[Column]:
+    """A column for each of ``levels``. Any other value has 0 in all of them."""
+    return [indicator(value == level) for level in levels]
 
 
 def amount_band() -> Column:
@@ -33,10 +47,11 @@ def amount_band() -> Column:
     return F.floor(F.log(F.abs("amount")))
 
 
-def amount_steps() -> Column:
-    """An ordinal feature: a token for every band from the usual one out to the amount's own.
+def amount_steps() -> list[Column]:
+    """An ordinal feature: a 1 for every band from the usual one out to the amount's own.
 
     A rare band thereby starts from what was learned about the bands on the way to it.
     """
-    bands = F.sequence(F.lit(_USUAL_BAND), F.coalesce(amount_band(), F.lit(_USUAL_BAND)))
-    return F.array_remove(bands, _USUAL_BAND)
+    band = amount_band()
+    below = [indicator(band <= step) for step in range(_USUAL_BAND)]
+    return below + [indicator(band > step) for step in range(_USUAL_BAND, _TOP_BAND)]

@@ -17,25 +17,24 @@ _TARIFF = ("category", "currency")
 # Rates are counted in steps of this size between -1 and 1, which bounds a group's histogram.
 _RATE_STEP = 1e-5
 
-# The most that one row can pull its merchant away from the tariff, and how many rows at exactly
-# the tariff each merchant is credited with beforehand.
-_MAX_PULL = 0.0005
+# How many rows at exactly the tariff each merchant is credited with beforehand.
 _PRIOR_ROWS = 2
 
 
-def impute_fees(fact: DataFrame, cut_off: date) -> DataFrame:
+def impute_fees(fact: DataFrame, cut_off: date, max_pull: float = 0.0005) -> DataFrame:
     """Add ``predicted_rate`` and ``filled_fee`` to the positive rows that were not trained on.
 
     The rate is a tariff plus the merchant's usual surcharge on it. The tariff is the median rate
     of the category and currency before ``cut_off``, or failing that of the category, or of all
-    rows. Medians and a bounded pull keep mistaken fees from spoiling either part.
+    rows. Medians keep mistaken fees from spoiling the tariff, and no row counts as further than
+    ``max_pull`` from the tariff in its merchant's surcharge.
     """
     rows = fact.where(has_valid_amount()).withColumn("rate", fraction("fee_amount", "amount"))
     is_training = ((F.col("date") < cut_off) & F.col("rate").isNotNull()).eqNullSafe(True)
     training, others = rows.where(is_training), rows.where(~is_training)
     tariffs = materialize(_tariffs(rows, _median_rates(training)))
 
-    pull = _clamped(F.col("rate") - F.col("tariff"), _MAX_PULL)
+    pull = _clamped(F.col("rate") - F.col("tariff"), max_pull)
     surcharge = (F.sum(pull) / (F.count("*") + _PRIOR_ROWS)).alias("surcharge")
     surcharges = materialize(look_up(training, tariffs, _TARIFF).groupBy("merchant").agg(surcharge))
 

@@ -231,6 +231,22 @@ def test_a_payment_out_of_character_ranks_first_with_its_reason(spark):
     assert {row["transaction_id"]: row["main_reason"] for row in top} == {r: r for r in odd}
 
 
+def test_a_first_payment_in_another_currency_is_unusual_whatever_its_code(spark):
+    usual = [{"currency": "JPY", "amount": 100 + n % 9} for n in range(200)]
+    ranked = anomalies.score_anomalies(fact_rows(spark, *usual, {"currency": "MAD", "amount": 104}))
+    [first] = records(ranked.where("place = 1"))
+    assert (first["currency"], first["main_reason"]) == ("MAD", "currency")
+
+
+def test_a_rows_own_verdict_does_not_describe_its_account(spark):
+    # Every account has one payment, and the verdicts follow nothing that the model sees.
+    fact = fact_rows(spark, *({"account_id": f"A{n}"} for n in range(400)))
+    verdicts = fact.selectExpr("transaction_id", "int(substr(transaction_id, 2)) % 2 AS suspicious")
+    reviews = verdicts.selectExpr("*", "1L AS review_id", "current_timestamp() AS reviewed_at")
+    scores = records(classifiers.score_suspicion(fact, reviews, WAREHOUSE_CUT_OFF))
+    assert [row["score"] for row in scores] == pytest.approx([0.5] * 400, abs=0.01)
+
+
 def test_payments_made_unusual_stand_out_from_a_real_warehouse(spark, large_data):
     # One payment in a hundred is altered for the test: far larger, and in a rare currency.
     is_planted = uniform(1, "plant", "transaction_id") < 0.01
