@@ -1,14 +1,19 @@
-"""Every query that SQL can state returns exactly what DuckDB computes from that statement."""
+"""Every query has its promised columns and, if SQL can state it, the rows that DuckDB computes."""
 
+from configparser import ConfigParser
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 import pytest
 
 from tallymill.catalog import named_queries
+from tests import awkward_tables
 from tests.support import assert_same_rows, records
 
 QUERIES = named_queries()
+PROMISES = ConfigParser()
+PROMISES.read(Path(__file__).with_name("query_columns.ini"))
 
 # These stamp their rows with the time of the run, which SQL cannot know.
 STAMPED = {"clean_job", "daily_batch_job", "stream_clean", "stamp_processed_at"}
@@ -19,10 +24,29 @@ def statement(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
+def promised_columns(name: str) -> list[tuple[str, str]]:
+    words = [word.rstrip(",") for word in PROMISES["columns"][name].split()]
+    return list(zip(words[::2], words[1::2]))
+
+
+@pytest.fixture(scope="module")
+def empty_tables(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("no rows")
+    awkward_tables.write_all(folder, empty=True)
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if not statement(name)])
+def test_query_without_a_statement_has_its_columns(spark, empty_tables, name):
+    assert QUERIES[name](spark, empty_tables).dtypes == promised_columns(name)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
 def test_query_matches_its_statement(spark, data, name):
     expected = data.sql(statement(name))
-    actual = records(QUERIES[name](spark, data.folder))
+    result = QUERIES[name](spark, data.folder)
+    assert result.dtypes == promised_columns(name)
+    actual = records(result)
     if name in STAMPED:
         assert None not in [row.pop("processed_at") for row in actual]
     assert_same_rows(actual, expected)
