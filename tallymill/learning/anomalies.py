@@ -47,7 +47,8 @@ def score_anomalies(fact: DataFrame) -> DataFrame:
         own = own.selectExpr("account_id", f"value AS {trait}", f"excess AS {trait}_excess")
         return look_up(table, own, ["account_id", trait])
 
-    profiles = materialize(reduce(with_excess, _HABITS, look_up(profiles, accounts, ["account_id"])))
+    profiles = look_up(profiles, accounts, ["account_id"])
+    profiles = materialize(reduce(with_excess, _HABITS, profiles))
     judged = look_up(with_excess(rows, "merchant"), profiles, ["account_id", *_HABITS])
     parts = {"amount": _amount_surprise(*population[1:])}
     parts |= {trait: F.col(f"{trait}_excess") for trait in ("merchant", *_HABITS)}

@@ -71,10 +71,10 @@ def predict_categories(fact: DataFrame, cut_off: date) -> DataFrame:
         return math.prod((F.coalesce(share, F.lit(1.0)) for share in shares), start=F.lit(size))
 
     weights = F.array(*(likelihood(place, class_rows[name]) for place, name in enumerate(classes)))
-    weighed = features.with_counts(rows.where(~is_training), tallies).withColumn("_weights", weights)
+    others = features.with_counts(rows.where(~is_training), tallies)
     best, total = F.array_max("_weights"), sum(F.col("_weights")[n] for n in range(len(classes)))
     place = F.array_position("_weights", best).cast("int")
-    return weighed.select(
+    return others.withColumn("_weights", weights).select(
         *fact.columns,
         F.element_at(F.lit(classes), place).alias("predicted_category"),
         (best / total).alias("confidence"),

@@ -95,7 +95,9 @@ def _misspelling_links(spellings: DataFrame, min_similarity: float) -> DataFrame
     Keys are also compared with their legal form, as that may be where the error is.
     """
     words = F.split(F.lower(F.regexp_replace("name", _LEGAL_FORM, "")), r"[^\p{L}\p{M}\p{N}]+")
-    keys = spellings.groupBy("key").agg(F.sum("row_count").alias("rows"), F.min(words).alias("words"))
+    keys = spellings.groupBy("key").agg(
+        F.sum("row_count").alias("rows"), F.min(words).alias("words")
+    )
     forms = spellings.select("key", F.explode(F.array("key", "full_key")).alias("form")).distinct()
     partitions = int(spellings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     forms = materialize(forms.join(keys, "key").repartition(partitions, "form"))

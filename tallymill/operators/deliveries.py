@@ -136,7 +136,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
 
 def refuse_unread(files: DataFrame) -> DataFrame:
-    """Turn files that yield no line, being empty unless ``is_hidden``, into a refused first line."""
+    """A refused first line for each file that yields none, being empty unless ``is_hidden``."""
     verdict = F.when(F.col("is_hidden"), HIDDEN_FILE).otherwise(EMPTY_FILE)
     return files.select(*FILE, F.lit(1).cast("long").alias("line_no"), verdict.alias("verdict"))
 

@@ -69,4 +69,5 @@ def fits_broadcast(table: DataFrame) -> bool:
         return False
     varying = (field.name for field in table.schema if isinstance(field.dataType, _OF_VARYING_SIZE))
     texts = "".join(f" + coalesce(sum(octet_length(string(`{name}`))), 0)" for name in varying)
-    return table.selectExpr(f"count(*) * {len(table.schema) * _VALUE_BYTES}{texts}").first()[0] <= limit
+    [(size,)] = table.selectExpr(f"count(*) * {len(table.schema) * _VALUE_BYTES}{texts}").collect()
+    return size <= limit

@@ -71,6 +71,7 @@ def stratified(
         return F.call_function("div", first_rows.cast("decimal(18,0)") * wanted + start, size)
 
     through, turn, quota = F.col("through_block"), F.col("turn"), F.col("quota")
+    before_band = F.sum(count).over(in_block.orderBy("band")) - count
     spin = F.pmod(F.xxhash64(F.lit(seed), *stratum, block), block_rows)
     bands = materialize(
         rows.groupBy(*stratum, "band")
@@ -78,7 +79,7 @@ def stratified(
         .withColumn("stratum_rows", F.sum(count).over(whole))
         .withColumn("through_block", F.sum(count).over(whole.orderBy(block)))
         .withColumn("block_rows", F.sum(count).over(in_block))
-        .withColumn("turn", (F.sum(count).over(in_block.orderBy("band")) - count + spin) % block_rows)
+        .withColumn("turn", (before_band + spin) % block_rows)
         .withColumn("quota", drawn_among(through) - drawn_among(through - block_rows))
         .where((quota > 0) & ((turn < quota) | (turn + count > block_rows)))
     )

@@ -56,7 +56,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new hidden folder in ``parent``, to write what is then moved into place, or else dropped."""
+    """A new hidden folder in ``parent``, for what is then moved into place, or else dropped."""
     folder = f"{parent}/_draft-{uuid4().hex}"
     try:
         yield folder

@@ -1,8 +1,8 @@
 """The landing area, where senders drop CSV files: ``<root>/<run date>/<file name>``.
 
 Every file is a delivery with a header of its own, in a sub-folder too, where its name includes the
-sub-folder's. The one exception is a folder called ``file_name=<name>``, which is a large delivery in
-parts: its lines are those of the parts in order, with one header at the very start.
+sub-folder's. The one exception is a folder called ``file_name=<name>``, which is a large delivery
+in parts: its lines are those of the parts in order, with one header at the very start.
 
 Files are scanned once, as text, so that many tasks share one. No file goes unnoticed: those that
 are empty, or that Spark will not read because of their names, are reported as refused.

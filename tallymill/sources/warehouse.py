@@ -17,7 +17,7 @@ PARTITION_PERIOD = "spark.tallymill.partitionPeriod"
 
 
 def fact_table(spark: SparkSession, path: str) -> PublishedTable:
-    """The fact table at ``path``, partitioned by ``date`` and not by its stored calendar columns."""
+    """The fact table at ``path``, partitioned by ``date``, not by its stored calendar columns."""
     periods = {"month": F.trunc("date", "month"), "day": F.col("date")}
     period = periods[spark.conf.get(PARTITION_PERIOD, "month")]
     return PublishedTable(spark, path, schemas.FACT, ["period"], ["date"], {"period": period})

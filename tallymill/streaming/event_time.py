@@ -136,11 +136,12 @@ class AccountBurstStream(StreamJob):
         """Number the ``run`` of spans that overlap or lie within the gap; keep those with news."""
         timeline = Window.partitionBy("account_id").orderBy("first_at")
         reach = F.max("last_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+        has_news = F.bool_or("is_new").over(Window.partitionBy("account_id", "run"))
         pause = F.unix_micros("first_at") - F.unix_micros(reach)
         return (
             pieces.withColumn("breaks", pause > self.gap // _MICROSECOND)
             .withColumn("run", F.count_if("breaks").over(timeline))
-            .withColumn("changes", F.bool_or("is_new").over(Window.partitionBy("account_id", "run")))
+            .withColumn("changes", has_news)
             .where("changes")
         )
 

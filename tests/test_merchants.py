@@ -95,7 +95,7 @@ def test_every_pair_of_separate_errors_is_found(spark):
         return [text[:at] + end for end in (*ends, text[at : at + 2][::-1] + text[at + 2 :])]
 
     places = ((one, two) for one, two in combinations(range(len(name)), 2) if two > one + 1)
-    typos = {t for one, two in places for once in errors_at(name, two) for t in errors_at(once, one)}
+    typos = {t for one, two in places for s in errors_at(name, two) for t in errors_at(s, one)}
     texts = fact_rows(spark, *({"merchant": text} for text in [*typos, *[name] * 50]))
     assert {row["entity_name"] for row in records(resolve_entities(texts))} == {name}
 

@@ -118,7 +118,7 @@ def test_a_table_is_broadcast_only_within_the_limit(spark, skewed, limit, is_bro
 
 @pytest.mark.parametrize(("rows", "width"), [(20_000_000, 0), (2_000, 20_000)])
 def test_a_large_table_that_compresses_well_is_not_broadcast(spark, skewed, rows, width):
-    table = materialize(spark.range(rows).selectExpr("id div 1000 AS key", f"space({width}) AS pad"))
+    table = materialize(spark.range(rows).selectExpr("id div 1000 AS key", f"space({width}) AS s"))
     assert "Broadcast" not in plan_of(look_up(skewed, table, ["key"], "left"))
 
 
