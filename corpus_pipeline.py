@@ -1,10 +1,12 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder, which
-also holds the quality labels and the benchmark. All but the last return the columns they were given.
-Null texts and null ids, repeated rows, empty tables and further columns are all accepted.
+also holds the quality labels and the benchmark. All but the last return the columns they were
+given. Null texts and null ids, repeated rows, empty tables and further columns are all accepted.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tallymill.llm.documents import store
 from tallymill.llm.quality import drop_low_quality
 from tallymill.llm.simhash import drop_near_duplicates
 from tallymill.runtime.scratch import release
+from tallymill.runtime.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +36,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, mask the credentials in its text, and count ``n_chars`` anew if it is there."""
+    """Keep every row, mask the credentials in its text, and count any ``n_chars`` anew."""
     masked = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*stored)
         stored = [docs]
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

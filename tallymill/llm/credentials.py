@@ -70,16 +70,17 @@ PARTS = (
     ),
 )
 
-_FOUND = pa.schema({KEY: pa.binary()} | dict.fromkeys(["scope", "start", "end", "rank"], pa.int32()))
+_INT = pa.int32()
+_FOUND = pa.schema({KEY: pa.binary(), "scope": _INT, "start": _INT, "end": _INT, "rank": _INT})
 
 
 def scan_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 200) -> DataFrame:
-    """Every row's ``doc_id`` and its reported ``spans``, by start and then in the order of ``parts``.
+    """Every row's ``doc_id`` and its reported ``spans``, by start and then as in ``parts``.
 
-    A span has a ``kind``, a ``start`` and an ``end`` in code points (end exclusive). A weak one also
-    has ``linked_to``, the start of the nearest part that complements it, the earlier of two as near.
-    That part lies in the same scope, does not overlap it and is at most ``reach`` characters away.
-    Matches of one kind are leftmost and do not overlap; those that are too short are dropped.
+    A span has a ``kind``, a ``start`` and an ``end`` in code points (end exclusive). A weak one
+    also has ``linked_to``, the start of the nearest part that complements it, the earlier of two as
+    near. That part lies in the same scope, does not overlap it and is at most ``reach`` characters
+    away. Matches of one kind are leftmost and do not overlap; those that are too short are dropped.
 
     A null or empty text has no spans. Null ids pass through, and repeated rows get the same spans.
     An empty table gives no rows, and other columns are ignored.
@@ -91,7 +92,7 @@ def scan_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 20
 def redact_secrets(
     docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 200, mask: str = "[SECRET]"
 ) -> DataFrame:
-    """All rows and columns, with ``mask`` in ``text`` for each stretch that ``scan_secrets`` covers.
+    """All rows and columns, with ``mask`` in ``text`` wherever ``scan_secrets`` has spans.
 
     Texts without a finding, null ones included, stay as they are.
     """

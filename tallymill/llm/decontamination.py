@@ -135,7 +135,7 @@ def _items(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
 
 
 def _windows(docs: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    """The stored windows, of each item size, in which enough shingles occur in items of that size."""
+    """The stored windows in which enough shingles occur in items of the same size."""
     known = store(
         items.select("size", "needed", F.explode("shingles").alias("shingle"))
         .groupBy(F.xxhash64("shingle").alias("hash"), "size")

@@ -7,7 +7,8 @@ WITH worded AS (
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded
 ), windows AS (
-    SELECT *, CASE WHEN count(*) OVER ahead = 50 THEN string_agg(word, ' ') OVER ahead END AS passage
+    SELECT *,
+        CASE WHEN count(*) OVER ahead = 50 THEN string_agg(word, ' ') OVER ahead END AS passage
     FROM placed
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
 ), judged AS (

@@ -1,8 +1,8 @@
 """The signatures of licences, in order of priority.
 
 A pattern is a regular expression over lower-case words joined by single spaces, so "GPL-2.0+" reads
-``gpl 2 0``. It must match whole words. ``@`` marks its keyword, a plain word that every match holds.
-A rule is tried only where its keyword stands, and sees ``REACH`` words on either side.
+``gpl 2 0``. It must match whole words. ``@`` marks its keyword, a plain word that every match
+holds. A rule is tried only where its keyword stands, and sees ``REACH`` words on either side.
 """
 
 import re
@@ -105,7 +105,7 @@ _WORDINGS = [
     ("ofl", "@hereby granted free of charge to any person obtaining a copy of the font software"),
     ("ncsa", "to deal with the software without @restriction"),
     ("isc", "distribute this software for any purpose with or without fee is @hereby granted"),
-    ("postgresql", "for any purpose without fee and without a written agreement is @hereby granted"),
+    ("postgresql", "any purpose without fee and without a written agreement is @hereby granted"),
     ("hpnd", "and its documentation for any purpose and without fee is @hereby granted"),
     ("bsd-4-clause", "all advertising materials @mentioning features or use of this software"),
     ("bsd-3-clause", "be used to @endorse or promote products derived from this software"),

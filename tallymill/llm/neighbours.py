@@ -42,8 +42,8 @@ def nearest_neighbours(
     Both tables have a ``vec_id`` and an ``embedding``, and a query never finds its own id. Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``distance``; ties go to the smaller id.
 
-    The radius lies ``caution`` standard deviations above the expected number of differing bits:
-    2 finds about 99 in 100 true neighbours, and infinity all. The rotations are learned from at most
+    The radius lies ``caution`` standard deviations above the expected number of differing bits: 2
+    finds about 99 in 100 true neighbours, and infinity all. The rotations are learned from at most
     ``sample_rows`` vectors, and every vector is indexed. A task holds about ``shard_rows`` vectors
     and as many queries; ``substring_bits``, 16 at most, is best near the logarithm of that.
 
@@ -168,7 +168,7 @@ class Shard:
         self._shortest, self._longest = lengths.min(), lengths.max()
 
     def probe(self, code: np.ndarray, flips: int) -> np.ndarray:
-        """The rows, perhaps repeated, with a substring just ``flips`` bits from that of ``code``."""
+        """The rows, perhaps repeated, with a substring just ``flips`` bits off ``code``."""
         buckets = ((code + self._tables)[:, None] ^ self._masks[flips]).ravel()
         return self._rows[ranges(self._starts[buckets], self._sizes[buckets])]
 

@@ -177,4 +177,4 @@ def _is_held_out() -> Column:
 
 
 def _units_removed() -> Column:
-    return F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed")
+    return F.expr("aggregate(spans, 0L, (sum, span) -> sum + span.end - span.start) AS n_removed")

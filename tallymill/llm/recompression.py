@@ -32,11 +32,12 @@ def remove_repeated_passages(
     """Remove every word covered by ``min_words`` words that a smaller ``doc_id`` has in a row too.
 
     Words are what ASCII white space separates, and compare exactly. Passages are judged on the
-    input, and repeats under one id stay, so repeated rows do not affect each other. A null id counts
-    as the largest. ``chunk_pieces`` bounds what is compared at once and does not change the result.
+    input, and repeats under one id stay, so repeated rows do not affect each other. A null id
+    counts as the largest. ``chunk_pieces`` bounds what is compared at once and does not change the
+    result.
 
-    Returns, for every row: ``doc_id``, ``n_words``, the maximal removed ``spans`` (words from 0, end
-    exclusive) and the remaining ``text`` with its own white space. A null text is empty, and a
+    Returns, for every row: ``doc_id``, ``n_words``, the maximal removed ``spans`` (words from 0,
+    end exclusive) and the remaining ``text`` with its own white space. A null text is empty, and a
     shorter text than ``min_words`` stays whole. An empty table gives no rows, and other columns are
     ignored.
     """

@@ -1,8 +1,8 @@
 """Turning trees of replies into formatted conversations, one for each chosen branch.
 
 Self-joins double the distance that every message has climbed towards its root, so a path of n
-messages takes about log n of them. They carry ids and sums only. The leaves are ranked, the paths of
-the chosen ones are unfolded from the same jumps, and only then are the texts joined in.
+messages takes about log n of them. They carry ids and sums only. The leaves are ranked, the paths
+of the chosen ones are unfolded from the same jumps, and only then are the texts joined in.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -25,9 +25,10 @@ def format_reply_trees(
     """Format the best ``branches`` paths from a root to a leaf of every tree.
 
     ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
-    Paths rank by their mean score, then by length, then by the smaller leaf id. Returns ``tree_id``,
-    ``branch`` (the rank, from 1), ``leaf_id``, ``score``, the ``formatted`` conversation and its loss
-    mask ``loss_spans``: the UTF-8 offsets (end exclusive) of the texts of ``trained_role``.
+    Paths rank by their mean score, then by length, then by the smaller leaf id. Returns
+    ``tree_id``, ``branch`` (the rank, from 1), ``leaf_id``, ``score``, the ``formatted``
+    conversation and its loss mask ``loss_spans``: the UTF-8 offsets (end exclusive) of the texts of
+    ``trained_role``.
 
     A null role or text is empty, a null or NaN score is 0, and null is a tree id like any other. A
     message is a root if its parent is null or absent. Messages without an id, and those whose
@@ -117,9 +118,12 @@ def _unfold(leaves: DataFrame, climbs: list[DataFrame]) -> DataFrame:
     paths = leaves.select(*_BRANCH, "message_id", F.lit(0).cast("long").alias("height"))
     for level in reversed(range(len(climbs) - 1)):
         jumps = climbs[level].where("ancestor IS NOT NULL").select(*_MESSAGE, "ancestor")
-        both = f"stack(2, message_id, height, ancestor, height + {2**level}) AS (message_id, height)"
-        paths = join_null_safe(paths, jumps, _MESSAGE, "left").selectExpr(*_BRANCH, both)
-        paths = paths.where("message_id IS NOT NULL")
+        both = f"stack(2, message_id, height, ancestor, height + {2**level})"
+        paths = (
+            join_null_safe(paths, jumps, _MESSAGE, "left")
+            .selectExpr(*_BRANCH, f"{both} AS (message_id, height)")
+            .where("message_id IS NOT NULL")
+        )
     return paths
 
 

@@ -40,8 +40,8 @@ def group_near_duplicates(
 ) -> DataFrame:
     """Group documents that are chained by fingerprints at most ``max_distance`` bits apart.
 
-    Returns, for every row: ``doc_id``, ``doc_key``, ``fingerprint`` (64 bits in a long), the group's
-    smallest id ``component_id`` and ``is_first``, which marks the document of that id.
+    Returns, for every row: ``doc_id``, ``doc_key``, ``fingerprint`` (64 bits in a long), the
+    group's smallest id ``component_id`` and ``is_first``, which marks the document of that id.
 
     A null text is empty, has the fingerprint 0 and links like any other. A null id counts as the
     largest, and one of several texts under the smallest id is first, always the same. Repeated rows

@@ -18,7 +18,9 @@ from tests.support import bag, column, plan_of, records
 def by_tiktoken(file_name: str) -> tiktoken.Encoding:
     lines = Path(os.environ["TOKENIZER_DIR"], file_name).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        file_name, pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.mark.parametrize("file_name", [queries.VOCABULARY, "byte_bpe_multi_50k.tiktoken"])

@@ -41,7 +41,7 @@ def test_the_best_branches_equal_those_of_a_walk_from_every_leaf(spark, many_sma
         None: lambda n: max(n - random.randint(1, 3), 0),
     }
     rows = [
-        (tree, n, parent(n) if n else None, random.choice("ab"), f"m{n}", random.randint(0, 3) * 1.0)
+        (tree, n, parent(n) if n else None, random.choice("ab"), f"m{n}", random.randint(0, 3))
         for tree, parent in shapes.items()
         for n in range(33)
     ]

@@ -13,7 +13,8 @@ ACCESS, KEY = "AKIA" + "MADEUP00" * 2, "made/UP+" * 5
 
 BASE_PATTERNS = {
     "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?ai)(password|passwd|secret|token|api_?key)"""
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         2,
         12,
     ),
@@ -82,8 +83,9 @@ def test_the_interval_join_equals_a_comparison_of_all_parts(spark, many_small_ta
     texts = ["".join(random.choices(pieces, k=30)) for _ in range(150)]
     found = spans_of(spark, texts, reach=30)
     assert found == [linked_by_all_pairs(text, 30) for text in texts]
-    base = [[(s["kind"], s["start"], s["end"]) for s in f if s["kind"] in BASE_PATTERNS] for f in found]
-    assert base == [base_spans(text) for text in texts]
+    for text, spans in zip(texts, found):
+        places = [(span["kind"], span["start"], span["end"]) for span in spans]
+        assert [place for place in places if place[0] in BASE_PATTERNS] == base_spans(text)
 
 
 def test_redaction_masks_overlaps_once_and_leaves_all_else(spark):

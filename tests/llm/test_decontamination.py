@@ -50,12 +50,17 @@ def benchmark(spark, items):
     return table(spark, items, "item_id long, text string")
 
 
-@pytest.mark.parametrize(("criteria", "broadcast"), [(Criteria(), True), (Criteria(5, 0.8, 7, 4), False)])
-def test_matches_equal_those_of_all_windows(spark, many_small_tasks, monkeypatch, criteria, broadcast):
+@pytest.mark.parametrize(
+    ("criteria", "broadcast"), [(Criteria(), True), (Criteria(radius=7, blocks=4), False)]
+)
+def test_matches_equal_those_of_all_windows(
+    spark, many_small_tasks, monkeypatch, criteria, broadcast
+):
     if not broadcast:
         monkeypatch.setattr(decontamination, "_BROADCAST_SHINGLES", 0)
     random = Random(4)
-    items = [prose(random, n) for n in (5, 14, 30, 30, 60, 90)] + ["a b " * 10, prose(random, 40, 2)]
+    items = [prose(random, n) for n in (5, 14, 30, 30, 60, 90)]
+    items += ["a b " * 10, prose(random, 40, 2)]
     texts = [prose(random, 50), prose(random, 150, 2), " ".join(items), "a b " * 30, "a b " * 9]
     for item in items:
         words = item.split()
@@ -64,7 +69,8 @@ def test_matches_equal_those_of_all_windows(spark, many_small_tasks, monkeypatch
         texts += [*variants, *(f"{prose(random, 20)} {v} {prose(random, 7)}" for v in variants)]
     items = [*enumerate(items), (20, None), (21, "too short")]
 
-    result = flag_contaminated(documents(spark, enumerate(texts)), benchmark(spark, items), criteria)
+    docs = documents(spark, enumerate(texts))
+    result = flag_contaminated(docs, benchmark(spark, items), criteria)
     expected = [matches_of_all_windows(text, items, criteria.radius) for text in texts]
     assert {row["doc_id"]: row["matches"] for row in records(result)} == dict(enumerate(expected))
     assert any(0.8 <= match["similarity"] < 1 for matches in expected for match in matches)

@@ -19,8 +19,8 @@ def true_neighbours(points: dict, asked, k: int = 10) -> dict[tuple, tuple]:
     """The rank and the distance of each query's nearest, by query and neighbour."""
     found = {}
     for query in asked:
-        distances = sorted((math.dist(points[query], p), n) for n, p in points.items() if n != query)
-        found |= {(query, n): (rank, d) for rank, (d, n) in enumerate(distances[:k], start=1)}
+        others = sorted((math.dist(points[query], p), n) for n, p in points.items() if n != query)
+        found |= {(query, n): (rank, d) for rank, (d, n) in enumerate(others[:k], start=1)}
     return found
 
 
@@ -50,8 +50,8 @@ def test_with_infinite_caution_the_search_is_exact_even_among_equal_vectors(spar
     points, asked = dict(enumerate(grid.tolist())), range(0, 300, 4)
     rows = vectors(spark, points.items())
     found = nearest_neighbours(rows, rows.where("vec_id % 4 = 0"), caution=math.inf, shard_rows=50)
-    expected = true_neighbours(points, asked)
-    assert set(bag(found, "query_id", "vec_id", "rank")) == {(*p, r) for p, (r, _) in expected.items()}
+    expected = {(*pair, rank): 1 for pair, (rank, _) in true_neighbours(points, asked).items()}
+    assert bag(found, "query_id", "vec_id", "rank") == expected
 
 
 def test_recall_holds_for_vectors_of_very_different_lengths(spark):
@@ -83,4 +83,5 @@ def test_the_query_finds_nearly_all_true_neighbours_with_exact_distances(spark,
     assert len(found) == len(expected)
     assert sum((row["query_id"], row["vec_id"]) in expected for row in found) >= 0.95 * len(found)
     for row in found:
-        assert row["score"] == pytest.approx(math.dist(points[row["query_id"]], points[row["vec_id"]]), 1e-12)
+        distance = math.dist(points[row["query_id"]], points[row["vec_id"]])
+        assert row["score"] == pytest.approx(distance, rel=1e-12)

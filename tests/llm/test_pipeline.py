@@ -13,7 +13,7 @@ def test_each_stage_acts_on_its_own_planted_case_and_on_nothing_else(spark, corp
     good = {row["doc_id"] for row in corpus.table("labels") if row["quality"] == 1}
     items = [row["text"] for row in corpus.table("benchmark")]
     texts = (row["text"] for row in corpus.table("documents") if row["doc_id"] in good)
-    clean = [t for t in texts if len(t) > 3000 and "token" not in t and not any(i in t for i in items)]
+    clean = [t for t in texts if len(t) > 3000 and not any(bad in t for bad in [*items, "token"])]
     first, second, third, fourth = ("".join(c for c in t if not c.isdigit()) for t in clean[:4])
     # Made-up cases: junk, a near copy, a benchmark leak, a credential, and odd rows.
     rows = [(1, first), (1, first), (2, "BUY$$$ NOW$$$ " * 50), (3, first + " Ende."), (6, None)]
@@ -40,5 +40,6 @@ def test_a_run_keeps_most_documents_once_each(spark, corpus):
 
 def test_a_run_on_empty_tables_gives_no_rows(spark, corpus, tmp_path):
     for name in ("documents", "labels", "benchmark"):
-        queries.read(spark, corpus.folder, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+        empty = queries.read(spark, corpus.folder, name).limit(0)
+        empty.write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

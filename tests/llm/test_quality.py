@@ -46,7 +46,8 @@ def test_marginals_and_likelihood_equal_a_sum_over_all_labellings():
 
     labels, point = labellings[90], np.append(field.weights, field.switch_cost)
     loss, gradient = field.loss(features, labels, lengths)
-    nudged = (ChainField(p[:-1], p[-1]).loss(features, labels, lengths) for p in point + 1e-6 * np.eye(4))
+    nearby = (ChainField(near[:-1], near[-1]) for near in point + 1e-6 * np.eye(4))
+    nudged = (other.loss(features, labels, lengths) for other in nearby)
     assert loss == pytest.approx(-np.log(chances[90]))
     assert gradient == pytest.approx([(other - loss) / 1e-6 for other, _ in nudged], abs=1e-4)
 

@@ -106,7 +106,8 @@ def test_a_repeat_at_the_end_of_a_very_long_text_is_found_at_exactly_the_least_l
     found = bag(remove_repeated_bytes(docs), "doc_id", "kept")
     assert found == Counter([(1, long.encode()), (2, b""), (3, long[:399].encode())])
 
-    docs = documents(spark, [(1, long), (2, "a\n" + "\t".join(tail) + " b"), (3, " ".join(tail[1:]))])
+    quoting = "a\n" + "\t".join(tail) + " b"
+    docs = documents(spark, [(1, long), (2, quoting), (3, " ".join(tail[1:]))])
     found = bag(remove_repeated_passages(docs), "doc_id", "text")
     assert found == Counter([(1, long), (2, "a\n b"), (3, " ".join(tail[1:]))])
 

@@ -70,7 +70,7 @@ def test_groups_equal_those_of_all_pairs(spark, rows, many_small_tasks, tile_siz
 def test_one_whole_row_of_each_group_stays(spark, rows):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
-    firsts = {(doc_id, bits) for doc_id, bits, group in grouped_by_all_pairs(rows) if doc_id == group}
+    firsts = {(own, bits) for own, bits, group in grouped_by_all_pairs(rows) if own == group}
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "row") == Counter((doc_id, "other") for doc_id, _ in firsts)
 
