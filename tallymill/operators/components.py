@@ -42,16 +42,22 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    """Point each node at the first, in a random order, of itself and its neighbours, and go on."""
+    """Point each node at its first neighbour in a random order, and follow the pointers.
+
+    Every such walk soon ends in two nodes that point at each other. A pointer moves on only to a
+    node that comes earlier, so both settle on the first of the two, and a star takes one pass.
+    """
 
     def ranked(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("node"))
 
     both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    first = F.least(ranked("node"), F.min(ranked("neighbour")))["node"].alias("component")
+    first = F.min(ranked("neighbour"))["node"].alias("component")
+    earlier = F.least(ranked("component"), ranked("next"))["node"].alias("component")
     pointers = materialize(both_ways.groupBy("node").agg(first))
     for _ in range(_DOUBLINGS):
-        shorter, pointers = pointers, materialize(_follow(pointers, "component", pointers))
+        ahead = look_up(pointers, pointers.toDF("component", "next"), ["component"])
+        shorter, pointers = pointers, materialize(ahead.select("node", earlier))
         release(shorter)
     return pointers
 
