@@ -62,10 +62,11 @@ def look_up(
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table is within the session's limit, as files and as measured rows."""
-    spark, files = table.sparkSession, table.inputFiles()
-    limit = broadcast_limit(spark)
-    sizes = (storage.file_size(spark, storage.plain_path(uri)) for uri in files)
-    if not files or any(so_far > limit for so_far in accumulate(sizes)):
+    limit, stored = broadcast_limit(table.sparkSession), 0
+    for stored in accumulate(storage.input_sizes(table)):
+        if stored > limit:
+            break
+    if not 0 < stored <= limit:
         return False
     varying = (field.name for field in table.schema if isinstance(field.dataType, _OF_VARYING_SIZE))
     texts = "".join(f" + coalesce(sum(octet_length(string(`{name}`))), 0)" for name in varying)

@@ -1,10 +1,11 @@
 """Small operations on any file system that Spark can reach (HDFS, object stores, local)."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Entry(NamedTuple):
@@ -22,12 +23,6 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def plain_path(uri: str) -> str:
-    """One spelling, fit to read from, for the file URIs that Spark reports in several."""
-    parts = urlsplit(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at ``path``."""
     system, location = resolve(spark, path)
@@ -40,10 +35,12 @@ def depth(spark: SparkSession, path: str) -> int:
     return system.makeQualified(location).depth()
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    system, location = resolve(spark, path)
-    return system.getFileStatus(location).getLen()
+def input_sizes(table: DataFrame) -> Iterator[int]:
+    """The length of each file that ``table`` scans, fetched only as far as the caller goes."""
+    for uri in map(urlsplit, table._jdf.inputFiles()):
+        path = f"{uri.scheme}://{uri.netloc}{unquote(uri.path)}"
+        system, location = resolve(table.sparkSession, path)
+        yield system.getFileStatus(location).getLen()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
