@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where a later aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Opening a file costs more than its rows in a small load, so keep its partitions on many tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A few years of monthly folders are listed sooner without a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     # The jobs run many similar plans and add no classes, so all sessions can share compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

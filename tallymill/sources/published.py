@@ -12,6 +12,7 @@ A table has one writer at a time. Nothing is deleted; see ``unused_folders``.
 import json
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import Self
 from urllib.parse import unquote
 from uuid import uuid4
@@ -20,8 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.operators.joins import fits_broadcast, look_up
+from tallymill.operators.joins import fits_broadcast, join_null_safe, look_up
 from tallymill.runtime import storage
+from tallymill.runtime.parallel import in_parallel
 from tallymill.runtime.scratch import materialize, scratch_scope
 from tallymill.schemas import conform
 from tallymill.sources.tables import small_table
@@ -30,7 +32,6 @@ from tallymill.sources.tables import small_table
 Partitions = Callable[[str], bool] | None
 
 _FILE = "_file"
-_OWN_FOLDER = r"/data/(change=c[0-9a-f]{32}(?:/[^/]+)*)/[^/]+\z"
 
 # Stands among a version's folders for the Parquet that the table started from.
 _ADOPTED = ""
@@ -173,7 +174,9 @@ class PublishedTable:
         doomed = self._scan(base, base.folders_of(only)).where(condition)
         touched = self._rows_by_folder(doomed, base)
         kept = self._scan(base, touched).where(~condition.eqNullSafe(True))
-        self._publish(base, self._write(rows) | self._rewrite(kept, touched), touched, step, notes)
+        writes = partial(self._write, rows), partial(self._rewrite, kept, touched)
+        new, rest = in_parallel(self.spark, *writes)
+        self._publish(base, new | rest, touched, step, notes)
 
     def update_where(self, condition: Column, values: Mapping[str, Column]) -> None:
         """Set columns to ``values`` in the rows that meet ``condition``."""
@@ -203,12 +206,8 @@ class PublishedTable:
         added, touched = self._write(batch), {}
         if searched := base.folders_of(only):
             going = self._scan(base, added) if replacing is None else replacing
-            matches = look_up(self._scan(base, searched), going.select(*keys), keys, "left_semi")
-            with scratch_scope(self.spark):
-                found = materialize(matches.select(_FILE, *keys))
-                touched, gone = self._rows_by_folder(found, base), found.select(*keys).distinct()
-                kept = look_up(self._scan(base, touched), gone, keys, "left_anti")
-                added |= self._rewrite(kept, touched, is_shuffled=not fits_broadcast(gone))
+            touched, rest = self._without(base, searched, going.select(*keys))
+            added |= rest
         self._publish(base, added, touched, step)
         return sum(touched.values())
 
@@ -220,6 +219,27 @@ class PublishedTable:
             folders = [f"{name}/{part}" for name in inside for part in inside[name] if "=" in part]
         return [self._path(name) for name in sorted(set(folders) - set(self.current().folders))]
 
+    def _without(
+        self, version: Version, folders: Collection[str], keys: DataFrame
+    ) -> tuple[dict[str, int], dict[str, int]]:
+        """How many rows with ``keys`` each of ``folders`` holds, and new folders for the others."""
+
+        def matched(among: Collection[str], how: str) -> DataFrame:
+            if are_few:
+                return join_null_safe(self._scan(version, among), F.broadcast(keys), names, how)
+            return look_up(self._scan(version, among), keys, names, how)
+
+        names, are_few = keys.columns, fits_broadcast(keys)
+        with scratch_scope(self.spark):
+            found = matched(folders, "left_semi").select(_FILE, *names)
+            if not are_few:
+                # Most keys of a large batch are new. The others may be few enough to broadcast.
+                found = materialize(found)
+                keys = found.select(*names).distinct()
+                are_few = fits_broadcast(keys)
+            touched = self._rows_by_folder(found, version)
+            return touched, self._rewrite(matched(touched, "left_anti"), touched, not are_few)
+
     def _scan(self, version: Version, folders: Collection[str]) -> DataFrame:
         """The rows of ``folders``, each with the file that it is from as ``_FILE``."""
 
@@ -237,10 +257,11 @@ class PublishedTable:
 
     def _rows_by_folder(self, scanned: DataFrame, version: Version | None = None) -> dict[str, int]:
         """How many of the ``scanned`` rows each folder holds. No file name leaves the executors."""
-        files = scanned.groupBy(_FILE).count()
-        counts = files.groupBy(F.regexp_extract(_FILE, _OWN_FOLDER, 1)).sum("count").collect()
+        below = F.substring_index(_FILE, "/change=", -1)
+        counts = scanned.groupBy(F.substring_index(below, "/", 1 + len(self.partition_by))).count()
         folders: dict[str, int] = {}
-        for name, rows in ((unquote(name), rows) for name, rows in counts):
+        for escaped, rows in counts.collect():
+            name = f"change={unquote(escaped)}"
             name = name if version is None or name in version.folders else _ADOPTED
             folders[name] = folders.get(name, 0) + rows
         return folders
