@@ -14,6 +14,7 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -160,6 +161,17 @@ def broken(rows: DataFrame) -> DataFrame:
     return rows.repartition(2).withColumn("amount", fails.cast(schemas.MONEY))
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """``rows``, except that every task fails at the end of its first attempt."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of a task")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 def groups_linked_by(nodes, links) -> list[set]:
     """The connected sets of ``nodes``, the slow and obvious way."""
     group_of = {node: {node} for node in nodes}

@@ -6,7 +6,6 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallymill import schemas
@@ -24,6 +23,7 @@ from tests.support import (
     bag,
     column,
     fact_rows,
+    failing_once,
     grouped,
     groups_linked_by,
     plan_of,
@@ -31,17 +31,6 @@ from tests.support import (
 )
 
 
-def failing_once(rows):
-    """``rows``, except that every task fails at the end of its first attempt."""
-
-    def pass_on(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("made-up loss of a task")
-
-    return rows.mapInArrow(pass_on, rows.schema)
-
-
 @pytest.fixture
 def skewed(spark):
     """900 rows in no order. A third have the key 0, a sixth no key, and the rest rare keys."""
