@@ -72,6 +72,7 @@ _ARGUMENTS = {
     "--date-layout": {"choices": [*DATE_LAYOUTS, ANY_LAYOUT], "default": ISO_LAYOUT},
     "--strict-dates": {"action": "store_true", "help": "fail on a date that cannot be read"},
     "--max-bytes": {"type": int, "help": "cut a backlog into micro-batches of about this size"},
+    "--retire": {"action": "store_true", "help": "delete what this run writes and then replaces"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
 }
 
@@ -161,6 +162,12 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     maintenance.compact_runs(spark, args.folders, args.output)
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the warehouse's folders that its newest version no longer needs."""
+    for folder in fact_table(spark, args.folders.warehouse).existing().unused_folders():
+        print(folder)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job, with its tables and checkpoint in ROOT/streams."""
     kind, folder = STREAMS[args.stream], f"{args.folders.streams}/{args.stream}"
@@ -171,6 +178,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         job = kind(spark, folder, warehouse.existing().read())
     else:
         job = kind(spark, folder)
+    job.retires = args.retire
     job.start(job.watch(args.feed, args.max_bytes), args.every).awaitTermination()
 
 
@@ -204,7 +212,8 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "repair": (_repair, "folders"),
     "reflag": (_reflag, "folders threshold"),
     "compact": (_compact, "folders output"),
-    "stream": (_stream, "folders stream feed --every --max-bytes"),
+    "unused": (_unused, "folders"),
+    "stream": (_stream, "folders stream feed --every --max-bytes --retire"),
     "query": (_query, "name data_dir --output"),
     "sql": (_sql, "folders statement --output"),
 }

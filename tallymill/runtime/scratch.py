@@ -1,7 +1,7 @@
 """Intermediate results on shared storage, where they outlive the loss of any executor.
 
 Everything lies in folders with random names that this module makes, below the session's
-``spark.checkpoint.dir`` or beside an output. They are the only thing the library ever removes.
+``spark.checkpoint.dir`` or beside an output. It removes no other.
 """
 
 import tempfile

@@ -6,7 +6,7 @@ publishes the list of the folders that make up the table. Readers follow the new
 see half a change. Folders that a change does not concern are not written again, and those of
 partitions that the caller rules out are not even listed. File names are left to Spark.
 
-A table has one writer at a time. Nothing is deleted; see ``unused_folders``.
+A table has one writer at a time. Nothing is deleted unless ``retire_own_folders`` is called.
 """
 
 import json
@@ -82,6 +82,7 @@ class PublishedTable:
     partition_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
     derived: Mapping[str, Column] = field(default_factory=dict)
+    _written: set[str] = field(default_factory=set, init=False, repr=False)
 
     def current(self) -> Version:
         """The newest published version; number 0 if the table does not exist."""
@@ -219,6 +220,16 @@ class PublishedTable:
             folders = [f"{name}/{part}" for name in inside for part in inside[name] if "=" in part]
         return [self._path(name) for name in sorted(set(folders) - set(self.current().folders))]
 
+    def retire_own_folders(self) -> None:
+        """Delete the folders that this very object wrote and that are no longer in the table.
+
+        Readers of older versions lose them. Adopted files and those of earlier runs always stay.
+        """
+        for folder in self._written - self.current().folders.keys():
+            system, location = storage.resolve(self.spark, self._path(folder))
+            system.delete(location, True)
+            self._written.remove(folder)
+
     def _without(
         self, version: Version, folders: Collection[str], keys: DataFrame
     ) -> tuple[dict[str, int], dict[str, int]]:
@@ -280,7 +291,9 @@ class PublishedTable:
             rows = rows.sortWithinPartitions(*order)
         change = f"change=c{uuid4().hex}"
         rows.write.partitionBy(*self.partition_by).parquet(self._path(change))
-        return self._rows_by_folder(self._scan(Version(), [change]))
+        folders = self._rows_by_folder(self._scan(Version(), [change]))
+        self._written.update(folders)
+        return folders
 
     def _publish(
         self,

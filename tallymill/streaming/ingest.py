@@ -7,10 +7,12 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallymill import schemas
 from tallymill.operators import deliveries
+from tallymill.operators.calendar import distinct_days
 from tallymill.operators.dedup import latest_staged
 from tallymill.runtime.parallel import in_parallel
 from tallymill.sources import landing
 from tallymill.sources.published import PublishedTable
+from tallymill.sources.run_folders import list_runs
 from tallymill.streaming.job import StreamJob
 
 
@@ -18,8 +20,8 @@ class FileIngestStream(StreamJob):
     """Land each CSV delivery once, as it appears in a landing area, and keep its statistics.
 
     A delivery must appear whole, for example by being renamed into place, and one in parts must
-    not be cut up by a limit on the micro-batch. A hidden file starts no micro-batch, and is
-    reported with the next one.
+    not be cut up by a limit on the micro-batch. Empty and hidden files are looked for in all run
+    folders after each start, and from then on in those that a micro-batch has lines from.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -29,7 +31,7 @@ class FileIngestStream(StreamJob):
         self.statistics = self.table("statistics", deliveries.FILE_STATISTICS)
 
     def scan(self, reader: DataStreamReader, feed: str) -> DataFrame:
-        self.feed = feed
+        self.feed, self.is_starting = feed, True
         return landing.watch_text(reader, feed)
 
     def condense(self, batch: DataFrame) -> DataFrame:
@@ -37,7 +39,9 @@ class FileIngestStream(StreamJob):
 
     def store(self, rows: DataFrame, step: int) -> None:
         parsed = landing.parse_stored(rows, self.feed)
-        unread = landing.unread_files(self.spark, self.feed)
+        runs = list_runs(self.spark, self.feed)
+        busy = [] if self.is_starting else [runs[day] for day in distinct_days(parsed)]
+        unread, self.is_starting = landing.unread_files(self.spark, self.feed, *busy), False
 
         def news_for(table: PublishedTable) -> DataFrame:
             if unread is None:

@@ -31,6 +31,9 @@ class StreamJob(ABC):
     input_schema: StructType
     """The columns of the feed that the job reads."""
 
+    retires: bool = False
+    """Whether each micro-batch deletes the folders that the job has written and since replaced."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -89,3 +92,6 @@ class StreamJob(ABC):
         # job's own session: the stream's has adaptive execution, and so skew handling, turned off.
         with scratch_scope(self.spark):
             self.store(materialize(self.condense(batch), self.spark), step)
+        for table in vars(self).values():
+            if self.retires and isinstance(table, PublishedTable):
+                table.retire_own_folders()

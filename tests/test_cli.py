@@ -83,7 +83,7 @@ def test_streams_and_upkeep_work_on_the_same_warehouse(spark, folders, tmp_path,
     staged_rows(spark, {"amount": 5}).write.parquet(f"{tmp_path}/feed")
     assert run("init", "--input", tmp_path / "earlier") == 0
     assert run("stream", "upsert", tmp_path / "feed") == 0
-    assert run("repair") == run("reflag", "50.00") == 0
+    assert run("repair") == run("reflag", "50.00") == run("unused") == 0
     fact = fact_table(spark, folders.warehouse).read()
     assert bag(fact, "transaction_id", "is_large_transaction") == {("old", 1): 1, ("T1", 0): 1}
 

@@ -95,6 +95,16 @@ def test_a_version_names_folders_however_many_files_they_hold(spark, tmp_path, f
     assert ".parquet" not in version.read_text()
 
 
+def test_only_what_the_same_run_wrote_and_replaced_is_retired(spark, folders, table, rows):
+    from_earlier_run = [f"{table.root}/data/{folder}" for folder in table.current().folders]
+    later = fact_table(spark, folders.warehouse)
+    later.overwrite(rows(a=3))
+    later.overwrite(rows(a=4))
+    later.retire_own_folders()
+    assert later.unused_folders() == from_earlier_run
+    assert amounts(later.read()) == Counter([("a", 4)])
+
+
 def test_the_newest_of_many_versions_is_found(table):
     for number in range(2, 20):
         table.record({"number": str(number)})

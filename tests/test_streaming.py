@@ -87,11 +87,12 @@ def test_untidy_deliveries_are_landed_or_reported_once(spark, tmp_path, folders)
     landed, refused = deliver_untidily(folders.landing)
     job = ingest.FileIngestStream(spark, f"{tmp_path}/job")
     job.catch_up(folders.landing)
-    deliver(folders.landing, DAY, "later.csv", HEADER)
-    job.catch_up(folders.landing)
+    for name in ("later.csv", "latest.csv"):
+        deliver(folders.landing, DAY, name, HEADER)
+    job.catch_up(folders.landing, max_bytes=1)
     assert bag(job.raw.read(), "run_date", "file_name", "amount") == landed
     assert bag(job.quarantine.read(), "file_name", "verdict") == refused
-    assert bag(job.result(), "accepted") == {(True,): 5, (False,): 2}
+    assert bag(job.result(), "accepted") == {(True,): 6, (False,): 2}
 
 
 @pytest.mark.parametrize(
@@ -121,8 +122,10 @@ def test_a_backlog_is_cut_into_micro_batches_of_a_given_size(spark, tmp_path):
     for number in range(3):
         raw_rows(spark, at(number)).coalesce(1).write.parquet(f"{tmp_path}/feed", mode="append")
     job = event_time.FeedHealthStream(spark, f"{tmp_path}/job")
+    job.retires = True
     job.catch_up(f"{tmp_path}/feed", max_bytes=1)
     assert job.figures.current().step == 2
+    assert spark.read.parquet(f"{job.figures.root}/data").count() == 2
     assert bag(job.result(), "row_count") == {(3,): 2}
 
 
