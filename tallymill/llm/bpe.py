@@ -63,8 +63,9 @@ class Tokenizer:
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """The ``doc_id`` and the ``token_ids`` of every row, without special tokens or a shuffle.
 
-    A null or empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD. Null ids
-    and repeated rows pass through. An empty table gives no rows, and other columns are ignored.
+    A null or empty text has no tokens, a long one is encoded whole, and bytes that are not UTF-8
+    are read as U+FFFD. Null ids and repeated rows pass through. An empty table gives no rows, and
+    other columns are ignored.
     """
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -82,8 +82,8 @@ def scan_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 20
     near. That part lies in the same scope, does not overlap it and is at most ``reach`` characters
     away. Matches of one kind are leftmost and do not overlap; those that are too short are dropped.
 
-    A null or empty text has no spans. Null ids pass through, and repeated rows get the same spans.
-    An empty table gives no rows, and other columns are ignored.
+    A null or empty text has no spans, and a long one is searched whole. Null ids pass through, and
+    repeated rows get the same spans. An empty table gives no rows, and other columns are ignored.
     """
     scanned = attach(docs.select("doc_id", document_key()), _reported(docs, parts, reach))
     return scanned.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))

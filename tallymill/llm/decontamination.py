@@ -58,9 +58,9 @@ def flag_contaminated(
     A document that is shorter than an item is one window. Items with the same words count as one,
     under their smallest id.
 
-    A text that is null or shorter than a shingle matches nothing, on either side. Null ids pass
-    through, and repeated rows get the same matches. No documents give no rows, and no items no
-    matches. Other columns are ignored.
+    A text that is null or shorter than a shingle matches nothing, on either side, and a long one is
+    searched whole. Null ids pass through, and repeated rows get the same matches. No documents give
+    no rows, and no items no matches. Other columns are ignored.
     """
     flagged = attach(docs.select("doc_id", document_key()), _matches(docs, benchmark, criteria))
     return flagged.select("doc_id", F.coalesce("matches", F.array()).alias("matches"))

@@ -104,8 +104,9 @@ def score_documents(docs: DataFrame, model: ChainField) -> DataFrame:
     """Every row's ``doc_id``, its ``score`` from 0 to 1 and the ``line_scores`` behind it.
 
     The score is the mean of the lines' chances of being good, weighted by their lengths in bytes.
-    It is 0 for a text that is null, empty or nothing but line breaks. Null ids and repeated rows
-    pass through. An empty table gives no rows, and other columns are ignored. Nothing is shuffled.
+    It is 0 for a text that is null, empty or nothing but line breaks. A long text is one chain of
+    all its lines. Null ids and repeated rows pass through. An empty table gives no rows, and other
+    columns are ignored. Nothing is shuffled.
     """
     return docs.select("doc_id", _assessment(model).alias("found")).select("doc_id", "found.*")
 

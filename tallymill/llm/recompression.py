@@ -37,9 +37,9 @@ def remove_repeated_passages(
     result.
 
     Returns, for every row: ``doc_id``, ``n_words``, the maximal removed ``spans`` (words from 0,
-    end exclusive) and the remaining ``text`` with its own white space. A null text is empty, and a
-    shorter text than ``min_words`` stays whole. An empty table gives no rows, and other columns are
-    ignored.
+    end exclusive) and the remaining ``text`` with its own white space. A null text is empty, a
+    shorter one than ``min_words`` stays as it is, and a long one is searched whole. An empty table
+    gives no rows, and other columns are ignored.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive")

@@ -43,9 +43,10 @@ def group_near_duplicates(
     Returns, for every row: ``doc_id``, ``doc_key``, ``fingerprint`` (64 bits in a long), the
     group's smallest id ``component_id`` and ``is_first``, which marks the document of that id.
 
-    A null text is empty, has the fingerprint 0 and links like any other. A null id counts as the
-    largest, and one of several texts under the smallest id is first, always the same. Repeated rows
-    get the same result. An empty table gives no rows, and other columns are ignored.
+    A null text is empty, has the fingerprint 0 and links like any other. All shingles of a long
+    text count. A null id counts as the largest, and one of several texts under the smallest id is
+    first, always the same. Repeated rows get the same result. An empty table gives no rows, and
+    other columns are ignored.
 
     The last two parameters do not change the result. More ``indexed_segments`` mean more keys of
     more bits: at distance 3, five give 24 keys of 32 bits and seven 56 keys of 40 bits. A key with

@@ -33,8 +33,9 @@ def remove_repeated_bytes(
 
     Returns, for every row: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (UTF-8 offsets,
     end exclusive) and the remaining bytes ``kept``, in which a character may be cut. A null text is
-    empty, and a shorter text than ``min_bytes`` stays whole. Repeated rows are copies of each other
-    of which none is earlier. An empty table gives no rows, and other columns are ignored.
+    empty, a shorter one than ``min_bytes`` stays as it is, and a long one is searched whole.
+    Repeated rows are copies of each other of which none is earlier. An empty table gives no rows,
+    and other columns are ignored.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

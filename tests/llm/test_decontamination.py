@@ -10,8 +10,9 @@ from xxhash import xxh64_intdigest
 
 from tallymill.llm import decontamination, queries
 from tallymill.llm.decontamination import Criteria, drop_contaminated, flag_contaminated
+from tallymill.llm.documents import store
 from tests.llm.support import ODD_ROWS, documents, prose, table
-from tests.support import bag, records
+from tests.support import bag, plan_of, records
 
 
 def shingles_of(text: str | None) -> list[str]:
@@ -92,10 +93,15 @@ def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, some), benchmark(spark, [])).count() == 1
 
 
-def test_the_query_flags_just_the_documents_that_quote_an_item(spark, corpus):
+def test_the_query_flags_just_the_quoting_documents_without_python(spark, corpus, monkeypatch):
+    def store_natively(rows):
+        assert not re.search("Python|Pandas|Arrow", plan_of(rows))
+        return store(rows)
+
     def plain(text: str) -> str:
         return " ".join(["", *re.findall(r"\w+", text.upper()), ""])
 
+    monkeypatch.setattr(decontamination, "store", store_natively)
     items = [plain(row["text"]) for row in corpus.table("benchmark")]
     texts = {row["doc_id"]: plain(row["text"]) for row in corpus.table("documents")}
     quoted = {doc_id: sum(item in text for item in items) for doc_id, text in texts.items()}

@@ -18,7 +18,7 @@ from tallymill.llm.suffix_arrays import (
     sort_suffixes,
 )
 from tests.llm.support import ODD_ROWS, documents, id_order, prose, sha256
-from tests.support import assert_same_rows, bag, records
+from tests.support import assert_same_rows, bag, failing_once, records
 
 
 def runs_of(flags: list[bool]) -> tuple:
@@ -99,6 +99,12 @@ def test_repeated_passages_equal_brute_force(spark, many_small_tasks, width, chu
     assert found == Counter(without_repeated_passages(rows, width))
 
 
+def test_retried_tasks_make_no_text_a_copy_of_itself(spark):
+    rows = [(number, prose(Random(number % 7), 100)) for number in range(10)]
+    result = remove_repeated_bytes(failing_once(documents(spark, rows)), keep_first=False)
+    assert as_tuples(result) == Counter(without_repeated_bytes(rows, 400, keep_first=False))
+
+
 def test_a_repeat_at_the_end_of_a_very_long_text_is_found_at_exactly_the_least_length(spark):
     long = prose(Random(1), 200_000)
     tail = long.split()[-50:]
