@@ -32,7 +32,6 @@ from tallymill.runtime.scratch import release
 
 # Sizes that bound a task's memory. None of them changes the result.
 _BLOCK_WINDOWS = 1 << 16
-_PIECE_WINDOWS = 256
 _COMPARED_WINDOWS = 1 << 12
 _ROWS_AT_ONCE = 256
 
@@ -86,7 +85,7 @@ class Method(Protocol):
 def remove_repeats(
     docs: DataFrame, method: Method, keep_first: bool, chunk_pieces: int
 ) -> DataFrame:
-    """Each row's ``doc_id``, its ``units``, the ``spans`` of them that go and the bytes ``kept``."""
+    """Each row's ``doc_id``, its ``units``, the ``spans`` that go and the bytes ``kept``."""
     texts = docs.select(
         F.col("doc_id").cast("long"), document_key(), whole_text().cast("binary").alias("data")
     )
@@ -181,8 +180,9 @@ def _runs(method: Method, depth: int, blocks: Sequence[np.ndarray]) -> tuple[np.
     is_border = np.concatenate(([True], anchors[1:] != anchors[:-1], [True]))
     is_border[begins] = is_border[ends] = True
     borders = np.flatnonzero(is_border)
-    parts = -(-np.diff(borders) // _PIECE_WINDOWS)
-    starts = np.repeat(borders[:-1], parts) + _PIECE_WINDOWS * ranges(0, parts)
+    # An anchor outlasts a window's width only in text that loops. Such a run is cut up.
+    parts = -(-np.diff(borders) // method.width)
+    starts = np.repeat(borders[:-1], parts) + method.width * ranges(0, parts)
     block = np.searchsorted(begins, starts, side="right") - 1
     columns = (
         block,
