@@ -98,7 +98,7 @@ def _generate(spark: SparkSession, args: Namespace) -> None:
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Clean the raw table into the staging data."""
     folders = _reading(args, "raw")
-    raw_format = _format_at(spark, args.input) if args.input else args.format
+    raw_format = _format_at(spark, args.input, args.format) if args.input else args.format
     run_clean(spark, folders, raw_format, args.format, args.threshold, _text(args), _dates(args))
 
 
@@ -115,10 +115,11 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run all four stages on --input, or on ROOT/landing, or else on generated payments."""
     raw_format, folders = args.format, _reading(args, "landing")
-    if _format_at(spark, folders.landing) is Format.CSV and list_runs(spark, folders.landing):
+    is_text = _format_at(spark, folders.landing, Format.CSV) is Format.CSV
+    if is_text and list_runs(spark, folders.landing):
         run_extract(spark, folders, raw_format)
     elif args.input:
-        raw_format, folders = _format_at(spark, args.input), _reading(args, "raw")
+        raw_format, folders = _format_at(spark, args.input, args.format), _reading(args, "raw")
     else:
         run_synthetic_extract(spark, folders, args.rows, args.seed, raw_format)
     settings = args.run_date, args.threshold, args.format, _dates(args), _text(args)
@@ -261,13 +262,14 @@ def _reading(args: Namespace, folder: str) -> Folders:
     return replace(args.folders, **{folder: args.input}) if args.input else args.folders
 
 
-def _format_at(spark: SparkSession, path: str) -> Format:
-    """Parquet if the first data file at or below ``path`` is named like it, and otherwise CSV."""
+def _format_at(spark: SparkSession, path: str, default: Format) -> Format:
+    """The format that the first data file at or below ``path`` is named after, else ``default``."""
     found = storage.list_entries(spark, path) if storage.exists(spark, path) else []
     first = min((entry for entry in found if not entry.name.startswith(("_", "."))), default=None)
     if first and first.is_folder:
-        return _format_at(spark, f"{path}/{first.name}")
-    return Format.PARQUET if (first.name if first else path).endswith(".parquet") else Format.CSV
+        return _format_at(spark, f"{path}/{first.name}", default)
+    endings = (first.name if first else path).lower().split(".")[-2:]
+    return next((Format(ending) for ending in reversed(endings) if ending in list(Format)), default)
 
 
 def _text(args: Namespace) -> TextOptions:

@@ -84,25 +84,30 @@ def unread_files(spark: SparkSession, root: str, *folders: str) -> DataFrame | N
     """A refusal, shaped like a first line, for each empty or hidden file; ``None`` if none is."""
 
     def search(folder: str, is_hidden: bool) -> Iterator[dict]:
-        for entry in storage.list_entries(spark, folder):
+        entries = storage.list_entries(spark, folder)
+        is_one_delivery = re.search(rf"/{FOLDER_NAME}/file_name=[^/]+$", folder)
+        has_other_parts = is_one_delivery and any(entry.size for entry in entries)
+        for entry in entries:
             hidden = is_hidden or bool(_HIDDEN.fullmatch(entry.name))
             if _MARKER.fullmatch(entry.name):
                 continue
             if entry.is_folder:
                 yield from search(f"{folder}/{entry.name}", hidden)
-            elif hidden or (entry.size == 0 and "/file_name=" not in folder):
+            elif hidden or (entry.size == 0 and not has_other_parts):
                 yield {PATH: entry.uri, "is_hidden": hidden}
 
     files = [file for folder in folders or [root] for file in search(folder, False)]
     if not files:
         return None
     table = small_table(spark, files, schemas.layout(_path=schemas.TEXT, is_hidden=schemas.BOOLEAN))
-    return deliveries.refuse_unread(_with_address(table, root).drop(PATH))
+    return deliveries.refuse_unread(_with_address(table, root).drop(PATH).distinct())
 
 
 def _with_address(files: DataFrame, root: str) -> DataFrame:
     """Add the run date and the name of the delivery that each ``PATH`` belongs to."""
-    above = rf"\A[^:]+:(?://[^/]*)?+(?:/[^/]+){{{storage.depth(files.sparkSession, root)}}}"
+    # The run date's folder lies directly in ``root`` or, failing that, is ``root`` itself.
+    depth = storage.depth(files.sparkSession, root)
+    above = rf"\A[^:]+:(?://[^/]*)?+(?:/[^/]+){{{max(depth - 1, 0)},{depth}}}"
     shape = rf"{above}/{FOLDER_NAME}/(?:file_name=([^/]+)/[^/]+|(.+))\z"
     day, in_parts, whole = (F.regexp_extract(PATH, shape, part) for part in (1, 2, 3))
     stray = F.raise_error(F.concat(F.lit("not in a run date's folder: "), PATH))

@@ -99,6 +99,7 @@ def deliver_untidily(landing: str) -> tuple[Counter, Counter]:
     deliver(landing, DAY, "2020-01-01/c.csv", HEADER, csv_line("3", amount=3))
     deliver(landing, DAY, "file_name=large.csv/part-0", HEADER)
     deliver(landing, DAY, "file_name=large.csv/part-1", csv_line("4", amount=4))
+    deliver(landing, DAY, "file_name=large.csv/part-2")
     deliver(landing, DAY, "_late.csv", HEADER, csv_line("5"))
     deliver(landing, DAY, "no thing.csv")
     deliver(landing, DAY, "_SUCCESS")

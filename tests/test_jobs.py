@@ -108,6 +108,7 @@ def test_exports_are_in_report_order_and_replaced_by_a_rerun(
     flagged = ({"amount": n, "merchant": f"M{n}", "is_large_transaction": 1} for n in range(1, 41))
     warehouse.append(fact_rows(spark, *flagged))
     run_reports(spark, folders, DAY)
+    assert run_reports(spark, folders, DAY, top_n=0).headline["top_merchant"] is None
     run_reports(spark, folders, DAY, top_n=2)
     amounts = [line["amount"] for line in exported(folders, "risk_flagging")]
     assert amounts == [f"{n}.00" for n in range(40, 0, -1)]

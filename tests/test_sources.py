@@ -132,6 +132,7 @@ def test_a_missing_run_or_a_stray_file_is_an_error(spark, folders):
     deliver(folders.landing, DAY, "a.csv", HEADER)
     with pytest.raises(FileNotFoundError, match=NEXT_DAY.isoformat()):
         landing.read_runs(spark, folders.landing, [DAY, NEXT_DAY])
+    assert column(landing.read_deliveries(spark, f"{folders.landing}/{DAY}"), "run_date") == [DAY]
     Path(folders.landing, "stray.csv").write_text(HEADER)
     with pytest.raises(Exception, match="not in a run date's folder: .*stray.csv"):
         landing.read_deliveries(spark, folders.landing)
