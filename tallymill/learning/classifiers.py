@@ -124,18 +124,21 @@ def _with_probability(
     """
     families = {"_merchant": folded("merchant"), **families}
     named = {"_category": folded("category"), "_currency": standard_currency(), "_label": label}
-    # Copies of a row share a fold, so that they do not vouch for each other.
-    fold = F.when(label.isNotNull(), F.pmod(F.xxhash64("merchant", "amount"), F.lit(_FOLDS)))
-    described = rows.withColumns({**families, **named, "_fold": fold})
-    labelled = described.where("_label IS NOT NULL")
-    training = materialize(labelled.select("amount", "_fold", *named, *families))
-    size, positive = training.agg(F.count("*"), F.count_if("_label")).first()
+    seen_columns = ["amount", *named, *families]
+    fold = F.when(F.col("_label").isNotNull(), F.pmod(F.xxhash64(*seen_columns), F.lit(_FOLDS)))
+    described = rows.withColumns({**families, **named}).withColumn("_fold", fold)
+    training = materialize(_dealt(described.where("_label IS NOT NULL"), seen_columns))
+
+    def payments(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_payments"))), F.lit(0))
+
+    size, positive = training.agg(payments(F.lit(True)), payments(F.col("_label"))).first()
     if positive in (0, size):
         return rows.withColumn(name, F.lit((positive + 1) / (size + 2)))
 
-    # Entry k counts the rows outside fold k, so the one after the last fold counts them all.
+    # Entry k counts the payments outside fold k, so the one after the last fold counts them all.
     outside = (F.col("_fold") != number for number in range(_FOLDS + 1))
-    counts = F.array(*(F.array(F.count_if(o), F.count_if(o & F.col("_label"))) for o in outside))
+    counts = F.array(*(F.array(payments(o), payments(o & F.col("_label"))) for o in outside))
     tallies, rate = features.tally(training, list(families), counts), positive / size
 
     def leaning(family: str) -> Column:
@@ -154,9 +157,11 @@ def _with_probability(
         examples = features.with_counts(training, tallies).select(
             array_to_vector(F.array(*inputs)).alias("features"),
             F.col("_label").cast("int").alias("label"),
+            "_payments",
         )
         model = LogisticRegression(
             family="binomial",
+            weightCol="_payments",
             regParam=1 / (size * _PRIOR_DEVIATION**2),
             standardization=False,
             maxIter=50,
@@ -166,3 +171,17 @@ def _with_probability(
     log_odds = sum(column * weight for column, weight in zip(inputs, model.coefficients.toArray()))
     chance = 1 / (1 + F.exp(-model.intercept - log_odds))
     return features.with_counts(described, tallies).select(*rows.columns, chance.alias(name))
+
+
+def _dealt(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Deal payments that are alike in ``columns`` over the folds in turn, and count ``_payments``.
+
+    Copies of one payment count once, so that they do not vouch for each other.
+    """
+    alike = labelled.groupBy(*columns, "_fold").agg(F.count_distinct("transaction_id").alias("n"))
+    turn = f"explode(sequence(0, least(n, {_FOLDS}) - 1)) AS turn"
+    return alike.selectExpr("*", turn).selectExpr(
+        *columns,
+        f"(_fold + turn) % {_FOLDS} AS _fold",
+        f"(n - turn - 1) div {_FOLDS} + 1 AS _payments",
+    )
