@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallymill.llm.documents import KEY, attach, document_key, packed, store, whole_text
+from tallymill.llm.documents import (
+    KEY,
+    attach,
+    attach_sparse,
+    document_key,
+    packed,
+    store,
+    whole_text,
+)
 from tallymill.runtime.scratch import release
 
 
@@ -112,7 +120,7 @@ def redact_secrets(
 
     affected = F.when(F.col("spans").isNotNull(), F.make_valid_utf8("row.text"))
     text = F.coalesce(redact(affected, "spans"), "row.text")
-    scanned = attach(packed(docs), _reported(docs, parts, reach))
+    scanned = attach_sparse(packed(docs), _reported(docs, parts, reach))
     return scanned.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 

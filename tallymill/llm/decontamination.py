@@ -17,7 +17,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.documents import KEY, attach, document_key, packed, store, whole_text
+from tallymill.llm.documents import (
+    KEY,
+    attach,
+    attach_sparse,
+    document_key,
+    packed,
+    store,
+    whole_text,
+)
 from tallymill.operators.joins import look_up
 from tallymill.runtime.scratch import release
 
@@ -70,7 +78,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()
 ) -> DataFrame:
     """The rows, with all their columns, in which ``flag_contaminated`` finds no item."""
-    return attach(packed(docs), _matches(docs, benchmark, criteria), "left_anti").select("row.*")
+    matches = _matches(docs, benchmark, criteria)
+    return attach_sparse(packed(docs), matches, "left_anti").select("row.*")
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFrame:
@@ -173,7 +182,7 @@ def _windows(docs: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame
         return start.withField("passage", F.array_join(words, " "))
 
     windows = store(
-        attach(docs.select(document_key(), "text"), starts, "inner")
+        attach_sparse(docs.select(document_key(), "text"), starts, "inner")
         .withColumn("words", _words())
         .select(KEY, F.inline(F.transform("starts", with_passage)))
     )

@@ -17,6 +17,9 @@ KEY = "doc_key"
 # The leading bytes of a key that stand for the id.
 ID_BYTES = 9
 
+# The sieve is a bitmap of at most this many 64-bit words, whatever the size of the corpus.
+_SIEVE_WORDS = 1 << 20
+
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -45,6 +48,27 @@ def attach(keyed: DataFrame, findings: DataFrame, how: str = "left") -> DataFram
     return look_up(keyed, findings, [KEY], how, crowded=lambda: None)
 
 
+def attach_sparse(keyed: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """``attach`` for whole documents of which few have findings. The others cross no shuffle.
+
+    A broadcast bitmap of the findings' keys tells which documents cannot have any. For a left or an
+    anti join, those pass by in a scan of their own. Findings so many that they would fill the
+    bitmap are joined plainly.
+    """
+    if findings.count() > 32 * _SIEVE_WORDS:
+        return attach(keyed, findings, how)
+    draw = F.xxhash64(KEY)
+    word = F.pmod(draw, F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(draw, 58))
+    sieve = F.broadcast(findings.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+
+    joined = attach(keyed.join(sieve, is_set, "left_semi"), findings, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(keyed.join(sieve, is_set, "left_anti"), allowMissingColumns=True)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """``materialize``, freeing the shuffle files at once, as they can be as large as the corpus."""
     with overridden(rows.sparkSession, _DROP_SHUFFLE_FILES):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallymill.llm.arrays import beginnings, ranges
-from tallymill.llm.documents import KEY, attach, document_key, packed, store, whole_text
+from tallymill.llm.documents import KEY, attach_sparse, document_key, packed, store, whole_text
 from tallymill.operators.components import with_component
 from tallymill.operators.joins import look_up
 from tallymill.runtime.scratch import release
@@ -70,13 +70,12 @@ def group_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, **parameters: int) -> DataFrame:
     """One row, with all its columns, for each group of ``group_near_duplicates``: the first."""
-    firsts = group_near_duplicates(docs, **parameters).where("is_first")
-    firsts = store(firsts.groupBy(KEY).count())
-    kept = attach(packed(docs), firsts.where("count = 1"), "left_semi")
-    repeated = firsts.where("count > 1")
+    rows = group_near_duplicates(docs, **parameters).groupBy(KEY, "is_first").count()
+    surplus = store(rows.where("NOT is_first OR count > 1"))
+    kept, repeated = attach_sparse(packed(docs), surplus, "left_anti"), surplus.where("is_first")
     if not repeated.isEmpty():
         copy = F.row_number().over(Window.partitionBy(KEY).orderBy(F.col("row").cast("string")))
-        copies = attach(packed(docs), repeated, "left_semi").withColumn("copy", copy)
+        copies = attach_sparse(packed(docs), repeated, "left_semi").withColumn("copy", copy)
         kept = kept.unionByName(copies.where("copy = 1").drop("copy"))
     return kept.select("row.*")
 
