@@ -3,6 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder, which
 also holds the quality labels and the benchmark. All but the last return the columns they were
 given. Null texts and null ids, repeated rows, empty tables and further columns are all accepted.
+
+Unless the session limits its Arrow batches itself, the stages that run Python set that limit.
 """
 
 from argparse import ArgumentParser
@@ -19,14 +21,18 @@ from tallymill.llm.simhash import drop_near_duplicates
 from tallymill.runtime.scratch import release
 from tallymill.runtime.session import build_session
 
+_BATCH_LIMIT, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, which null and empty texts are."""
+    _limit_batches(spark)
     return drop_low_quality(docs, queries.quality_model(spark, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, of each group of near duplicates or repeated rows."""
+    _limit_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -37,6 +43,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, mask the credentials in its text, and count any ``n_chars`` anew."""
+    _limit_batches(spark)
     masked = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -46,9 +53,16 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids, none for a null text, with digests of them and of their decoding."""
+    _limit_batches(spark)
     return queries.tokenized(docs)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Python workers outlive their stage, and each holds on to the memory of its largest batch."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_SIZE)
+
+
 STAGES = [
     ("quality_classifier", keep_good_quality),
     ("simhash_near_dedup", keep_one_of_each_group),
