@@ -4,15 +4,16 @@ SentencePiece merges the neighbouring pieces whose union scores highest, leftmos
 character standing for each byte, the negated rank as the score and no normalisation, that is
 exactly the merging by lowest rank that a ``.tiktoken`` file prescribes. Nothing is trained.
 
-What counts as a letter or digit is up to the installed ``regex`` module. A tokenizer with older
-Unicode tables may split a text differently at characters that it does not know yet.
+Texts are split by the letters and numbers of Unicode 16, as tiktoken splits them, also where the
+``regex`` module knows Unicode 17 or 18.
 """
 
 import base64
 import os
+import re
 import struct
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -30,6 +31,21 @@ from tallymill.llm.documents import whole_text
 # The pattern that cuts a text into pre-tokens for the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode 17 and 18 added.
+_AFTER_UNICODE_16 = (
+    r"\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD"
+    r"\uA7E2\uA7F1\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7"
+    r"\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1"
+    r"\U0001246F\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016EB8"
+    r"\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2"
+    r"\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81"
+    r"\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2"
+    r"\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF"
+    r"\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F"
+)
+
 # Bytes are written as the letters U+0100 to U+01FF, none of which is special to SentencePiece.
 _TO_LETTERS = {byte: 0x100 + byte for byte in range(256)}
 _TO_BYTES = {letter: byte for byte, letter in _TO_LETTERS.items()}
@@ -69,11 +85,11 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = regex.compile(tokenizer.pattern).findall
+        split = pre_tokenizer(tokenizer.pattern)
         ids_of = _PreTokens(SentencePieceProcessor(model_proto=tokenizer.model)).__getitem__
         for batch in batches:
             texts = (text.as_py().decode(errors="replace") for text in batch["text"])
-            encoded = (b"".join(map(ids_of, split(text, concurrent=False))) for text in texts)
+            encoded = (b"".join(map(ids_of, split(text))) for text in texts)
             done = 0
             for rows in in_groups(encoded, len, _BYTES_AT_ONCE):
                 ids = np.frombuffer(b"".join(rows), np.int32)
@@ -113,6 +129,21 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return rows.mapInArrow(decode_ids, schema)
 
 
+def pre_tokenizer(pattern: str) -> Callable[[str], list[str]]:
+    """A function from a text to the matches of ``pattern`` under Unicode 16."""
+    compiled = regex.compile(pattern)
+    # Looking behind spares the commonest characters a walk through all the ranges.
+    newer = re.compile(rf"[^\x00-ӿ](?<=[{_AFTER_UNICODE_16}])")
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or not newer.search(text):
+            return compiled.findall(text, concurrent=False)
+        as_unassigned = newer.sub("￿", text)
+        return [text[match.start() : match.end()] for match in compiled.finditer(as_unassigned)]
+
+    return split
+
+
 def serialise_model(tokens: Sequence[bytes]) -> bytes:
     """The ``ModelProto`` message in which the id of each of ``tokens`` is its rank."""
     if len({token for token in tokens if len(token) == 1}) < 256:

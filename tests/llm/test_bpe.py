@@ -29,8 +29,7 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, file_name):
     pieces = ["'s", "'LL", " ", "  ", "\n", "\r\n", "\x1c", "\x85", "\xa0", "▁", "\ufeff", "²"]
     pieces += ["<unk>", "<|endoftext|>", "the", "ß", "中文", "😀", "123", "...", "\x00", "e\u0301"]
     texts = ["".join(random.choices(pieces, k=20)) for _ in range(300)]
-    # The two libraries follow different Unicode versions, so the newest letters have no one answer.
-    characters = [c for c in map(chr, range(0x34000)) if category(c) not in ("Cs", "Cn")]
+    characters = [c for c in map(chr, range(0x40000)) if category(c) != "Cs"]
     texts += ["'s".join(characters[n : n + 256]) for n in range(0, len(characters), 256)]
     texts += [prose(random, 200_000), "a" * 20_000, " " * 5_000 + "x"]
     rows = [*enumerate(texts), *ODD_ROWS]
