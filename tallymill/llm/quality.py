@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import beginnings, in_groups
 from tallymill.llm.crf import ChainField
-from tallymill.llm.documents import whole_text
+from tallymill.llm.documents import KEY, document_key, store, whole_text
+from tallymill.runtime.scratch import release
 
 THRESHOLD = 0.7
 
@@ -66,38 +67,41 @@ def train_line_model(
         .limit(max_documents)
     )
     lines = F.regexp_count("text", F.lit("\n")) + 1
-    so_far = Window.orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, 0)
-    sample = (
+    labelled = store(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .where((F.col("text") != "") & (lines <= max_lines // 10))
         .distinct()
-        .orderBy("draw", "text")
+        .select("draw", document_key(), lines.alias("lines"), "text", "label")
+    )
+    # The sample is settled on keys and line counts, so that its texts never meet in one task.
+    taken = (
+        labelled.select("draw", KEY, "lines")
+        .orderBy("draw", KEY)
         .limit(max_documents)
-        .withColumn("lines", F.sum(lines).over(so_far))
-        .where(F.col("lines") <= max_lines)
-        .select(F.col("text").cast("binary"), "label")
+        .select(KEY, F.sum("lines").over(Window.orderBy("draw", KEY)).alias("so_far"))
+        .where(F.col("so_far") <= max_lines)
     )
 
-    def describe(batches):
-        for batch in batches:
-            rows = zip(batch["text"].to_pylist(), batch["label"].to_pylist())
-            for group in in_groups(rows, lambda row: len(row[0]), _BYTES_AT_ONCE):
-                texts, marks = zip(*group)
-                features, _, counts = describe_lines(texts)
-                table = np.column_stack((features, np.repeat(marks, counts)))
-                yield pa.record_batch({"lines": [table.astype(np.float32).tobytes()]})
+    @F.arrow_udf("binary")
+    def describe(texts: pa.Array) -> pa.Array:
+        tables = (describe_lines([text.as_py()])[0] for text in texts)
+        return pa.array([table.astype(np.float32).tobytes() for table in tables], pa.binary())
+
+    described = describe(F.col("text").cast("binary")).alias("features")
+    sample = labelled.join(F.broadcast(taken), KEY, "left_semi")
+    sample = sorted(sample.select("draw", KEY, "lines", "label", described).collect())
+    release(labelled)
 
     weights = np.zeros(describe_lines([b""])[0].shape[1])
     weights[0] = _BENEFIT_OF_DOUBT
     untrained = ChainField(weights, switch_cost=0.0)
-    parts = sample.mapInArrow(describe, "lines binary").collect()
-    if not parts:
+    if not sample:
         return untrained
-    table = np.frombuffer(b"".join(part.lines for part in parts), np.float32)
-    table = table.reshape(-1, len(weights) + 1)
-    chains = np.bincount(np.arange(len(table)) // _TRAINING_CHAIN)
-    return untrained.fitted(table[:, :-1].astype(float), table[:, -1], chains, penalty)
+    features = np.frombuffer(b"".join(row.features for row in sample), np.float32)
+    marks = np.repeat([row.label for row in sample], [row.lines for row in sample])
+    chains = np.bincount(np.arange(len(marks)) // _TRAINING_CHAIN)
+    return untrained.fitted(features.reshape(len(marks), -1).astype(float), marks, chains, penalty)
 
 
 def score_documents(docs: DataFrame, model: ChainField) -> DataFrame:
