@@ -56,6 +56,10 @@ _LONGEST_REMEMBERED = 64
 _BYTES_AT_ONCE = 1 << 21
 _ROWS_AT_ONCE = 256
 
+_ENCODED = "doc_id long, token_ids array<int>"
+
+Batches = Iterator[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -84,23 +88,10 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     other columns are ignored.
     """
 
-    def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = pre_tokenizer(tokenizer.pattern)
-        ids_of = _PreTokens(SentencePieceProcessor(model_proto=tokenizer.model)).__getitem__
-        for batch in batches:
-            texts = (text.as_py().decode(errors="replace") for text in batch["text"])
-            encoded = (b"".join(map(ids_of, split(text))) for text in texts)
-            done = 0
-            for rows in in_groups(encoded, len, _BYTES_AT_ONCE):
-                ids = np.frombuffer(b"".join(rows), np.int32)
-                offsets = np.cumsum([0, *map(len, rows)]) // ids.itemsize
-                lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
-                doc_ids = batch["doc_id"].slice(done, len(rows))
-                yield pa.record_batch({"doc_id": doc_ids, "token_ids": lists})
-                done += len(rows)
-
-    texts = docs.select(docs["doc_id"].cast("long"), whole_text().cast("binary").alias("text"))
-    return texts.mapInArrow(encode_texts, "doc_id long, token_ids array<int>")
+    def encode_texts(batches: Batches) -> Batches:
+        return _encoded(batches, tokenizer)
+
+    return _texts(docs).mapInArrow(encode_texts, _ENCODED)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -109,26 +100,23 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     The bytes are null if the list is, or if it holds a null or an id outside the vocabulary.
     """
 
-    def decode_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = SentencePieceProcessor(model_proto=tokenizer.model)
-        pieces = model.id_to_piece(list(range(model.unk_id())))
-        tokens = pa.array([piece.translate(_TO_BYTES).encode("latin-1") for piece in pieces])
-        for batch in batches:
-            for start in range(0, len(batch), _ROWS_AT_ONCE):
-                rows = batch.slice(start, _ROWS_AT_ONCE)
-                lists = rows["token_ids"]
-                ids = lists.flatten().fill_null(-1).to_numpy()
-                parts = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-                lengths = lists.value_lengths().fill_null(0).to_numpy()
-                offsets = np.cumsum([0, *lengths], dtype=np.int32)
-                parts = pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null())
-                yield rows.append_column("decoded", pc.binary_join(parts, b""))
+    def decode_ids(batches: Batches) -> Batches:
+        return _decoded(batches, tokenizer)
 
     rows = encoded.drop("decoded")
     schema = StructType([*rows.schema, StructField("decoded", BinaryType())])
     return rows.mapInArrow(decode_ids, schema)
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """The result of ``decode`` on that of ``encode``, with one Python worker per task, not two."""
+
+    def encode_and_decode(batches: Batches) -> Batches:
+        return _decoded(_encoded(batches, tokenizer), tokenizer)
+
+    return _texts(docs).mapInArrow(encode_and_decode, f"{_ENCODED}, decoded binary")
+
+
 def pre_tokenizer(pattern: str) -> Callable[[str], list[str]]:
     """A function from a text to the matches of ``pattern`` under Unicode 16."""
     compiled = regex.compile(pattern)
@@ -165,6 +153,42 @@ def serialise_model(tokens: Sequence[bytes]) -> bytes:
     return b"".join(_message({pieces: entry}) for entry in entries) + _message(specs)
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(docs["doc_id"].cast("long"), whole_text().cast("binary").alias("text"))
+
+
+def _encoded(batches: Batches, tokenizer: Tokenizer) -> Batches:
+    split = pre_tokenizer(tokenizer.pattern)
+    ids_of = _PreTokens(SentencePieceProcessor(model_proto=tokenizer.model)).__getitem__
+    for batch in batches:
+        texts = (text.as_py().decode(errors="replace") for text in batch["text"])
+        encoded = (b"".join(map(ids_of, split(text))) for text in texts)
+        done = 0
+        for rows in in_groups(encoded, len, _BYTES_AT_ONCE):
+            ids = np.frombuffer(b"".join(rows), np.int32)
+            offsets = np.cumsum([0, *map(len, rows)]) // ids.itemsize
+            lists = pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+            doc_ids = batch["doc_id"].slice(done, len(rows))
+            yield pa.record_batch({"doc_id": doc_ids, "token_ids": lists})
+            done += len(rows)
+
+
+def _decoded(batches: Batches, tokenizer: Tokenizer) -> Batches:
+    model = SentencePieceProcessor(model_proto=tokenizer.model)
+    pieces = model.id_to_piece(list(range(model.unk_id())))
+    tokens = pa.array([piece.translate(_TO_BYTES).encode("latin-1") for piece in pieces])
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_AT_ONCE):
+            rows = batch.slice(start, _ROWS_AT_ONCE)
+            lists = rows["token_ids"]
+            ids = lists.flatten().fill_null(-1).to_numpy()
+            parts = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
+            lengths = lists.value_lengths().fill_null(0).to_numpy()
+            offsets = np.cumsum([0, *lengths], dtype=np.int32)
+            parts = pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null())
+            yield rows.append_column("decoded", pc.binary_join(parts, b""))
+
+
 class _PreTokens(dict):
     """Maps a pre-token to its packed 32-bit ids, and remembers a bounded number of them."""
 

@@ -143,7 +143,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> ChainField:
 def tokenized(docs: DataFrame) -> DataFrame:
     """Each document's token ids, their number, and digests of the ids and of their decoding."""
     tokenizer = bpe.Tokenizer.from_ranks(VOCABULARY)
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).selectExpr(
+    return bpe.round_trip(docs, tokenizer).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",

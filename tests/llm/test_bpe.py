@@ -42,6 +42,14 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, file_name):
     assert [doc_id for doc_id, _, _ in (found - expected) + (expected - found)] == []
 
 
+def test_a_round_trip_equals_its_two_steps_and_starts_one_python_worker(spark):
+    tokenizer, docs = bpe.Tokenizer.from_ranks(queries.VOCABULARY), documents(spark, ODD_ROWS)
+    at_once = bpe.round_trip(docs, tokenizer)
+    assert records(at_once) == records(bpe.decode(bpe.encode(docs, tokenizer), tokenizer))
+    assert plan_of(at_once).count("MapInArrow") == 1
+    assert bpe.round_trip(documents(spark, []), tokenizer).isEmpty()
+
+
 def test_ids_outside_the_vocabulary_decode_to_null(spark):
     tokenizer = bpe.Tokenizer.from_ranks(queries.VOCABULARY)
     lists = table(spark, zip([None, [], [0], [0, None], [-1], [50256]]), "token_ids array<int>")
