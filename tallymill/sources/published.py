@@ -204,12 +204,14 @@ class PublishedTable:
         base = self.current()
         if base.includes(step):
             return 0
-        added, touched = self._write(batch), {}
-        if searched := base.folders_of(only):
-            going = self._scan(base, added) if replacing is None else replacing
-            touched, rest = self._without(base, searched, going.select(*keys))
-            added |= rest
-        self._publish(base, added, touched, step)
+        stored = self._store(batch)
+        going = (stored if replacing is None else replacing).select(*keys)
+        added, (touched, rest) = in_parallel(
+            self.spark,
+            partial(self._new_folders, stored),
+            partial(self._without, base, base.folders_of(only), going),
+        )
+        self._publish(base, added | rest, touched, step)
         return sum(touched.values())
 
     def unused_folders(self) -> list[str]:
@@ -234,6 +236,8 @@ class PublishedTable:
         self, version: Version, folders: Collection[str], keys: DataFrame
     ) -> tuple[dict[str, int], dict[str, int]]:
         """How many rows with ``keys`` each of ``folders`` holds, and new folders for the others."""
+        if not folders:
+            return {}, {}
 
         def matched(among: Collection[str], how: str) -> DataFrame:
             if are_few:
@@ -284,6 +288,10 @@ class PublishedTable:
         return self._write(rows, is_shuffled or _ADOPTED in folders) if folders else {}
 
     def _write(self, rows: DataFrame, rearrange: bool = True) -> dict[str, int]:
+        return self._new_folders(self._store(rows, rearrange))
+
+    def _store(self, rows: DataFrame, rearrange: bool = True) -> DataFrame:
+        """Write ``rows`` to folders that no version lists yet, and return a scan of those."""
         rows = conform(rows, self.schema).withColumns(dict(self.derived))
         if order := [*self.partition_by, *self.cluster_by]:
             # Rebalancing brings a partition's rows together, yet splits a large one among tasks.
@@ -291,7 +299,10 @@ class PublishedTable:
             rows = rows.sortWithinPartitions(*order)
         change = f"change=c{uuid4().hex}"
         rows.write.partitionBy(*self.partition_by).parquet(self._path(change))
-        folders = self._rows_by_folder(self._scan(Version(), [change]))
+        return self._scan(Version(), [change])
+
+    def _new_folders(self, stored: DataFrame) -> dict[str, int]:
+        folders = self._rows_by_folder(stored)
         self._written.update(folders)
         return folders
 
