@@ -2,9 +2,12 @@
 
 Self-joins double the distance that every message has climbed towards its root, so a path of n
 messages takes about log n of them. They carry ids and sums only. The leaves are ranked, the paths
-of the chosen ones are unfolded from the same jumps, and only then are the texts joined in.
+of the chosen ones are unfolded from the same jumps, and only then are the texts joined in. A tree
+takes part in as many joins as its own depth needs, so a few deep ones cost the others nothing.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,7 +52,7 @@ def format_reply_trees(
     best_row = F.max(F.struct("total", "ancestor", "version")).alias("best")
     nodes = store(messages.groupBy(*_MESSAGE).agg(best_row).select(*_MESSAGE, "best.*"))
     climbs = _climb(nodes)
-    paths = _unfold(_best_leaves(nodes, climbs[-1], branches), climbs)
+    paths = _unfold(store(_best_leaves(nodes, climbs, branches)), climbs)
     paths = join_null_safe(paths, nodes.select(*_MESSAGE, "version"), _MESSAGE)
     texts = messages.drop("ancestor", "total")
     return _format(join_null_safe(paths, texts, [*_MESSAGE, "version"]), template)
@@ -76,12 +79,13 @@ def thread_turns(conversations: DataFrame) -> DataFrame:
 
 
 def _climb(nodes: DataFrame) -> list[DataFrame]:
-    """Table k has each message's ``ancestor`` 2^k steps up, and the ``length`` and ``total`` below.
+    """Table k has a message's ``ancestor`` 2^k steps up, and the ``length`` and ``total`` below.
 
-    Once the ancestor is null, these describe the whole path from the root.
+    Once the ancestor is null, these describe the whole path from the root, and the message is in no
+    later table.
     """
     climbs = [nodes.select(*_MESSAGE, "ancestor", F.lit(1).cast("long").alias("length"), "total")]
-    before = None
+    targets, before = climbs[0], None
     while True:
         climbing = climbs[-1].where("ancestor IS NOT NULL")
         left = climbing.count()
@@ -89,20 +93,25 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
         if left in (0, before):
             return climbs
         before = left
-        above = climbs[-1].selectExpr(
-            "tree_id", "message_id AS ancestor", "struct(ancestor, length, total) AS above"
-        )
-        doubled = look_up(climbing, above, ["tree_id", "ancestor"], "left").selectExpr(
-            *_MESSAGE,
-            "above.ancestor",
-            "length + coalesce(above.length, 0) AS length",
-            "total + coalesce(above.total, 0) AS total",
+        target = F.struct("message_id", "ancestor", "length", "total").alias("above")
+        above = targets.select("tree_id", F.col("message_id").alias("ancestor"), target)
+        doubled = store(
+            look_up(climbing, above, ["tree_id", "ancestor"], "left").selectExpr(
+                *_MESSAGE,
+                "above.ancestor",
+                "length + coalesce(above.length, 0) AS length",
+                "total + coalesce(above.total, 0) AS total",
+                "IF(above.ancestor IS NULL, above, NULL) AS rooted",
+            )
         )
-        climbs.append(store(doubled.unionByName(climbs[-1].where("ancestor IS NULL"))))
+        climbs.append(doubled.drop("rooted"))
+        # A longer jump ends where a shorter one did, so no other finished message is needed again.
+        rooted = doubled.where("rooted IS NOT NULL").select("tree_id", "rooted.*").distinct()
+        targets = climbs[-1].unionByName(rooted)
 
 
-def _best_leaves(nodes: DataFrame, climbed: DataFrame, branches: int) -> DataFrame:
-    rooted = climbed.where("ancestor IS NULL")
+def _best_leaves(nodes: DataFrame, climbs: list[DataFrame], branches: int) -> DataFrame:
+    rooted = reduce(DataFrame.unionByName, climbs).where("ancestor IS NULL")
     parents = nodes.selectExpr("tree_id", "ancestor AS message_id").distinct()
     order = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("length"), "message_id")
     return (
@@ -110,12 +119,18 @@ def _best_leaves(nodes: DataFrame, climbed: DataFrame, branches: int) -> DataFra
         .withColumns({"score": F.col("total") / F.col("length"), "leaf_id": F.col("message_id")})
         .withColumn("branch", F.row_number().over(order))
         .where(F.col("branch") <= branches)
+        .select(*_BRANCH, "length")
     )
 
 
 def _unfold(leaves: DataFrame, climbs: list[DataFrame]) -> DataFrame:
     """A row for each message on each leaf's path, with its ``height`` above the leaf."""
-    paths = leaves.select(*_BRANCH, "message_id", F.lit(0).cast("long").alias("height"))
+
+    def needing(doublings: int) -> DataFrame:
+        fitting = leaves.where(F.col("length").between(2**doublings // 2 + 1, 2**doublings))
+        return fitting.selectExpr(*_BRANCH, "leaf_id AS message_id", "0L AS height")
+
+    paths = needing(len(climbs) - 1)
     for level in reversed(range(len(climbs) - 1)):
         jumps = climbs[level].where("ancestor IS NOT NULL").select(*_MESSAGE, "ancestor")
         both = f"stack(2, message_id, height, ancestor, height + {2**level})"
@@ -123,6 +138,7 @@ def _unfold(leaves: DataFrame, climbs: list[DataFrame]) -> DataFrame:
             join_null_safe(paths, jumps, _MESSAGE, "left")
             .selectExpr(*_BRANCH, f"{both} AS (message_id, height)")
             .where("message_id IS NOT NULL")
+            .unionByName(needing(level))
         )
     return paths
 

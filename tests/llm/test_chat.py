@@ -49,6 +49,17 @@ def test_the_best_branches_equal_those_of_a_walk_from_every_leaf(spark, many_sma
     assert bag(result.drop("loss_spans")) == best_paths(rows, 5)
 
 
+def test_paths_of_every_length_come_out_whole_with_or_without_their_first_parent(spark):
+    rows = [
+        (sign * length, n, n - 1 if n or sign < 0 else None, "user", f"m{n}", n % 3)
+        for length in range(1, 19)
+        for sign in (1, -1)
+        for n in range(length)
+    ]
+    result = format_reply_trees(table(spark, rows, MESSAGES))
+    assert bag(result.drop("loss_spans")) == best_paths(rows, 1)
+
+
 def test_orphans_cycles_nulls_and_repeated_messages(spark):
     rows = [
         *[(1, 1, 99, None, None, None)] * 2,
