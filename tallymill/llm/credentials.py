@@ -79,10 +79,13 @@ PARTS = (
 )
 
 _INT = pa.int32()
-_FOUND = pa.schema({KEY: pa.binary(), "scope": _INT, "start": _INT, "end": _INT, "rank": _INT})
+_PLACES = dict.fromkeys(("start", "end", "value_start", "value_end"), _INT)
+_FOUND = pa.schema({KEY: pa.binary(), "scope": _INT, **_PLACES, "rank": _INT})
 
 
-def scan_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 200) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 200, whole: Sequence[str] = ()
+) -> DataFrame:
     """Every row's ``doc_id`` and its reported ``spans``, by start and then as in ``parts``.
 
     A span has a ``kind``, a ``start`` and an ``end`` in code points (end exclusive). A weak one
@@ -90,10 +93,13 @@ def scan_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = 20
     near. That part lies in the same scope, does not overlap it and is at most ``reach`` characters
     away. Matches of one kind are leftmost and do not overlap; those that are too short are dropped.
 
+    The spans of the kinds in ``whole`` cover the whole match: ``token = value``, not just the
+    value. Lengths and distances go by the value either way, so the same parts are reported.
+
     A null or empty text has no spans, and a long one is searched whole. Null ids pass through, and
     repeated rows get the same spans. An empty table gives no rows, and other columns are ignored.
     """
-    scanned = attach(docs.select("doc_id", document_key()), _reported(docs, parts, reach))
+    scanned = attach(docs.select("doc_id", document_key()), _reported(docs, parts, reach, whole))
     return scanned.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
@@ -124,21 +130,23 @@ def redact_secrets(
     return scanned.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _reported(docs: DataFrame, parts: Sequence[Part], reach: int) -> DataFrame:
+def _reported(
+    docs: DataFrame, parts: Sequence[Part], reach: int, whole: Sequence[str] = ()
+) -> DataFrame:
     """The stored spans of each document that has any."""
     kind = F.lit([part.kind for part in parts])[F.col("rank")]
     needs = F.array(*(F.lit(list(part.needs)).cast("array<string>") for part in parts))
-    candidates = store(_candidates(docs, parts).distinct())
+    candidates = store(_candidates(docs, parts, whole).distinct())
     found = candidates.withColumns({"kind": kind, "needs": needs[F.col("rank")]})
 
     def cells(margin: int) -> Column:
-        ends = (F.col("start") - margin, F.col("end") + margin)
+        ends = (F.col("value_start") - margin, F.col("value_end") + margin)
         return F.explode(F.sequence(*(F.floor(end / (reach + 1)) for end in ends))).alias("cell")
 
     # An interval join. Parts meet in cells of the text, so a long scope is never compared whole.
     weak = found.where(F.size("needs") > 0).select("*", cells(reach))
-    others = found.select(KEY, "scope", F.struct("kind", "start", "end").alias("other"), cells(0))
-    gap = F.greatest(F.col("other.start") - F.col("end"), F.col("start") - F.col("other.end"))
+    others = found.select(KEY, "scope", F.struct("kind", *_PLACES).alias("other"), cells(0))
+    gap = F.expr("greatest(other.value_start - value_end, value_start - other.value_end)")
     span = ["start", "rank", "end", "kind"]
     linked = (
         weak.join(others, [KEY, "scope", "cell"])
@@ -157,7 +165,7 @@ def _reported(docs: DataFrame, parts: Sequence[Part], reach: int) -> DataFrame:
     return spans
 
 
-def _candidates(docs: DataFrame, parts: Sequence[Part]) -> DataFrame:
+def _candidates(docs: DataFrame, parts: Sequence[Part], whole: Sequence[str]) -> DataFrame:
     """Every match of every part, with its scope and the part's ``rank`` in ``parts``."""
     patterns = [re.compile(part.pattern, re.ASCII) for part in parts]
     scope_end = re.compile(r"\n[ \t\r]*(?=\n|\[[\w .-]+\][ \t\r]*\n)")
@@ -170,7 +178,8 @@ def _candidates(docs: DataFrame, parts: Sequence[Part]) -> DataFrame:
                 for match in pattern.finditer(text):
                     start, end = match.span(pattern.groups)
                     if end - start >= part.min_length:
-                        yield key, bisect_right(borders, start), start, end, rank
+                        span = match.span() if part.kind in whole else (start, end)
+                        yield key, bisect_right(borders, start), *span, start, end, rank
 
     def find_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

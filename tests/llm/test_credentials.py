@@ -23,9 +23,9 @@ BASE_PATTERNS = {
 }
 
 
-def base_spans(text: str) -> list[tuple]:
+def base_spans(text: str, whole: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, (pattern, group, least) in BASE_PATTERNS.items()
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -107,8 +107,21 @@ def test_odd_rows_have_no_spans_and_an_empty_table_no_rows(spark):
 def test_the_query_equals_brute_force(spark, corpus):
     expected = Counter()
     for row in corpus.table("documents"):
-        spans = base_spans(row["text"])
+        spans = base_spans(row["text"], whole=True)
         counts = (sum(kind == span[0] for span in spans) for kind in BASE_PATTERNS)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         expected[row["doc_id"], *counts, sha256(listed)] += 1
     assert bag(queries.secret_scan(spark, corpus.folder).drop("spans")) == expected
+
+
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = {
+        f'😀 Token = "{"0a" * 8}"': ("assign:2:27,hex:11:27", ""),
+        f"api_key:{ACCESS}": ("assign:0:28,access:8:28", ""),
+        f"token={'x' * 12} user=ann": ("assign:0:18", ",user:24:27"),
+        f"token={'x' * 11}": ("", ""),
+    }
+    documents(spark, enumerate(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_scan(spark, str(tmp_path))
+    expected = ((n, sha256(base), base + weak) for n, (base, weak) in enumerate(cases.values()))
+    assert bag(found, "doc_id", "base_sha256", "spans") == Counter(expected)
