@@ -19,7 +19,8 @@ from tallymill.functions.predicates import has_status, has_values
 from tallymill.functions.text import folded, standard_currency
 from tallymill.learning import features
 from tallymill.operators.dedup import first_per_key
-from tallymill.operators.joins import look_up
+from tallymill.operators.joins import fits_broadcast, join_null_safe, look_up
+from tallymill.operators.sieve import sift
 from tallymill.runtime.scratch import materialize, release, scratch_scope
 
 # The listed categories as the warehouse spells them.
@@ -89,7 +90,7 @@ def score_suspicion(fact: DataFrame, reviews: DataFrame, cut_off: date) -> DataF
     amount = F.col("amount")
     is_just_under = (amount / rules.LARGE_AMOUNT >= 0.8) & (amount < rules.LARGE_AMOUNT)
     label = F.when(F.col("date") < cut_off, F.col("review_label") == 1)
-    reviewed = look_up(fact, labels, ["transaction_id"], "left")
+    reviewed = _with_labels(fact, labels)
     signs = [amount % 100 == 0, is_just_under]
     return _with_probability(reviewed, label, signs, {"_account": F.col("account_id")}, "score")
 
@@ -109,6 +110,16 @@ def predict_failures(raw: DataFrame, cut_off: date) -> DataFrame:
     return _with_probability(payments, label, [], sender, "failure_probability")
 
 
+def _with_labels(fact: DataFrame, labels: DataFrame) -> DataFrame:
+    """A left join by id. Most payments were never reviewed, and those are not shuffled."""
+    keys = ["transaction_id"]
+    if fits_broadcast(labels):
+        return join_null_safe(fact, F.broadcast(labels), keys, "left")
+    likely, others = sift(fact, labels, keys)
+    reviewed = materialize(look_up(likely, labels, keys, "left"))
+    return reviewed.unionByName(others, allowMissingColumns=True)
+
+
 def _with_probability(
     rows: DataFrame,
     label: Column,
@@ -127,7 +138,8 @@ def _with_probability(
     seen_columns = ["amount", *named, *families]
     fold = F.when(F.col("_label").isNotNull(), F.pmod(F.xxhash64(*seen_columns), F.lit(_FOLDS)))
     described = rows.withColumns({**families, **named}).withColumn("_fold", fold)
-    training = materialize(_dealt(described.where("_label IS NOT NULL"), seen_columns))
+    labelled, others = described.where("_label IS NOT NULL"), described.where("_label IS NULL")
+    training = materialize(_dealt(labelled, seen_columns))
 
     def payments(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("_payments"))), F.lit(0))
@@ -141,8 +153,8 @@ def _with_probability(
     counts = F.array(*(F.array(payments(o), payments(o & F.col("_label"))) for o in outside))
     tallies, rate = features.tally(training, list(families), counts), positive / size
 
-    def leaning(family: str) -> Column:
-        seen = F.col(f"{family}_counts")[F.coalesce(F.col("_fold").cast("int"), F.lit(_FOLDS))]
+    def leaning(family: str, entry: Column | int) -> Column:
+        seen = F.col(f"{family}_counts")[entry]
         log_odds = (seen[1] - seen[0] * rate) / (seen[0] * rate * (1 - rate) + _PRIOR_DEVIATION**-2)
         return F.coalesce(log_odds / _PRIOR_DEVIATION, F.lit(0.0))
 
@@ -151,11 +163,11 @@ def _with_probability(
         *features.one_hot(F.col("_category"), [category.lower() for category in CLASSES]),
         *features.one_hot(F.col("_currency"), rules.CURRENCIES),
         *map(features.indicator, signs),
-        *map(leaning, families),
     ]
+    out_of_fold = [leaning(family, F.col("_fold").cast("int")) for family in families]
     with scratch_scope(rows.sparkSession):
         examples = features.with_counts(training, tallies).select(
-            array_to_vector(F.array(*inputs)).alias("features"),
+            array_to_vector(F.array(*inputs, *out_of_fold)).alias("features"),
             F.col("_label").cast("int").alias("label"),
             "_payments",
         )
@@ -168,9 +180,23 @@ def _with_probability(
             tol=1e-3,
         ).fit(materialize(examples))
     release(training)
-    log_odds = sum(column * weight for column, weight in zip(inputs, model.coefficients.toArray()))
-    chance = 1 / (1 + F.exp(-model.intercept - log_odds))
-    return features.with_counts(described, tallies).select(*rows.columns, chance.alias(name))
+    weights = model.coefficients.toArray()
+    own_odds = sum(column * weight for column, weight in zip(inputs, weights))
+
+    def scored(part: DataFrame, tables: dict[str, DataFrame], leanings: list[Column]) -> DataFrame:
+        """What a row says by itself is summed first, so it crosses any shuffle as one number."""
+        joined = features.with_counts(part.withColumn("_own_odds", own_odds), tables)
+        terms = (column * weight for column, weight in zip(leanings, weights[len(inputs) :]))
+        chance = 1 / (1 + F.exp(-model.intercept - sum(terms, F.col("_own_odds"))))
+        return joined.select(*rows.columns, chance.alias(name))
+
+    # A row that is in no fold needs one number per value, not the counts outside every fold.
+    brief = {
+        family: table.select(family, leaning(family, _FOLDS).alias(f"{family}_leaning"))
+        for family, table in tallies.items()
+    }
+    overall = [F.coalesce(f"{family}_leaning", F.lit(0.0)) for family in families]
+    return scored(labelled, tallies, out_of_fold).unionByName(scored(others, brief, overall))
 
 
 def _dealt(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:

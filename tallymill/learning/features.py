@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import look_up
+from tallymill.operators.skew import find_crowded
 from tallymill.runtime.parallel import in_parallel
 from tallymill.runtime.scratch import materialize
 
@@ -26,10 +27,12 @@ def tally(training: DataFrame, families: Sequence[str], counts: Column) -> dict[
 
 
 def with_counts(rows: DataFrame, tallies: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``<family>_counts`` for each family, null for a value that training has not seen."""
+    """Add the figures of each family's table, null for a value that training has not seen."""
+    joined = rows
     for name, table in tallies.items():
-        rows = look_up(rows, table, [name], "left")
-    return rows
+        # Searching the joined rows for crowded keys would run every earlier join once more.
+        joined = look_up(joined, table, [name], "left", partial(find_crowded, rows, [name]))
+    return joined
 
 
 def indicator(condition: Column) -> Column:

@@ -1,11 +1,14 @@
 """One Spark session for all tests, and the data sets that whole queries are run on."""
 
+import re
+
 import pytest
 
+from tallymill.operators import joins
 from tallymill.plans.folders import Folders
 from tallymill.runtime.session import build_session, overridden
 from tests import awkward_tables
-from tests.support import MANY_SMALL_TASKS, DataSet, given_data_set
+from tests.support import MANY_SMALL_TASKS, DataSet, given_data_set, plan_of
 
 # The tests run many tiny jobs, on which the JVM's optimizing compiler costs more than it saves.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -73,6 +76,21 @@ def many_small_tasks(spark):
         yield
 
 
+@pytest.fixture
+def shuffled_rows(monkeypatch) -> list[int]:
+    """How many rows go into each look-up of the test that cannot broadcast its table."""
+    counts, join = [], joins.join_null_safe
+
+    def counting_join(left, *arguments):
+        joined = join(left, *arguments)
+        if re.findall(r"\w+Join", plan_of(joined))[:1] == ["SortMergeJoin"]:
+            counts.append(left.count())
+        return joined
+
+    monkeypatch.setattr(joins, "join_null_safe", counting_join)
+    return counts
+
+
 @pytest.fixture
 def folders(tmp_path) -> Folders:
     return Folders.under(str(tmp_path / "storage root"))
