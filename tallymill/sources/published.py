@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.operators.joins import fits_broadcast, join_null_safe, look_up
+from tallymill.operators.sieve import sift
 from tallymill.runtime import storage
 from tallymill.runtime.parallel import in_parallel
 from tallymill.runtime.scratch import materialize, scratch_scope
@@ -238,22 +239,26 @@ class PublishedTable:
         """How many rows with ``keys`` each of ``folders`` holds, and new folders for the others."""
         if not folders:
             return {}, {}
-
-        def matched(among: Collection[str], how: str) -> DataFrame:
-            if are_few:
-                return join_null_safe(self._scan(version, among), F.broadcast(keys), names, how)
-            return look_up(self._scan(version, among), keys, names, how)
-
         names, are_few = keys.columns, fits_broadcast(keys)
         with scratch_scope(self.spark):
-            found = matched(folders, "left_semi").select(_FILE, *names)
-            if not are_few:
+            stored = self._scan(version, folders).select(_FILE, *names)
+            if are_few:
+                found = join_null_safe(stored, F.broadcast(keys), names, "left_semi")
+            else:
+                likely, _ = sift(stored, keys, names)
+                found = materialize(look_up(likely, keys, names, "left_semi"))
                 # Most keys of a large batch are new. The others may be few enough to broadcast.
-                found = materialize(found)
-                keys = found.select(*names).distinct()
+                keys = materialize(found.select(*names).distinct())
                 are_few = fits_broadcast(keys)
             touched = self._rows_by_folder(found, version)
-            return touched, self._rewrite(matched(touched, "left_anti"), touched, not are_few)
+            rows = self._scan(version, touched)
+            if are_few:
+                kept = join_null_safe(rows, F.broadcast(keys), names, "left_anti")
+                return touched, self._rewrite(kept, touched)
+            # Only rows that may have to go are shuffled. The others keep their arrangement.
+            likely, others = sift(rows, keys, names)
+            spared = look_up(likely, keys, names, "left_anti")
+            return touched, self._rewrite(others, touched) | self._rewrite(spared, touched, True)
 
     def _scan(self, version: Version, folders: Collection[str]) -> DataFrame:
         """The rows of ``folders``, each with the file that it is from as ``_FILE``."""

@@ -73,6 +73,24 @@ def test_an_upsert_rewrites_only_folders_with_its_keys(spark, table, rows, broad
     assert table.unused_folders() == first_folders
 
 
+def test_an_upsert_too_large_to_broadcast_shuffles_few_stored_rows(spark, folders, shuffled_rows):
+    def dated(ids, amount):
+        days = (DAY + timedelta(40 * ((n + amount) % 3)) for n in range(len(ids)))
+        fields = ({"transaction_id": i, "date": d, "amount": amount} for i, d in zip(ids, days))
+        return fact_rows(spark, *fields)
+
+    stored = [*map(str, range(3000)), None, None, "0", "1"]
+    staged = [*map(str, range(0, 4000, 30)), None]
+    table = fact_table(spark, folders.warehouse)
+    table.append(dated(stored, 1))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert table.upsert(dated(staged, 2), schemas.FACT_KEY) == 103
+    expected = [(key, 1) for key in stored if key not in staged] + [(key, 2) for key in staged]
+    assert amounts(table.read()) == Counter(expected)
+    assert table.current().row_count() == len(expected)
+    assert 0 < sum(shuffled_rows) < len(stored) / 5
+
+
 def test_partitions_follow_the_date_by_month_or_by_day(spark, folders):
     days = [DAY, DAY + timedelta(1), DAY + timedelta(40), None]
     fact = fact_rows(spark, *({"date": day, "transaction_month": 12} for day in days))
