@@ -1,12 +1,14 @@
 """How unusual each payment is for its own account, learned without any labels."""
 
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import look_up
-from tallymill.operators.ordered import over_large_groups, running_count
+from tallymill.learning import features
+from tallymill.operators.joins import fits_broadcast, join_null_safe, look_up
+from tallymill.operators.ordered import number_rows
+from tallymill.operators.skew import find_crowded
 from tallymill.runtime.scratch import materialize
 
 _SHOWN = ("transaction_id", "account_id", "date", "merchant", "category", "currency", "amount")
@@ -16,6 +18,10 @@ _PRIOR_ROWS = 5
 
 # What an account has habits in besides its merchants. The last is the day of the week.
 _HABITS = ("category", "currency", "timing")
+_TRAITS = ("merchant", *_HABITS)
+
+# If the counts of all merchants are too many to broadcast, those of this many busy ones still are.
+_BUSY_MERCHANTS = 100_000
 
 # The least variance of an account's log amounts: 10% more than usual is never a surprise.
 _MIN_VARIANCE = 0.01
@@ -29,31 +35,21 @@ def score_anomalies(fact: DataFrame) -> DataFrame:
     account's *other* rows, blended with the habits of all accounts, so an odd payment cannot vouch
     for itself and a new account is not odd in everything. Rows without an account are one account.
     """
-    size, timing = F.log1p(F.abs("amount")), F.dayofweek("date").cast("string")
-    rows = fact.select(*_SHOWN, size.alias("size"), timing.alias("timing"))
-    population = rows.agg(F.count("*"), F.avg("size"), F.var_pop("size")).first()
-
-    # Habits are looked up once for each of their combinations, which are far fewer than the rows.
-    profiles = materialize(rows.groupBy("account_id", *_HABITS).agg(*_size_moments()))
-    accounts = materialize(
-        profiles.groupBy("account_id").agg(
-            *(F.sum(name).alias(f"account_{name}") for name in ("rows", "sizes", "squares"))
-        )
-    )
-    excess = _excess_surprises(rows, accounts, population[0])
-
-    def with_excess(table: DataFrame, trait: str) -> DataFrame:
-        own = excess.where(F.col("trait") == trait)
-        own = own.selectExpr("account_id", f"value AS {trait}", f"excess AS {trait}_excess")
-        return look_up(table, own, ["account_id", trait])
-
-    profiles = look_up(profiles, accounts, ["account_id"])
-    profiles = materialize(reduce(with_excess, _HABITS, profiles))
-    judged = look_up(with_excess(rows, "merchant"), profiles, ["account_id", *_HABITS])
-    parts = {"amount": _amount_surprise(*population[1:])}
-    parts |= {trait: F.col(f"{trait}_excess") for trait in ("merchant", *_HABITS)}
-    surprises = F.struct(*(part.alias(name) for name, part in parts.items()))
-    return _ranked(materialize(judged.select(*_SHOWN, surprises.alias("parts"))), list(parts))
+    rows = fact.select(*_SHOWN, F.dayofweek("date").alias("timing"))
+    all_rows, *sizes = rows.agg(F.count("*"), F.avg(_size()), F.var_pop(_size())).first()
+    tallies = features.tally(rows, _TRAITS, F.count("*"))
+    surprises = {trait: _surprise(trait, all_rows) for trait in _TRAITS}
+    parts = {"amount": _amount_surprise(*sizes)}
+    parts |= {trait: surprises[trait] - F.col(f"{trait}_usual") for trait in _TRAITS}
+    kept = [*_SHOWN, F.struct(*(part.alias(name) for name, part in parts.items())).alias("parts")]
+
+    is_crowded = find_crowded(rows, ["account_id"])
+    ordinary = rows if is_crowded is None else rows.where(~is_crowded)
+    judged = _habits_by_window(_with_overall_counts(ordinary, tallies), surprises).select(kept)
+    if is_crowded is not None:
+        crowded = materialize(_with_overall_counts(rows.where(is_crowded), tallies))
+        judged = judged.unionByName(_habits_by_join(crowded, surprises).select(kept))
+    return _ranked(materialize(judged), list(parts))
 
 
 def _ranked(rows: DataFrame, names: list[str]) -> DataFrame:
@@ -70,43 +66,78 @@ def _ranked(rows: DataFrame, names: list[str]) -> DataFrame:
         F.round(sum(parts.values()), 6).alias("anomaly_score"),
         F.greatest(*reasons)["name"].alias("main_reason"),
     )
-    return over_large_groups(scored, [], [F.desc("anomaly_score"), *_SHOWN], place=running_count())
+    return number_rows(scored, [F.desc("anomaly_score"), *_SHOWN], "place")
 
 
-def _size_moments() -> list[Column]:
-    size = F.col("size")
-    return [
-        F.count("*").alias("rows"),
-        F.sum(size).alias("sizes"),
-        F.sum(size * size).alias("squares"),
-    ]
+def _with_overall_counts(rows: DataFrame, tallies: dict[str, DataFrame]) -> DataFrame:
+    """Add ``<trait>_counts``: how many rows of all accounts have the row's value."""
+    merchants, keys = tallies["merchant"], ["merchant"]
+    rows = features.with_counts(rows, {habit: tallies[habit] for habit in _HABITS})
+    if fits_broadcast(merchants):
+        return join_null_safe(rows, F.broadcast(merchants), keys)
+    most = merchants.orderBy(F.desc("merchant_counts"), "merchant").limit(_BUSY_MERCHANTS)
+    busy = F.broadcast(materialize(most))
+    rare = look_up(join_null_safe(rows, busy, keys, "left_anti"), merchants, keys)
+    return join_null_safe(rows, busy, keys).unionByName(rare)
 
 
-def _surprise(overall_share: Column) -> Column:
-    """Minus the log chance of a value that is on ``rows`` of the account's rows, less this one."""
-    seen = F.col("rows") - 1 + _PRIOR_ROWS * overall_share
-    return -F.log(seen / (F.col("account_rows") - 1 + _PRIOR_ROWS))
+def _habits_by_window(rows: DataFrame, surprises: dict[str, Column]) -> DataFrame:
+    """Add the account's moments, its ``<trait>_rows`` with the row's value and ``<trait>_usual``.
+
+    The last is the surprise of the account's average row. All windows share one shuffle.
+    """
+    rows, account = rows.repartition("account_id"), Window.partitionBy("account_id")
+    for trait in _TRAITS:
+        alike = Window.partitionBy("account_id", trait).orderBy(trait)
+        whole = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        count, turn = F.count("*").over(whole), F.row_number().over(alike)
+        rows = rows.withColumns({f"{trait}_rows": count, f"{trait}_turn": turn})
+    rows = rows.withColumns({name: total.over(account) for name, total in _size_moments().items()})
+
+    def usual(trait: str) -> Column:
+        # One term for each value gathers less rounding error than one for each row.
+        term = F.when(F.col(f"{trait}_turn") == 1, surprises[trait] * F.col(f"{trait}_rows"))
+        return F.sum(term).over(account) / F.col("account_rows")
+
+    return rows.withColumns({f"{trait}_usual": usual(trait) for trait in _TRAITS})
 
 
-def _excess_surprises(rows: DataFrame, accounts: DataFrame, all_rows: int) -> DataFrame:
-    """Per account, trait and value: how much more surprising it is than the account's usual one."""
-    traits = ("merchant", *_HABITS)
-    pairs = ", ".join(f"'{trait}', {trait}" for trait in traits)
-    values = rows.selectExpr("account_id", f"stack({len(traits)}, {pairs}) AS (trait, value)")
-    counts = materialize(values.groupBy(*values.columns).agg(F.count("*").alias("rows")))
-    shares = counts.groupBy("trait", "value").agg((F.sum("rows") / all_rows).alias("share"))
-    known = look_up(counts, materialize(shares), ["trait", "value"])
-    surprise = _surprise(F.col("share")).alias("surprise")
-    scored = materialize(look_up(known, accounts, ["account_id"]).select(*counts.columns, surprise))
-    mean = F.sum(F.col("surprise") * F.col("rows")) / F.sum("rows")
-    usual = materialize(scored.groupBy("account_id", "trait").agg(mean.alias("usual")))
-    compared = look_up(scored, usual, ["account_id", "trait"])
-    return materialize(compared.selectExpr(*values.columns, "surprise - usual AS excess"))
+def _habits_by_join(rows: DataFrame, surprises: dict[str, Column]) -> DataFrame:
+    """``_habits_by_window`` for the stored rows of accounts that are too large for one task."""
+
+    def with_totals(left: DataFrame, source: DataFrame, keys: list[str], totals: dict) -> DataFrame:
+        table = source.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+        return look_up(left, materialize(table), keys, crowded=partial(find_crowded, rows, keys))
+
+    counted = with_totals(rows, rows, ["account_id"], _size_moments())
+    for trait in _TRAITS:
+        counted = with_totals(counted, rows, ["account_id", trait], {f"{trait}_rows": F.count("*")})
+    usual = {f"{trait}_usual": F.avg(surprises[trait]) for trait in _TRAITS}
+    return with_totals(counted, counted, ["account_id"], usual)
+
+
+def _size() -> Column:
+    return F.log1p(F.abs("amount"))
+
+
+def _size_moments() -> dict[str, Column]:
+    return {
+        "account_rows": F.count("*"),
+        "account_sizes": F.sum(_size()),
+        "account_squares": F.sum(_size() * _size()),
+    }
+
+
+def _surprise(trait: str, all_rows: int) -> Column:
+    """Minus the log chance of the row's value, going by the account's rows less this one."""
+    overall_share = F.col(f"{trait}_counts") / all_rows
+    seen = F.col(f"{trait}_rows") - 1 + _PRIOR_ROWS * overall_share
+    return -F.log(seen / (F.col("account_rows") - 1 + _PRIOR_ROWS))
 
 
 def _amount_surprise(mean: float | None, variance: float | None) -> Column:
     """The excess surprise of the log amount under a normal fitted to the account's other rows."""
-    size, mean, variance = F.col("size"), mean or 0, variance or 0
+    size, mean, variance = _size(), mean or 0, variance or 0
     others = F.col("account_rows") - 1 + _PRIOR_ROWS
     centre = (F.col("account_sizes") - size + _PRIOR_ROWS * mean) / others
     squares = (F.col("account_squares") - size * size + _PRIOR_ROWS * (variance + mean**2)) / others

@@ -133,6 +133,18 @@ def over_large_groups(
     return annotate(slice_groups(rows, keys, order), keys, order, **measures).drop(SLICE)
 
 
+def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Add each row's place in ``order``, from 1. Unlike a measure, this takes a single shuffle."""
+    ranged = spread_in_order(rows, order).sortWithinPartitions(*order)
+    # These ids count up by one within a slice, so a shift for each slice turns them into places.
+    marks = {SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    sliced = materialize(ranged.withColumns(marks))
+    slices = sliced.groupBy(SLICE).agg(F.count("*").alias("rows"), F.max(name).alias("last"))
+    shift = F.sum("rows").over(_from_start(Window.orderBy(SLICE), 0)) - F.col("last")
+    shifted = sliced.join(F.broadcast(slices.select(SLICE, shift.alias("_shift"))), SLICE)
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop(SLICE, "_shift")
+
+
 def per_ordered_group(
     rows: DataFrame, key: str, order: Order, compute: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
