@@ -14,18 +14,21 @@ _KEYS_PER_WORD = 4
 _MOST_WORDS = 1 << 20
 
 
-def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def sift(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Split ``rows`` into those whose ``keys`` may be in the stored ``table``, and all others.
 
     ``rows`` cross no shuffle: they are held against a broadcast Bloom filter of the table's keys.
     Every row with a partner is in the first part, null being equal to null. So are a few without
-    one, which the join that follows tells apart.
+    one, which the join that follows tells apart. Giving ``table_rows`` saves counting the table.
     """
     # Equal values hash alike only if they are of one type.
     common = rows.select(*keys).union(table.select(*keys)).dtypes
     typed = ", ".join(f"CAST(`{key}` AS {kind})" for key, kind in common)
     draw = f"xxhash64({typed})"
-    words = min(table.count() // _KEYS_PER_WORD + 1, _MOST_WORDS)
+    key_count = table.count() if table_rows is None else table_rows
+    words = min(key_count // _KEYS_PER_WORD + 1, _MOST_WORDS)
     word = F.expr(f"shiftrightunsigned({draw}, 18) % {words}")
     places = (f"int(shiftrightunsigned({draw}, {shift}) & 63)" for shift in (0, 6, 12))
     bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))

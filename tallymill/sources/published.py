@@ -12,7 +12,7 @@ A table has one writer at a time. Nothing is deleted unless ``retire_own_folders
 import json
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial
+from functools import cache, partial
 from typing import Self
 from urllib.parse import unquote
 from uuid import uuid4
@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from tallymill.operators.joins import fits_broadcast, join_null_safe, look_up
 from tallymill.operators.sieve import sift
+from tallymill.operators.skew import find_crowded
 from tallymill.runtime import storage
 from tallymill.runtime.parallel import in_parallel
 from tallymill.runtime.scratch import materialize, scratch_scope
@@ -207,11 +208,10 @@ class PublishedTable:
             return 0
         stored = self._store(batch)
         going = (stored if replacing is None else replacing).select(*keys)
-        added, (touched, rest) = in_parallel(
-            self.spark,
-            partial(self._new_folders, stored),
-            partial(self._without, base, base.folders_of(only), going),
-        )
+        measures = partial(self._new_folders, stored), partial(fits_broadcast, going)
+        added, are_few = in_parallel(self.spark, *measures)
+        key_count = sum(added.values()) if replacing is None else None
+        touched, rest = self._without(base, base.folders_of(only), going, are_few, key_count)
         self._publish(base, added | rest, touched, step)
         return sum(touched.values())
 
@@ -234,19 +234,29 @@ class PublishedTable:
             self._written.remove(folder)
 
     def _without(
-        self, version: Version, folders: Collection[str], keys: DataFrame
+        self,
+        version: Version,
+        folders: Collection[str],
+        keys: DataFrame,
+        are_few: bool,
+        key_count: int | None,
     ) -> tuple[dict[str, int], dict[str, int]]:
-        """How many rows with ``keys`` each of ``folders`` holds, and new folders for the others."""
+        """How many rows with ``keys`` each of ``folders`` holds, and new folders for the others.
+
+        The keys are broadcast if they ``are_few``. ``key_count`` is their number, where known.
+        """
         if not folders:
             return {}, {}
-        names, are_few = keys.columns, fits_broadcast(keys)
+        names = keys.columns
         with scratch_scope(self.spark):
             stored = self._scan(version, folders).select(_FILE, *names)
+            # Both look-ups take their rows from these, so one search for crowded keys serves both.
+            crowded = cache(partial(find_crowded, stored, names))
             if are_few:
                 found = join_null_safe(stored, F.broadcast(keys), names, "left_semi")
             else:
-                likely, _ = sift(stored, keys, names)
-                found = materialize(look_up(likely, keys, names, "left_semi"))
+                likely, _ = sift(stored, keys, names, key_count)
+                found = materialize(look_up(likely, keys, names, "left_semi", crowded))
                 # Most keys of a large batch are new. The others may be few enough to broadcast.
                 keys = materialize(found.select(*names).distinct())
                 are_few = fits_broadcast(keys)
@@ -257,7 +267,10 @@ class PublishedTable:
                 return touched, self._rewrite(kept, touched)
             # Only rows that may have to go are shuffled. The others keep their arrangement.
             likely, others = sift(rows, keys, names)
-            spared = look_up(likely, keys, names, "left_anti")
+            spared = look_up(likely, keys, names, "left_anti", crowded)
+            if _ADOPTED in touched:
+                # Adopted rows have no arrangement to keep, so both parts share one write.
+                return touched, self._rewrite(others.unionByName(spared), touched)
             return touched, self._rewrite(others, touched) | self._rewrite(spared, touched, True)
 
     def _scan(self, version: Version, folders: Collection[str]) -> DataFrame:

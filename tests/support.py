@@ -3,13 +3,14 @@
 import math
 import os
 from collections import Counter, defaultdict
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from io import StringIO
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow.parquet as pq
@@ -130,6 +131,23 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def rows_moved(spark) -> Iterator[Counter]:
+    """After the ``with`` block: how many rows its jobs ``read`` from files and ``shuffled``."""
+    context, tag, moved = spark.sparkContext._jsc.sc(), uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield moved
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = (tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag))
+    for number in {number for job in jobs for number in job.stageIds()}:
+        stage = context.statusStore().lastStageAttempt(number)
+        moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """The same rows in any order: doubles to nine digits, everything else exactly."""
 

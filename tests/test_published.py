@@ -16,7 +16,7 @@ from tallymill.sources.warehouse import (
     fact_table,
     partitions_of,
 )
-from tests.support import DAY, bag, broken, column, fact_rows
+from tests.support import DAY, bag, broken, column, fact_rows, rows_moved
 
 
 @pytest.fixture
@@ -91,6 +91,38 @@ def test_an_upsert_too_large_to_broadcast_shuffles_few_stored_rows(spark, folder
     assert 0 < sum(shuffled_rows) < len(stored) / 5
 
 
+@pytest.fixture
+def adopt(spark, tmp_path, folders):
+    def build(ids):
+        stored = fact_rows(spark, *({"transaction_id": key, "amount": 1} for key in ids))
+        stored.write.parquet(f"{tmp_path}/adopted")
+        return create_warehouse(spark, folders.warehouse, f"{tmp_path}/adopted")
+
+    return build
+
+
+def test_a_large_upsert_repeats_no_count_search_or_write(spark, adopt, many_small_tasks):
+    table = adopt(map(str, range(3000)))
+    batch = fact_rows(spark, *({"transaction_id": str(n)} for n in range(2970, 5970)))
+    with rows_moved(spark) as moved:
+        assert table.upsert(batch, schemas.FACT_KEY) == 30
+    assert table.current().row_count() == 5970
+    assert len(table.current().folders) == 2
+    # Three passes over the batch, four over the table and a count of what is left of it.
+    assert 3000 < moved["read"] < 9 * 3000
+
+
+@pytest.mark.parametrize("staged", [[None, "1", "new"], ["hot", ""], ["new"], []])
+def test_a_large_upsert_takes_crowded_null_and_absent_ids(spark, adopt, many_small_tasks, staged):
+    stored = [*map(str, range(300)), "1", "", *[None, "hot"] * 60]
+    table = adopt(stored)
+    batch = fact_rows(spark, *({"transaction_id": key, "amount": 2} for key in staged))
+    assert table.upsert(batch, schemas.FACT_KEY) == sum(key in staged for key in stored)
+    expected = [(key, 1) for key in stored if key not in staged] + [(key, 2) for key in staged]
+    assert amounts(table.read()) == Counter(expected)
+    assert table.current().row_count() == len(expected)
+
+
 def test_partitions_follow_the_date_by_month_or_by_day(spark, folders):
     days = [DAY, DAY + timedelta(1), DAY + timedelta(40), None]
     fact = fact_rows(spark, *({"date": day, "transaction_month": 12} for day in days))
