Shuffle only the copies, and only once, in duplicate_conflicts

Symptom: duplicate_conflicts shuffled 254 MB to audit 51 MB of input.
Evidence: All 2,000,000 rows crossed the join with the repeated ids (150 MB), and each of the two groupings then shuffled the copies again (35 and 55 MB).
Fix: Keep single rows out of the join with the size-bounded Bloom filter, and group on the join's own partitions. A hot id, or a feed that is mostly copies, keeps the separate groupings, so tasks hold no more than before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 388 -> 346 s, shuffle 2.62 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.56 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 1341 -> 967 s, shuffle 15.90 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 3.31 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 400 -> 327 s, shuffle 2.60 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.55 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -1,11 +1,12 @@
 """One row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import look_up
+from tallymill.operators.joins import fits_broadcast, look_up
+from tallymill.operators.sieve import sift
 from tallymill.runtime.scratch import materialize
 
 
@@ -28,8 +29,21 @@ def latest_staged(staged: DataFrame) -> DataFrame:
     return first_per_key(staged, order=[F.desc("stage_seq")])
 
 
-def with_repeated_id(rows: DataFrame) -> DataFrame:
-    """The rows whose non-null transaction id is on another row too."""
-    counts = rows.where("transaction_id IS NOT NULL").groupBy("transaction_id").count()
-    repeated = materialize(counts.where("count > 1").select("transaction_id"))
-    return look_up(rows, repeated, ["transaction_id"], "left_semi")
+def with_repeated_id(
+    rows: DataFrame,
+    crowded: Callable[[], Column | None] | None = None,
+    tally: Observation | None = None,
+) -> DataFrame:
+    """The rows whose non-null transaction id is on another row too.
+
+    If they are in the ``minority``, which ``tally`` is told, few of the other rows are shuffled,
+    even where the ids are too many to broadcast. ``crowded`` is as in ``look_up``.
+    """
+    keys, tally = ["transaction_id"], tally or Observation()
+    rows = rows.where("transaction_id IS NOT NULL")
+    minority = F.expr("sum(count) < 2 * count_if(count = 1) AS minority")
+    counts = rows.groupBy(*keys).count().observe(tally, minority)
+    repeated = materialize(counts.where("count > 1").select(*keys))
+    if tally.get["minority"] and not fits_broadcast(repeated):
+        rows, _ = sift(rows, repeated, keys)
+    return look_up(rows, repeated, keys, "left_semi", crowded)

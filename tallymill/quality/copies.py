@@ -1,12 +1,13 @@
 """Audits of ids that arrive more than once, and of what keeping the first copy costs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallymill import rules, schemas
 from tallymill.functions.predicates import has_status, has_valid_amount, has_values
 from tallymill.operators.dedup import with_repeated_id
 from tallymill.operators.joins import look_up
+from tallymill.operators.skew import find_crowded
 from tallymill.runtime.scratch import materialize
 
 _COMPARED = [name for name in schemas.PAYMENT.names if name != "transaction_id"]
@@ -31,28 +32,40 @@ def rejections(raw: DataFrame) -> DataFrame:
 
 
 def conflicts(raw: DataFrame) -> DataFrame:
-    """For each repeated id: its copies, its distinct versions and the fields that differ."""
-    versions = (
-        with_repeated_id(raw)
-        .groupBy(*schemas.PAYMENT.names)
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("ingest_seq").alias("first"),
-            F.max("ingest_seq").alias("last"),
-        )
+    """For each repeated id: its copies, its distinct versions and the fields that differ.
+
+    The copies are shuffled once, by id. Each grouping takes a shuffle of its own only where a task
+    would otherwise hold too much: if an id is crowded, or if half of all rows are copies.
+    """
+    key, carried, tally = ["transaction_id"], [], Observation()
+    is_crowded = find_crowded(raw.where(has_values(*key)), key)
+    repeats = with_repeated_id(raw, lambda: is_crowded, tally)
+    # Spark partitions a null-safe join by this pair, so grouping by it reuses the join's shuffle.
+    pair = {"_id": F.coalesce("transaction_id", F.lit("")), "_no_id": F.isnull("transaction_id")}
+    if is_crowded is None and tally.get["minority"]:
+        repeats = repeats.withColumns(pair).repartition(*pair)
+        # With the id as a text aggregate, both groupings share one sort and fill no hash table.
+        key, carried = list(pair), [F.any_value("transaction_id").alias("transaction_id")]
+    versions = repeats.groupBy(*key, *_COMPARED).agg(
+        *carried,
+        F.count("*").alias("copies"),
+        F.min("ingest_seq").alias("first"),
+        F.max("ingest_seq").alias("last"),
     )
 
     def if_differing(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return F.when(partly_null | (F.min(name) != F.max(name)), name)
 
-    return versions.groupBy("transaction_id").agg(
+    ids = versions.groupBy(*key).agg(
+        *carried,
         F.sum("copies").alias("copy_count"),
         F.count("*").alias("version_count"),
         F.concat_ws(",", *map(if_differing, _COMPARED)).alias("differing_fields"),
         F.min("first").alias("first_seq"),
         F.max("last").alias("last_seq"),
     )
+    return ids.drop(*pair)
 
 
 def lost_completions(raw: DataFrame) -> DataFrame:
