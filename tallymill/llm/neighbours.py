Let queries search a shard together in nearest_embeddings

Symptom: nearest_embeddings spent 334 of its 548 CPU seconds a GB in Python workers.
Evidence: A worker profile put nearly all of it in the search: each query probed the tables alone, compared the same codes again at every radius, and measured and sorted every candidate.
Fix: Queries probe the substring tables 32 at a time and compare each retrieved code once. One matrix product rules out clearly distant candidates; the rest get exact distances, so the neighbours are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 156 -> 140 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2327 -> 583 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 202 -> 33 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 183 -> 144 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -12,6 +12,8 @@ bounded size, so equal vectors or codes, however many, never gather in one task.
 """
 
 import math
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +28,12 @@ from tallymill.llm.documents import store
 _ROTATION_STEPS = 20
 _FOUND = "query_id long, vec_id long, distance double"
 
+# The queries that search a shard together. Each takes some 20 bytes per row of the shard.
+_QUERIES_AT_ONCE = 32
+
+# Far more than the share of a sum of squares that rounding can account for.
+_ROUNDING = 1e-9
+
 
 def nearest_neighbours(
     vectors: DataFrame,
@@ -68,14 +76,17 @@ def nearest_neighbours(
     coder = Coder.learn(points, substrings, substring_bits)
 
     def search(asked: pa.Table, indexed: pa.Table) -> pa.Table:
-        found = []
+        schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": pa.float64()})
+        found = [schema.empty_table()]
         if len(indexed):
             shard = Shard(coder, *coder.unpack(indexed))
-            for own_id, point, code in zip(*coder.unpack(asked)):
-                nearest = shard.nearest(own_id, point, code, k, caution)
-                found += [(own_id, *neighbour) for neighbour in zip(*nearest)]
-        schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": pa.float64()})
-        return pa.Table.from_struct_array(pa.array(found, pa.struct(schema)))
+            for start in range(0, len(asked), _QUERIES_AT_ONCE):
+                own_ids, points, codes = coder.unpack(asked.slice(start, _QUERIES_AT_ONCE))
+                ids, distances = zip(*shard.nearest(own_ids, points, codes, k, caution))
+                query_ids = np.repeat(own_ids, [len(each) for each in ids])
+                columns = [query_ids, np.concatenate(ids), np.concatenate(distances)]
+                found.append(pa.table(columns, schema=schema))
+        return pa.concat_tables(found).combine_chunks()
 
     counts = {
         "shard": math.ceil(rows / shard_rows),
@@ -166,36 +177,76 @@ class Shard:
         self._starts = beginnings(self._sizes)
         lengths = np.linalg.norm(points - coder.centre, axis=1)
         self._shortest, self._longest = lengths.min(), lengths.max()
-
-    def probe(self, code: np.ndarray, flips: int) -> np.ndarray:
-        """The rows, perhaps repeated, with a substring just ``flips`` bits off ``code``."""
-        buckets = ((code + self._tables)[:, None] ^ self._masks[flips]).ravel()
+        self._squares = np.vecdot(points, points)
+        self._most_per_id = np.unique_counts(ids).counts.max()
+
+    def probe(self, codes: np.ndarray, flips: int) -> np.ndarray:
+        """The rows, perhaps repeated, with a substring just ``flips`` bits off one of ``codes``."""
+        wanted = np.zeros(len(self._sizes), bool)
+        wanted[(codes + self._tables)[..., None] ^ self._masks[flips]] = True
+        buckets = np.flatnonzero(wanted)
         return self._rows[ranges(self._starts[buckets], self._sizes[buckets])]
 
     def nearest(
-        self, own_id: int, point: np.ndarray, code: np.ndarray, k: int, caution: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and distances of the ``k`` nearest vectors found, nearest first."""
-        retrieved, ranked = np.zeros(len(self._ids), bool), self._ids == own_id
-        ids, distances, radius = np.empty(0, np.int64), np.empty(0), math.inf
+        self, own_ids: np.ndarray, points: np.ndarray, codes: np.ndarray, k: int, caution: float
+    ) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each of a few queries, the ids and distances of the ``k`` nearest found, in order.
+
+        They probe together, and a retrieved code is compared with theirs once. A query still ranks
+        just the codes within its own radius, so what it finds does not depend on the others.
+        """
+        best = [(np.empty(0, np.int64), np.empty(0))] * len(points)
+        searching, radii = np.ones(len(points), bool), np.full(len(points), math.inf)
+        retrieved, ranked = np.zeros(len(self._ids), bool), self._ids == own_ids[:, None]
+        differing = np.zeros(ranked.shape, np.int32)
         for flips in range(len(self._masks)):
-            retrieved[self.probe(code, flips)] = True
+            if (unseen := ~retrieved).any():
+                retrieved[self.probe(codes[searching], flips)] = True
+                new = np.flatnonzero(retrieved & unseen)
+                differing[:, new] = _differing_bits(codes, self._codes[new])
             covered = self._coder.substrings * (flips + 1) - 1
-            rows = np.flatnonzero(retrieved & ~ranked)
-            differing = np.bitwise_count(self._codes[rows] ^ code).sum(axis=1)
-            rows = rows[differing <= min(covered, radius)]
-            ranked[rows] = True
-
-            ids = np.append(ids, self._ids[rows])
-            distances = np.append(distances, np.linalg.norm(self._points[rows] - point, axis=1))
-            order = np.lexsort((ids, distances))
-            best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
-            ids, distances = ids[best], distances[best]
-            if len(ids) == k:
-                radius = self._radius(point, distances[-1], caution)
-            if covered >= radius:
+            reach = np.where(searching, np.floor(np.fmin(radii, covered)), -1).astype(np.int32)
+            due = retrieved & ~ranked & (differing <= reach[:, None])
+            ranked |= due
+
+            for query, rows in self._shortlists(due, points, k):
+                _, distances = best[query] = self._rank(best[query], rows, points[query], k)
+                if len(distances) == k:
+                    radii[query] = self._radius(points[query], distances[-1], caution)
+            searching[covered >= radii] = False
+            if not searching.any():
                 break
-        return ids, distances
+        return best
+
+    def _shortlists(
+        self, due: np.ndarray, points: np.ndarray, k: int
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each query's ``due`` rows, less those that are surely farther than ``k`` of their ids.
+
+        A dot product gives a squared distance cheaply but imprecisely, so close calls stay in.
+        """
+        pooled, enough = due.any(axis=0), k * self._most_per_id
+        products, columns = points @ self._points[pooled].T, beginnings(pooled)
+        for query in np.flatnonzero(due.any(axis=1)):
+            rows = np.flatnonzero(due[query])
+            if len(rows) > enough:
+                squares = self._squares[rows] + points[query] @ points[query]
+                estimates = squares - 2 * products[query][columns[rows]]
+                errors = _ROUNDING * squares + sys.float_info.min
+                limit = np.partition(estimates + errors, enough - 1)[enough - 1]
+                # A square that overflows compares as false, which keeps its row.
+                rows = rows[~(estimates - errors > limit)]
+            yield query, rows
+
+    def _rank(
+        self, so_far: tuple[np.ndarray, np.ndarray], rows: np.ndarray, point: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` ids nearest to ``point`` among ``so_far`` and ``rows``, with true distances."""
+        ids = np.append(so_far[0], self._ids[rows])
+        distances = np.append(so_far[1], np.linalg.norm(self._points[rows] - point, axis=1))
+        order = np.lexsort((ids, distances))
+        best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
+        return ids[best], distances[best]
 
     def _radius(self, point: np.ndarray, distance: float, caution: float) -> float:
         """The bits by which the code of a vector within ``distance`` is unlikely to differ more.
@@ -213,6 +264,14 @@ class Shard:
         return expected + caution * math.sqrt(max(expected * (1 - chance), 1))
 
 
+def _differing_bits(codes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The Hamming distance from each of ``codes`` to each of ``others``."""
+    differing = np.zeros((len(codes), len(others)), np.int32)
+    for own, theirs in zip(codes.T, np.ascontiguousarray(others.T)):
+        differing += np.bitwise_count(own[:, None] ^ theirs)
+    return differing
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     sound = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")

@@ -1,11 +1,12 @@
 """Nearest neighbours, against the distances of all pairs."""
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from tallymill.llm import queries
+from tallymill.llm import neighbours, queries
 from tallymill.llm.neighbours import Coder, Shard, nearest_neighbours
 from tests.llm.support import table
 from tests.support import bag, records
@@ -36,6 +37,47 @@ def test_probing_retrieves_every_code_within_the_radius():
     assert len(retrieved) < 2000
 
 
+@pytest.fixture
+def search():
+    """Look for the neighbours of some of 2,000 scattered vectors, given as a slice."""
+    ids, points = np.arange(2000), np.random.default_rng(4).normal(size=(2000, 64))
+    points[:40:2] = points[0] + points[:40:2] / 10
+    coder = Coder.learn(points, substrings=10, substring_bits=12)
+    codes = coder.encode(points)
+    shard = Shard(coder, ids, points, codes)
+    return lambda some, caution: shard.nearest(ids[some], points[some], codes[some], 10, caution)
+
+
+def test_queries_share_their_probes_compare_codes_once_and_sort_few_rows(search, monkeypatch):
+    monkeypatch.setattr(neighbours, "ranges", open_buckets := Mock(wraps=neighbours.ranges))
+    monkeypatch.setattr(np, "bitwise_count", count_bits := Mock(wraps=np.bitwise_count))
+    monkeypatch.setattr(np, "lexsort", sort := Mock(wraps=np.lexsort))
+    search(slice(100, 130), caution=2)
+    assert 0 < open_buckets.call_count <= 13
+    assert 0 < sum(call.args[0].size for call in count_bits.call_args_list) <= 30 * 2000 * 10
+    assert 0 < sum(len(call.args[0][0]) for call in sort.call_args_list) <= 30 * 100
+
+
+@pytest.mark.parametrize("caution", [-2, 0, 2])
+def test_a_query_finds_the_same_alone_as_among_others(search, caution):
+    alone = [search(slice(n, n + 1), caution)[0] for n in range(30)]
+    assert np.array_equal(search(slice(30), caution), alone)
+
+
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+@pytest.mark.parametrize("rows_per_id", [1, 3])
+@pytest.mark.parametrize(("offset", "scale"), [(0, 0.1), (1e8, 1), (0, 1e-162), (10, 1e153)])
+def test_neither_rounding_nor_repeated_ids_cost_a_neighbour(rows_per_id, offset, scale):
+    ids = np.arange(900) // rows_per_id
+    points = np.random.default_rng(5).integers(0, 4, (900, 6))[ids] + float(offset)
+    coder = Coder.learn(points, substrings=4, substring_bits=8)
+    codes, points = coder.encode(points), points * scale
+    distances = np.linalg.norm(points - points[0], axis=1)
+    expected = sorted({(distance, n) for distance, n in zip(distances, ids) if n != 0})[:10]
+    [found] = Shard(coder, ids, points, codes).nearest(ids[:1], points[:1], codes[:1], 10, math.inf)
+    assert [(distance, n) for n, distance in zip(*found)] == expected
+
+
 def test_the_learned_rotation_puts_clustered_points_on_corners():
     random = np.random.default_rng(1)
     points = random.choice([-1, 1], (4000, 2)) @ np.linalg.qr(random.normal(size=(2, 2))).Q
