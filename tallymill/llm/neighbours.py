Store vectors without a dictionary in nearest_embeddings

Symptom: Writing the cleaned vectors to scratch space was the costliest JVM stage of nearest_embeddings.
Evidence: That stage took 2.9 CPU seconds for 51,282 vectors, as Parquet tried to build a dictionary of coordinates that hardly ever repeat.
Fix: Turn dictionary encoding off for this one write.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 156 -> 140 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2327 -> 583 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 202 -> 33 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 0.6 GB of input CPU 183 -> 144 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -24,10 +24,14 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.arrays import beginnings, ranges
 from tallymill.llm.documents import store
+from tallymill.runtime.session import overridden
 
 _ROTATION_STEPS = 20
 _FOUND = "query_id long, vec_id long, distance double"
 
+# Coordinates hardly ever repeat, so Parquet would build a dictionary of them only to discard it.
+_NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
+
 # The queries that search a shard together. Each takes some 20 bytes per row of the shard.
 _QUERIES_AT_ONCE = 32
 
@@ -61,7 +65,8 @@ def nearest_neighbours(
     """
     if k < 1 or not 0 < substring_bits <= 16:
         raise ValueError("k must be positive, and substring_bits 1 to 16")
-    vectors = store(_usable(vectors))
+    with overridden(vectors.sparkSession, _NO_DICTIONARY):
+        vectors = store(_usable(vectors))
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     if commonest is None:

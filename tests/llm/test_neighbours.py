@@ -4,6 +4,7 @@ import math
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tallymill.llm import neighbours, queries
@@ -118,6 +119,14 @@ def test_unusable_rows_take_no_part_and_repeated_ones_count_once(spark):
         assert empty.isEmpty() and empty.dtypes == found.dtypes
 
 
+def test_the_vectors_are_stored_without_a_dictionary(spark):
+    rows = vectors(spark, [(n, [1.0, 2.0] * 8) for n in range(200)])
+    found = nearest_neighbours(rows, rows.where("vec_id = 0"))
+    files = [file for file in map(pq.read_metadata, found.inputFiles()) if file.num_rows > 1]
+    assert files and not any(file.row_group(0).column(1).has_dictionary_page for file in files)
+    assert spark.conf.get("parquet.enable.dictionary", None) is None
+
+
 def test_the_query_finds_nearly_all_true_neighbours_with_exact_distances(spark, large_data):
     points = {row["vec_id"]: row["embedding"] for row in large_data.table("embeddings")}
     expected = true_neighbours(points, [n for n in points if n % 100 == 0])
